@@ -1,22 +1,23 @@
 """Learn roles from descriptions, to place the postings whose titles the rules cannot.
 
-The title rules supply the labels. Naive Bayes over hashed words trains in one aggregation, and the
-model has the same size for any number of postings.
+The title rules supply the labels, and the model is naive Bayes on the words that tell roles apart
+best. It needs only the number of postings per role and word, so training reads the texts once.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.roles import OTHER_ROLE, RoleRules
 from skilltide.functions.text import distinct_words
+from skilltide.workspace import materialize
 
-HASHED_WORDS = 2**16
+TELLING_WORDS = 400
 
 
 def examples(jobs: DataFrame, rules: RoleRules, train_before: date) -> DataFrame:
@@ -32,12 +33,20 @@ def examples(jobs: DataFrame, rules: RoleRules, train_before: date) -> DataFrame
 
 def train(examples: DataFrame) -> PipelineModel | None:
     """Fit a model to the training examples, if there are any."""
-    training = examples.where(F.col("is_training")).select(F.col("rule_role").alias("role"), "words")
-    roles = StringIndexer(inputCol="role", outputCol="label").fit(training)
-    if not roles.labels:
+    # Every posting is given the empty word, whose counts are therefore the sizes of the roles.
+    word = F.explode(F.array_append("words", "")).alias("word")
+    training = examples.where(F.col("is_training")).select(F.col("rule_role").alias("role"), word)
+    counts = materialize(training.groupBy("role", "word").count())
+    vocabulary = _telling_words(counts)
+    if not vocabulary:
         return None
-    words = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
-    return Pipeline(stages=[roles, words, NaiveBayes(smoothing=0.1)]).fit(training)
+    stages = [
+        StringIndexer(inputCol="role", outputCol="label", stringOrderType="alphabetAsc"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
+        NaiveBayes(weightCol="count"),
+    ]
+    telling = counts.where(F.col("word").isin("", *vocabulary))
+    return Pipeline(stages=stages).fit(telling.withColumn("words", F.array("word")))
 
 
 def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
@@ -59,5 +68,16 @@ def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
 def evaluate(scored: DataFrame) -> DataFrame:
     """One row: the accuracy on the postings that have a rule role but were not trained on."""
     held_out = scored.where(~F.col("is_training") & (F.col("rule_role") != OTHER_ROLE))
-    is_right = F.col("predicted_role") == F.col("rule_role")
-    return held_out.agg(F.count("*").alias("postings"), F.avg(is_right.cast("int")).alias("accuracy"))
+    accuracy = F.avg((F.col("predicted_role") == F.col("rule_role")).cast("int"))
+    return held_out.agg(F.count("*").alias("postings"), accuracy.alias("accuracy"))
+
+
+def _telling_words(counts: DataFrame) -> list[str]:
+    """The words whose spread over the roles differs most from that of postings (chi-squared)."""
+    count = F.col("count").cast("double")
+    sizes = counts.where(F.col("word") == "")
+    shares = sizes.select("role", (count / F.sum(count).over(Window.partitionBy())).alias("share"))
+    contrast = F.sum(count * count / F.col("share")) / F.sum(count) - F.sum(count)
+    words = counts.join(F.broadcast(shares), "role").groupBy("word").agg(contrast.alias("contrast"))
+    best = words.orderBy(F.round("contrast", 6).desc(), "word").take(TELLING_WORDS)
+    return [row.word for row in best]

@@ -75,12 +75,15 @@ def _votes(titles: DataFrame, min_postings: int, min_precision: float) -> DataFr
     support = F.col("support")
     candidates = (
         phrases.groupBy("pattern")
-        .agg(F.sum(F.when(is_unplaced, F.col("count"))).alias("support"), F.sum("count").alias("all"))
-        .where((support >= min_postings) & (support >= F.col("all") * min_precision))
+        .agg(
+            F.sum(F.when(is_unplaced, F.col("count"))).alias("support"),
+            F.sum("count").alias("matches"),
+        )
+        .where((support >= min_postings) & (support >= F.col("matches") * min_precision))
     )
     strength = support * F.size(F.split("pattern", " "))
     return (
-        lookup(phrases.where(is_unplaced), materialize(candidates), ["pattern"], ["title"])
+        lookup(phrases.where(is_unplaced), materialize(candidates), "pattern")
         .where(support.isNotNull())
         .groupBy("title", "count")
         .agg(F.min_by("pattern", F.struct(-strength, "pattern")).alias("pattern"))

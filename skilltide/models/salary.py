@@ -57,9 +57,9 @@ def train(examples: DataFrame) -> PipelineModel | None:
     reach = math.pow(high / low, OUTLIER_RANGES)
     plausible = training.where(F.col("stated_pay").between(low / reach, high * reach))
     frequencies = plausible.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = frequencies.orderBy(F.desc("count"), "trait").take(FEATURES)
+    commonest = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(FEATURES)]
     stages = [
-        CountVectorizerModel.from_vocabulary([row.trait for row in commonest], "traits", "features"),
+        CountVectorizerModel.from_vocabulary(commonest, "traits", "features"),
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY / postings, standardization=False),
     ]
     return Pipeline(stages=stages).fit(plausible.withColumn("label", F.log("stated_pay")))
@@ -70,7 +70,9 @@ def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     estimate = F.lit(None).cast("double")
     if model:
         examples, estimate = model.transform(examples), F.exp("prediction")
-    return examples.select("external_id", "stated_pay", "is_training", estimate.alias("estimated_pay"))
+    return examples.select(
+        "external_id", "stated_pay", "is_training", estimate.alias("estimated_pay")
+    )
 
 
 def evaluate(scored: DataFrame) -> DataFrame:

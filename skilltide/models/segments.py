@@ -14,24 +14,26 @@ from skilltide.workspace import materialize
 
 def skilled_postings(jobs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The id and ``skills`` of every posting that has any. Descriptions are searched once."""
-    found = materialize(jobs.select("external_id", vocabulary.found_in("description").alias("skills")))
-    return found.where(F.size("skills") > 0)
+    found = jobs.select("external_id", vocabulary.found_in("description").alias("skills"))
+    return materialize(found).where(F.size("skills") > 0)
 
 
 def train(
     postings: DataFrame, vocabulary: Vocabulary, segments: int = 12, seed: int = 0
 ) -> PipelineModel | None:
-    """Cluster the different skill sets, each weighted by its postings, if there are any."""
+    """Cluster the different skill sets, each weighted by its postings, if there are several."""
     sets = materialize(baskets(postings))
-    if sets.isEmpty():
+    if sets.count() < 2:
         return None
     vectors = CountVectorizerModel.from_vocabulary(list(vocabulary.terms), "skills", "features")
-    clusters = KMeans(k=segments, weightCol="postings", predictionCol="segment", maxIter=10, seed=seed)
+    clusters = KMeans(
+        k=segments, weightCol="postings", predictionCol="segment", maxIter=10, seed=seed
+    )
     return Pipeline(stages=[vectors, clusters]).fit(sets)
 
 
 def assign(model: PipelineModel | None, postings: DataFrame) -> DataFrame:
-    """Add each posting's ``segment``."""
+    """Add each posting's ``segment``. Without a model there is only one."""
     if not model:
         return postings.withColumn("segment", F.lit(0))
     return model.transform(postings).drop("features")

@@ -1,4 +1,4 @@
-"""API keys: registering them, checking them, counting their use and detaching them from the log.
+"""API keys: registering them, checking them and counting their use.
 
 No result of this module has a column with a raw or presented key.
 """
@@ -26,7 +26,7 @@ def authenticate(requests: DataFrame, keys: DataFrame) -> DataFrame:
     delivered twice stays twice, so that callers can drop copies after narrowing their rows.
     """
     active = keys.where(F.col("is_active")).groupBy("key_hash").agg(F.min("id").alias("key_id"))
-    resolved = lookup(with_key_hash(requests), materialize(active), ["key_hash"], ["request_id"])
+    resolved = lookup(with_key_hash(requests), materialize(active), "key_hash")
     return resolved.withColumn("authorized", F.col("key_id").isNotNull())
 
 
@@ -107,11 +107,5 @@ def screen_registrations(registrations: DataFrame, keys: DataFrame) -> DataFrame
     conflict = F.when(F.col("is_stored"), "key_taken").when(
         F.col("id") > F.col("winner"), "key_repeated"
     )
-    judged = lookup(offered, materialize(contested), ["key_hash"], ["id"])
+    judged = lookup(offered, materialize(contested), "key_hash")
     return judged.select(*_REGISTRATION, F.coalesce("reason", conflict).alias("reason"))
-
-
-def flag_calls_of(logs: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the column ``flag``: whether a log row belongs to one of ``keys``."""
-    marked = lookup(logs, keys.select(F.col("id").alias("key_id"), F.lit(True).alias(flag)), ["key_id"])
-    return marked.withColumn(flag, F.col(flag).isNotNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.roles import RoleRules
 from skilltide.functions.text import SEPARATOR, WORD_CHARACTER
 from skilltide.functions.vocabulary import searchable_text
-from skilltide.operators.joins import fits_broadcast, lookup
+from skilltide.operators.joins import fits_broadcast
 
 
 def find_skills(postings: DataFrame, custom_terms: DataFrame, *keep: str) -> DataFrame:
@@ -24,8 +24,9 @@ def find_skills(postings: DataFrame, custom_terms: DataFrame, *keep: str) -> Dat
     if fits_broadcast(terms):
         candidates = words.join(F.broadcast(terms), "anchor")
     else:
-        hits = lookup(words.select("external_id", "anchor"), terms, ["anchor"], ["external_id"])
-        candidates = hits.dropna(subset=["term"]).join(texts, "external_id")
+        # Words travel without their text. Adaptive execution splits the partitions of common ones.
+        hits = words.select("external_id", "anchor").join(terms, "anchor")
+        candidates = hits.join(texts, "external_id")
     is_found = (F.col("term") == F.col("anchor")) | (
         F.contains("text", "term") & F.regexp_like("text", "pattern")
     )
@@ -48,11 +49,12 @@ def skill_sets(jobs: DataFrame, custom_terms: DataFrame) -> DataFrame:
 
 def _anchored(custom_terms: DataFrame) -> DataFrame:
     term = F.lower("term")
-    runs = F.transform(F.split(term, SEPARATOR), lambda run: F.struct(F.length(run), run.alias("run")))
+    runs = F.split(term, SEPARATOR)
+    by_length = F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run")))
     literal = F.regexp_replace(term, r"\p{Punct}", r"\\$0")
     return custom_terms.where((F.col("term") != "") & (F.col("skill") != "")).select(
         term.alias("term"),
         "skill",
-        F.array_max(runs)["run"].alias("anchor"),
+        F.array_max(by_length)["run"].alias("anchor"),
         F.concat(F.lit(SEPARATOR), literal, F.lit(f"(?!{WORD_CHARACTER})")).alias("pattern"),
     )

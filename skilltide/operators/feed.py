@@ -45,15 +45,23 @@ def drop_copies(listings: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def scan(pages: DataFrame) -> DataFrame:
-    """The elements of all readable pages, as JSON text with their kind."""
+    """The elements of all readable pages, as JSON text with their kind.
+
+    The text of a listing is cut from the page, which is ten times cheaper than printing it anew.
+    """
+    with_texts = pages.withColumn("text", F.from_json("body", "array<string>"))
+    parts = F.posexplode_outer(F.arrays_zip("element", "text")).alias("feed_pos", "parts")
+    is_listing = _field("position").isNotNull()
     return (
-        _elements(pages)
+        with_json(with_texts, "body", "element", "array<variant>")
+        .select("page_id", "fetched_at", parts)
         .where(F.col("feed_pos").isNotNull())
+        .select("page_id", F.col("feed_pos").cast("bigint"), "fetched_at", "parts.*")
         .select(
             *PLACE,
-            json_kind(F.col("element")).alias("kind"),
-            _field("position").isNotNull().alias("is_listing"),
-            F.to_json("element").alias("item"),
+            F.when(is_listing, "object").otherwise(json_kind(F.col("element"))).alias("kind"),
+            is_listing.alias("is_listing"),
+            F.when(is_listing, F.col("text")).otherwise(F.to_json("element")).alias("item"),
         )
     )
 

@@ -31,19 +31,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         choices = F.least(*(_by_hash(end, seed) for end in ("node", "neighbour")))
         leaders = both_ways(links).groupBy("node").agg(F.min(choices)["node"].alias("leader"))
         passes.append(materialize(leaders))
-        links = _follow(_follow(links, "a", passes[-1], "b"), "b", passes[-1], "a")
+        links = _follow(_follow(links, "a", passes[-1]), "b", passes[-1])
         links = materialize(_simplified(links))
         if links.isEmpty():
             break
 
     labels = passes.pop()
     while passes:
-        labels = materialize(_follow(passes.pop(), "leader", labels, "node"))
+        labels = materialize(_follow(passes.pop(), "leader", labels))
     return labels.select("node", F.col("leader").alias("component"))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``neighbours``, ``strength`` and ``score`` of each node, for distinct links with a ``weight``.
+    """Each node's ``neighbours``, ``strength`` and ``score``, given links with a ``weight``.
 
     The links stay where they are. Each iteration brings the scores to them and sums what flows
     along them within each task, so a hub sends one row per task through the shuffle.
@@ -86,8 +86,8 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     steps = leaders.select(F.col("node").alias(column), F.col("leader").alias("next"))
-    followed = lookup(rows, steps, [column], [spread_by])
+    followed = lookup(rows, steps, column)
     return followed.withColumn(column, F.coalesce("next", column)).drop("next")

@@ -58,7 +58,7 @@ def violations(inserts: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFra
     is_broken = F.when(
         F.col("rule") == "unique", is_stored | (F.col("insert_id") > F.col("first_insert"))
     ).otherwise(~is_stored)
-    conflicts = lookup(claims, _holders(claims, stored), _KEY, ["insert_id"]).where(is_broken)
+    conflicts = lookup(claims, _holders(claims, stored), *_KEY).where(is_broken)
     shown = ("insert_id", "rule", "column_name", "target")
     return findings.where(F.col("key_name").isNull()).select(*shown).union(conflicts.select(*shown))
 

@@ -1,7 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +7,7 @@ from pyspark.sql import types as T
 BROADCAST_SETTING = "spark.skilltide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Keys above this share of the rows are salted. Lesser skew is left to adaptive execution.
+# Keys above this share of the rows are hot. Lesser skew is left to adaptive execution.
 HOT_KEY_SHARE = 1 / 256
 # A stream cannot be searched for hot keys in advance, so all its keys are split this many ways.
 STREAM_SALTS = 32
@@ -32,28 +30,30 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str] = ()
-) -> DataFrame:
-    """Left-join many ``facts`` to a ``dimension`` that has few rows for each key.
+def lookup(facts: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
+    """Left-join many ``facts`` to a ``dimension`` that has one row for each key.
 
-    A dimension of measured small size is broadcast. Otherwise the facts of each hot key, null
-    included, are scattered by the columns ``spread_by``, and its dimension rows are repeated to
-    meet them. Without such columns, facts are scattered by the input split that they come from.
+    A dimension of measured small size is broadcast. Of a larger one, only the few rows of the hot
+    keys are: their facts stay where they are, and the rest is shuffled. Null may be a hot key too.
     """
     keys = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, "left")
-    salts = F.lit(STREAM_SALTS) if facts.isStreaming else _salts_for_hot_keys(facts, keys)
-    scatter = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
-    salted = facts.withColumn("salt", F.pmod(scatter, salts).cast("int"))
-    repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*keys, "salt"], "left").drop("salt")
+    if facts.isStreaming:
+        return _salted_join(facts, dimension, keys)
+    is_hot = _is_hot(facts, keys)
+    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), keys, "left")
+    return hot.union(facts.where(~is_hot).join(dimension.hint("merge"), keys, "left"))
 
 
-def _salts_for_hot_keys(facts: DataFrame, keys: list[str]) -> Column:
-    """How many ways to split each key. One pass finds at most ``1 / HOT_KEY_SHARE`` suspects."""
+def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
+    """A test that every hot key passes. One scan finds at most ``1 / HOT_KEY_SHARE`` suspects."""
     fingerprint = F.xxhash64(*keys)
     suspects = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(fingerprint.isin(suspects), tasks).otherwise(1)
+    return fingerprint.isin(suspects)
+
+
+def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), STREAM_SALTS))
+    repeated = dimension.withColumn("salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+    return salted.join(repeated.hint("merge"), [*keys, "salt"], "left").drop("salt")

@@ -5,7 +5,7 @@ posting that is purged while still listed comes back as new in the next snapshot
 Postings do not affect each other, which lets each be followed through all snapshots on its own.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def follow_postings(
             "external_id",
             "outcome.fetched_at",
             "outcome.returns",
-            (F.col("outcome.scraped_at") >= F.date_sub(F.lit(last_day), keep_days)).alias("is_kept"),
+            (F.col("outcome.scraped_at") >= last_day - timedelta(days=keep_days)).alias("is_kept"),
         )
     )
 

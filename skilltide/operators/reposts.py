@@ -18,7 +18,6 @@ def repost_groups(jobs: DataFrame) -> DataFrame:
     Only a posting that shares both marks with others can merge two such sets, so the component
     search runs on those few, with marks as nodes. A million copies of a posting are one link.
     """
-    by_id = ["external_id"]
     postings = materialize(
         jobs.select(
             "external_id",
@@ -30,11 +29,11 @@ def repost_groups(jobs: DataFrame) -> DataFrame:
     uses = unnest(postings, F.array("a", "b"), "mark").groupBy("mark").count()
     shared = materialize(uses.where(F.col("count") > 1))
     for end in ("a", "b"):
-        postings = lookup(postings, shared.toDF(end, "uses"), [end], by_id)
+        postings = lookup(postings, shared.toDF(end, "uses"), end)
         postings = postings.withColumn(end, F.when(F.col("uses") > 1, F.col(end))).drop("uses")
 
     components = connected_components(postings.select("a", "b"))
-    placed = lookup(postings.withColumn("node", F.coalesce("a", "b")), components, ["node"], by_id)
+    placed = lookup(postings.withColumn("node", F.coalesce("a", "b")), components, "node")
     members = materialize(
         placed.select("external_id", "scraped_at", F.coalesce("component", "node").alias("group"))
     )
@@ -47,7 +46,7 @@ def repost_groups(jobs: DataFrame) -> DataFrame:
             F.min("scraped_at").alias("first_seen"),
         )
     )
-    return lookup(members, materialize(groups), ["group"], by_id).select(
+    return lookup(members, materialize(groups), "group").select(
         "external_id",
         F.coalesce("group_id", "external_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

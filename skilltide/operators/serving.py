@@ -29,9 +29,7 @@ def answer_trending_calls(requests: DataFrame, keys: DataFrame, counts: DataFram
     is_answered = F.col("status") == SUCCESS
     questions = materialize(_with_roles(calls.where(is_answered), counts))
     answers = questions.join(_rankings(questions, counts), ["as_of", "lookback", "roles"])
-    answered = lookup(
-        calls, materialize(answers.select(*_QUESTION, "top")), _QUESTION, ["request_id"]
-    )
+    answered = lookup(calls, materialize(answers.select(*_QUESTION, "top")), *_QUESTION)
 
     def listed(field: str, element_type: str) -> Column:
         values = F.coalesce(F.col("top")[field], F.array().cast(f"array<{element_type}>"))

@@ -54,8 +54,9 @@ def mentions_and_postings(tagged: DataFrame) -> DataFrame:
 def snapshot_counts(tagged: DataFrame) -> DataFrame:
     """Listings per snapshot, skill and role. A posting listed twice in a snapshot counts twice."""
     sightings = mentions(drop_copies(tagged, "fetched_at", "role", "skills"))
-    counts = sightings.groupBy("fetched_at", "skill", "role").count()
-    return counts.select("fetched_at", "skill", "role", utc_date("fetched_at").alias("day"), "count")
+    key = ("fetched_at", "skill", "role")
+    counts = sightings.groupBy(*key).count()
+    return counts.select(*key, utc_date("fetched_at").alias("day"), "count")
 
 
 def daily_counts(snapshots: DataFrame) -> DataFrame:

@@ -43,12 +43,13 @@ def spikes(counts: DataFrame, baseline_days: int = 28, threshold: int = 3) -> Da
     """
     n, calendar = baseline_days, run_days(counts)
     by_skill = Window.partitionBy("skill").orderBy("day_no")
-    before_next = F.lead("day_no").over(by_skill) - 1
+    # Zeros are filled in after each row, for as long as that row is part of the baseline.
+    last_zero = F.least(F.lead("day_no").over(by_skill) - 1, F.col("day_no") + n, "day_count")
     series = (
         totals(counts, "skill", "day")
         .join(calendar, "day")
-        .withColumn("until", F.least(before_next, F.col("day_no") + n, F.col("day_count")))
-        .select("skill", "total", F.posexplode(F.sequence("day_no", "until")).alias("age", "day_no"))
+        .withColumn("days", F.sequence("day_no", last_zero))
+        .select("skill", "total", F.posexplode("days").alias("age", "day_no"))
         .withColumn("total", F.when(F.col("age") == 0, F.col("total")).otherwise(0))
     )
 

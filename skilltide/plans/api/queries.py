@@ -26,7 +26,8 @@ def key_usage_update(spark: SparkSession, folder: str) -> DataFrame:
     """The keys with the counters and last use that the waiting requests give them."""
     requests, stored_keys = _requests_and_keys(spark, folder)
     calls = access.authenticated_calls(requests, stored_keys)
-    return access.add_usage(stored_keys, calls.select("request_id", "key_id", "timestamp").distinct())
+    distinct_calls = calls.select("request_id", "key_id", "timestamp").distinct()
+    return access.add_usage(stored_keys, distinct_calls)
 
 
 def usage_log_append(spark: SparkSession, folder: str) -> DataFrame:

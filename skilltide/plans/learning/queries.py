@@ -65,7 +65,9 @@ def key_churn_scores(
     """How likely each recently active key is to fall silent, and whether it did."""
     model_folder = model_folder or new_folder(spark, "churn-model")
     activity = materialize(churn.daily_activity(read_table(spark, folder, USAGE_LOGS), cutoff))
-    model = load_or_train(spark, model_folder, LogisticRegressionModel, lambda: churn.train(activity))
+    model = load_or_train(
+        spark, model_folder, LogisticRegressionModel, lambda: churn.train(activity)
+    )
     return churn.score(model, activity)
 
 

@@ -15,7 +15,8 @@ from skilltide.workflows.ingest import daily_contents
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the feed as a stream, and report per day what the tables then hold."""
     store, pages = working_copy(spark, folder, JOBS, SKILLS), _stream(spark, folder, FEED_PAGES)
-    ingest.start_ingest(pages, store, load_tagger(spark, folder), _options(store)).awaitTermination()
+    tagger = load_tagger(spark, folder)
+    ingest.start_ingest(pages, store, tagger, _options(store)).awaitTermination()
     return daily_contents(store)
 
 

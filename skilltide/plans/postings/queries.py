@@ -64,9 +64,10 @@ def emerging_terms(
 def custom_vocabulary_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recount the postings under a user's own vocabulary, into a table shaped like ``skills``."""
     jobs, terms = read_postings(spark, folder), read_table(spark, folder, CUSTOM_TERMS)
+    counts = custom_terms.recount(jobs, terms, load_role_rules(spark, folder))
     store = empty_store(spark, folder, JOBS)
     with store.update() as update:
-        update.replace(CUSTOM_SKILLS, custom_terms.recount(jobs, terms, load_role_rules(spark, folder)))
+        update.replace(CUSTOM_SKILLS, counts, regroup=True)
     return store.read(CUSTOM_SKILLS).select("skill", "role", "day", "count")
 
 
@@ -95,7 +96,8 @@ def salary_by_role_skill(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_employers_per_skill(spark: SparkSession, folder: str) -> DataFrame:
     """About how many employers ask for each skill per month; a bulk poster counts once."""
-    return sketches.employers_per_skill(read_postings(spark, folder), load_vocabulary(spark, folder))
+    jobs, vocabulary = read_postings(spark, folder), load_vocabulary(spark, folder)
+    return sketches.employers_per_skill(jobs, vocabulary)
 
 
 def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:

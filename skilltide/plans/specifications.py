@@ -7,9 +7,10 @@ takes in another as ``${name}``.
 import re
 from pathlib import Path
 
+SPECIFICATIONS = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
 
 def specification(name: str) -> str:
     """The self-contained SQL for the query or intermediate result called ``name``."""
-    [path] = Path(__file__).parent.glob(f"*/{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    text = SPECIFICATIONS[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda include: f"\n{specification(include[1])}", text)

@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # Stands for the only partition of a table that is not partitioned.
 WHOLE_TABLE = ""
+# Stands for the store's folder in a manifest, so that a store can be moved or copied.
+STORE_ROOT = "{store}"
 
 _STAGING = "_staging"
 _MANIFEST = "manifest.json"
@@ -31,15 +33,12 @@ _PUBLISHED = "published"
 
 @dataclass(frozen=True)
 class Target:
-    """Where staged rows go. They replace the partitions in ``replaces`` and join any others.
-
-    A ``location`` that starts with ``./`` lies in the store, so a store can be moved or copied.
-    """
+    """Where staged rows go. They replace the partitions in ``replaces`` and join any others."""
 
     location: str
     schema: dict
-    partition_column: str | None
-    replaces: Sequence[str]
+    partitioning: list[str]
+    replaces: list[str]
 
 
 @dataclass(frozen=True)
@@ -83,17 +82,14 @@ def finish_interrupted(spark: SparkSession, root: str) -> None:
 
 
 def _stage(output: Output, staged: Location) -> None:
-    """Rebalancing merges small partitions into few files and splits a busy day over many."""
-    partitioning = [output.target.partition_column] if output.target.partition_column else []
-    output.rows.hint("rebalance", *partitioning).write.parquet(staged.uri, partitionBy=partitioning)
+    output.rows.write.parquet(staged.uri, partitionBy=output.target.partitioning)
     if output.check:
         output.check(output.rows.sparkSession.read.schema(output.rows.schema).parquet(staged.uri))
 
 
 def _publish_all(spark: SparkSession, root: str, folder: Location, targets: list[Target]) -> None:
     for number, target in enumerate(targets):
-        inside = target.location.startswith("./")
-        table = Location(spark, f"{root}/{target.location[2:]}" if inside else target.location)
+        table = Location(spark, target.location.replace(STORE_ROOT, root))
         _publish(spark, folder / str(number), table, target)
     (folder / _PUBLISHED).make_folder()
 
@@ -110,14 +106,14 @@ def _publish(spark: SparkSession, staged: Location, table: Location, target: Tar
     if rewritten:
         rows = spark.read.schema(schema).option("basePath", staged.uri).parquet(*rewritten)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table.uri, mode="overwrite", partitionBy=target.partition_column)
+        writer.parquet(table.uri, mode="overwrite", partitionBy=target.partitioning)
 
     # A dynamic overwrite skips partitions that get no rows, so these are written one by one.
     # Partitioning the empty write keeps Spark from leaving an empty data file behind.
     nothing = no_rows(spark, schema)
     concurrently(
         spark,
-        lambda uri: nothing.write.parquet(uri, "overwrite", partitionBy=target.partition_column),
+        lambda uri: nothing.write.parquet(uri, "overwrite", partitionBy=target.partitioning),
         [f"{table.uri}/{name}" for name in target.replaces if name not in written],
     )
 

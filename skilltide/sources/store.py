@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.dates import as_utc
 from skilltide.sources import staging
 from skilltide.sources.files import Location
-from skilltide.sources.readers import read_table, table_path
+from skilltide.sources.readers import dated_since, read_table, table_path
 from skilltide.sources.schemas import STORED_TABLES, Grain, Table
 from skilltide.workspace import materialize
 
@@ -56,7 +56,9 @@ class Store:
         with self.update() as update:
             for table in tables:
                 if not self.partitions(table):
-                    update.replace(table, read_table(self.spark, folder, table))
+                    has_many_partitions = bool(table.dated_by) and self.grain(table) is Grain.DAY
+                    rows = read_table(self.spark, folder, table)
+                    update.replace(table, rows, regroup=has_many_partitions)
 
     def partitions(self, table: Table) -> list[str]:
         """The names of a table's partition folders."""
@@ -94,6 +96,13 @@ class Store:
         folder = self.location(table).uri
         return self.spark.read.schema(table.schema).parquet(*(f"{folder}/{n}" for n in names))
 
+    def read_since(self, table: Table, since: date) -> DataFrame:
+        """A table's rows from the UTC date ``since`` on. Earlier partitions are not opened."""
+        if not self.partitions(table):
+            return self.read(table)
+        rows = self.spark.read.schema(table.schema).parquet(self.location(table).uri)
+        return dated_since(rows, table, since).select(*table.columns)
+
     def not_in(self, table: Table, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not stored, for a table in which a key never changes date.
 
@@ -125,7 +134,7 @@ class Update:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, which must keep the table's NOT NULL and UNIQUE rules among themselves."""
-        self._add(table, rows, replaces=[], checked=True)
+        self._add(table, rows, replaces=[])
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet; see :meth:`Store.not_in`."""
@@ -142,14 +151,22 @@ class Update:
             affected = rows.unionByName(store.read(table).join(rows, key, "left_semi"))
         touched = store.partitions_of(table, affected)
         kept = store.read(table, touched).join(rows, key, "left_anti")
-        self._add(table, kept.unionByName(rows), replaces=touched, checked=True)
+        self._add(table, kept.unionByName(rows), replaces=touched)
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Sequence[str] | None = None,
+        regroup: bool = False,
     ) -> None:
-        """Make ``rows`` the content of some partitions, or of the whole table."""
+        """Make ``rows`` the content of some partitions, or of the whole table, unchecked.
+
+        Rows read from the partitions themselves are written where they are. For rows in any other
+        order, ``regroup`` spends a shuffle so that not every task writes to every partition.
+        """
         replaces = self._store.partitions(table) if partitions is None else partitions
-        self._add(table, rows, replaces, checked=False)
+        self._add(table, rows, replaces, regroup, checked=False)
 
     def delete_before(self, table: Table, cutoff: date | datetime) -> int:
         """Delete the rows dated strictly before ``cutoff``, and return their number.
@@ -176,16 +193,26 @@ class Update:
             self.replace(table, straddling.where(~expired), [row.partition for row in touched])
         return sum(row.deleted for row in touched)
 
-    def _add(self, table: Table, rows: DataFrame, replaces: Sequence[str], checked: bool) -> None:
-        location = self._store.locations.get(table.name, table_path(".", table))
+    def _add(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replaces: Sequence[str],
+        regroup: bool = True,
+        checked: bool = True,
+    ) -> None:
+        location = self._store.locations.get(table.name, table_path(staging.STORE_ROOT, table))
         if replaces and any(output.target.location == location for output in self.outputs):
             raise ValueError(f"a rewrite of {table.name} would undo this update's earlier change")
-        rows, partition_column = table.conform(rows), None
+        rows, partitioning = table.conform(rows), []
         if table.dated_by:
             grain = self._store.grain(table)
-            partition_column = grain.value
-            rows = rows.withColumn(partition_column, grain.start_of(table.row_date()))
-        target = staging.Target(location, rows.schema.jsonValue(), partition_column, list(replaces))
+            rows = rows.withColumn(grain.value, grain.start_of(table.row_date()))
+            partitioning = [grain.value]
+        if regroup:
+            # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
+            rows = rows.hint("rebalance", *partitioning)
+        target = staging.Target(location, rows.schema.jsonValue(), partitioning, list(replaces))
         check = partial(require_constraints, table) if checked else None
         self.outputs.append(staging.Output(rows, target, check))
 

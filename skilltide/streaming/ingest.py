@@ -45,7 +45,9 @@ def start_ingest(
     source: str = feed.DEFAULT_SOURCE,
 ) -> StreamingQuery:
     """Keep the postings, the daily counts and the quarantine of ``store`` current."""
-    writer = pages.writeStream.foreachBatch(lambda batch, _: add_pages(store, batch, tagger, source))
+    writer = pages.writeStream.foreachBatch(
+        lambda batch, _: add_pages(store, batch, tagger, source)
+    )
     return options.start(store.spark, writer)
 
 
@@ -92,4 +94,5 @@ def _add_counts(store: Store, update: Update, tagged: DataFrame) -> None:
     parts = store.read(SNAPSHOT_COUNTS, touched).unionByName(added.drop("day"))
     snapshots = rankings.totals(parts, "fetched_at", "skill", "role", name="count")
     update.replace(SNAPSHOT_COUNTS, snapshots, touched)
-    update.upsert(SKILLS, tagging.daily_counts(snapshots).join(added, list(SKILLS.key), "left_semi"))
+    changed = tagging.daily_counts(snapshots).join(added, list(SKILLS.key), "left_semi")
+    update.upsert(SKILLS, changed)

@@ -55,7 +55,9 @@ def start_listing_status(
     """Keep :data:`LISTING_STATUS` current. A posting is open if it was seen on the latest day."""
     listings = feed.listings(options.drop_copies(pages, "page_id", "fetched_at"), source)
     writer = feed_history.sighting_summary(listings).writeStream.outputMode("update")
-    return options.start(store.spark, writer.foreachBatch(lambda batch, _: _set_status(store, batch)))
+    return options.start(
+        store.spark, writer.foreachBatch(lambda batch, _: _set_status(store, batch))
+    )
 
 
 def _rerank(store: Store, changed: DataFrame, limit: int) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators import access
+from skilltide.operators.joins import fits_broadcast, lookup
 from skilltide.sources.schemas import (
     API_KEYS,
     BIGINT,
@@ -42,12 +43,14 @@ def delete_inactive_keys(store: Store) -> None:
     is_inactive = F.col("is_active").eqNullSafe(False)
     with store.update() as update:
         keys = store.read(API_KEYS)
+        deleted = keys.where(is_inactive).select(F.col("id").alias("key_id"), "is_active")
 
-        def flagged_logs(partitions: list[str] | None = None) -> DataFrame:
-            logs = store.read(USAGE_LOGS, partitions)
-            return access.flag_calls_of(logs, keys.where(is_inactive), "is_orphan")
+        def with_key_state(logs: DataFrame) -> DataFrame:
+            return lookup(logs, deleted, "key_id")
 
-        if touched := store.partitions_of(USAGE_LOGS, flagged_logs().where(F.col("is_orphan"))):
-            key_id = F.when(~F.col("is_orphan"), F.col("key_id"))
-            update.replace(USAGE_LOGS, flagged_logs(touched).withColumn("key_id", key_id), touched)
+        orphans = with_key_state(store.read(USAGE_LOGS)).where(is_inactive)
+        if touched := store.partitions_of(USAGE_LOGS, orphans):
+            logs = with_key_state(store.read(USAGE_LOGS, touched))
+            detached = logs.withColumn("key_id", F.when(~is_inactive, F.col("key_id")))
+            update.replace(USAGE_LOGS, detached, touched, regroup=not fits_broadcast(deleted))
         update.replace(API_KEYS, keys.where(~is_inactive))

@@ -17,7 +17,7 @@ _SUMMARY_LABELS = {"postings": "jobs", "logged_requests": "requests", "skills_tr
 
 
 def write_records(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` to a new folder as JSON records, nulls included, and return them as written."""
+    """Write ``rows`` to a new folder as JSON records, nulls included, and read them back."""
     rows.write.json(folder, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
 

@@ -1,5 +1,6 @@
 """Builders for small inputs, and ways to compare results."""
 
+import hashlib
 import json
 import os
 from datetime import date, datetime, timezone
@@ -46,6 +47,34 @@ def job(external_id, title: str = "Clerk", **columns) -> dict:
     return {"external_id": str(external_id), "title": title, **columns}
 
 
+def api_key(key_id: int, **columns) -> dict:
+    """An active, unused stored key. Its secret, ``key-<id>``, and its email are made up."""
+    digest = hashlib.sha256(f"key-{key_id}".encode()).hexdigest()
+    fresh = {"email": "user@example.com", "is_active": True, "request_count": 0}
+    return {"id": key_id, "key_hash": digest, **fresh, **columns}
+
+
+def request(request_id: int, presented_key: str | None, ts: str = "2024-01-30", **columns) -> dict:
+    """A trending-skills call that succeeds if its key is accepted."""
+    call = {"endpoint": "/v1/skills/trending", "method": "GET", "status_code": 200, **columns}
+    return {"request_id": request_id, "presented_key": presented_key, "ts": at(ts), **call}
+
+
+def log_row(key_id: int | None, timestamp: datetime | None, **columns) -> dict:
+    """A row of the usage log."""
+    return {"key_id": key_id, "timestamp": timestamp, "endpoint": "/a", **columns}
+
+
+def has_whole_word(text: str, term: str) -> bool:
+    """Try ``term`` at every position of the lower-cased ``text``."""
+    padded = f" {text.lower()} "
+    is_edge = [not (character.isalnum() or character == "_") for character in padded]
+    return any(
+        padded.startswith(term, start) and is_edge[start - 1] and is_edge[start + len(term)]
+        for start in range(1, len(padded) - len(term))
+    )
+
+
 def arrow_table(table: Table, rows: list[dict | tuple]) -> pa.Table:
     """Rows of ``table``, given as tuples or as dicts in which omitted columns are null."""
     named = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
@@ -65,6 +94,16 @@ def write_tables(folder: Path, tables: dict[Table, list[dict | tuple]]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str) -> dict[Path, int]:
+    """The Parquet files under ``folder``, with their sizes."""
+    return {path: path.stat().st_size for path in Path(folder).rglob("part-*.parquet")}
+
+
+def stored_text(folder: Path | str) -> str:
+    """Every value in the Parquet files under ``folder``, to search for what must not be there."""
+    return str([pq.ParquetFile(path).read().to_pylist() for path in data_files(folder)])
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, in their own order, with times in UTC."""
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
@@ -72,7 +111,7 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as tuples, sorted with nulls first."""
-    rows = [tuple(row.values()) for row in records(result.select(*columns or result.columns))]
+    rows = [tuple(row.values()) for row in records(result.select(*columns or ["*"]))]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -92,7 +131,7 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     actual_rows, expected_rows = _comparable(actual), _comparable(expected)
     for (exact, floats), (expected_exact, expected_floats) in zip(actual_rows, expected_rows):
         assert exact == expected_exact
-        assert floats == expected_floats or floats == pytest.approx(expected_floats, rel=1e-9), exact
+        assert floats == pytest.approx(expected_floats, rel=1e-9), exact
     assert len(actual_rows) == len(expected_rows)
 
 
