@@ -5,9 +5,10 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words are made of Unicode letters, Unicode numbers and underscores. Java's \b and \w differ.
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
-SEPARATOR = r"[^\p{L}\p{N}_]"
+# Words are made of Unicode letters, Unicode numbers and underscores. Java's \w is only their ASCII
+# part, which is the quickest to test.
+WORD_CHARACTER = r"[\w\p{L}\p{N}]"
+SEPARATOR = r"[^\w\p{L}\p{N}]"
 
 # Size units in steps of 1024. A unit is used while the rounded number stays below the limit.
 SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB")
@@ -33,7 +34,7 @@ def escape_pattern(name: str) -> str:
 def distinct_words(text: Column | str) -> Column:
     """The different lower-cased words of a text; none for a null text."""
     lowered = F.coalesce(F.lower(text), F.lit(""))
-    return F.array_except(F.split(lowered, SEPARATOR), F.array(F.lit("")))
+    return F.array_except(F.split(lowered, f"{SEPARATOR}+"), F.array(F.lit("")))
 
 
 def company_name(company: Column | str) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skilltide.functions.text import SEPARATOR, WORD_CHARACTER
+from skilltide.functions.text import WORD_CHARACTER
 
 # The skills tracked unless a skill_terms table says otherwise, in reporting order.
 DEFAULT_TERMS = (
@@ -51,11 +51,7 @@ class Vocabulary:
 
 
 def searchable_text(text: Column | str) -> Column:
-    """The lower-cased text after a space, so that a separator precedes every word.
-
-    Patterns match that separator instead of looking behind, because Java's look-behind sees only
-    half of a letter outside the Basic Multilingual Plane and takes it for a word edge.
-    """
+    """The lower-cased text after a space, so that a separator precedes every word."""
     return F.concat(F.lit(" "), F.coalesce(F.lower(text), F.lit("")))
 
 
@@ -76,13 +72,16 @@ def _layers(terms: Collection[str]) -> list[list[str]]:
 def _whole_word_pattern(terms: Collection[str]) -> str:
     """Match the separator before a term and capture the term without consuming it.
 
-    Terms may therefore overlap. Most words are dismissed by a test of their first two characters.
+    Terms may therefore overlap. Cheap tests come first: the separator is no ASCII word character,
+    and the next two characters can begin a term. Only a hit has its edges checked against Unicode.
+    That looks back two places, because Java sees a letter beyond U+FFFF as two characters.
     """
     opening = "".join(
         f"[{re.escape(''.join(sorted(set(characters))))}]"
         for characters in zip(*(term[:2] for term in terms))
     )
-    return f"{SEPARATOR}(?={opening})(?=({_prefix_tree(set(terms))})(?!{WORD_CHARACTER}))"
+    whole_term = f"({_prefix_tree(set(terms))})(?!{WORD_CHARACTER})"
+    return rf"\W(?={opening})(?={whole_term})(?<!{WORD_CHARACTER}{{1,2}})"
 
 
 def _prefix_tree(terms: set[str]) -> str:

@@ -4,7 +4,6 @@ These act on pay as factors, so the model is a ridge regression of its logarithm
 features the normal equations are summed in one pass over the postings, without iterating.
 """
 
-import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -46,23 +45,25 @@ def examples(jobs: DataFrame, tagger: Tagger, train_before: date) -> DataFrame:
 
 def train(examples: DataFrame) -> PipelineModel | None:
     """Fit a model to the training examples whose pay is plausible, if there are any."""
-    training = examples.where(F.col("is_training"))
+    training = examples.where(F.col("is_training")).withColumn("label", F.log("stated_pay"))
+    # Steps of one percent leave some two thousand different values at most.
+    steps = training.select(F.round("label", 2).alias("step"))
     [(postings, low, high)] = (
-        quantiles.cumulative_histogram(training, [], "stated_pay")
+        quantiles.cumulative_histogram(steps, [], "step")
         .agg(F.sum("weight"), quantiles.nearest_rank(25), quantiles.nearest_rank(75))
         .collect()
     )
     if not postings:
         return None
-    reach = math.pow(high / low, OUTLIER_RANGES)
-    plausible = training.where(F.col("stated_pay").between(low / reach, high * reach))
+    reach = OUTLIER_RANGES * max(high - low, 0.01)
+    plausible = training.where(F.col("label").between(low - reach, high + reach))
     frequencies = plausible.select(F.explode("traits").alias("trait")).groupBy("trait").count()
     commonest = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(FEATURES)]
     stages = [
         CountVectorizerModel.from_vocabulary(commonest, "traits", "features"),
         LinearRegression(solver="normal", regParam=RIDGE_PENALTY / postings, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(plausible.withColumn("label", F.log("stated_pay")))
+    return Pipeline(stages=stages).fit(plausible)
 
 
 def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:

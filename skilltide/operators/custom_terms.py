@@ -20,7 +20,8 @@ def find_skills(postings: DataFrame, custom_terms: DataFrame, *keep: str) -> Dat
     terms = _anchored(custom_terms)
     texts = postings.select("external_id", *keep, searchable_text("description").alias("text"))
     # The leading space gives every text an empty word, the anchor of terms such as "++".
-    words = texts.withColumn("anchor", F.explode(F.array_distinct(F.split("text", SEPARATOR))))
+    runs = F.array_distinct(F.split("text", f"{SEPARATOR}+"))
+    words = texts.withColumn("anchor", F.explode(runs))
     if fits_broadcast(terms):
         candidates = words.join(F.broadcast(terms), "anchor")
     else:

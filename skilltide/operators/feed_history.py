@@ -19,14 +19,14 @@ VERSIONED_COLUMNS = ("title", "location", "salary_min", "salary_max", "descripti
 
 def health(parsed: DataFrame, tagger: Tagger) -> DataFrame:
     """Per snapshot, how much was unreadable, rejected, repeated or left without tags."""
-    is_accepted = F.col("is_accepted")
+    is_accepted = feed.is_accepted()
     elements = feed.drop_copies(
         parsed,
         "fetched_at",
         "is_readable",
         "external_id",
-        feed.is_accepted().alias("is_accepted"),
-        feed.is_rejected().alias("is_rejected"),
+        "is_listing",
+        "reason",
         tagger.vocabulary.any_in("description").alias("has_skill"),
         (tagger.rules.classify("title") != OTHER_ROLE).alias("has_role"),
     )
@@ -34,7 +34,7 @@ def health(parsed: DataFrame, tagger: Tagger) -> DataFrame:
         F.count_if(F.zeroifnull("feed_pos") == 0).alias("pages"),
         F.count_if(~F.col("is_readable")).alias("unreadable_pages"),
         F.count("feed_pos").alias("elements"),
-        F.count_if("is_rejected").alias("rejected"),
+        F.count_if(feed.is_rejected()).alias("rejected"),
         F.count_if(is_accepted).alias("accepted"),
         F.count_distinct(F.when(is_accepted, F.col("external_id"))).alias("postings"),
         F.count_if(is_accepted & ~F.col("has_skill")).alias("without_skill"),

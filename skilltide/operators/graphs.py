@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators.joins import fits_broadcast, lookup
-from skilltide.workspace import materialize
+from skilltide.workspace import cached, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -25,54 +25,48 @@ def connected_components(links: DataFrame) -> DataFrame:
     between these leaders. The graph shrinks by a constant factor per pass whatever its shape, so
     a chain of a million nodes takes some twenty passes, each cheaper than the one before.
     """
-    passes = []
+    passes, is_small = [], False
     links = materialize(_simplified(links))
     for seed in count():
         choices = F.least(*(_by_hash(end, seed) for end in ("node", "neighbour")))
-        leaders = both_ways(links).groupBy("node").agg(F.min(choices)["node"].alias("leader"))
-        passes.append(materialize(leaders))
-        links = _follow(_follow(links, "a", passes[-1]), "b", passes[-1])
+        leader = F.min(choices)["node"].alias("leader")
+        leaders = materialize(both_ways(links).groupBy("node").agg(leader))
+        is_small = is_small or fits_broadcast(leaders)
+        passes.append((leaders, is_small))
+        for end in ("a", "b"):
+            links = _follow(links, end, leaders, is_small)
         links = materialize(_simplified(links))
         if links.isEmpty():
             break
 
-    labels = passes.pop()
-    while passes:
-        labels = materialize(_follow(passes.pop(), "leader", labels))
+    labels, is_small = passes.pop()
+    for leaders, leaders_are_small in reversed(passes):
+        labels = materialize(_follow(leaders, "leader", labels, is_small))
+        is_small = leaders_are_small
     return labels.select("node", F.col("leader").alias("component"))
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``neighbours``, ``strength`` and ``score``, given links with a ``weight``.
 
-    The links stay where they are. Each iteration brings the scores to them and sums what flows
-    along them within each task, so a hub sends one row per task through the shuffle.
+    The links are partitioned by the node they lead to, once. While the scores are small enough to
+    broadcast, an iteration then needs no shuffle.
     """
-    edges = materialize(both_ways(links))
-    nodes = materialize(
-        edges.groupBy("node").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
-    )
-    share = 1 / max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(share))
-    strategy = "broadcast" if fits_broadcast(scores) else "merge"
-    for iteration in range(1, iterations + 1):
-        outflow = scores.select(
-            F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("flow")
-        )
-        inflow = F.sum(F.col("flow") * F.col("weight"))
-        scores = (
-            edges.join(outflow.hint(strategy), "neighbour")
-            .groupBy("node")
-            .agg(
-                F.count("*").alias("neighbours"),
-                F.sum("weight").alias("strength"),
-                ((1 - damping) * share + damping * inflow).alias("score"),
+    degrees = (F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    with cached(materialize(both_ways(links)).repartition("node")) as edges:
+        nodes = materialize(edges.groupBy("node").agg(*degrees))
+        share = 1 / max(nodes.count(), 1)
+        scores = nodes.withColumn("score", F.lit(share))
+        strategy = "broadcast" if fits_broadcast(scores) else "merge"
+        next_score = (1 - damping) * share + damping * F.sum(F.col("flow") * F.col("weight"))
+        for remaining in reversed(range(iterations)):
+            outflow = scores.select(
+                F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("flow")
             )
-        )
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            inflow = edges.join(outflow.hint(strategy), "neighbour")
+            scores = inflow.groupBy("node").agg(*degrees, next_score.alias("score"))
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
     return scores
 
 
@@ -86,8 +80,8 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, is_small: bool) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     steps = leaders.select(F.col("node").alias(column), F.col("leader").alias("next"))
-    followed = lookup(rows, steps, column)
+    followed = lookup(rows, steps, column, is_small=is_small)
     return followed.withColumn(column, F.coalesce("next", column)).drop("next")

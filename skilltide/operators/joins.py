@@ -30,14 +30,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, *on: str) -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, *on: str, is_small: bool | None = None
+) -> DataFrame:
     """Left-join many ``facts`` to a ``dimension`` that has one row for each key.
 
     A dimension of measured small size is broadcast. Of a larger one, only the few rows of the hot
     keys are: their facts stay where they are, and the rest is shuffled. Null may be a hot key too.
+    A caller that has asked :func:`fits_broadcast` already can pass the answer as ``is_small``.
     """
     keys = list(on)
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) if is_small is None else is_small:
         return facts.join(F.broadcast(dimension), keys, "left")
     if facts.isStreaming:
         return _salted_join(facts, dimension, keys)

@@ -1,4 +1,4 @@
-"""Exact quantiles of whole-numbered measures, without gathering a group's values anywhere."""
+"""Exact quantiles of discrete measures, without gathering a group's values anywhere."""
 
 from collections.abc import Sequence
 

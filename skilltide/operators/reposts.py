@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators.graphs import connected_components
-from skilltide.operators.joins import lookup
+from skilltide.operators.joins import fits_broadcast, lookup
 from skilltide.operators.tagging import unnest
 from skilltide.workspace import materialize
 
@@ -28,8 +28,9 @@ def repost_groups(jobs: DataFrame) -> DataFrame:
     )
     uses = unnest(postings, F.array("a", "b"), "mark").groupBy("mark").count()
     shared = materialize(uses.where(F.col("count") > 1))
+    is_small = fits_broadcast(shared)
     for end in ("a", "b"):
-        postings = lookup(postings, shared.toDF(end, "uses"), end)
+        postings = lookup(postings, shared.toDF(end, "uses"), end, is_small=is_small)
         postings = postings.withColumn(end, F.when(F.col("uses") > 1, F.col(end))).drop("uses")
 
     components = connected_components(postings.select("a", "b"))

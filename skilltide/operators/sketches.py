@@ -16,7 +16,7 @@ from skilltide.workspace import materialize
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 # A quantile's rank is off by at most one row in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 10_000
 # With this many counters, a frequency is off by at most 0.03% of all rows.
 TRACKED_CALLERS = 10_000
 

@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept for a few hundred groups per task; the default sorts the input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Generated code is compiled once, and not again for every stream or after a few queries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -41,7 +41,7 @@ def dated_since(rows: DataFrame, table: Table, since: date) -> DataFrame:
     """Keep rows dated ``since`` or later, in terms that prune partitions and row groups."""
     for grain in Grain:
         if grain.value in rows.columns:
-            rows = rows.where(F.col(grain.value) >= grain.start_of(F.lit(since)))
+            rows = rows.where(F.col(grain.value) >= grain.period_of(F.lit(since)))
     return rows.where(F.col(table.dated_by) >= (midnight(since) if table.is_timestamped else since))
 
 

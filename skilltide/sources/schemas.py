@@ -28,9 +28,12 @@ class Grain(Enum):
 
     DAY = "period_day"
     MONTH = "period_month"
+    ALL_TIME = "period"
 
-    def start_of(self, day: Column) -> Column:
-        """The first day of the period that holds ``day``."""
+    def period_of(self, day: Column) -> Column:
+        """The partition value for a date: the first day of its period, or a constant."""
+        if self is Grain.ALL_TIME:
+            return F.lit("all")
         return day if self is Grain.DAY else F.trunc(day, "month")
 
 
@@ -64,7 +67,9 @@ class Table:
         return self.schema[self.dated_by].dataType == TIMESTAMP
 
     def row_date(self) -> Column:
-        """The UTC date that decides a row's partition."""
+        """The UTC date that decides a row's partition; null in a table that is not dated."""
+        if not self.dated_by:
+            return F.lit(None).cast("date")
         return utc_date(self.dated_by) if self.is_timestamped else F.col(self.dated_by)
 
     def default(self, column: str, now: datetime) -> Column:

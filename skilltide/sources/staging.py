@@ -3,7 +3,7 @@
 Parquet folders have no transactions. Spark cannot overwrite a partition that it is reading, and a
 job that writes two tables can stop between them. So all new rows go to a staging folder, then a
 manifest is saved beside them, and only then do the tables change. Without a manifest the job never
-happened; with one, the next job finishes publishing it. Publishing twice equals publishing once.
+happened; with one, the next job takes up publishing at the output where it stopped.
 """
 
 import json
@@ -21,14 +21,12 @@ from skilltide.sources.files import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
-# Stands for the only partition of a table that is not partitioned.
-WHOLE_TABLE = ""
 # Stands for the store's folder in a manifest, so that a store can be moved or copied.
 STORE_ROOT = "{store}"
 
 _STAGING = "_staging"
 _MANIFEST = "manifest.json"
-_PUBLISHED = "published"
+_PUBLISHED = "_published"
 
 
 @dataclass(frozen=True)
@@ -37,7 +35,7 @@ class Target:
 
     location: str
     schema: dict
-    partitioning: list[str]
+    partition_column: str
     replaces: list[str]
 
 
@@ -75,45 +73,45 @@ def finish_interrupted(spark: SparkSession, root: str) -> None:
     staging = Location(spark, f"{root}/{_STAGING}")
     for name in staging.children():
         folder = staging / name
-        if (folder / _MANIFEST).exists() and not (folder / _PUBLISHED).exists():
+        if (folder / _MANIFEST).exists():
             manifest = json.loads((folder / _MANIFEST).read_text())
             _publish_all(spark, root, folder, [Target(**entry) for entry in manifest])
             log.warning("finished an interrupted update; %s is no longer needed", folder.uri)
 
 
 def _stage(output: Output, staged: Location) -> None:
-    output.rows.write.parquet(staged.uri, partitionBy=output.target.partitioning)
+    output.rows.write.parquet(staged.uri, partitionBy=output.target.partition_column)
     if output.check:
         output.check(output.rows.sparkSession.read.schema(output.rows.schema).parquet(staged.uri))
 
 
 def _publish_all(spark: SparkSession, root: str, folder: Location, targets: list[Target]) -> None:
+    """An output may be published twice in a row, but not again once a later one has begun."""
     for number, target in enumerate(targets):
-        table = Location(spark, target.location.replace(STORE_ROOT, root))
-        _publish(spark, folder / str(number), table, target)
-    (folder / _PUBLISHED).make_folder()
+        staged = folder / str(number)
+        if not (staged / _PUBLISHED).exists():
+            table = Location(spark, target.location.replace(STORE_ROOT, root))
+            _publish(spark, staged, table, target)
+            (staged / _PUBLISHED).make_folder()
+    (folder / _MANIFEST).move_to(folder / _PUBLISHED)
 
 
 def _publish(spark: SparkSession, staged: Location, table: Location, target: Target) -> None:
     table.make_folder()
     schema = StructType.fromJson(target.schema)
-    if WHOLE_TABLE in target.replaces:
-        spark.read.schema(schema).parquet(staged.uri).write.parquet(table.uri, mode="overwrite")
-        return
-
     written = set(staged.children())
     rewritten = [f"{staged.uri}/{name}" for name in target.replaces if name in written]
     if rewritten:
         rows = spark.read.schema(schema).option("basePath", staged.uri).parquet(*rewritten)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table.uri, mode="overwrite", partitionBy=target.partitioning)
+        writer.parquet(table.uri, mode="overwrite", partitionBy=target.partition_column)
 
     # A dynamic overwrite skips partitions that get no rows, so these are written one by one.
     # Partitioning the empty write keeps Spark from leaving an empty data file behind.
     nothing = no_rows(spark, schema)
     concurrently(
         spark,
-        lambda uri: nothing.write.parquet(uri, "overwrite", partitionBy=target.partitioning),
+        lambda uri: nothing.write.parquet(uri, "overwrite", partitionBy=target.partition_column),
         [f"{table.uri}/{name}" for name in target.replaces if name not in written],
     )
 
@@ -122,7 +120,7 @@ def _publish(spark: SparkSession, staged: Location, table: Location, target: Tar
 
 
 def _move_in(source: Location, destination: Location) -> None:
-    """Add a staged file or partition to a table. What was moved before a stop is not seen again."""
+    """Add a staged partition to a table. What was moved before a stop is not seen again."""
     if destination.exists():
         for name in source.children():
             (source / name).move_to(destination / name)

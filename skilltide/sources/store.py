@@ -17,6 +17,8 @@ from skilltide.workspace import materialize
 
 # Spark's name for the partition of rows whose date is null.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_PARTITION_PREFIXES = tuple(f"{grain.value}=" for grain in Grain)
+_SCHEMA_RECORD = "_schema.json"
 
 
 class ConstraintError(ValueError):
@@ -47,25 +49,26 @@ class Store:
         return Location(self.spark, self.locations.get(table.name, table_path(self.root, table)))
 
     def create(self, tables: Iterable[Table] = STORED_TABLES) -> None:
-        """Create the tables that do not exist yet. Their schemas are the declared ones."""
+        """Create the tables that do not exist yet, each with a record of its declared schema."""
         for table in tables:
-            self.location(table).make_folder()
+            record = self.location(table) / _SCHEMA_RECORD
+            if not record.exists():
+                record.write_text(table.schema.json())
+            elif record.read_text() != table.schema.json():
+                raise ValueError(f"{self.location(table).uri} was created with another schema")
 
     def import_tables(self, folder: str, tables: Iterable[Table] = STORED_TABLES) -> None:
         """Copy tables from a folder of tables, as they are. One that has data is left alone."""
         with self.update() as update:
             for table in tables:
                 if not self.partitions(table):
-                    has_many_partitions = bool(table.dated_by) and self.grain(table) is Grain.DAY
                     rows = read_table(self.spark, folder, table)
-                    update.replace(table, rows, regroup=has_many_partitions)
+                    update.replace(table, rows, regroup=self.grain(table) is Grain.DAY)
 
     def partitions(self, table: Table) -> list[str]:
-        """The names of a table's partition folders."""
+        """The names of a table's partition folders. A folder with anything else is refused."""
         names = self.location(table).children()
-        if not table.dated_by:
-            return [staging.WHOLE_TABLE] if names else []
-        if not all(name.startswith(tuple(f"{g.value}=" for g in Grain)) for name in names):
+        if not all(name.startswith(_PARTITION_PREFIXES) for name in names):
             raise ValueError(f"{self.location(table).uri} is not a stored table; import it first")
         return names
 
@@ -78,14 +81,16 @@ class Store:
         return sorted({name for (name,) in names}.intersection(existing))
 
     def grain(self, table: Table) -> Grain:
-        """The grain at which a dated table is partitioned."""
+        """The grain at which a table is, or will be, partitioned."""
+        if not table.dated_by:
+            return Grain.ALL_TIME
         existing = self.partitions(table)
         return Grain(existing[0].partition("=")[0]) if existing else table.grain or self._grain
 
     def partition_name(self, table: Table) -> Column:
-        """The name of the partition folder for each row of a dated table."""
+        """The name of the partition folder for each row of a table."""
         grain = self.grain(table)
-        period = F.coalesce(grain.start_of(table.row_date()).cast("string"), F.lit(_UNDATED))
+        period = F.coalesce(grain.period_of(table.row_date()).cast("string"), F.lit(_UNDATED))
         return F.concat(F.lit(f"{grain.value}="), period).alias("partition")
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -204,15 +209,12 @@ class Update:
         location = self._store.locations.get(table.name, table_path(staging.STORE_ROOT, table))
         if replaces and any(output.target.location == location for output in self.outputs):
             raise ValueError(f"a rewrite of {table.name} would undo this update's earlier change")
-        rows, partitioning = table.conform(rows), []
-        if table.dated_by:
-            grain = self._store.grain(table)
-            rows = rows.withColumn(grain.value, grain.start_of(table.row_date()))
-            partitioning = [grain.value]
+        grain = self._store.grain(table)
+        rows = table.conform(rows).withColumn(grain.value, grain.period_of(table.row_date()))
         if regroup:
             # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-            rows = rows.hint("rebalance", *partitioning)
-        target = staging.Target(location, rows.schema.jsonValue(), partitioning, list(replaces))
+            rows = rows.hint("rebalance", grain.value) if table.dated_by else rows.hint("rebalance")
+        target = staging.Target(location, rows.schema.jsonValue(), grain.value, list(replaces))
         check = partial(require_constraints, table) if checked else None
         self.outputs.append(staging.Output(rows, target, check))
 

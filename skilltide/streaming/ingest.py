@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skilltide.operators import feed, rankings, tagging
+from skilltide.operators.joins import broadcast_if_small
 from skilltide.operators.tagging import Tagger
+from skilltide.sources.readers import spread
 from skilltide.sources.schemas import BIGINT, JOBS, SKILLS, STRING, TIMESTAMP, Grain, Table, columns
 from skilltide.sources.store import Store, Update
 from skilltide.streaming.runner import StreamOptions
@@ -46,7 +48,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep the postings, the daily counts and the quarantine of ``store`` current."""
     writer = pages.writeStream.foreachBatch(
-        lambda batch, _: add_pages(store, batch, tagger, source)
+        lambda batch, _: add_pages(store, spread(batch, "page_id"), tagger, source)
     )
     return options.start(store.spark, writer)
 
@@ -65,18 +67,24 @@ def add_pages(
 
 def _merge_postings(store: Store, update: Update, listings: DataFrame) -> None:
     """Insert unknown postings, and correct those that this stream took from a later listing."""
+    offered = materialize(feed.as_postings(feed.first_listings(listings)))
+    earliest = offered.agg(F.min("scraped_at")).collect()[0][0]
+    if not earliest:
+        return
     place = F.struct(*feed.FEED_ORDER)
     origins = (
-        feed.as_postings(store.read(POSTING_ORIGINS))
-        .groupBy("external_id", F.col("scraped_at").alias("stored_on"))
+        store.read_since(POSTING_ORIGINS, earliest)
+        .groupBy("external_id", POSTING_ORIGINS.row_date().alias("stored_on"))
         .agg(F.min(place).alias("origin"))
     )
-    stored = store.read(JOBS).select(
-        "external_id", F.col("scraped_at").alias("stored_on"), F.lit(True).alias("is_stored")
+    stored = (
+        store.read(JOBS)
+        .join(broadcast_if_small(offered.select("external_id")), "external_id", "left_semi")
+        .select("external_id", F.col("scraped_at").alias("stored_on"))
+        .withColumn("is_stored", F.lit(True))
     )
     winners = materialize(
-        feed.as_postings(feed.first_listings(listings))
-        .join(stored, "external_id", "left")
+        offered.join(stored, "external_id", "left")
         .join(origins, ["external_id", "stored_on"], "left")
         .where(F.col("is_stored").isNull() | (place < F.col("origin")))
     )

@@ -83,7 +83,7 @@ def start_request_log(
     rows = options.drop_copies(calls, "request_id", "timestamp")
     grain = store.grain(REQUEST_LOG)
     writer = (
-        rows.withColumn(grain.value, grain.start_of(REQUEST_LOG.row_date()))
+        rows.withColumn(grain.value, grain.period_of(REQUEST_LOG.row_date()))
         .writeStream.format("parquet")
         .partitionBy(grain.value)
         .option("path", store.location(REQUEST_LOG).uri)

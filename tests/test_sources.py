@@ -1,6 +1,7 @@
 """Readers, dictionaries, the shared folder and the store."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -112,6 +113,29 @@ def test_a_partition_lost_in_the_middle_of_an_overwrite_is_restored(
     assert tuples(store.read(SKILLS), "count") == [(2,), (5,), (6,), (7,)]
 
 
+@pytest.mark.parametrize("published", [0, 1, 2])
+def test_finishing_an_update_does_not_overwrite_what_it_had_appended(
+    spark, store_with, stop_after_tables, published
+):
+    store = store_with({JOBS: [job(1, "Old"), job(2, "Kept")]})
+    with stop_after_tables(published), store.update() as update:
+        update.upsert(JOBS, frame(spark, JOBS, [job(1, "Changed")]))
+        update.append(JOBS, frame(spark, JOBS, [job(3, "Added")]))
+        update.append(USAGE_LOGS, frame(spark, USAGE_LOGS, [log_row(1, None)]))
+    with store.update():
+        assert tuples(store.read(JOBS), "title") == [("Added",), ("Changed",), ("Kept",)]
+        assert store.read(USAGE_LOGS).count() == 1
+
+
+def test_creating_keeps_existing_rows_and_refuses_another_schema(store_with):
+    store = store_with({JOBS: [job(1)]})
+    store.create()
+    store.create()
+    assert store.read(JOBS).count() == 1
+    with pytest.raises(ValueError, match="another schema"):
+        store.create([replace(JOBS, schema=SKILLS.schema)])
+
+
 def test_a_table_keeps_its_grain_and_may_lie_outside_the_store(spark, tmp_path):
     elsewhere = {"api_usage_logs": str(tmp_path / "logs")}
     for grain, time in ((Grain.MONTH, "2024-01-31T23:59"), (Grain.DAY, "2024-02-02")):
