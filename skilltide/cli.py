@@ -23,6 +23,7 @@ from skilltide.streaming import listings as live_listings
 from skilltide.streaming import usage as live_usage
 from skilltide.streaming.runner import StreamOptions
 from skilltide.workflows import bulk_load, daily_cycle, ingest, keys, metering, retention
+from skilltide.workflows.compaction import compact
 from skilltide.workflows.publishing import write_records
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -95,6 +96,13 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"deleted": deleted}))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files that frequent appends leave in the stored tables."""
+    store = _store(spark, args)
+    compact(store)
+    return table_sizes(store)
+
+
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bulk-load JSON inserts, with defaults filled and constraints enforced."""
     inserts = _input(spark, args, schemas.PENDING_INSERTS)
@@ -195,6 +203,7 @@ def build_parser() -> ArgumentParser:
     add("daily-cycle", _daily_cycle, store, landed, source, periods)
     add("cleanup", _cleanup, store, clock, periods)
     add("purge", _purge, store, clock, periods).add_argument("table", choices=("jobs", "logs"))
+    add("compact", _compact, store)
     add("load", _load, store, landed, clock)
     add("register-keys", _register_keys, store, landed)
     add("delete-inactive-keys", _delete_inactive_keys, store)

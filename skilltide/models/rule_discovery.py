@@ -26,7 +26,7 @@ def propose_rules(
     min_postings: int = 3,
     min_share: float = 0.005,
     min_precision: float = 0.95,
-    min_similarity: float = 0.8,
+    min_similarity: float = 0.9,
 ) -> DataFrame:
     """Rows for the ``role_rules`` table, widest first, each with the evidence for it.
 

@@ -74,6 +74,35 @@ def add_usage(keys: DataFrame, calls: DataFrame) -> DataFrame:
     return updated.select(*keys.columns)
 
 
+def guessing_bursts(
+    requests: DataFrame, keys: DataFrame, keys_per_minute: int = 5, pause: str = "5 minutes"
+) -> DataFrame:
+    """The periods in which many different unknown keys were tried, as when someone is guessing.
+
+    A misconfigured client repeats one key and does not count. Suspicious minutes at most ``pause``
+    apart make one burst, whose figures are those of these minutes.
+    """
+    tried = with_key_hash(requests.where(F.col("presented_key").isNotNull()))
+    attempts = (
+        tried.groupBy(F.window("ts", "1 minute")["start"].alias("minute"), "key_hash")
+        .agg(F.count_distinct("request_id").alias("requests"))
+        .join(keys, "key_hash", "left_anti")
+    )
+    return (
+        attempts.groupBy("minute")
+        .agg(F.count("*").alias("keys"), F.sum("requests").alias("requests"))
+        .where(F.col("keys") >= keys_per_minute)
+        .groupBy(F.session_window("minute", pause))
+        .agg(
+            F.min("minute").alias("first_minute"),
+            F.max("minute").alias("last_minute"),
+            F.sum("requests").alias("requests"),
+            F.max("keys").alias("peak_keys_per_minute"),
+        )
+        .drop("session_window")
+    )
+
+
 def screen_registrations(registrations: DataFrame, keys: DataFrame) -> DataFrame:
     """Each distinct registration with its digest, and the ``reason`` to reject it or null.
 

@@ -86,6 +86,31 @@ def spells(listings: DataFrame) -> DataFrame:
     )
 
 
+def survival(spells: DataFrame) -> DataFrame:
+    """The share of postings still listed after each number of feed days (Kaplan-Meier).
+
+    An average over closed spells would be too short, since the longest are still open. Here an
+    open spell counts for the days it is known to have outlived. Spells that were under way on the
+    first feed day are left out, as their age is unknown.
+    """
+    cohorts = spells.groupBy("first_day", "days_listed", "is_open").count()
+    observed = F.col("days_listed") - F.col("is_open").cast("int")
+    lengths = (
+        cohorts.withColumn("feed_start", F.min("first_day").over(Window.partitionBy()))
+        .where(F.col("first_day") > F.col("feed_start"))
+        .groupBy(observed.alias("days_listed"))
+        .agg(
+            F.sum("count").alias("spells"),
+            F.sum(F.when(F.col("is_open"), 0).otherwise(F.col("count"))).alias("closed"),
+        )
+        .withColumn("at_risk", F.sum("spells").over(Window.orderBy(F.desc("days_listed"))))
+        .where(F.col("closed") > 0)
+    )
+    outliving = 1 - F.col("closed") / F.col("at_risk")
+    still_listed = F.product(outliving).over(Window.orderBy("days_listed"))
+    return lengths.select("days_listed", "at_risk", "closed", still_listed.alias("still_listed"))
+
+
 def turnover(listings: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per feed day, the postings that are fresh, continuing, back again or gone."""
     by_posting = Window.partitionBy("external_id").orderBy("day_no")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skilltide.operators.graphs import connected_components
 from skilltide.operators.joins import fits_broadcast, lookup
-from skilltide.operators.tagging import unnest
+from skilltide.operators.tagging import mentions, unnest
 from skilltide.workspace import materialize
 
 
@@ -55,6 +55,15 @@ def repost_groups(jobs: DataFrame) -> DataFrame:
     )
 
 
+def vacancies_per_skill(groups: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Demand for each skill in postings, and in vacancies, where a group of reposts counts once."""
+    return (
+        mentions(tagged.join(groups, "external_id"))
+        .groupBy("skill")
+        .agg(F.count("*").alias("postings"), F.count_distinct("group_id").alias("vacancies"))
+    )
+
+
 def _mark(*columns: str) -> Column:
     """The SHA-256 of the named values, or null if any of them is null or empty."""
     is_complete = F.array_min(F.array(*(F.zeroifnull(F.octet_length(c)) for c in columns))) > 0

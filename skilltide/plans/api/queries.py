@@ -70,6 +70,11 @@ def trending_requests_serve(
     return publishing.write_records(responses, output or new_folder(spark, "responses"))
 
 
+def key_guessing_bursts(spark: SparkSession, folder: str, keys_per_minute: int = 5) -> DataFrame:
+    """The periods in which many different unknown keys were tried."""
+    return access.guessing_bursts(*_requests_and_keys(spark, folder), keys_per_minute)
+
+
 def usage_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Daily traffic, callers, errors and latency of each endpoint."""
     return usage.daily_report(read_table(spark, folder, USAGE_LOGS))

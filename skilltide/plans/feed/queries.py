@@ -70,6 +70,11 @@ def listing_spells(spark: SparkSession, folder: str) -> DataFrame:
     return feed_history.spells(feed.listings(read_pages(spark, folder)))
 
 
+def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast postings are filled or withdrawn: the share still listed after each day."""
+    return feed_history.survival(listing_spells(spark, folder))
+
+
 def listing_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed day, the postings that are new, continuing, back again or gone."""
     listings = feed.listings(read_pages(spark, folder))

@@ -119,3 +119,8 @@ def skill_centrality(spark: SparkSession, folder: str) -> DataFrame:
 def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The postings that advertise one vacancy under different ids, following chains of reposts."""
     return reposts.repost_groups(read_table(spark, folder, JOBS))
+
+
+def vacancy_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand for each skill counted in vacancies, so that reposting does not inflate it."""
+    return reposts.vacancies_per_skill(repost_groups(spark, folder), extract_skills(spark, folder))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.text import readable_size
-from skilltide.sources.schemas import BIGINT, STORED_TABLES, Table, columns
+from skilltide.sources.schemas import BIGINT, STORED_TABLES, STRING, Table, columns
 from skilltide.sources.staging import no_rows
 from skilltide.sources.store import Store
 
@@ -31,8 +31,23 @@ def table_sizes(store: Store, tables: Iterable[Table] = STORED_TABLES) -> DataFr
     )
 
 
+def fragmented_partitions(
+    store: Store, table: Table, min_files: int, small_file_bytes: int
+) -> list[str]:
+    """The partitions with at least ``min_files`` files that are small on average."""
+    partition = F.element_at(F.split("path", "/"), -2)
+    fragmented = (
+        _data_files(store, table)
+        .groupBy(partition.alias("partition"))
+        .agg(F.count("*").alias("files"), F.avg("length").alias("mean_bytes"))
+        .where((F.col("files") >= min_files) & (F.col("mean_bytes") < small_file_bytes))
+    )
+    names = {row.partition for row in fragmented.collect()}
+    return [name for name in store.partitions(table) if name in names]
+
+
 def _data_files(store: Store, table: Table) -> DataFrame:
     location = store.location(table)
     if not location.exists():
-        return no_rows(store.spark, columns(length=BIGINT))
+        return no_rows(store.spark, columns(path=STRING, length=BIGINT))
     return store.spark.read.load(location.uri, "binaryFile", recursiveFileLookup=True)

@@ -179,13 +179,13 @@ class Update:
         Undated rows stay. Only the date column of the old partitions is read, and only a
         partition that straddles the cutoff has rows to carry over.
         """
-        store = self._store
+        store, grain = self._store, self._store.grain(table)
         cutoff = as_utc(cutoff) if isinstance(cutoff, datetime) else cutoff
-        newest = f"{store.grain(table).value}={cutoff.isoformat()}"
-        old = [name for name in store.partitions(table) if name <= newest]
+        newest = f"{grain.value}={cutoff.isoformat()}"
+        old = [n for n in store.partitions(table) if n <= newest or grain is Grain.ALL_TIME]
         if not old:
             return 0
-        expired = F.col(table.dated_by) < cutoff
+        expired = (F.col(table.dated_by) < cutoff).eqNullSafe(True)
         touched = (
             store.read(table, old)
             .groupBy(store.partition_name(table))
@@ -212,13 +212,20 @@ class Update:
         grain = self._store.grain(table)
         rows = table.conform(rows).withColumn(grain.value, grain.period_of(table.row_date()))
         if regroup:
-            # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-            rows = rows.hint("rebalance", grain.value) if table.dated_by else rows.hint("rebalance")
+            rows = _regrouped(table, rows)
         target = staging.Target(location, rows.schema.jsonValue(), grain.value, list(replaces))
         check = partial(require_constraints, table) if checked else None
         self.outputs.append(staging.Output(rows, target, check))
 
 
+def _regrouped(table: Table, rows: DataFrame) -> DataFrame:
+    """Rebalancing gathers a quiet day into one file and splits a busy one over many tasks."""
+    if not table.dated_by:
+        return rows.hint("rebalance")
+    by_day = rows.withColumn("row_date", table.row_date()).hint("rebalance", "row_date")
+    return by_day.drop("row_date")
+
+
 def require_constraints(table: Table, rows: DataFrame) -> None:
     """Raise :class:`ConstraintError` if ``rows`` break a NOT NULL or UNIQUE rule of ``table``."""
     breaches = [

@@ -123,6 +123,13 @@ def test_an_outage_breaks_no_spell_but_an_absence_does(spark):
     ]
 
 
+def test_open_spells_count_only_for_the_days_they_have_outlived(spark):
+    listed = {1: "x", 2: "xabc", 3: "bcd", 4: "cde"}
+    pages = [page(day, f"2024-02-0{day}", *map(listing, ids)) for day, ids in listed.items()]
+    survival = feed_history.survival(feed_history.spells(listings_of(spark, *pages)))
+    assert tuples(survival) == [(1, 4, 1, 0.75), (2, 2, 1, 0.375)]
+
+
 def test_going_back_to_old_values_is_a_new_version(spark):
     original, edited = listing(1, location=None), listing(1, location="", salary_min=5)
     listings = listings_of(

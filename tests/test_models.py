@@ -143,6 +143,14 @@ def test_a_series_of_null_counts_is_forecast_as_zero(spark, tmp_path):
     assert tuples(found, "skill", "actual", "forecast") == [("go", 0, 0.0)] * 14
 
 
+def test_only_technical_titles_are_filed_under_existing_roles(spark):
+    proposals = queries.role_rule_discovery(spark, sample_tables("sf0.1"))
+    roles = dict(tuples(proposals, "pattern", "role"))
+    assert roles["warehouse developer"] == "data engineer"
+    assert roles["statistician"] == "data scientist"
+    assert all(roles[title] == title for title in ("bookkeeper", "copywriter", "account executive"))
+
+
 def test_proposed_rules_place_most_unplaced_postings_of_unseen_data(spark):
     proposals = queries.role_rule_discovery(spark, sample_tables("sf0.01"))
     rules = [RoleRule(*row) for row in tuples(proposals, "rule_no", "role", "pattern")]

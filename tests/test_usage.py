@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import pytest
 
-from skilltide.operators import sketches, usage
+from skilltide.operators import access, sketches, usage
 from skilltide.plans.catalog import QUERIES
 from skilltide.sources.schemas import API_KEYS, REQUESTS, USAGE_LOGS
 from tests.support import (
@@ -70,6 +70,18 @@ def test_peak_rates_slide_across_slices(spark, step_seconds):
     assert tuples(usage.peak_rates(frame(spark, USAGE_LOGS, calls + UNATTRIBUTED))) == expected
 
 
+def test_only_different_unknown_keys_make_a_guessing_burst(spark):
+    # Made-up keys, by the minute in which they are tried.
+    tried = {0: ["a", "b"], 5: ["a", "b", "b"], 11: ["c", "d"], 30: ["e", "e ", "key-1", None]}
+    attempts = [(key, f"2024-01-30T00:{minute:02}") for minute in tried for key in tried[minute]]
+    calls = frame(spark, REQUESTS, [request(n, *attempt) for n, attempt in enumerate(attempts)] * 2)
+    stored = frame(spark, API_KEYS, [api_key(1, is_active=False)])
+    assert tuples(access.guessing_bursts(calls, stored, keys_per_minute=2)) == [
+        (at("2024-01-30T00:00"), at("2024-01-30T00:05"), 5, 2),
+        (at("2024-01-30T00:11"), at("2024-01-30T00:11"), 2, 2),
+    ]
+
+
 def test_a_day_without_durations_has_no_latency_figures(spark):
     calls = [log_row(None, START, status_code=400), log_row(None, START), log_row(1, None)]
     report = usage.daily_report(frame(spark, USAGE_LOGS, calls))

@@ -20,6 +20,7 @@ from skilltide.sources.schemas import (
     Grain,
 )
 from skilltide.workflows import bulk_load, daily_cycle, ingest, keys, metering, retention
+from skilltide.workflows.compaction import compact
 from tests.support import (
     api_key,
     at,
@@ -161,6 +162,18 @@ def test_a_stopped_cleanup_is_finished_by_a_rerun(store_with, stop_after_tables)
     assert "EXPIRED" not in stored_text(store.root)
 
 
+def test_compaction_merges_only_fragmented_partitions(spark, store_with):
+    store = store_with({USAGE_LOGS: [log_row(1, at("2024-01-01"))]})
+    [tidy] = data_files(store.root)
+    for _ in range(3):
+        with store.update() as update:
+            update.append(USAGE_LOGS, frame(spark, USAGE_LOGS, [log_row(1, NOW), log_row(2, None)]))
+    rows = tuples(store.read(USAGE_LOGS))
+    compact(store, min_files=3)
+    assert tuples(store.read(USAGE_LOGS)) == rows
+    assert len(data_files(store.root)) == 3 and tidy.exists()
+
+
 def test_a_bulk_load_enforces_the_rules_and_appends_nothing_twice(
     spark, store_with, stop_after_tables
 ):
