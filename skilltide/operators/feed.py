@@ -72,15 +72,15 @@ def parse(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     A page without elements keeps one row, with a null ``feed_pos``, so that it can be counted.
     Defaults stand in for missing keys only; an explicit null stays null.
     """
-    fault = _first_fault()
-    tags = F.array_join(_field("tags", "array<string>"), " ")
     posting_id = F.coalesce(_text("id", default=""), F.lit("None"))
-    return _elements(pages).select(
+    tags = F.concat_ws(" ", _field("tags", "array<string>"))
+    judged = _elements(pages).withColumn("reason", _first_fault())
+    return judged.select(
         *PLACE,
         "is_readable",
         _field("position").isNotNull().alias("is_listing"),
-        fault.alias("reason"),
-        F.when(fault.isNotNull(), F.to_json("element")).alias("item"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.to_json("element")).alias("item"),
         F.concat(F.lit(f"{source}-"), posting_id).alias("external_id"),
         _field("position", "string").alias("title"),
         _text("company", default="").alias("company"),
@@ -88,9 +88,7 @@ def parse(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
         F.lit(True).alias("remote"),
         _salary("salary_min").alias("salary_min"),
         _salary("salary_max").alias("salary_max"),
-        F.concat(_text("description", default=""), F.lit(" "), F.coalesce(tags, F.lit(""))).alias(
-            "description"
-        ),
+        F.concat(_text("description", default=""), F.lit(" "), tags).alias("description"),
         F.lit(source).alias("source"),
         _text("url", default="").alias("url"),
     )

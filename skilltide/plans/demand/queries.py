@@ -11,6 +11,7 @@ from skilltide.plans.inputs import TODAY
 from skilltide.sources.dictionaries import load_vocabulary
 from skilltide.sources.readers import read_table
 from skilltide.sources.schemas import SKILLS, STORED_TABLES
+from skilltide.sources.store import Store
 from skilltide.workflows import publishing
 from skilltide.workspace import new_folder
 
@@ -148,5 +149,5 @@ def dashboard_refresh(
     """Publish each panel of the dashboard under ``output``, and return all their values."""
     recent = lookback_filter(spark, folder, as_of, lookback_days)
     panels = publishing.dashboard_panels(summary_stats(spark, folder), recent, role, tracked_skill)
-    published = publishing.publish_panels(panels, output or new_folder(spark, "dashboard"))
-    return publishing.panel_values(published)
+    destination = Store(spark, output or new_folder(spark, "dashboard"))
+    return publishing.panel_values(publishing.publish_panels(panels, destination))

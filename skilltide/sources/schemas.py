@@ -28,7 +28,7 @@ class Grain(Enum):
 
     DAY = "period_day"
     MONTH = "period_month"
-    ALL_TIME = "period"
+    ALL_TIME = "period_all"
 
     def period_of(self, day: Column) -> Column:
         """The partition value for a date: the first day of its period, or a constant."""

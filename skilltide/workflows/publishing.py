@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from skilltide.functions.roles import ALL_ROLES
 from skilltide.functions.text import escape_pattern
 from skilltide.operators import rankings, trends
-from skilltide.session import concurrently
+from skilltide.sources.schemas import Table
+from skilltide.sources.store import Store
 from skilltide.workspace import materialize
 
 # What the dashboard calls the headline counts.
@@ -44,15 +45,13 @@ def dashboard_panels(
     }
 
 
-def publish_panels(panels: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each panel to ``<folder>/<panel>`` in place of the last refresh, and read it back."""
-    spark = panels["summary"].sparkSession
-
-    def publish(name: str) -> DataFrame:
-        panels[name].write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(panels[name].schema).parquet(f"{folder}/{name}")
-
-    return dict(zip(panels, concurrently(spark, publish, panels)))
+def publish_panels(panels: Mapping[str, DataFrame], output: Store) -> dict[str, DataFrame]:
+    """Write each panel as a table of ``output``, in place of the last refresh, and read it back."""
+    tables = [Table(name, rows.schema) for name, rows in panels.items()]
+    with output.update() as update:
+        for table in tables:
+            update.replace(table, panels[table.name])
+    return {table.name: output.read(table) for table in tables}
 
 
 def panel_values(panels: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -19,6 +20,10 @@ def session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests are many short jobs, which the optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)
@@ -40,6 +45,19 @@ def nothing_is_broadcast(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def check_each(subtests) -> Callable[[Callable[[str], None], Iterable[str]], None]:
+    """Check many queries side by side, as subtests. One small query keeps hardly a core busy."""
+
+    def run(check: Callable[[str], None], names: Iterable[str]) -> None:
+        with ThreadPoolExecutor(6) as pool:
+            for name, outcome in [(name, pool.submit(check, name)) for name in names]:
+                with subtests.test(name):
+                    outcome.result()
+
+    return run
+
+
 @pytest.fixture
 def store_with(spark, tmp_path_factory) -> Callable[..., Store]:
     """Build a store from rows per table."""

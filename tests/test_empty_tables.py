@@ -1,7 +1,5 @@
 """On empty tables every query succeeds, and reports nothing but zeros."""
 
-import pytest
-
 from skilltide.plans.catalog import QUERIES
 from skilltide.sources import schemas
 from tests.support import records, write_tables
@@ -15,15 +13,14 @@ REPORT_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folder(tmp_path_factory) -> str:
+def test_queries_survive_empty_tables(spark, check_each, tmp_path):
     tables = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
-    return write_tables(tmp_path_factory.mktemp("empty"), {table: [] for table in tables})
+    folder = write_tables(tmp_path, {table: [] for table in tables})
 
+    def assert_only_zeros(name: str) -> None:
+        result = QUERIES[name](spark, folder)
+        rows = records(result.drop("rank", "bytes", "bytes_before", "bytes_after"))
+        assert len(rows) == REPORT_ROWS.get(name, 0)
+        assert all(isinstance(value, str) or value == 0 for row in rows for value in row.values())
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_survives_empty_tables(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    rows = records(result.drop("rank", "bytes", "bytes_before", "bytes_after"))
-    assert len(rows) == REPORT_ROWS.get(name, 0)
-    assert all(isinstance(value, str) or value == 0 for row in rows for value in row.values())
+    check_each(assert_only_zeros, QUERIES)

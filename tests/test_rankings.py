@@ -88,13 +88,14 @@ def test_a_dashboard_refresh_replaces_the_last_one(spark, tmp_path):
 
     def refreshed_trend(**choices) -> list[tuple]:
         queries.dashboard_refresh(spark, folder, output=f"{folder}/out", **choices)
-        return tuples(spark.read.parquet(f"{folder}/out/trend"), "skill", "total")
+        return tuples(spark.read.parquet(f"{folder}/out/trend.parquet"), "skill", "total")
 
     assert refreshed_trend() == [("sql", 9)]
     assert refreshed_trend(role="DevOps") == [("go", 1), ("go", 5)]
     assert refreshed_trend(tracked_skill="django") == [("django", 1)]
     assert refreshed_trend(role="Chef") == []
-    assert tuples(spark.read.parquet(f"{folder}/out/summary")) == [(0, 0, 0, 3)]
+    summary = spark.read.parquet(f"{folder}/out/summary.parquet").drop("period_all")
+    assert tuples(summary) == [(0, 0, 0, 3)]
 
 
 def test_each_call_is_checked_and_answered_as_of_its_own_date(spark):

@@ -1,11 +1,15 @@
-"""Every query whose result SQL can state returns exactly that on the sample tables."""
+"""Every query whose result SQL can state returns exactly that."""
+
+from functools import partial
 
 import pytest
 
 from skilltide.plans.catalog import QUERIES
 from skilltide.plans.specifications import SPECIFICATIONS
-from tests.support import assert_same_rows, sample_tables, stated
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, sample_tables, stated, write_tables
 
+STATED = [name for name in QUERIES if name in SPECIFICATIONS]
 WITH_SIZE_CHECKED_JOINS = (
     "authenticate_requests",
     "constraint_violations",
@@ -20,19 +24,28 @@ WITH_SIZE_CHECKED_JOINS = (
 )
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in SPECIFICATIONS])
-def test_query_returns_what_its_sql_states(spark, name):
-    folder = sample_tables("sf0.01")
+@pytest.fixture(scope="module")
+def odd_folder(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=0))
+
+
+def assert_as_stated(spark, folder: str, name: str) -> None:
     expected = stated(name, folder)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
+def test_on_the_sample_tables(spark, check_each):
+    check_each(partial(assert_as_stated, spark, sample_tables("sf0.01")), STATED)
+
+
+def test_on_odd_rows(spark, check_each, odd_folder):
+    check_each(partial(assert_as_stated, spark, odd_folder), STATED)
+
+
 @pytest.mark.usefixtures("nothing_is_broadcast")
-@pytest.mark.parametrize("name", WITH_SIZE_CHECKED_JOINS)
-def test_result_is_the_same_when_nothing_can_be_broadcast(spark, name):
-    folder = sample_tables("sf0.001")
-    assert_same_rows(QUERIES[name](spark, folder), stated(name, folder))
+def test_when_nothing_can_be_broadcast(spark, check_each, odd_folder):
+    check_each(partial(assert_as_stated, spark, odd_folder), WITH_SIZE_CHECKED_JOINS)
 
 
 def test_cleanup_reports_the_rows_that_its_sql_states(spark):
