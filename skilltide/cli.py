@@ -16,6 +16,7 @@ from skilltide.plans.inputs import load_tagger
 from skilltide.session import build_session
 from skilltide.sources import readers, schemas
 from skilltide.sources.dictionaries import load_vocabulary
+from skilltide.sources.files import Location
 from skilltide.sources.storage import table_sizes
 from skilltide.sources.store import Store
 from skilltide.streaming import ingest as live_ingest
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _init(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the four stored tables, empty or from a folder of existing ones."""
-    store = _store(spark, args)
+    store = _store(spark, args, must_exist=False)
     store.create()
     if args.copy_from:
         store.import_tables(args.copy_from)
@@ -142,7 +143,7 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a landing folder."""
-    store = _store(spark, args)
+    store = _store(spark, args, must_exist=False)
     options = StreamOptions(args.checkpoint, args.interval, args.max_delay)
     table = schemas.REQUESTS if args.job in _REQUEST_STREAMS else schemas.FEED_PAGES
     rows = readers.stream_input(spark, args.input, table, args.format, args.files_per_batch)
@@ -212,8 +213,10 @@ def build_parser() -> ArgumentParser:
 
     trending = add("trending", _trending, store)
     trending.add_argument("--as-of", type=date.fromisoformat, default=now.date())
-    trending.add_argument("--lookback-days", type=int, default=rankings.TRENDING_LOOKBACK_DAYS)
-    trending.add_argument("--limit", type=int, default=rankings.TRENDING_LIMIT)
+    trending.add_argument(
+        "--lookback-days", type=_positive, default=rankings.TRENDING_LOOKBACK_DAYS
+    )
+    trending.add_argument("--limit", type=_positive, default=rankings.TRENDING_LIMIT)
     trending.add_argument("--role", help="part of a role name")
 
     stream = add("stream", _stream, store, landed, source)
@@ -221,7 +224,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="shared folder of this job's own")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     stream.add_argument("--max-delay", help="lateness that the source never exceeds, e.g. '7 days'")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=_positive)
 
     _add_queries(add("query", _query), clock_defaults={"now": now, "as_of": now.date()})
     return parser
@@ -263,7 +266,15 @@ def _moment(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
-def _store(spark: SparkSession, args: Namespace) -> Store:
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
+def _store(spark: SparkSession, args: Namespace, must_exist: bool = True) -> Store:
+    if must_exist and not Location(spark, args.store).exists():
+        raise SystemExit(f"there is no store at {args.store}; create one with 'skilltide init'")
     return Store(spark, args.store, schemas.Grain[args.grain.upper()], dict(args.location))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.dates import as_utc, slot_number
 from skilltide.operators.usage import attributed
+from skilltide.workspace import materialize
 
 PERIOD_DAYS = 30
 HISTORY_DAYS = 3 * PERIOD_DAYS
@@ -35,7 +36,7 @@ def daily_activity(logs: DataFrame, cutoff: datetime) -> DataFrame:
 
 def train(activity: DataFrame) -> LogisticRegressionModel | None:
     """Fit a model to the activity before the cutoff, if it reaches back far enough."""
-    training = _profiles(activity.where(F.col("day") < 0), TRAINING_OFFSETS)
+    training = materialize(_profiles(activity.where(F.col("day") < 0), TRAINING_OFFSETS))
     if training.isEmpty():
         return None
     learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)

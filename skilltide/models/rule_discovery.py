@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.roles import OTHER_ROLE
+from skilltide.operators.arrays import unnest
 from skilltide.operators.joins import lookup
-from skilltide.operators.tagging import Tagger, mentions_and_postings, unnest
+from skilltide.operators.tagging import Tagger, mentions_and_postings
 from skilltide.workspace import materialize
 
 # A word must be long enough to be safe as a pattern that ignores word edges.

@@ -136,5 +136,5 @@ def screen_registrations(registrations: DataFrame, keys: DataFrame) -> DataFrame
     conflict = F.when(F.col("is_stored"), "key_taken").when(
         F.col("id") > F.col("winner"), "key_repeated"
     )
-    judged = lookup(offered, materialize(contested), "key_hash")
-    return judged.select(*_REGISTRATION, F.coalesce("reason", conflict).alias("reason"))
+    screened = lookup(offered, materialize(contested), "key_hash")
+    return screened.select(*_REGISTRATION, F.coalesce("reason", conflict).alias("reason"))

@@ -67,15 +67,15 @@ def scan(pages: DataFrame) -> DataFrame:
 
 
 def parse(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Judge and normalize every element. :func:`accepted` and :func:`rejected` split the result.
+    """Check and normalize every element. :func:`accepted` and :func:`rejected` split the result.
 
     A page without elements keeps one row, with a null ``feed_pos``, so that it can be counted.
     Defaults stand in for missing keys only; an explicit null stays null.
     """
     posting_id = F.coalesce(_text("id", default=""), F.lit("None"))
     tags = F.concat_ws(" ", _field("tags", "array<string>"))
-    judged = _elements(pages).withColumn("reason", _first_fault())
-    return judged.select(
+    screened = _elements(pages).withColumn("reason", _first_fault())
+    return screened.select(
         *PLACE,
         "is_readable",
         _field("position").isNotNull().alias("is_listing"),

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.json_values import fitted, is_given, with_json
+from skilltide.operators.arrays import unnest
 from skilltide.operators.joins import broadcast_if_small, lookup
-from skilltide.operators.tagging import unnest
 from skilltide.sources.schemas import Table
 from skilltide.workspace import materialize
 

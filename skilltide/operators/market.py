@@ -9,8 +9,9 @@ from skilltide.functions.roles import ALL_ROLES, RoleRules
 from skilltide.functions.text import company_name, distinct_words
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators import quantiles
+from skilltide.operators.arrays import unnest
 from skilltide.operators.rankings import containing
-from skilltide.operators.tagging import Tagger, mentions_and_postings, unnest
+from skilltide.operators.tagging import Tagger, mentions_and_postings
 
 
 def stated_pay() -> Column:

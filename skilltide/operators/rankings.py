@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.roles import ALL_ROLES
 from skilltide.functions.text import contains_pattern
+from skilltide.operators.arrays import unnest
 from skilltide.operators.calendars import run_days
-from skilltide.operators.tagging import unnest
 
 TRENDING_LOOKBACK_DAYS = 4
 TRENDING_LIMIT = 15

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.operators.arrays import unnest
 from skilltide.operators.graphs import connected_components
 from skilltide.operators.joins import fits_broadcast, lookup
-from skilltide.operators.tagging import mentions, unnest
+from skilltide.operators.tagging import mentions
 from skilltide.workspace import materialize
 
 

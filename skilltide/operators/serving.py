@@ -11,8 +11,8 @@ from skilltide.functions.dates import utc_date
 from skilltide.functions.text import contains_pattern
 from skilltide.operators import rankings
 from skilltide.operators.access import SUCCESS, authenticate
+from skilltide.operators.arrays import unnest
 from skilltide.operators.joins import lookup
-from skilltide.operators.tagging import unnest
 from skilltide.workspace import materialize
 
 TRENDING_ENDPOINT = "/v1/skills/trending"
@@ -85,7 +85,9 @@ def _rankings(questions: DataFrame, counts: DataFrame) -> DataFrame:
     All lookbacks of a date come from one running sum that goes back day by day.
     """
     members = questions.select("roles").distinct().withColumn("role", F.explode("roles"))
-    daily = rankings.totals(counts.join(members, "role"), "roles", "day", "skill", name="count")
+    earliest = questions.agg(F.min(F.date_sub("as_of", "lookback"))).scalar()
+    in_reach = counts.where(F.col("day") >= earliest).join(members, "role")
+    daily = rankings.totals(in_reach, "roles", "day", "skill", name="count")
     days = (
         questions.groupBy("as_of", "roles")
         .agg(F.collect_set("lookback").alias("lookbacks"))

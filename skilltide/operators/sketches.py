@@ -9,7 +9,7 @@ from skilltide.functions.dates import utc_date, utc_month
 from skilltide.functions.text import company_name
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators.access import with_key_hash
-from skilltide.operators.tagging import unnest
+from skilltide.operators.arrays import unnest
 from skilltide.operators.usage import attributed
 from skilltide.workspace import materialize
 

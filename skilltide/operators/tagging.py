@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import utc_date
 from skilltide.functions.roles import RoleRules
 from skilltide.functions.vocabulary import Vocabulary
+from skilltide.operators.arrays import unnest
 from skilltide.operators.feed import drop_copies
 
 
@@ -28,15 +29,6 @@ class Tagger:
         )
 
 
-def unnest(rows: DataFrame, values: Column | str, name: str) -> DataFrame:
-    """Repeat each row for every element of an array, as the column ``name``.
-
-    For a plain ``explode`` the optimizer adds a test that the array is not empty and pushes it
-    down, which searches each text a second and third time. The outer form is left alone.
-    """
-    return rows.withColumn(name, F.explode_outer(values)).where(F.col(name).isNotNull())
-
-
 def mentions(tagged: DataFrame) -> DataFrame:
     """One row for each posting and each of its skills."""
     return unnest(tagged, "skills", "skill").drop("skills")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.text import contains_pattern
+from skilltide.operators.arrays import unnest
 from skilltide.operators.calendars import run_days
 from skilltide.operators.rankings import containing, totals
-from skilltide.operators.tagging import unnest
 
 
 def daily_trend(counts: DataFrame, term: str, exact: bool = False) -> DataFrame:

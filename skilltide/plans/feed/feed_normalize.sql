@@ -12,5 +12,5 @@ SELECT
     concat(item ->> '$.description', ' ', array_to_string(item ->> '$.tags[*]', ' ')) AS description,
     'board' AS source,
     if(json_exists(item, '$.url'), item ->> '$.url', '') AS url
-FROM (${judged_listings})
+FROM (${screened_listings})
 WHERE reason IS NULL

@@ -1,3 +1,3 @@
 SELECT page_id, feed_pos, fetched_at, reason, item::VARCHAR AS item
-FROM (${judged_listings})
+FROM (${screened_listings})
 WHERE reason IS NOT NULL

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
-        draft = Location(self._spark, f"{self.uri}.draft")
+        draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
             stream.write(text.encode())
         draft.move_to(self)

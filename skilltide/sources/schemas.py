@@ -15,6 +15,9 @@ STRING, BOOLEAN, DOUBLE = T.StringType(), T.BooleanType(), T.DoubleType()
 INT, BIGINT = T.IntegerType(), T.LongType()
 DATE, TIMESTAMP = T.DateType(), T.TimestampType()
 
+# The partition value of a table that is not divided by date.
+ONLY_PERIOD = "all"
+
 
 class Load(Enum):
     """Column defaults that follow the clock of the load."""
@@ -33,7 +36,7 @@ class Grain(Enum):
     def period_of(self, day: Column) -> Column:
         """The partition value for a date: the first day of its period, or a constant."""
         if self is Grain.ALL_TIME:
-            return F.lit("all")
+            return F.lit(ONLY_PERIOD)
         return day if self is Grain.DAY else F.trunc(day, "month")
 
 

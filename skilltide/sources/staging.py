@@ -107,22 +107,21 @@ def _publish(spark: SparkSession, staged: Location, table: Location, target: Tar
         writer.parquet(table.uri, mode="overwrite", partitionBy=target.partition_column)
 
     # A dynamic overwrite skips partitions that get no rows, so these are written one by one.
-    # Partitioning the empty write keeps Spark from leaving an empty data file behind.
-    nothing = no_rows(spark, schema)
+    nothing = no_rows(spark, schema).drop(target.partition_column)
     concurrently(
         spark,
-        lambda uri: nothing.write.parquet(uri, "overwrite", partitionBy=target.partition_column),
+        lambda uri: nothing.write.parquet(uri, mode="overwrite"),
         [f"{table.uri}/{name}" for name in target.replaces if name not in written],
     )
 
-    for name in sorted(written.difference(target.replaces)):
-        _move_in(staged / name, table / name)
+    added = written.difference(target.replaces)
+    moves = [move for name in added for move in _moves(staged / name, table / name)]
+    concurrently(spark, lambda move: Location.move_to(*move), moves)
 
 
-def _move_in(source: Location, destination: Location) -> None:
-    """Add a staged partition to a table. What was moved before a stop is not seen again."""
-    if destination.exists():
-        for name in source.children():
-            (source / name).move_to(destination / name)
-    else:
-        source.move_to(destination)
+def _moves(staged: Location, partition: Location) -> list[tuple[Location, Location]]:
+    """The renames that add a staged partition to a table. Spark never reuses a file name."""
+    if not partition.exists():
+        return [(staged, partition)]
+    waiting = set(staged.children()).difference(partition.children())
+    return [(staged / name, partition / name) for name in waiting]

@@ -12,9 +12,11 @@ from skilltide.functions.dates import as_utc
 from skilltide.sources import staging
 from skilltide.sources.files import Location
 from skilltide.sources.readers import dated_since, read_table, table_path
-from skilltide.sources.schemas import STORED_TABLES, Grain, Table
+from skilltide.sources.schemas import ONLY_PERIOD, STORED_TABLES, Grain, Table
 from skilltide.workspace import materialize
 
+ONLY_PARTITION = f"{Grain.ALL_TIME.value}={ONLY_PERIOD}"
+
 # Spark's name for the partition of rows whose date is null.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PREFIXES = tuple(f"{grain.value}=" for grain in Grain)
@@ -43,6 +45,7 @@ class Store:
         self.root = root.rstrip("/")
         self.locations = dict(locations or {})
         self._grain = grain
+        self._stored_grains: dict[str, Grain] = {}
 
     def location(self, table: Table) -> Location:
         """The folder of ``table``."""
@@ -84,8 +87,9 @@ class Store:
         """The grain at which a table is, or will be, partitioned."""
         if not table.dated_by:
             return Grain.ALL_TIME
-        existing = self.partitions(table)
-        return Grain(existing[0].partition("=")[0]) if existing else table.grain or self._grain
+        if table.name not in self._stored_grains and (existing := self.partitions(table)):
+            self._stored_grains[table.name] = Grain(existing[0].partition("=")[0])
+        return self._stored_grains.get(table.name) or table.grain or self._grain
 
     def partition_name(self, table: Table) -> Column:
         """The name of the partition folder for each row of a table."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators import feed, feed_history, rankings
-from skilltide.operators.tagging import unnest
+from skilltide.operators.arrays import unnest
 from skilltide.sources.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, Grain, Table, columns
 from skilltide.sources.store import Store
 from skilltide.streaming.runner import StreamOptions

@@ -43,15 +43,15 @@ def load(store: Store, inserts: DataFrame, now: datetime) -> DataFrame:
         )
         reasons = F.sort_array(F.collect_list(F.struct("rule", "column_name"))).alias("reasons")
         refusals = violations(fresh, stored).groupBy("insert_id").agg(reasons)
-        judged = materialize(fresh.join(refusals, "insert_id", "left"))
+        screened = materialize(fresh.join(refusals, "insert_id", "left"))
         before = materialize(_row_counts(store, "rows_before"))
 
         for table in STORED_TABLES:
-            update.append(table, rows_for(judged.where(F.col("reasons").isNull()), table, now))
-        update.append(REFUSED_INSERTS, judged.where(F.col("reasons").isNotNull()))
-        update.append(HANDLED_INSERTS, judged)
+            update.append(table, rows_for(screened.where(F.col("reasons").isNull()), table, now))
+        update.append(REFUSED_INSERTS, screened.where(F.col("reasons").isNotNull()))
+        update.append(HANDLED_INSERTS, screened)
 
-    outcome = judged.groupBy(F.col("target").alias("table_name")).agg(
+    outcome = screened.groupBy(F.col("target").alias("table_name")).agg(
         F.count("*").alias("offered"), F.count("reasons").alias("rejected")
     )
     report = before.join(outcome, "table_name", "left").fillna(0)

@@ -1,5 +1,6 @@
 """Catch up on the daily cycle of ingest followed by cleanup, for any number of snapshots."""
 
+import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,9 @@ from skilltide.sources.store import Store
 from skilltide.workflows import ingest, retention
 from skilltide.workspace import materialize
 
-COMPLETED_CYCLES = Table("completed_cycles", columns(fetched_at=TIMESTAMP))
+log = logging.getLogger(__name__)
+
+COMPLETED_CYCLES = Table("completed_cycles", columns(fetched_at=TIMESTAMP, pages=BIGINT))
 POSTING_PURGES = Table("posting_purges", columns(external_id=STRING, purges=BIGINT))
 
 
@@ -27,12 +30,12 @@ def run_cycles(
     """Leave the store as if each snapshot had been ingested, and cleaned up after, in its time.
 
     The tables are written once, not once per snapshot. Cycles only move forward: snapshots up to
-    the last completed one are skipped, which makes a rerun harmless. Daily counts are merged only
-    if a ``tagger`` is given.
+    the last completed one are skipped, which makes a rerun harmless. Pages that land too late for
+    their cycle are reported, and can be added with :func:`skilltide.workflows.ingest.ingest`.
+    Daily counts are merged only if a ``tagger`` is given.
     """
     with store.update() as update:
-        if completed := _latest_fetch(store.read(COMPLETED_CYCLES)):
-            pages = pages.where(F.col("fetched_at") > completed)
+        pages = _still_to_run(pages, store.read(COMPLETED_CYCLES))
         now = _latest_fetch(pages)
         if not now:
             return
@@ -55,7 +58,7 @@ def run_cycles(
             ingest.merge_counts(update, listings, tagger)
         update.append_missing(ingest.FEED_REJECTS, feed.rejected(parsed))
         update.append(POSTING_PURGES, _purges(inserted, expired))
-        update.append(COMPLETED_CYCLES, pages.select("fetched_at").distinct())
+        update.append(COMPLETED_CYCLES, _snapshot_sizes(pages))
 
 
 def with_times_purged(store: Store) -> DataFrame:
@@ -76,6 +79,22 @@ def _purges(inserted: DataFrame, expired: DataFrame) -> DataFrame:
     )
 
 
+def _still_to_run(pages: DataFrame, completed: DataFrame) -> DataFrame:
+    """The pages of the snapshots after the last completed one."""
+    last = _latest_fetch(completed)
+    if not last:
+        return pages
+    earlier = _snapshot_sizes(pages.where(F.col("fetched_at") <= last))
+    compared = earlier.join(completed.withColumnRenamed("pages", "seen"), "fetched_at", "left")
+    if grown := compared.where(F.col("pages") > F.zeroifnull("seen")).count():
+        log.warning("%d snapshots have pages that came too late for their cycle; see ingest", grown)
+    return pages.where(F.col("fetched_at") > last)
+
+
+def _snapshot_sizes(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("fetched_at").agg(F.count_distinct("page_id").alias("pages"))
+
+
 def _latest_fetch(rows: DataFrame) -> datetime | None:
     latest = rows.agg(F.max("fetched_at")).collect()[0][0]
     return latest and latest.astimezone(timezone.utc)

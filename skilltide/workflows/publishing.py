@@ -10,7 +10,7 @@ from skilltide.functions.roles import ALL_ROLES
 from skilltide.functions.text import escape_pattern
 from skilltide.operators import rankings, trends
 from skilltide.sources.schemas import Table
-from skilltide.sources.store import Store
+from skilltide.sources.store import ONLY_PARTITION, Store
 from skilltide.workspace import materialize
 
 # What the dashboard calls the headline counts.
@@ -50,7 +50,8 @@ def publish_panels(panels: Mapping[str, DataFrame], output: Store) -> dict[str,
     tables = [Table(name, rows.schema) for name, rows in panels.items()]
     with output.update() as update:
         for table in tables:
-            update.replace(table, panels[table.name])
+            # Naming the partition gives even an empty panel a file with its columns.
+            update.replace(table, panels[table.name], [ONLY_PARTITION])
     return {table.name: output.read(table) for table in tables}
 
 

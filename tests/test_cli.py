@@ -47,6 +47,13 @@ def test_postings_go_from_raw_pages_to_rankings_and_expire(run, tmp_path):
     assert left == {"jobs": 0, "skills": 4, "api_keys": 0, "api_usage_logs": 0}
 
 
+def test_a_mistyped_store_and_a_limit_of_zero_are_refused(run, tmp_path):
+    with pytest.raises(SystemExit, match="there is no store"):
+        run(f"trending --store {tmp_path}/typo")
+    with pytest.raises(SystemExit, match="2"):
+        run(f"trending --store {tmp_path} --limit 0")
+
+
 def test_keys_are_registered_metered_and_deleted(run, spark, tmp_path):
     # The keys and the email are made up.
     inactive = {"id": 2, "key_hash": "none", "email": "", "is_active": False}
@@ -56,6 +63,7 @@ def test_keys_are_registered_metered_and_deleted(run, spark, tmp_path):
         REQUESTS: [request(1, "key-1"), request(2, "key-2")],
     }
     store, inputs = f"--store {tmp_path}/store", f"--input {write_tables(tmp_path, tables)}"
+    run(f"init {store}")
     run(f"register-keys {store} {inputs}/registrations.parquet")
     run(f"load {store} {inputs}/pending_inserts.parquet")
     run(f"meter {store} {inputs}/requests.parquet")

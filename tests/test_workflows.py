@@ -118,6 +118,15 @@ def test_catching_up_equals_running_every_cycle(
     )
 
 
+def test_a_cycle_ingests_like_the_batch_job_and_reports_late_pages(spark, store_with, caplog):
+    store = store_with(BEFORE_INGEST)
+    for landed in (PAGES, [*PAGES, page(5, "2024-02-01T02:00", listing(9))]):
+        assert "too late" not in caplog.text
+        daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, landed), Tagger())
+    assert "1 snapshots have pages that came too late" in caplog.text
+    assert_ingested(store)
+
+
 def expiring_tables() -> dict:
     cutoff, tick = at("2023-01-30T12:00"), timedelta(microseconds=1)
     kept_days, expired_days = [on("2023-11-01"), on("2030-01-01"), None], [on("2023-10-31")]
