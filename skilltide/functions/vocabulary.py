@@ -1,5 +1,6 @@
 """The tracked skills, and how they are found in a text."""
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Collection
@@ -31,8 +32,8 @@ class Vocabulary:
     terms: tuple[str, ...] = DEFAULT_TERMS
 
     def as_array(self) -> Column:
-        """All terms, in order, as an array literal."""
-        return F.lit(list(self.terms)).cast("array<string>")
+        """All terms, in order, as a constant. They reach the JVM as one text, not one by one."""
+        return F.from_json(F.lit(json.dumps(self.terms)), "array<string>")
 
     def found_in(self, text: Column | str) -> Column:
         """The terms in ``text``, each once and in vocabulary order; empty for a null text."""

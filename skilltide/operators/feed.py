@@ -8,6 +8,8 @@ is therefore parsed twice. Jobs that count call :func:`drop_copies` once they ha
 listing to the few values they need, so that the text itself never crosses the network.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,8 +74,6 @@ def parse(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     A page without elements keeps one row, with a null ``feed_pos``, so that it can be counted.
     Defaults stand in for missing keys only; an explicit null stays null.
     """
-    posting_id = F.coalesce(_text("id", default=""), F.lit("None"))
-    tags = F.concat_ws(" ", _field("tags", "array<string>"))
     screened = _elements(pages).withColumn("reason", _first_fault())
     return screened.select(
         *PLACE,
@@ -81,16 +81,7 @@ def parse(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
         _field("position").isNotNull().alias("is_listing"),
         "reason",
         F.when(F.col("reason").isNotNull(), F.to_json("element")).alias("item"),
-        F.concat(F.lit(f"{source}-"), posting_id).alias("external_id"),
-        _field("position", "string").alias("title"),
-        _text("company", default="").alias("company"),
-        _text("location", default="Remote").alias("location"),
-        F.lit(True).alias("remote"),
-        _salary("salary_min").alias("salary_min"),
-        _salary("salary_max").alias("salary_max"),
-        F.concat(_text("description", default=""), F.lit(" "), tags).alias("description"),
-        F.lit(source).alias("source"),
-        _text("url", default="").alias("url"),
+        *_posting_columns(source),
     )
 
 
@@ -150,6 +141,25 @@ def _elements(pages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _posting_columns(source: str) -> tuple[Column, ...]:
+    """Building these takes hundreds of calls to the JVM, so a stream does it only once."""
+    posting_id = F.coalesce(_text("id", default=""), F.lit("None"))
+    tags = F.concat_ws(" ", _field("tags", "array<string>"))
+    return (
+        F.concat(F.lit(f"{source}-"), posting_id).alias("external_id"),
+        _field("position", "string").alias("title"),
+        _text("company", default="").alias("company"),
+        _text("location", default="Remote").alias("location"),
+        F.lit(True).alias("remote"),
+        _salary("salary_min").alias("salary_min"),
+        _salary("salary_max").alias("salary_max"),
+        F.concat(_text("description", default=""), F.lit(" "), tags).alias("description"),
+        F.lit(source).alias("source"),
+        _text("url", default="").alias("url"),
+    )
+
+
 def _field(key: str, shape: str = "variant") -> Column:
     return F.try_variant_get("element", f"$.{key}", shape)
 
@@ -173,6 +183,7 @@ def _salary(key: str) -> Column:
     return F.when(_states_salary(key), _amount(key))
 
 
+@cache
 def _first_fault() -> Column:
     """Each test is null, and so passed, when its key is missing."""
     tags_type = F.schema_of_variant(_field("tags"))

@@ -13,8 +13,9 @@ _ITERATIONS_PER_CHECKPOINT = 4
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link once from either end, as ``node`` and ``neighbour``."""
-    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")]
-    return links.select("*", F.inline(F.array(*ends))).drop("a", "b")
+    forth = F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour"))
+    back = F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour"))
+    return links.select("*", F.inline(F.array(forth, back))).drop("a", "b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
     joins whichever of itself and its neighbours has the least hash, and the links are redrawn
-    between these leaders. The graph shrinks by a constant factor per pass whatever its shape, so
-    a chain of a million nodes takes some twenty passes, each cheaper than the one before.
+    between these leaders. Whatever its shape, the graph is expected to shrink by a constant factor
+    per pass, so even a long chain takes a logarithmic number of ever cheaper passes.
     """
     passes, is_small = [], False
     links = materialize(_simplified(links))

@@ -3,7 +3,7 @@
 Everything here follows from the declarations in :mod:`skilltide.sources.schemas`.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.json_values import fitted, is_given, with_json
-from skilltide.operators.arrays import unnest
+from skilltide.operators.arrays import drop_nulls, unnest
 from skilltide.operators.joins import broadcast_if_small, lookup
 from skilltide.sources.schemas import Table
 from skilltide.workspace import materialize
@@ -26,7 +26,7 @@ def rows_for(inserts: DataFrame, table: Table, now: datetime) -> DataFrame:
     return own.select(*(_value(table, column, now).alias(column) for column in table.columns))
 
 
-def defaulted_columns(inserts: DataFrame, tables: Iterable[Table], now: datetime) -> DataFrame:
+def defaulted_columns(inserts: DataFrame, tables: Sequence[Table], now: datetime) -> DataFrame:
     """For each readable insert, the values of the columns that have defaults."""
     values = [
         F.when(_is_for(table), _value(table, column, now)).alias(column)
@@ -34,8 +34,7 @@ def defaulted_columns(inserts: DataFrame, tables: Iterable[Table], now: datetime
         for column in table.defaults
     ]
     known = inserts.where(F.col("target").isin([table.name for table in tables]))
-    readable = unnest(_with_fields(known), F.array("fields"), "fields")
-    return readable.select("insert_id", "target", *values)
+    return drop_nulls(_with_fields(known), "fields").select("insert_id", "target", *values)
 
 
 def violations(inserts: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:

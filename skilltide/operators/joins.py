@@ -40,7 +40,9 @@ def lookup(
     A caller that has asked :func:`fits_broadcast` already can pass the answer as ``is_small``.
     """
     keys = list(on)
-    if fits_broadcast(dimension) if is_small is None else is_small:
+    if is_small is None:
+        is_small = fits_broadcast(dimension)
+    if is_small:
         return facts.join(F.broadcast(dimension), keys, "left")
     if facts.isStreaming:
         return _salted_join(facts, dimension, keys)

@@ -43,14 +43,23 @@ def mentions_and_postings(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("skill", F.explode(skills)).drop("skills")
 
 
-def snapshot_counts(tagged: DataFrame) -> DataFrame:
-    """Listings per snapshot, skill and role. A posting listed twice in a snapshot counts twice."""
-    sightings = mentions(drop_copies(tagged, "fetched_at", "role", "skills"))
+def sightings(tagged: DataFrame) -> DataFrame:
+    """The tags of each listing, once however often its page was delivered."""
+    return drop_copies(tagged, "fetched_at", "role", "skills")
+
+
+def count_sightings(sightings: DataFrame) -> DataFrame:
+    """Sightings per snapshot, skill and role, with the snapshot's UTC ``day``."""
     key = ("fetched_at", "skill", "role")
-    counts = sightings.groupBy(*key).count()
+    counts = mentions(sightings).groupBy(*key).count()
     return counts.select(*key, utc_date("fetched_at").alias("day"), "count")
 
 
+def snapshot_counts(tagged: DataFrame) -> DataFrame:
+    """Listings per snapshot, skill and role. A posting listed twice in a snapshot counts twice."""
+    return count_sightings(sightings(tagged))
+
+
 def daily_counts(snapshots: DataFrame) -> DataFrame:
     """For each day, skill and role, the count of the day's last snapshot that has the pair.
 

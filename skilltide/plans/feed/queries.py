@@ -16,7 +16,7 @@ LAST_FEED_DAY = date(2024, 2, 19)
 
 def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every element of every readable page, with its kind and whether it is a listing."""
-    return feed.scan(feed.distinct_pages(read_pages(spark, folder)))
+    return feed.scan(feed.distinct_pages(read_table(spark, folder, FEED_PAGES)))
 
 
 def feed_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def feed_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The usable listings as typed postings."""
-    return feed.listings(feed.distinct_pages(read_pages(spark, folder)))
+    return feed.listings(feed.distinct_pages(read_table(spark, folder, FEED_PAGES)))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.operators.tagging import Tagger
+from skilltide.session import concurrently
 from skilltide.sources.dictionaries import load_role_rules, load_vocabulary
 from skilltide.sources.readers import estimated_bytes, read_table, spread
 from skilltide.sources.schemas import FEED_PAGES, JOBS, Grain, Table
@@ -21,17 +22,18 @@ _BYTES_FOR_DAILY_PARTITIONS = 4 * 1024**3
 
 def load_tagger(spark: SparkSession, folder: str) -> Tagger:
     """The vocabulary and role rules of a folder of tables, or the defaults for those it lacks."""
-    return Tagger(load_vocabulary(spark, folder), load_role_rules(spark, folder))
+    loaders = (load_vocabulary, load_role_rules)
+    return Tagger(*concurrently(spark, lambda load: load(spark, folder), loaders))
 
 
 def read_pages(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
     """The feed pages, ready to be parsed on all cores."""
-    return spread(read_table(spark, folder, FEED_PAGES, since), "page_id")
+    return spread(read_table(spark, folder, FEED_PAGES, since))
 
 
 def read_postings(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
     """The stored postings, ready to be searched on all cores."""
-    return spread(read_table(spark, folder, JOBS, since), "external_id")
+    return spread(read_table(spark, folder, JOBS, since))
 
 
 def empty_store(spark: SparkSession, folder: str, *sized_for: Table) -> Store:

@@ -20,6 +20,7 @@ _RAW_PAGE_PATH = r"/(\d{8}T\d{6}Z)/(\d+)\.json$"
 
 _LEAST_BYTES_PER_TASK = 64 * 1024
 _AMPLE_BYTES_PER_CORE = 8 * 1024 * 1024
+_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -63,10 +64,15 @@ def stream_input(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Follow a landing place as a stream; otherwise like :func:`read_input`."""
-    reader = spark.readStream
+    """Follow a landing place as a stream; otherwise like :func:`read_input`.
+
+    A backlog is worked off in batches sized for the cluster, or of ``files_per_batch`` files.
+    """
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only when it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return _load(reader, f"{parent}{slash}{{{name}}}", table, file_format)
@@ -96,7 +102,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly text work.
 
     A few megabytes of Parquet are one split, and would be parsed by one task. An input large
@@ -107,4 +113,4 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
     if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks, key)
+    return rows.repartition(tasks)

@@ -1,6 +1,6 @@
 """Ingest feed pages as they land, with the same outcome as one batch ingest of all of them.
 
-A snapshot may be spread over many batches, in any order, so three small tables remember what a
+A snapshot may be spread over many batches, in any order, so three narrow tables remember what a
 batch cannot see. They change in the same update as the postings and counts. That makes a replayed
 batch, a page delivered twice and even a lost checkpoint the same harmless case.
 """
@@ -48,7 +48,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep the postings, the daily counts and the quarantine of ``store`` current."""
     writer = pages.writeStream.foreachBatch(
-        lambda batch, _: add_pages(store, spread(batch, "page_id"), tagger, source)
+        lambda batch, _: add_pages(store, spread(batch), tagger, source)
     )
     return options.start(store.spark, writer)
 
@@ -97,7 +97,8 @@ def _merge_postings(store: Store, update: Update, listings: DataFrame) -> None:
 
 def _add_counts(store: Store, update: Update, tagged: DataFrame) -> None:
     """Add uncounted pages to their snapshots' counts, and derive their days' counts afresh."""
-    added = materialize(tagging.snapshot_counts(store.not_in(COUNTED_PAGES, tagged)))
+    uncounted = store.not_in(COUNTED_PAGES, tagging.sightings(tagged))
+    added = materialize(tagging.count_sightings(uncounted))
     touched = store.partitions_of(SNAPSHOT_COUNTS, added)
     parts = store.read(SNAPSHOT_COUNTS, touched).unionByName(added.drop("day"))
     snapshots = rankings.totals(parts, "fetched_at", "skill", "role", name="count")

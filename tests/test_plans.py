@@ -41,6 +41,7 @@ def test_text_is_parsed_and_searched_once_and_never_shuffled(plan_of, name):
     assert plan.count("regexp_extract_all") == 1
     assert plan.count("parseJson") <= 1
     assert plan.count("mlops") <= 1
+    assert "from_json" not in plan
     assert not re.search(r"Exchange\nInput .*\b(body|description|element)#", plan)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
