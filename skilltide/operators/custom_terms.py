@@ -13,10 +13,11 @@ from skilltide.functions.roles import RoleRules
 from skilltide.functions.text import SEPARATOR, WORD_CHARACTER
 from skilltide.functions.vocabulary import searchable_text
 from skilltide.operators.joins import fits_broadcast
+from skilltide.operators.tagging import mentions
 
 
 def find_skills(postings: DataFrame, custom_terms: DataFrame, *keep: str) -> DataFrame:
-    """One row per ``external_id`` and ``skill``, with the posting's columns named in ``keep``."""
+    """The id, the columns in ``keep`` and the ``skills`` of each posting that has any."""
     terms = _anchored(custom_terms)
     texts = postings.select("external_id", *keep, searchable_text("description").alias("text"))
     # The leading space gives every text an empty word, the anchor of terms such as "++".
@@ -31,7 +32,8 @@ def find_skills(postings: DataFrame, custom_terms: DataFrame, *keep: str) -> Dat
     is_found = (F.col("term") == F.col("anchor")) | (
         F.contains("text", "term") & F.regexp_like("text", "pattern")
     )
-    return candidates.where(is_found).select("external_id", *keep, "skill").distinct()
+    skills = F.collect_set("skill").alias("skills")
+    return candidates.where(is_found).groupBy("external_id", *keep).agg(skills)
 
 
 def recount(jobs: DataFrame, custom_terms: DataFrame, rules: RoleRules) -> DataFrame:
@@ -39,13 +41,8 @@ def recount(jobs: DataFrame, custom_terms: DataFrame, rules: RoleRules) -> DataF
     dated = jobs.dropna(subset=["scraped_at"]).withColumns(
         {"role": rules.classify("title"), "day": F.col("scraped_at")}
     )
-    return find_skills(dated, custom_terms, "role", "day").groupBy("skill", "role", "day").count()
-
-
-def skill_sets(jobs: DataFrame, custom_terms: DataFrame) -> DataFrame:
-    """The postings that have custom skills, each with the array ``skills``."""
-    found = find_skills(jobs, custom_terms)
-    return found.groupBy("external_id").agg(F.collect_list("skill").alias("skills"))
+    found = find_skills(dated, custom_terms, "role", "day")
+    return mentions(found).groupBy("skill", "role", "day").count()
 
 
 def _anchored(custom_terms: DataFrame) -> DataFrame:

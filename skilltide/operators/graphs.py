@@ -1,12 +1,13 @@
 """Iterative algorithms on undirected graphs, given as DataFrames of links ``(a, b)``."""
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators.joins import fits_broadcast, lookup
-from skilltide.workspace import cached, materialize
+from skilltide.workspace import cached, materialize, scratch_tables
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -26,20 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     between these leaders. Whatever its shape, the graph is expected to shrink by a constant factor
     per pass, so even a long chain takes a logarithmic number of ever cheaper passes.
     """
-    passes, is_small = [], False
-    links = materialize(_simplified(links))
-    for seed in count():
-        choices = F.least(*(_by_hash(end, seed) for end in ("node", "neighbour")))
-        leader = F.min(choices)["node"].alias("leader")
-        leaders = materialize(both_ways(links).groupBy("node").agg(leader))
-        is_small = is_small or fits_broadcast(leaders)
-        passes.append((leaders, is_small))
-        for end in ("a", "b"):
-            links = _follow(links, end, leaders, is_small)
-        links = materialize(_simplified(links))
-        if links.isEmpty():
-            break
-
+    passes = list(_contraction_passes(links))
     labels, is_small = passes.pop()
     for leaders, leaders_are_small in reversed(passes):
         labels = materialize(_follow(leaders, "leader", labels, is_small))
@@ -71,6 +59,23 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores
 
 
+def _contraction_passes(links: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
+    """The ``(node, leader)`` rows of each pass, and whether they are small enough to broadcast."""
+    links, is_small = materialize(_simplified(links)), False
+    with scratch_tables(links.sparkSession) as written:
+        for seed in count():
+            choices = F.least(_by_hash("node", seed), _by_hash("neighbour", seed))
+            leader = F.min(choices)["node"].alias("leader")
+            leaders = materialize(both_ways(links).groupBy("node").agg(leader))
+            is_small = is_small or fits_broadcast(leaders)
+            yield leaders, is_small
+            for end in ("a", "b"):
+                links = _follow(links, end, leaders, is_small)
+            links = written(_simplified(links))
+            if links.isEmpty():
+                return
+
+
 def _by_hash(end: str, seed: int) -> Column:
     return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
 

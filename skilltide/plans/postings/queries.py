@@ -113,7 +113,7 @@ def skill_bundles(spark: SparkSession, folder: str) -> DataFrame:
 def skill_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """The hub skills of the market, by PageRank on the co-mentions of the custom vocabulary."""
     jobs, terms = read_postings(spark, folder), read_table(spark, folder, CUSTOM_TERMS)
-    return associations.centrality(custom_terms.skill_sets(jobs, terms))
+    return associations.centrality(custom_terms.find_skills(jobs, terms))
 
 
 def repost_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skilltide.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,6 +36,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a loop a function like :func:`materialize` whose results last for the ``with`` block.
+
+    A checkpoint inherits the optimizer's size estimate. A loop that joins a result with itself
+    raises that to a power in every pass, until planning is spent on numbers of a million digits.
+    A written table has its true size.
+    """
+    folder = OwnFolder(spark, new_folder(spark, "scratch"))
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = f"{folder.uri}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield written
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of a ``with`` block. Lost blocks are recomputed."""

@@ -72,7 +72,7 @@ def test_skills_are_whole_words_in_vocabulary_order(spark):
 
 @pytest.mark.parametrize("shortest", [0, 1, 2])
 def test_any_vocabulary_matches_like_a_plain_search(spark, shortest):
-    rng, alphabet = random.Random(shortest), "aabé  +.\\]^-&_🚀"
+    rng, alphabet = random.Random(shortest), "aabé  +.\\]^-&_🚀𝐀"
     terms = sorted({"".join(rng.choices(alphabet, k=rng.randint(shortest, 4))) for _ in range(200)})
     texts = ["".join(rng.choices(alphabet, k=30)) for _ in range(300)]
     expected = {text: [term for term in terms if has_whole_word(text, term)] for text in texts}

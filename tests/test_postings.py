@@ -10,13 +10,13 @@ import pyarrow as pa
 from skilltide.functions.vocabulary import DEFAULT_TERMS
 from skilltide.operators import associations, custom_terms, quantiles, reposts
 from skilltide.operators.graphs import connected_components
-from skilltide.operators.tagging import Tagger
+from skilltide.operators.tagging import Tagger, mentions
 from skilltide.sources.schemas import CUSTOM_TERMS, JOBS
 from tests.support import frame, has_whole_word, job, on, tuples
 
 
 def test_custom_terms_match_like_a_plain_search(spark):
-    rng, alphabet = random.Random(0), "aAbé  +.\\$(_🚀"
+    rng, alphabet = random.Random(0), "aAbé  +.\\$(_🚀𝐀"
     spellings = ["".join(rng.choices(alphabet, k=rng.randint(1, 4))) for _ in range(200)]
     terms = [(term, f"s{n % 90}") for n, term in enumerate(spellings)]
     texts = ["".join(rng.choices(alphabet, k=25)) for _ in range(200)]
@@ -31,7 +31,7 @@ def test_custom_terms_match_like_a_plain_search(spark):
         for term, skill in terms
         if has_whole_word(text, term.lower())
     }
-    assert tuples(found) == sorted(expected)
+    assert tuples(mentions(found)) == sorted(expected)
 
 
 def test_quantiles_are_exact_for_groups_of_any_size(spark):
@@ -76,6 +76,11 @@ def test_components_of_a_long_chain_a_hub_and_small_islands(spark):
     assert sorted(members.values()) == sorted(map(sorted, [chain, hub, *islands]))
 
 
+def test_a_chain_that_needs_many_passes_does_not_stall_the_planner(spark):
+    components = connected_components(spark.range(300_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert tuples(components.groupBy("component").count(), "count") == [(300_001,)]
+
+
 def test_reposts_are_chained_by_url_and_by_text_but_never_by_blanks(spark):
     text = {"company": "Acme", "description": "Same"}
     jobs = [

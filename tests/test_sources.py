@@ -66,6 +66,13 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster)
 
 
+def test_materialized_rows_are_in_the_shared_folder_and_need_no_source(spark, tmp_path):
+    rows = workspace.materialize(read_table(spark, write_tables(tmp_path, {JOBS: [job(1)]}), JOBS))
+    (tmp_path / "jobs.parquet").unlink()
+    assert tuples(rows, "external_id") == [("1",)]
+    assert workspace.shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
 def test_only_omitted_columns_take_defaults(spark):
     rows = frame(spark, JOBS, [job(1, currency=None)]).select("title", "currency")
     conformed = JOBS.conform(rows, now=at("2024-01-30T23:59"))
