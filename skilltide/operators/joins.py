@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skilltide.workspace import materialize
+
 BROADCAST_SETTING = "spark.skilltide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -35,8 +37,8 @@ def lookup(
 ) -> DataFrame:
     """Left-join many ``facts`` to a ``dimension`` that has one row for each key.
 
-    A dimension of measured small size is broadcast. Of a larger one, only the few rows of the hot
-    keys are: their facts stay where they are, and the rest is shuffled. Null may be a hot key too.
+    A dimension of measured small size is broadcast. Otherwise both sides are shuffled, and the
+    facts of the few hot keys are dealt out over all tasks. Null may be a hot key too.
     A caller that has asked :func:`fits_broadcast` already can pass the answer as ``is_small``.
     """
     keys = list(on)
@@ -46,9 +48,35 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, "left")
     if facts.isStreaming:
         return _salted_join(facts, dimension, keys)
-    is_hot = _is_hot(facts, keys)
-    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), keys, "left")
-    return hot.union(facts.where(~is_hot).join(dimension.hint("merge"), keys, "left"))
+    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(_is_hot(facts, keys), ways).otherwise(1)
+    salt = unused_name("salt", facts, dimension)
+    salted = facts.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, salt], "left").drop(salt)
+
+
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the least of the rows that share a ``key``. Rows with a null key all stay.
+
+    Only the keys are counted. Wide rows whose key occurs once are neither sorted nor compared,
+    and stay where they were read as long as the repeated keys can be broadcast.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(f"{key}_rows"))
+    repeated = materialize(counts.where(F.col(f"{key}_rows") > 1).select(key))
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(repeated)
+    least = rows.join(repeated, key, "semi").groupBy(key).agg(F.min(F.struct("*")).alias("least"))
+    return rows.join(repeated, key, "anti").unionByName(least.select("least.*"))
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name like ``name`` for a working column, which none of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def _is_hot(facts: DataFrame, keys: list[str]) -> Column:

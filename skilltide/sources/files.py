@@ -18,6 +18,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.uri}/{name}")
 
+    @property
+    def qualified_uri(self) -> str:
+        """The URI with its scheme and an absolute path, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._system.exists(self._path)
@@ -39,13 +44,17 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
+    def write_text(self, text: str) -> None:
+        """Like :meth:`write_bytes`, in UTF-8."""
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._path)) as stream:
