@@ -19,11 +19,12 @@ from skilltide.sources.dictionaries import load_vocabulary
 from skilltide.sources.files import Location
 from skilltide.sources.storage import table_sizes
 from skilltide.sources.store import Store
+from skilltide.streaming import activation
 from skilltide.streaming import ingest as live_ingest
 from skilltide.streaming import listings as live_listings
 from skilltide.streaming import usage as live_usage
 from skilltide.streaming.runner import StreamOptions
-from skilltide.workflows import bulk_load, daily_cycle, ingest, keys, metering, retention
+from skilltide.workflows import bulk_load, daily_cycle, ingest, keys, metering, retention, trickle
 from skilltide.workflows.compaction import compact
 from skilltide.workflows.publishing import write_records
 
@@ -35,6 +36,16 @@ _REQUEST_STREAMS = {
     "hourly-traffic": live_usage.start_hourly_traffic,
     "request-log": live_usage.start_request_log,
 }
+# The side tables that get new files with every batch of a stream.
+_APPENDED_TABLES = (
+    ingest.FEED_REJECTS,
+    trickle.COUNTED_PAGES,
+    trickle.POSTING_ORIGINS,
+    metering.METERED_REQUESTS,
+    live_usage.MONITORED_REQUESTS,
+    live_usage.REQUEST_LOG,
+    activation.UNKNOWN_KEY_CALLS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,7 +84,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _daily_cycle(spark: SparkSession, args: Namespace) -> None:
-    """Ingest and then clean up, for every snapshot since the last completed cycle."""
+    """Ingest and then clean up, for every new snapshot, and apply pages that came late."""
     store, pages = _store(spark, args), _input(spark, args, schemas.FEED_PAGES)
     tagger = load_tagger(spark, store.root)
     daily_cycle.run_cycles(
@@ -100,7 +111,7 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the small files that frequent appends leave in the stored tables."""
     store = _store(spark, args)
-    compact(store)
+    compact(store, (*schemas.STORED_TABLES, *_APPENDED_TABLES))
     return table_sizes(store)
 
 
@@ -115,6 +126,11 @@ def _register_keys(spark: SparkSession, args: Namespace) -> None:
     keys.register_keys(_store(spark, args), _input(spark, args, schemas.REGISTRATIONS))
 
 
+def _revoke_keys(spark: SparkSession, args: Namespace) -> None:
+    """Deactivate API keys by id."""
+    keys.revoke_keys(_store(spark, args), args.ids)
+
+
 def _delete_inactive_keys(spark: SparkSession, args: Namespace) -> None:
     """Delete deactivated API keys, and keep their log rows without a key."""
     keys.delete_inactive_keys(_store(spark, args))
@@ -143,9 +159,9 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a landing folder."""
-    store = _store(spark, args, must_exist=False)
-    options = StreamOptions(args.checkpoint, args.interval, args.max_delay)
-    table = schemas.REQUESTS if args.job in _REQUEST_STREAMS else schemas.FEED_PAGES
+    store = _store(spark, args, must_exist=args.job == "meter")
+    options = StreamOptions(args.checkpoint, args.interval)
+    table = schemas.FEED_PAGES if args.job in _FEED_STREAMS else schemas.REQUESTS
     rows = readers.stream_input(spark, args.input, table, args.format, args.files_per_batch)
     if args.job == "ingest":
         tagger = load_tagger(spark, store.root)
@@ -155,6 +171,16 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         query = live_listings.start_leaderboard(rows, store, vocabulary, options)
     elif args.job == "listing-status":
         query = live_listings.start_listing_status(rows, store, options, args.source)
+    elif args.job == "meter":
+        query = live_usage.start_metering(rows, store, options)
+    elif args.job == "key-activation":
+        if not args.registrations:
+            raise SystemExit("key-activation needs --registrations")
+        sign_ups = readers.stream_input(
+            spark, args.registrations, schemas.REGISTRATIONS, args.format, args.files_per_batch
+        )
+        stored_keys = store.read(schemas.API_KEYS)
+        query = activation.start_key_activation(sign_ups, rows, stored_keys, store, options)
     else:
         query = _REQUEST_STREAMS[args.job](rows, store.read(schemas.API_KEYS), store, options)
     query.awaitTermination()
@@ -179,7 +205,8 @@ def build_parser() -> ArgumentParser:
     store = ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder of the stored tables")
     store.add_argument("--location", **_assignments("TABLE=FOLDER"), help="a table kept elsewhere")
-    store.add_argument("--grain", choices=("day", "month"), default="day", help="of new tables")
+    grain = schemas.DEFAULT_GRAIN.name.lower()
+    store.add_argument("--grain", choices=("day", "month"), default=grain, help="of new tables")
     landed = ArgumentParser(add_help=False)
     landed.add_argument("--input", required=True, help="file or folder of landed input")
     landed.add_argument("--format", choices=readers.FORMATS, default="parquet")
@@ -207,6 +234,7 @@ def build_parser() -> ArgumentParser:
     add("compact", _compact, store)
     add("load", _load, store, landed, clock)
     add("register-keys", _register_keys, store, landed)
+    add("revoke-keys", _revoke_keys, store).add_argument("ids", type=int, nargs="+")
     add("delete-inactive-keys", _delete_inactive_keys, store)
     add("meter", _meter, store, landed)
     add("answer", _answer, store, landed).add_argument("--output", required=True)
@@ -220,10 +248,11 @@ def build_parser() -> ArgumentParser:
     trending.add_argument("--role", help="part of a role name")
 
     stream = add("stream", _stream, store, landed, source)
-    stream.add_argument("job", choices=(*_FEED_STREAMS, *_REQUEST_STREAMS))
+    jobs = (*_FEED_STREAMS, *_REQUEST_STREAMS, "meter", "key-activation")
+    stream.add_argument("job", choices=jobs)
     stream.add_argument("--checkpoint", required=True, help="shared folder of this job's own")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
-    stream.add_argument("--max-delay", help="lateness that the source never exceeds, e.g. '7 days'")
+    stream.add_argument("--registrations", help="landed registrations, for key-activation")
     stream.add_argument("--files-per-batch", type=_positive)
 
     _add_queries(add("query", _query), clock_defaults={"now": now, "as_of": now.date()})

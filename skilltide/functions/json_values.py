@@ -4,11 +4,14 @@ A VARIANT tells a missing key (SQL null) from a JSON null and keeps each value's
 ``from_json`` does neither, and gives up on a whole array when one element has another shape.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-_END_MARK = "end of document"
+# Drawn anew by each process, so that no input can contain it.
+_END_MARK = uuid.uuid4().hex
 
 # The variant type that a JSON value must have to fit a column of each SQL type.
 _JSON_TYPE_OF = {
@@ -24,20 +27,17 @@ _ZONED_TIME = r"T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def with_json(rows: DataFrame, text: str, name: str, shape: str) -> DataFrame:
-    """Replace the column ``text`` by its parsed value ``name``, of the SQL type ``shape``.
+    """Add the column ``text`` as its parsed value ``name``, of the SQL type ``shape``.
 
     The value is null unless the whole text is one JSON document of that shape. Spark's parser
     stops after the first value and ignores what follows, so the text is parsed inside an array
-    that must end in a known mark. A key repeated in an object is valid JSON (the last one counts),
-    which Spark accepts only through a session setting.
+    that must end in a known mark. For the valid documents that the parser refuses, see
+    :mod:`skilltide.functions.json_text`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return (
-        rows.withColumn(name, wrapped)
-        .withColumn(name, F.when(is_whole, F.try_variant_get(name, "$[0]", shape)))
-        .drop(text)
+    return rows.withColumn(name, wrapped).withColumn(
+        name, F.when(is_whole, F.try_variant_get(name, "$[0]", shape))
     )
 
 
@@ -56,6 +56,11 @@ def is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
+def loses_spelling(value: Column) -> Column:
+    """Whether a value is a number that may print otherwise than it was written, as 12.0 does."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("DOUBLE", "DECIMAL")
+
+
 def is_given(value: Column) -> Column:
     """Whether a value is neither missing nor a JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)

@@ -3,15 +3,22 @@
 No result of this module has a column with a raw or presented key.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.keys import key_digest, presented_digest
-from skilltide.operators.joins import lookup
+from skilltide.operators.joins import lookup, matching
 from skilltide.workspace import materialize
 
 SUCCESS = 200
 _REGISTRATION = ("id", "key_hash", "email", "name", "created_at")
+# An ordinary busy minute is one at this quantile of all minutes, by its unknown keys.
+_USUAL_QUANTILE = 0.9
+# A minute is raised above this multiple of that, and a burst peaks this many deviations higher.
+_RAISED_FACTOR = 2
+_PEAK_DEVIATIONS = 5
 
 
 def with_key_hash(requests: DataFrame) -> DataFrame:
@@ -22,34 +29,53 @@ def with_key_hash(requests: DataFrame) -> DataFrame:
 def authenticate(requests: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``key_hash``, ``authorized`` and, for an active stored key, its id as ``key_id``.
 
-    Missing, unknown and inactive keys are refused alike. Works on batches and streams. A request
-    delivered twice stays twice, so that callers can drop copies after narrowing their rows.
+    Missing, unknown and inactive keys are refused alike. A request delivered twice stays twice, so
+    that callers can drop copies after narrowing their rows.
     """
+    return resolve(with_key_hash(requests), keys)
+
+
+def resolve(hashed: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`authenticate` for rows that have their ``key_hash`` already."""
     active = keys.where(F.col("is_active")).groupBy("key_hash").agg(F.min("id").alias("key_id"))
-    resolved = lookup(with_key_hash(requests), materialize(active), "key_hash")
+    resolved = lookup(hashed, materialize(active), "key_hash")
     return resolved.withColumn("authorized", F.col("key_id").isNotNull())
 
 
+def presented_keys(keys: DataFrame, hashed: DataFrame) -> DataFrame:
+    """The stored keys whose digests a batch presents. For a small batch no other key is shuffled."""
+    digests = materialize(hashed.select("key_hash").distinct())
+    return matching(keys.select("key_hash", "id", "is_active"), digests)
+
+
 def authenticated_calls(requests: DataFrame, keys: DataFrame) -> DataFrame:
-    """The authenticated requests, failed ones included, as log rows with their ``request_id``.
+    """The authenticated requests, failed ones included, as log rows with their ``request_id``."""
+    return as_calls(authenticate(requests, keys))
+
+
+def as_calls(resolved: DataFrame) -> DataFrame:
+    """The authorized among resolved requests, as log rows with their ``request_id``.
 
     The duration is cut to whole milliseconds, and is null if it is no number within INT range.
     """
-    return (
-        authenticate(requests, keys)
-        .where(F.col("authorized"))
-        .select(
-            "request_id",
-            "key_id",
-            "endpoint",
-            "method",
-            "status_code",
-            F.col("elapsed_ms").try_cast("int").alias("response_ms"),
-            F.col("ts").alias("timestamp"),
-        )
+    return resolved.where(F.col("authorized")).select(
+        "request_id",
+        "key_id",
+        "endpoint",
+        "method",
+        "status_code",
+        F.col("elapsed_ms").try_cast("int").alias("response_ms"),
+        F.col("ts").alias("timestamp"),
     )
 
 
+def resolve_batch(requests: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each request once, authenticated at a cost that follows the batch more than the keys."""
+    needed = ("request_id", "ts", "key_hash", "endpoint", "method", "status_code", "elapsed_ms")
+    hashed = materialize(with_key_hash(requests).select(*needed).distinct())
+    return resolve(hashed, presented_keys(keys, hashed))
+
+
 def successful(calls: DataFrame) -> DataFrame:
     """The calls that are logged. One that fails is counted against its key, but not logged."""
     return calls.where(F.col("status_code") == SUCCESS)
@@ -77,21 +103,27 @@ def add_usage(keys: DataFrame, calls: DataFrame) -> DataFrame:
 def guessing_bursts(
     requests: DataFrame, keys: DataFrame, keys_per_minute: int = 5, pause: str = "5 minutes"
 ) -> DataFrame:
-    """The periods in which many different unknown keys were tried, as when someone is guessing.
+    """The periods in which far more different unknown keys were tried than usual.
 
-    A misconfigured client repeats one key and does not count. Suspicious minutes at most ``pause``
-    apart make one burst, whose figures are those of these minutes.
+    What is usual is measured over all minutes with requests, so it grows with the traffic. Raised
+    minutes at most ``pause`` apart belong together, and give the figures. They make a burst if
+    their peak is beyond what chance explains, and has ``keys_per_minute`` at least. A
+    misconfigured client repeats one key, and so counts as one.
     """
-    tried = with_key_hash(requests.where(F.col("presented_key").isNotNull()))
-    attempts = (
-        tried.groupBy(F.window("ts", "1 minute")["start"].alias("minute"), "key_hash")
-        .agg(F.count_distinct("request_id").alias("requests"))
-        .join(keys, "key_hash", "left_anti")
+    minute = F.window("ts", "1 minute")["start"].alias("minute")
+    tries = with_key_hash(requests).groupBy(minute, "key_hash")
+    tries = tries.agg(F.count_distinct("request_id").alias("requests"))
+    stored = keys.select("key_hash", F.lit(True).alias("is_stored")).distinct()
+    unknown = F.when(F.isnotnull("key_hash") & F.isnull("is_stored"), F.col("requests"))
+    minutes = materialize(
+        tries.join(stored, "key_hash", "left")
+        .groupBy("minute")
+        .agg(F.count(unknown).alias("keys"), F.sum(unknown).alias("requests"))
     )
+    usual = max(minutes.agg(F.percentile("keys", _USUAL_QUANTILE)).first()[0] or 0, 1)
+    raised, peak = _RAISED_FACTOR * usual, F.col("peak_keys_per_minute")
     return (
-        attempts.groupBy("minute")
-        .agg(F.count("*").alias("keys"), F.sum("requests").alias("requests"))
-        .where(F.col("keys") >= keys_per_minute)
+        minutes.where(F.col("keys") > raised)
         .groupBy(F.session_window("minute", pause))
         .agg(
             F.min("minute").alias("first_minute"),
@@ -99,6 +131,7 @@ def guessing_bursts(
             F.sum("requests").alias("requests"),
             F.max("keys").alias("peak_keys_per_minute"),
         )
+        .where((peak >= keys_per_minute) & (peak > raised + _PEAK_DEVIATIONS * math.sqrt(usual)))
         .drop("session_window")
     )
 

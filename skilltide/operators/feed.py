@@ -8,13 +8,17 @@ is therefore parsed twice. Jobs that count call :func:`drop_copies` once they ha
 listing to the few values they need, so that the text itself never crosses the network.
 """
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.functions import json_text
 from skilltide.functions.dates import utc_date
-from skilltide.functions.json_values import is_string, json_kind, with_json
+from skilltide.functions.json_values import is_string, json_kind, loses_spelling, with_json
+from skilltide.operators.joins import matching, one_row_per_key
+from skilltide.workspace import materialize
 
 DEFAULT_SOURCE = "board"
 FEED_ORDER = ("fetched_at", "page_id", "feed_pos")
@@ -34,11 +38,13 @@ POSTING_COLUMNS = (
 
 # The JSON values by which a listing says that it states no salary.
 _BLANK_SALARIES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+# The keys under which any JSON value is taken as text.
+_TEXT_KEYS = ("id", "company", "location", "url")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row for each page, for results that keep the text and cannot shrink first."""
-    return pages.dropDuplicates(["page_id"])
+    """One row for each page, for results that keep the text. Only repeated pages are shuffled."""
+    return one_row_per_key(pages, "page_id")
 
 
 def drop_copies(listings: DataFrame, *columns: Column | str) -> DataFrame:
@@ -51,11 +57,12 @@ def scan(pages: DataFrame) -> DataFrame:
 
     The text of a listing is cut from the page, which is ten times cheaper than printing it anew.
     """
-    with_texts = pages.withColumn("text", F.from_json("body", "array<string>"))
+    texts = F.coalesce("texts", F.from_json("body", "array<string>"))
     parts = F.posexplode_outer(F.arrays_zip("element", "text")).alias("feed_pos", "parts")
     is_listing = _field("position").isNotNull()
     return (
-        with_json(with_texts, "body", "element", "array<variant>")
+        _with_elements(pages)
+        .withColumns({"element": F.col("elements"), "text": texts})
         .select("page_id", "fetched_at", parts)
         .where(F.col("feed_pos").isNotNull())
         .select("page_id", F.col("feed_pos").cast("bigint"), "fetched_at", "parts.*")
@@ -80,7 +87,7 @@ def parse(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
         "is_readable",
         _field("position").isNotNull().alias("is_listing"),
         "reason",
-        F.when(F.col("reason").isNotNull(), F.to_json("element")).alias("item"),
+        F.when(F.col("reason").isNotNull(), F.coalesce("text", F.to_json("element"))).alias("item"),
         *_posting_columns(source),
     )
 
@@ -121,23 +128,64 @@ def first_listings(listings: DataFrame, *within: str) -> DataFrame:
     return listings.groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
 
 
+def first_places(listings: DataFrame, *within: str) -> DataFrame:
+    """Like :func:`first_listings`, but only the ids and the places in the feed."""
+    return first_listings(listings.select("external_id", *PLACE), *within)
+
+
 def as_postings(listings: DataFrame) -> DataFrame:
     """Date listings as first seen on the UTC day of their snapshot."""
     return listings.withColumn("scraped_at", utc_date("fetched_at"))
 
 
-def new_postings(listings: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The first version of every posting that ``jobs`` lacks. Of ``jobs``, only ids are read."""
-    return as_postings(first_listings(listings).join(jobs, "external_id", "left_anti"))
+def postings_at(pages: DataFrame, places: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The listings at some places in the feed, as postings.
+
+    Only the pages that hold them are parsed, and no other listing's text is shuffled.
+    """
+    places = materialize(places.select("page_id", "feed_pos"))
+    candidates = listings(matching(pages, places.select("page_id")), source)
+    return as_postings(matching(candidates, places).dropDuplicates(places.columns))
+
+
+def new_postings(
+    pages: DataFrame, listings: DataFrame, jobs: DataFrame, source: str = DEFAULT_SOURCE
+) -> DataFrame:
+    """The first version, from ``pages``, of every posting of ``listings`` that ``jobs`` lacks.
+
+    Winners are chosen by ids and places alone.
+    """
+    return postings_at(pages, first_places(listings).join(jobs, "external_id", "left_anti"), source)
+
+
+def _with_elements(pages: DataFrame, as_written: tuple[str, ...] = ()) -> DataFrame:
+    """Add each page's ``elements``, and their ``texts`` if the page had to be taken apart as text.
+
+    That is so where the parser refuses a page, or would respell a number under a key ``as_written``.
+    """
+    texts, elements = _taken_apart(as_written)
+    parsed = with_json(pages, "body", "elements", "array<variant>")
+    return parsed.withColumn("texts", texts).withColumn("elements", elements)
+
+
+@cache
+def _taken_apart(as_written: tuple[str, ...]) -> tuple[Column, Column]:
+    def is_respelled(element: Column) -> Column:
+        values = (F.try_variant_get(element, f"$.{key}", "variant") for key in as_written)
+        return reduce(or_, map(loses_spelling, values), F.lit(False))
+
+    is_odd = F.col("elements").isNull() | F.exists("elements", is_respelled)
+    values = F.transform("texts", lambda text: json_text.value_of(text, as_written))
+    return F.when(is_odd, json_text.members(F.col("body"), "[")), F.coalesce(values, "elements")
 
 
 def _elements(pages: DataFrame) -> DataFrame:
     return (
-        with_json(pages, "body", "elements", "array<variant>")
+        _with_elements(pages, _TEXT_KEYS)
         .withColumn("is_readable", F.col("elements").isNotNull())
         .select("*", F.posexplode_outer("elements").alias("feed_pos", "element"))
-        .withColumn("feed_pos", F.col("feed_pos").cast("bigint"))
-        .drop("elements")
+        .withColumns({"text": F.get("texts", "feed_pos"), "feed_pos": F.col("feed_pos").cast("long")})
+        .drop("body", "elements", "texts")
     )
 
 

@@ -5,11 +5,12 @@ Everything here follows from the declarations in :mod:`skilltide.sources.schemas
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.functions import json_text
 from skilltide.functions.json_values import fitted, is_given, with_json
 from skilltide.operators.arrays import drop_nulls, unnest
 from skilltide.operators.joins import broadcast_if_small, lookup
@@ -123,7 +124,13 @@ def _key_value(parts: Iterable[Column]) -> Column:
 
 
 def _with_fields(inserts: DataFrame) -> DataFrame:
-    return with_json(inserts, "payload", "fields", "map<string,variant>")
+    parsed = with_json(inserts, "payload", "fields", "map<string,variant>")
+    return parsed.withColumn("fields", _fields_of_any_object()).drop("payload")
+
+
+@cache
+def _fields_of_any_object() -> Column:
+    return F.coalesce("fields", json_text.fields(F.col("payload")))
 
 
 def _is_for(table: Table) -> Column:

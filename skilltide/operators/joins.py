@@ -11,9 +11,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Keys above this share of the rows are hot. Lesser skew is left to adaptive execution.
 HOT_KEY_SHARE = 1 / 256
-# A stream cannot be searched for hot keys in advance, so all its keys are split this many ways.
-STREAM_SALTS = 32
+# A Bloom filter has this many words of 64 bits at most, however many keys it stands for.
+FILTER_WORDS = 1 << 20
 
+_LEAST_SALTS = 1024
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
@@ -46,29 +47,46 @@ def lookup(
         is_small = fits_broadcast(dimension)
     if is_small:
         return facts.join(F.broadcast(dimension), keys, "left")
-    if facts.isStreaming:
-        return _salted_join(facts, dimension, keys)
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = max(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_SALTS)
     salts = F.when(_is_hot(facts, keys), ways).otherwise(1)
     salt = unused_name("salt", facts, dimension)
-    salted = facts.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+    # A retried task deals its rows out as before, and identical rows of different tasks part.
+    cheap = [facts[n] for n, c in enumerate(facts.schema) if isinstance(c.dataType, _FIXED_WIDTH)]
+    salted = facts.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *cheap), salts))
     repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, salt], "left").drop(salt)
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The wide ``rows`` that have one of the narrow ``keys``. The others are not shuffled.
+
+    Keys too many to broadcast are stood in for by a Bloom filter, and only the rows that pass it
+    are moved. It loses its effect beyond some tens of millions of keys.
+    """
+    if fits_broadcast(keys):
+        return _filtered(rows, F.broadcast(keys), "semi")
+    return _filtered(_sifted(rows, keys)[0], keys, "semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`matching` leaves out, most of them where they were read."""
+    if fits_broadcast(keys):
+        return _filtered(rows, F.broadcast(keys), "anti")
+    suspects, others = _sifted(rows, keys)
+    return others.unionByName(_filtered(suspects, keys, "anti"))
+
+
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Keep the least of the rows that share a ``key``. Rows with a null key all stay.
 
-    Only the keys are counted. Wide rows whose key occurs once are neither sorted nor compared,
-    and stay where they were read as long as the repeated keys can be broadcast.
+    Only the keys are counted. Wide rows whose key occurs once are neither sorted nor shuffled.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(f"{key}_rows"))
     repeated = materialize(counts.where(F.col(f"{key}_rows") > 1).select(key))
     if repeated.isEmpty():
         return rows
-    repeated = broadcast_if_small(repeated)
-    least = rows.join(repeated, key, "semi").groupBy(key).agg(F.min(F.struct("*")).alias("least"))
-    return rows.join(repeated, key, "anti").unionByName(least.select("least.*"))
+    least = matching(rows, repeated).groupBy(key).agg(F.min(F.struct("*")).alias("least"))
+    return not_matching(rows, repeated).unionByName(least.select("least.*"))
 
 
 def unused_name(name: str, *frames: DataFrame) -> str:
@@ -86,7 +104,23 @@ def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
     return fingerprint.isin(suspects)
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
-    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), STREAM_SALTS))
-    repeated = dimension.withColumn("salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
-    return salted.join(repeated.hint("merge"), [*keys, "salt"], "left").drop("salt")
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join that, unlike one by names, leaves the columns in their order."""
+    names = {name: unused_name(f"{name}_key", rows) for name in keys.columns}
+    equalities = [F.col(own) == F.col(other) for own, other in names.items()]
+    return rows.join(keys.withColumnsRenamed(names), equalities, how)
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that a Bloom filter of ``keys`` lets through, and those that it rules out."""
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(digest, by).bitwiseAND(63).cast("int"))
+        for by in (40, 46, 52)
+    )
+    place, bits = F.pmod(digest, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    number, word = unused_name("word_number", rows), unused_name("word", rows)
+    words = keys.groupBy(place.alias(number)).agg(F.bit_or(bits).alias(word))
+    probed = rows.join(F.broadcast(words), place == F.col(number), "left")
+    passes = F.col(word).bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(number, word), probed.where(~passes).drop(number, word)

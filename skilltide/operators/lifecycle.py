@@ -21,28 +21,38 @@ def cycle_days(pages: DataFrame) -> DataFrame:
     return days.withColumn("previous_day", F.lag("day").over(Window.orderBy("day")))
 
 
+def with_last_purge(listings: DataFrame, days: DataFrame) -> DataFrame:
+    """Add each listing's ``day``, and as ``last_purge`` that of the cleanup before its snapshot."""
+    is_first_of_day = F.col("fetched_at") == F.col("first_fetch")
+    last_purge = F.when(is_first_of_day, F.col("previous_day")).otherwise(F.col("day"))
+    # The calendar has one row per day.
+    dated = listings.withColumn("day", utc_date("fetched_at")).join(F.broadcast(days), "day")
+    return dated.withColumn("last_purge", last_purge)
+
+
 def follow_postings(
     listings: DataFrame, jobs: DataFrame, days: DataFrame, last_day: date, keep_days: int
 ) -> DataFrame:
     """The listed postings that the cycles insert, and what becomes of them.
 
     ``fetched_at`` is the snapshot that inserted a posting last, ``returns`` how often it was purged
-    before that, and ``is_kept`` whether it outlives the last cycle.
+    before that, and ``is_kept`` whether it outlives the last cycle. ``purged_version`` is the date
+    of the version that was purged last.
     """
-    is_first_of_day = F.col("fetched_at") == F.col("first_fetch")
-    last_purge = F.when(is_first_of_day, F.col("previous_day")).otherwise(F.col("day"))
-    sighting = F.struct("fetched_at", "day", last_purge.alias("last_purge"))
-    stored = _state(F.col("scraped_at"), F.lit(None).cast("timestamp"), F.lit(0))
+    sighting = F.struct("fetched_at", "day", "last_purge")
+    stored = _state(F.col("scraped_at"), F.lit(None), F.lit(0), F.lit(None))
 
     def after(before: Column, seen: Column) -> Column:
         is_gone = before["scraped_at"] < F.date_sub(seen["last_purge"], keep_days)
-        inserted = _state(seen["day"], seen["fetched_at"], F.zeroifnull(before["returns"] + 1))
+        returns = F.zeroifnull(before["returns"] + 1)
+        inserted = _state(seen["day"], seen["fetched_at"], returns, before["scraped_at"])
         return F.when(before.isNull() | is_gone, inserted).otherwise(before)
 
-    # The calendar has one row per day, and a posting at most one sighting per snapshot.
+    is_kept = F.col("outcome.scraped_at") >= last_day - timedelta(days=keep_days)
+    purged = F.when(is_kept, F.col("outcome.previous")).otherwise(F.col("outcome.scraped_at"))
+    # A posting has at most one sighting per snapshot.
     return (
-        listings.withColumn("day", utc_date("fetched_at"))
-        .join(F.broadcast(days), "day")
+        with_last_purge(listings, days)
         .groupBy("external_id")
         .agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
         .join(jobs.select("external_id", stored.alias("stored")), "external_id", "left")
@@ -52,12 +62,16 @@ def follow_postings(
             "external_id",
             "outcome.fetched_at",
             "outcome.returns",
-            (F.col("outcome.scraped_at") >= last_day - timedelta(days=keep_days)).alias("is_kept"),
+            is_kept.alias("is_kept"),
+            purged.alias("purged_version"),
         )
     )
 
 
-def _state(scraped_at: Column, fetched_at: Column, returns: Column) -> Column:
+def _state(scraped_at: Column, fetched_at: Column, returns: Column, previous: Column) -> Column:
     return F.struct(
-        scraped_at.alias("scraped_at"), fetched_at.alias("fetched_at"), returns.alias("returns")
+        scraped_at.alias("scraped_at"),
+        fetched_at.cast("timestamp").alias("fetched_at"),
+        returns.alias("returns"),
+        previous.cast("date").alias("previous"),
     )

@@ -1,13 +1,23 @@
-WITH minutes AS (
-    SELECT date_trunc('minute', ts) AS start, count(*) AS requests, count(DISTINCT key_hash) AS keys
+WITH tries AS (
+    SELECT ts, if(key_hash NOT IN (SELECT key_hash FROM api_keys), key_hash, NULL) AS unknown_key
     FROM (${resolved_requests})
-    WHERE key_hash IS NOT NULL AND key_hash NOT IN (SELECT key_hash FROM api_keys)
+),
+minutes AS (
+    SELECT
+        date_trunc('minute', ts) AS start,
+        count(unknown_key) AS requests,
+        count(DISTINCT unknown_key) AS keys
+    FROM tries
     GROUP BY start
-    HAVING keys >= 5
+),
+raised AS (
+    SELECT *, greatest(quantile_cont(keys, 0.9) OVER (), 1) AS usual
+    FROM minutes
+    QUALIFY keys > 2 * usual
 ),
 gaps AS (
     SELECT *, start - lag(start) OVER (ORDER BY start) > INTERVAL 5 MINUTE AS follows_pause
-    FROM minutes
+    FROM raised
 )
 SELECT
     min(start) AS first_minute,
@@ -15,4 +25,5 @@ SELECT
     sum(requests)::BIGINT AS requests,
     max(keys) AS peak_keys_per_minute
 FROM (SELECT *, count(*) FILTER (follows_pause) OVER (ORDER BY start) AS burst FROM gaps)
-GROUP BY burst
+GROUP BY burst, usual
+HAVING max(keys) >= 5 AND max(keys) > 2 * usual + 5 * sqrt(usual)

@@ -71,7 +71,7 @@ def trending_requests_serve(
 
 
 def key_guessing_bursts(spark: SparkSession, folder: str, keys_per_minute: int = 5) -> DataFrame:
-    """The periods in which many different unknown keys were tried."""
+    """The periods in which far more different unknown keys were tried than usual."""
     return access.guessing_bursts(*_requests_and_keys(spark, folder), keys_per_minute)
 
 

@@ -109,10 +109,11 @@ def skill_daily_trend(
     folder: str,
     as_of: date = TODAY,
     lookback_days: int = DASHBOARD_LOOKBACK_DAYS,
+    skill: str | None = None,
 ) -> DataFrame:
-    """The daily mentions of every tracked term, by substring and by exact name."""
+    """The daily mentions of one skill or of every tracked term, by substring and by exact name."""
     recent = lookback_filter(spark, folder, as_of, lookback_days)
-    return trends.daily_trends(recent, load_vocabulary(spark, folder).terms)
+    return trends.daily_trends(recent, [skill] if skill else load_vocabulary(spark, folder).terms)
 
 
 def skill_weekly_trend(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skilltide.operators import feed, feed_history, rankings, tagging
 from skilltide.plans.inputs import empty_store, load_tagger, read_pages, working_copy
 from skilltide.sources.readers import read_table
-from skilltide.sources.schemas import FEED_PAGES, JOBS, SKILLS
+from skilltide.sources.schemas import JOBS, SKILLS
 from skilltide.workflows import daily_cycle, ingest
 
 LAST_FEED_DAY = date(2024, 2, 19)
@@ -16,7 +16,7 @@ LAST_FEED_DAY = date(2024, 2, 19)
 
 def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every element of every readable page, with its kind and whether it is a listing."""
-    return feed.scan(feed.distinct_pages(read_table(spark, folder, FEED_PAGES)))
+    return feed.scan(feed.distinct_pages(read_pages(spark, folder)))
 
 
 def feed_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,12 +26,12 @@ def feed_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The usable listings as typed postings."""
-    return feed.listings(feed.distinct_pages(read_table(spark, folder, FEED_PAGES)))
+    return feed.listings(feed.distinct_pages(read_pages(spark, folder)))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the listings that cannot be stored, and return them with their reasons."""
-    store = empty_store(spark, folder, FEED_PAGES)
+    store = empty_store(spark)
     with store.update() as update:
         update.append(ingest.FEED_REJECTS, feed.rejected(feed.parse(read_pages(spark, folder))))
     return store.read(ingest.FEED_REJECTS)
@@ -88,17 +88,17 @@ def posting_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def jobs_insert_new(spark: SparkSession, folder: str) -> DataFrame:
     """The postings table after the first version of each new posting is added to it."""
-    store, listings = working_copy(spark, folder, JOBS), feed.listings(read_pages(spark, folder))
+    store, pages = working_copy(spark, folder, JOBS), read_pages(spark, folder)
     with store.update() as update:
-        update.append(JOBS, feed.new_postings(listings, store.read(JOBS)))
+        update.append(JOBS, feed.new_postings(pages, feed.listings(pages), store.read(JOBS)))
     return store.read(JOBS)
 
 
 def skills_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The daily counts after those of the feed are merged in, replacing and never adding."""
-    store, listings = working_copy(spark, folder, SKILLS), feed.listings(read_pages(spark, folder))
+    store = working_copy(spark, folder, SKILLS)
     with store.update() as update:
-        ingest.merge_counts(update, listings, load_tagger(spark, folder))
+        ingest.merge_counts(update, _tagged_listings(spark, folder))
     return store.read(SKILLS).select("skill", "role", "day", "count")
 
 

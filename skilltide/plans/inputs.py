@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skilltide.operators.tagging import Tagger
 from skilltide.session import concurrently
 from skilltide.sources.dictionaries import load_role_rules, load_vocabulary
-from skilltide.sources.readers import estimated_bytes, read_table, spread
-from skilltide.sources.schemas import FEED_PAGES, JOBS, Grain, Table
+from skilltide.sources.readers import read_table, spread
+from skilltide.sources.schemas import DEFAULT_GRAIN, FEED_PAGES, JOBS, Grain, Table
 from skilltide.sources.store import Store
 from skilltide.workspace import new_folder
 
@@ -16,9 +16,6 @@ from skilltide.workspace import new_folder
 NOW = datetime(2024, 1, 30, 12, tzinfo=timezone.utc)
 TODAY = NOW.date()
 
-# Below this size, a partition for every day would hold only a few megabytes.
-_BYTES_FOR_DAILY_PARTITIONS = 4 * 1024**3
-
 
 def load_tagger(spark: SparkSession, folder: str) -> Tagger:
     """The vocabulary and role rules of a folder of tables, or the defaults for those it lacks."""
@@ -36,15 +33,15 @@ def read_postings(spark: SparkSession, folder: str, since: date | None = None) -
     return spread(read_table(spark, folder, JOBS, since))
 
 
-def empty_store(spark: SparkSession, folder: str, *sized_for: Table) -> Store:
-    """A new store in the shared folder, with partitions that suit some tables of ``folder``."""
-    size = max(estimated_bytes(read_table(spark, folder, table)) for table in sized_for)
-    grain = Grain.DAY if size >= _BYTES_FOR_DAILY_PARTITIONS else Grain.MONTH
+def empty_store(spark: SparkSession, grain: Grain = DEFAULT_GRAIN) -> Store:
+    """A new store in the shared folder."""
     return Store(spark, new_folder(spark, "store"), grain)
 
 
-def working_copy(spark: SparkSession, folder: str, *tables: Table) -> Store:
+def working_copy(
+    spark: SparkSession, folder: str, *tables: Table, grain: Grain = DEFAULT_GRAIN
+) -> Store:
     """A new store in the shared folder that holds copies of ``tables``."""
-    store = empty_store(spark, folder, *tables)
+    store = empty_store(spark, grain)
     store.import_tables(folder, tables)
     return store

@@ -2,12 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skilltide.operators.usage import with_log_totals
 from skilltide.plans.inputs import empty_store, load_tagger, working_copy
 from skilltide.sources.dictionaries import load_vocabulary
 from skilltide.sources.readers import read_table, stream_input, table_path
-from skilltide.sources.schemas import API_KEYS, FEED_PAGES, JOBS, REQUESTS, SKILLS, Table
+from skilltide.sources.schemas import (
+    API_KEYS,
+    FEED_PAGES,
+    JOBS,
+    REGISTRATIONS,
+    REQUESTS,
+    SKILLS,
+    USAGE_LOGS,
+    Table,
+)
 from skilltide.sources.store import Store
-from skilltide.streaming import ingest, listings, usage
+from skilltide.streaming import activation, ingest, listings, usage
 from skilltide.streaming.runner import StreamOptions
 from skilltide.workflows.ingest import daily_contents
 
@@ -22,7 +32,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_trending_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The live leaderboard: the top skills of each snapshot."""
-    store, pages = empty_store(spark, folder, FEED_PAGES), _stream(spark, folder, FEED_PAGES)
+    store, pages = empty_store(spark), _stream(spark, folder, FEED_PAGES)
     vocabulary = load_vocabulary(spark, folder)
     listings.start_leaderboard(pages, store, vocabulary, _options(store)).awaitTermination()
     return store.read(listings.LEADERBOARD)
@@ -30,14 +40,14 @@ def stream_trending_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_listing_status(spark: SparkSession, folder: str) -> DataFrame:
     """When each posting was first and last seen, its latest title, and whether it is open."""
-    store, pages = empty_store(spark, folder, FEED_PAGES), _stream(spark, folder, FEED_PAGES)
+    store, pages = empty_store(spark), _stream(spark, folder, FEED_PAGES)
     listings.start_listing_status(pages, store, _options(store)).awaitTermination()
     return store.read(listings.LISTING_STATUS)
 
 
 def stream_key_usage(spark: SparkSession, folder: str) -> DataFrame:
     """The live counter: each key's number of requests and last use."""
-    store, requests = empty_store(spark, folder, REQUESTS), _stream(spark, folder, REQUESTS)
+    store, requests = empty_store(spark), _stream(spark, folder, REQUESTS)
     keys = read_table(spark, folder, API_KEYS)
     usage.start_key_usage(requests, keys, store, _options(store)).awaitTermination()
     return store.read(usage.KEY_USAGE)
@@ -45,7 +55,7 @@ def stream_key_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_request_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The live monitor: requests, refusals and failures per hour and endpoint."""
-    store, requests = empty_store(spark, folder, REQUESTS), _stream(spark, folder, REQUESTS)
+    store, requests = empty_store(spark), _stream(spark, folder, REQUESTS)
     keys = read_table(spark, folder, API_KEYS)
     usage.start_hourly_traffic(requests, keys, store, _options(store)).awaitTermination()
     return store.read(usage.HOURLY_TRAFFIC)
@@ -53,10 +63,27 @@ def stream_request_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_usage_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log rows that the request stream gives, each exactly once."""
-    store, requests = empty_store(spark, folder, REQUESTS), _stream(spark, folder, REQUESTS)
+    store, requests = empty_store(spark), _stream(spark, folder, REQUESTS)
     keys = read_table(spark, folder, API_KEYS)
     usage.start_request_log(requests, keys, store, _options(store)).awaitTermination()
-    return read_table(spark, store.root, usage.REQUEST_LOG)
+    return store.read(usage.REQUEST_LOG)
+
+
+def stream_metering(spark: SparkSession, folder: str) -> DataFrame:
+    """Meter the requests live into the keys and the log, and report each key's totals."""
+    store = working_copy(spark, folder, API_KEYS, USAGE_LOGS)
+    requests = _stream(spark, folder, REQUESTS)
+    usage.start_metering(requests, store, _options(store)).awaitTermination()
+    totals = with_log_totals(store.read(API_KEYS), store.read(USAGE_LOGS))
+    return totals.select("id", "request_count", "last_used", "log_rows")
+
+
+def stream_key_activation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which newly registered keys get used, and how soon they first succeed."""
+    store, keys = empty_store(spark), read_table(spark, folder, API_KEYS)
+    streams = _stream(spark, folder, REGISTRATIONS), _stream(spark, folder, REQUESTS)
+    activation.start_key_activation(*streams, keys, store, _options(store)).awaitTermination()
+    return store.read(activation.KEY_ACTIVATION).drop("key_hash")
 
 
 def _stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:

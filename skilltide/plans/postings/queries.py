@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators import associations, custom_terms, market, reposts, sketches
 from skilltide.operators.rankings import lookback_start
 from skilltide.plans.inputs import TODAY, empty_store, load_tagger, read_postings
@@ -41,11 +42,16 @@ def recent_jobs(
 
 
 def jobs_count(
-    spark: SparkSession, folder: str, as_of: date = TODAY, lookback_days: int = RECENT_DAYS
+    spark: SparkSession,
+    folder: str,
+    as_of: date = TODAY,
+    lookback_days: int = RECENT_DAYS,
+    skill: str | None = None,
 ) -> DataFrame:
-    """For each skill, the number of recent postings that mention it."""
+    """For one skill or for each tracked one, the number of recent postings that mention it."""
     recent = read_postings(spark, folder, lookback_start(as_of, lookback_days))
-    return market.postings_per_skill(recent, load_vocabulary(spark, folder))
+    vocabulary = Vocabulary((skill.lower(),)) if skill else load_vocabulary(spark, folder)
+    return market.postings_per_skill(recent, vocabulary)
 
 
 def role_rule_overlaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +71,7 @@ def custom_vocabulary_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recount the postings under a user's own vocabulary, into a table shaped like ``skills``."""
     jobs, terms = read_postings(spark, folder), read_table(spark, folder, CUSTOM_TERMS)
     counts = custom_terms.recount(jobs, terms, load_role_rules(spark, folder))
-    store = empty_store(spark, folder, JOBS)
+    store = empty_store(spark)
     with store.update() as update:
         update.replace(CUSTOM_SKILLS, counts, regroup=True)
     return store.read(CUSTOM_SKILLS).select("skill", "role", "day", "count")

@@ -8,8 +8,6 @@ from skilltide.sources.files import Location
 from skilltide.sources.readers import read_table, table_path
 from skilltide.sources.schemas import ROLE_RULES, SKILL_TERMS, Table
 
-MAX_ENTRIES = 10_000
-
 
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     """The folder's ``skill_terms`` table, or the default vocabulary if it has none."""
@@ -26,10 +24,4 @@ def load_role_rules(spark: SparkSession, folder: str) -> RoleRules:
 def _entries(spark: SparkSession, folder: str, table: Table, order: str) -> list[Row] | None:
     if not Location(spark, table_path(folder, table)).exists():
         return None
-    rows = read_table(spark, folder, table).take(MAX_ENTRIES + 1)
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(
-            f"{table.name} has over {MAX_ENTRIES} rows, too many to compile; "
-            "large vocabularies belong in custom_terms, which is matched by a join"
-        )
-    return sorted(rows, key=lambda row: (row[order], row))
+    return sorted(read_table(spark, folder, table).collect(), key=lambda row: (row[order], row))

@@ -1,10 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import copy
 import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+_SEPARATOR = "\0"
+
 
 class Location:
     """A file or folder on the file system that its URI names."""
@@ -16,7 +20,9 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{name}")
+        child = copy.copy(self)
+        child.uri, child._path = f"{self.uri}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     @property
     def qualified_uri(self) -> str:
@@ -31,8 +37,18 @@ class Location:
         """The names in this folder, without markers and checksums; none if it does not exist."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The names leave the JVM as one text, not with two calls for each.
+        jvm, listed = self._spark._jvm, self._system.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        names = (path.rpartition("/")[2] for path in joined.split(_SEPARATOR))
+        return sorted(name for name in names if name and not name.startswith(_HIDDEN))
+
+    def smallest_file(self) -> str:
+        """The name of the shortest of this folder's :meth:`children`."""
+        listed = self._system.listStatus(self._path)
+        files = [(file.getLen(), file.getPath().getName()) for file in listed]
+        return min(file for file in files if not file[1].startswith(_HIDDEN))[1]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

@@ -17,6 +17,9 @@ DATE, TIMESTAMP = T.DateType(), T.TimestampType()
 
 # The partition value of a table that is not divided by date.
 ONLY_PERIOD = "all"
+# A table without dates may be divided into ranges of this many ids, which share this many folders.
+RANGE_IDS = 1 << 16
+RANGE_FOLDERS = 1024
 
 
 class Load(Enum):
@@ -27,11 +30,12 @@ class Load(Enum):
 
 
 class Grain(Enum):
-    """How much time a partition covers. The value is the name of the partition column."""
+    """How much time, or which ids, a partition covers. The value names the partition column."""
 
     DAY = "period_day"
     MONTH = "period_month"
     ALL_TIME = "period_all"
+    ID_RANGE = "id_range"
 
     def period_of(self, day: Column) -> Column:
         """The partition value for a date: the first day of its period, or a constant."""
@@ -40,13 +44,17 @@ class Grain(Enum):
         return day if self is Grain.DAY else F.trunc(day, "month")
 
 
+DEFAULT_GRAIN = Grain.DAY
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """The declaration of a table.
 
     ``key`` identifies a row in merges. ``dated_by`` names the date or timestamp that stored rows
-    are partitioned on, at the store's grain unless the table has its own ``grain``. ``required``,
-    ``unique`` and ``references`` are the NOT NULL, UNIQUE and foreign key constraints.
+    are partitioned on, at the store's grain unless the table has its own ``grain``. A table without
+    dates may be ``ranged_by`` an id instead. ``required``, ``unique`` and ``references`` are the
+    NOT NULL, UNIQUE and foreign key constraints.
     """
 
     name: str
@@ -54,6 +62,7 @@ class Table:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     grain: Grain | None = None
+    ranged_by: str | None = None
     required: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     references: Mapping[str, "Table"] = field(default_factory=dict)
@@ -75,6 +84,12 @@ class Table:
             return F.lit(None).cast("date")
         return utc_date(self.dated_by) if self.is_timestamped else F.col(self.dated_by)
 
+    def partition_value(self, grain: Grain) -> Column:
+        """The value of the partition column for each row."""
+        if grain is Grain.ID_RANGE:
+            return F.pmod(F.expr(f"{self.ranged_by} div {RANGE_IDS}"), RANGE_FOLDERS)
+        return grain.period_of(self.row_date())
+
     def default(self, column: str, now: datetime) -> Column:
         """The value of a column that a row loaded at ``now`` omits; null if it has no default."""
         value = self.defaults.get(column)
@@ -144,6 +159,7 @@ API_KEYS = Table(
         request_count=BIGINT,
     ),
     key=("id",),
+    ranged_by="id",
     required=("id", "key_hash", "email"),
     unique=(("id",), ("key_hash",)),
     defaults={"created_at": Load.TIME, "is_active": True, "request_count": 0},

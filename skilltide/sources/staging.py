@@ -27,6 +27,8 @@ STORE_ROOT = "{store}"
 _STAGING = "_staging"
 _MANIFEST = "manifest.json"
 _PUBLISHED = "_published"
+_OVERWRITTEN = "_overwritten.json"
+_EMPTIED = "_emptied"
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,13 @@ def finish_interrupted(spark: SparkSession, root: str) -> None:
             log.warning("finished an interrupted update; %s is no longer needed", folder.uri)
 
 
+def emptied_partitions(table: Location) -> set[str]:
+    """The partition folders that hold no rows any more, and that no job needs to open."""
+    records = table / _EMPTIED
+    versions = records.children()
+    return set(json.loads((records / versions[-1]).read_text())) if versions else set()
+
+
 def _stage(output: Output, staged: Location) -> None:
     output.rows.write.parquet(staged.uri, partitionBy=output.target.partition_column)
     if output.check:
@@ -97,12 +106,42 @@ def _publish_all(spark: SparkSession, root: str, folder: Location, targets: list
 
 
 def _publish(spark: SparkSession, staged: Location, table: Location, target: Target) -> None:
+    if not target.replaces and not table.exists() and (table / "..").exists():
+        staged.move_to(table)
+        return
     table.make_folder()
-    schema = StructType.fromJson(target.schema)
-    written = set(staged.children())
-    rewritten = [f"{staged.uri}/{name}" for name in target.replaces if name in written]
-    if rewritten:
-        rows = spark.read.schema(schema).option("basePath", staged.uri).parquet(*rewritten)
+    written, copied = staged.children(), {}
+    _record_emptied(table, emptied_partitions(table).union(target.replaces).difference(written))
+    if target.replaces:
+        progress = staged / _OVERWRITTEN
+        if not progress.exists():
+            progress.write_text(json.dumps(_overwrite(spark, staged, table, target)))
+        copied = json.loads(progress.read_text())
+    moves = [
+        move for name in written for move in _moves(staged / name, table / name, copied.get(name))
+    ]
+    concurrently(spark, lambda move: Location.move_to(*move), moves)
+
+
+def _record_emptied(table: Location, names: set[str]) -> None:
+    if names != emptied_partitions(table):
+        records = table / _EMPTIED
+        (records / f"{len(records.children()):010d}.json").write_text(json.dumps(sorted(names)))
+
+
+def _overwrite(
+    spark: SparkSession, staged: Location, table: Location, target: Target
+) -> dict[str, str]:
+    """Have Spark's writer replace the old rows of the target's partitions.
+
+    It needs rows to do so, and gets each partition's smallest staged file, whose name is returned.
+    All other staged files are then moved in as they are.
+    """
+    schema, written = StructType.fromJson(target.schema), set(staged.children())
+    copied = {name: (staged / name).smallest_file() for name in target.replaces if name in written}
+    if copied:
+        files = [f"{staged.uri}/{name}/{file}" for name, file in copied.items()]
+        rows = spark.read.schema(schema).option("basePath", staged.uri).parquet(*files)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(table.uri, mode="overwrite", partitionBy=target.partition_column)
 
@@ -113,15 +152,15 @@ def _publish(spark: SparkSession, staged: Location, table: Location, target: Tar
         lambda uri: nothing.write.parquet(uri, mode="overwrite"),
         [f"{table.uri}/{name}" for name in target.replaces if name not in written],
     )
-
-    added = written.difference(target.replaces)
-    moves = [move for name in added for move in _moves(staged / name, table / name)]
-    concurrently(spark, lambda move: Location.move_to(*move), moves)
+    return copied
 
 
-def _moves(staged: Location, partition: Location) -> list[tuple[Location, Location]]:
+def _moves(
+    staged: Location, partition: Location, copied: str | None
+) -> list[tuple[Location, Location]]:
     """The renames that add a staged partition to a table. Spark never reuses a file name."""
-    if not partition.exists():
+    if not copied and not partition.exists():
         return [(staged, partition)]
-    waiting = set(staged.children()).difference(partition.children())
+    waiting = set(staged.children()) - {copied}
+    waiting = waiting and waiting.difference(partition.children())
     return [(staged / name, partition / name) for name in waiting]

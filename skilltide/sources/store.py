@@ -12,7 +12,7 @@ from skilltide.functions.dates import as_utc
 from skilltide.sources import staging
 from skilltide.sources.files import Location
 from skilltide.sources.readers import dated_since, read_table, table_path
-from skilltide.sources.schemas import ONLY_PERIOD, STORED_TABLES, Grain, Table
+from skilltide.sources.schemas import DEFAULT_GRAIN, ONLY_PERIOD, STORED_TABLES, Grain, Table
 from skilltide.workspace import materialize
 
 ONLY_PARTITION = f"{Grain.ALL_TIME.value}={ONLY_PERIOD}"
@@ -21,6 +21,8 @@ ONLY_PARTITION = f"{Grain.ALL_TIME.value}={ONLY_PERIOD}"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PREFIXES = tuple(f"{grain.value}=" for grain in Grain)
 _SCHEMA_RECORD = "_schema.json"
+# Up to this many keys are handed to the Parquet reader one by one; of more, only the extremes.
+_LISTED_KEYS = 100
 
 
 class ConstraintError(ValueError):
@@ -38,7 +40,7 @@ class Store:
         self,
         spark: SparkSession,
         root: str,
-        grain: Grain = Grain.DAY,
+        grain: Grain = DEFAULT_GRAIN,
         locations: Mapping[str, str] | None = None,
     ):
         self.spark = spark
@@ -64,37 +66,42 @@ class Store:
         """Copy tables from a folder of tables, as they are. One that has data is left alone."""
         with self.update() as update:
             for table in tables:
-                if not self.partitions(table):
-                    rows = read_table(self.spark, folder, table)
-                    update.replace(table, rows, regroup=self.grain(table) is Grain.DAY)
+                if not self._folders(table):
+                    update.replace(table, read_table(self.spark, folder, table), regroup=True)
 
     def partitions(self, table: Table) -> list[str]:
-        """The names of a table's partition folders. A folder with anything else is refused."""
+        """The names of a table's partition folders, without those that have been emptied."""
+        emptied = staging.emptied_partitions(self.location(table))
+        return [name for name in self._folders(table) if name not in emptied]
+
+    def _folders(self, table: Table) -> list[str]:
         names = self.location(table).children()
         if not all(name.startswith(_PARTITION_PREFIXES) for name in names):
             raise ValueError(f"{self.location(table).uri} is not a stored table; import it first")
         return names
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The existing partitions that ``rows`` belong in. There is at most one for each day."""
+        """The existing partitions that ``rows`` belong in. The calendar or a constant bounds them."""
         existing = self.partitions(table)
-        if not existing or not table.dated_by:
+        if not existing or self.grain(table) is Grain.ALL_TIME:
             return existing
         names = rows.select(self.partition_name(table)).distinct().collect()
         return sorted({name for (name,) in names}.intersection(existing))
 
     def grain(self, table: Table) -> Grain:
         """The grain at which a table is, or will be, partitioned."""
-        if not table.dated_by:
-            return Grain.ALL_TIME
-        if table.name not in self._stored_grains and (existing := self.partitions(table)):
+        if table.name not in self._stored_grains and (existing := self._folders(table)):
             self._stored_grains[table.name] = Grain(existing[0].partition("=")[0])
-        return self._stored_grains.get(table.name) or table.grain or self._grain
+        if table.name in self._stored_grains:
+            return self._stored_grains[table.name]
+        if table.dated_by:
+            return table.grain or self._grain
+        return Grain.ID_RANGE if table.ranged_by else Grain.ALL_TIME
 
     def partition_name(self, table: Table) -> Column:
         """The name of the partition folder for each row of a table."""
         grain = self.grain(table)
-        period = F.coalesce(grain.period_of(table.row_date()).cast("string"), F.lit(_UNDATED))
+        period = F.coalesce(table.partition_value(grain).cast("string"), F.lit(_UNDATED))
         return F.concat(F.lit(f"{grain.value}="), period).alias("partition")
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -115,9 +122,11 @@ class Store:
     def not_in(self, table: Table, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not stored, for a table in which a key never changes date.
 
-        Only the partitions of the dates of ``rows`` are read, however long the history is.
+        Only the partitions of ``rows`` are read, and of those only what is :func:`near` their keys.
         """
-        stored = self.read(table, self.partitions_of(table, rows))
+        if not (partitions := self.partitions_of(table, rows)):
+            return rows
+        stored = near(self.read(table, partitions), rows, table.key[0])
         return rows.join(stored, list(table.key), "left_anti")
 
     @contextmanager
@@ -149,15 +158,19 @@ class Update:
         """Add the rows whose key is not stored yet; see :meth:`Store.not_in`."""
         self.append(table, self._store.not_in(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, in place of the stored rows that have the same key."""
+    def upsert(self, table: Table, rows: DataFrame, since: date | None = None) -> None:
+        """Add rows, in place of the stored rows that have the same key.
+
+        Where a key can change its date, ``since`` says how old those rows are at most.
+        """
         store, key = self._store, list(table.key)
         if not store.partitions(table):
             self.append(table, rows)
             return
         affected = rows = materialize(table.conform(rows))
-        if table.dated_by not in key:
-            affected = rows.unionByName(store.read(table).join(rows, key, "left_semi"))
+        if table.dated_by and table.dated_by not in key:
+            stored = store.read_since(table, since) if since else store.read(table)
+            affected = rows.unionByName(stored.join(rows, key, "left_semi"))
         touched = store.partitions_of(table, affected)
         kept = store.read(table, touched).join(rows, key, "left_anti")
         self._add(table, kept.unionByName(rows), replaces=touched)
@@ -214,7 +227,7 @@ class Update:
         if replaces and any(output.target.location == location for output in self.outputs):
             raise ValueError(f"a rewrite of {table.name} would undo this update's earlier change")
         grain = self._store.grain(table)
-        rows = table.conform(rows).withColumn(grain.value, grain.period_of(table.row_date()))
+        rows = table.conform(rows).withColumn(grain.value, table.partition_value(grain))
         if regroup:
             rows = _regrouped(table, rows)
         target = staging.Target(location, rows.schema.jsonValue(), grain.value, list(replaces))
@@ -222,8 +235,19 @@ class Update:
         self.outputs.append(staging.Output(rows, target, check))
 
 
+def near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Stored rows that may share a ``key`` with ``rows``, in terms that let Parquet skip the rest."""
+    keys = rows.select(key).distinct()
+    count, least, greatest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    if count > _LISTED_KEYS:
+        return stored.where(F.col(key).between(least, greatest))
+    return stored.where(F.col(key).isin([value for (value,) in keys.dropna().collect()]))
+
+
 def _regrouped(table: Table, rows: DataFrame) -> DataFrame:
     """Rebalancing gathers a quiet day into one file and splits a busy one over many tasks."""
+    if Grain.ID_RANGE.value in rows.columns:
+        return rows.hint("rebalance", Grain.ID_RANGE.value)
     if not table.dated_by:
         return rows.hint("rebalance")
     by_day = rows.withColumn("row_date", table.row_date()).hint("rebalance", "row_date")

@@ -1,42 +1,14 @@
-"""Ingest feed pages as they land, with the same outcome as one batch ingest of all of them.
-
-A snapshot may be spread over many batches, in any order, so three narrow tables remember what a
-batch cannot see. They change in the same update as the postings and counts. That makes a replayed
-batch, a page delivered twice and even a lost checkpoint the same harmless case.
-"""
+"""Ingest feed pages as they land: late, twice or out of order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skilltide.operators import feed, rankings, tagging
-from skilltide.operators.joins import broadcast_if_small
+from skilltide.operators import feed
 from skilltide.operators.tagging import Tagger
 from skilltide.sources.readers import spread
-from skilltide.sources.schemas import BIGINT, JOBS, SKILLS, STRING, TIMESTAMP, Grain, Table, columns
-from skilltide.sources.store import Store, Update
+from skilltide.sources.store import Store
 from skilltide.streaming.runner import StreamOptions
-from skilltide.workflows.ingest import FEED_REJECTS
-from skilltide.workspace import cached, materialize
-
-COUNTED_PAGES = Table(
-    "counted_pages",
-    columns(page_id=BIGINT, fetched_at=TIMESTAMP),
-    key=("page_id",),
-    dated_by="fetched_at",
-)
-SNAPSHOT_COUNTS = Table(
-    "snapshot_counts",
-    columns(fetched_at=TIMESTAMP, skill=STRING, role=STRING, count=BIGINT),
-    dated_by="fetched_at",
-    grain=Grain.MONTH,
-)
-# The listing that each posting was taken from, so that an earlier one arriving late can replace it.
-POSTING_ORIGINS = Table(
-    "posting_origins",
-    columns(external_id=STRING, fetched_at=TIMESTAMP, page_id=BIGINT, feed_pos=BIGINT),
-    dated_by="fetched_at",
-)
+from skilltide.workflows.trickle import add_pages
 
 
 def start_ingest(
@@ -47,61 +19,4 @@ def start_ingest(
     source: str = feed.DEFAULT_SOURCE,
 ) -> StreamingQuery:
     """Keep the postings, the daily counts and the quarantine of ``store`` current."""
-    writer = pages.writeStream.foreachBatch(
-        lambda batch, _: add_pages(store, spread(batch), tagger, source)
-    )
-    return options.start(store.spark, writer)
-
-
-def add_pages(
-    store: Store, pages: DataFrame, tagger: Tagger, source: str = feed.DEFAULT_SOURCE
-) -> None:
-    """Ingest any pages of any snapshots."""
-    with cached(feed.parse(pages, source)) as parsed, store.update() as update:
-        listings = feed.accepted(parsed)
-        _merge_postings(store, update, listings)
-        _add_counts(store, update, tagger.tag(listings))
-        update.append_missing(COUNTED_PAGES, parsed.select(*COUNTED_PAGES.columns).distinct())
-        update.append_missing(FEED_REJECTS, feed.rejected(parsed))
-
-
-def _merge_postings(store: Store, update: Update, listings: DataFrame) -> None:
-    """Insert unknown postings, and correct those that this stream took from a later listing."""
-    offered = materialize(feed.as_postings(feed.first_listings(listings)))
-    earliest = offered.agg(F.min("scraped_at")).collect()[0][0]
-    if not earliest:
-        return
-    place = F.struct(*feed.FEED_ORDER)
-    origins = (
-        store.read_since(POSTING_ORIGINS, earliest)
-        .groupBy("external_id", POSTING_ORIGINS.row_date().alias("stored_on"))
-        .agg(F.min(place).alias("origin"))
-    )
-    stored = (
-        store.read(JOBS)
-        .join(broadcast_if_small(offered.select("external_id")), "external_id", "left_semi")
-        .select("external_id", F.col("scraped_at").alias("stored_on"))
-        .withColumn("is_stored", F.lit(True))
-    )
-    winners = materialize(
-        offered.join(stored, "external_id", "left")
-        .join(origins, ["external_id", "stored_on"], "left")
-        .where(F.col("is_stored").isNull() | (place < F.col("origin")))
-    )
-    corrections = winners.where(F.col("is_stored"))
-    if not corrections.isEmpty():
-        update.upsert(JOBS, corrections)
-    update.append(JOBS, winners.where(F.col("is_stored").isNull()))
-    update.append(POSTING_ORIGINS, winners)
-
-
-def _add_counts(store: Store, update: Update, tagged: DataFrame) -> None:
-    """Add uncounted pages to their snapshots' counts, and derive their days' counts afresh."""
-    uncounted = store.not_in(COUNTED_PAGES, tagging.sightings(tagged))
-    added = materialize(tagging.count_sightings(uncounted))
-    touched = store.partitions_of(SNAPSHOT_COUNTS, added)
-    parts = store.read(SNAPSHOT_COUNTS, touched).unionByName(added.drop("day"))
-    snapshots = rankings.totals(parts, "fetched_at", "skill", "role", name="count")
-    update.replace(SNAPSHOT_COUNTS, snapshots, touched)
-    changed = tagging.daily_counts(snapshots).join(added, list(SKILLS.key), "left_semi")
-    update.upsert(SKILLS, changed)
+    return options.start(pages, lambda batch: add_pages(store, spread(batch), tagger, source))

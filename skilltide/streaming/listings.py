@@ -1,9 +1,10 @@
 """Live views of the feed: a leaderboard for each snapshot, and the status of each posting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skilltide.functions.dates import utc_date
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators import feed, feed_history, rankings
 from skilltide.operators.arrays import unnest
@@ -41,23 +42,23 @@ def start_leaderboard(
     limit: int = rankings.TRENDING_LIMIT,
 ) -> StreamingQuery:
     """Keep :data:`LEADERBOARD` current: the ``limit`` most listed skills of every snapshot."""
-    listings = feed.listings(options.drop_copies(pages, "page_id", "fetched_at"))
-    sightings = unnest(listings, vocabulary.found_in("description"), "skill")
-    writer = sightings.groupBy("fetched_at", "skill").count().writeStream.outputMode("update")
-    return options.start(
-        store.spark, writer.foreachBatch(lambda batch, _: _rerank(store, batch, limit))
-    )
+    skilled = _each_once(feed.listings(pages), vocabulary.found_in("description").alias("skills"))
+    counts = unnest(skilled, "skills", "skill").groupBy("fetched_at", "skill").count()
+    return options.start(counts, lambda changed: _rerank(store, changed, limit))
 
 
 def start_listing_status(
     pages: DataFrame, store: Store, options: StreamOptions, source: str = feed.DEFAULT_SOURCE
 ) -> StreamingQuery:
     """Keep :data:`LISTING_STATUS` current. A posting is open if it was seen on the latest day."""
-    listings = feed.listings(options.drop_copies(pages, "page_id", "fetched_at"), source)
-    writer = feed_history.sighting_summary(listings).writeStream.outputMode("update")
-    return options.start(
-        store.spark, writer.foreachBatch(lambda batch, _: _set_status(store, batch))
-    )
+    listings = _each_once(feed.listings(pages, source), "external_id", "title")
+    summary = feed_history.sighting_summary(listings)
+    return options.start(summary, lambda changed: _set_status(store, changed))
+
+
+def _each_once(listings: DataFrame, *values: Column | str) -> DataFrame:
+    """Drop the copies of listings after reducing them to ``values``, so that no page is shuffled."""
+    return listings.select(*feed.PLACE, *values).dropDuplicates(["page_id", "feed_pos"])
 
 
 def _rerank(store: Store, changed: DataFrame, limit: int) -> None:
@@ -75,12 +76,18 @@ def _rerank(store: Store, changed: DataFrame, limit: int) -> None:
 
 
 def _set_status(store: Store, changed: DataFrame) -> None:
-    """Upsert the changed postings, and close the open ones that a new day has left behind."""
+    """Upsert the changed postings, and close the open ones that a new day has left behind.
+
+    Open postings are all in the last partition, and none is stored under a day before its first.
+    """
     changed = materialize(changed)
     last_day = LISTING_STATUS.row_date()
     with store.update() as update:
-        were_open = store.read(LISTING_STATUS).where(F.col("is_open")).drop("is_open")
-        latest = changed.unionByName(were_open).agg(F.max(last_day)).collect()[0][0]
+        newest = store.read(LISTING_STATUS, store.partitions(LISTING_STATUS)[-1:])
+        were_open = newest.where(F.col("is_open")).drop("is_open")
+        days = changed.select(utc_date("first_seen"), last_day)
+        days = days.union(were_open.select(last_day, last_day)).toDF("earliest", "latest")
+        earliest, latest = days.agg(F.min("earliest"), F.max("latest")).first()
         closing = were_open.where(last_day < latest).join(changed, "external_id", "left_anti")
         statuses = changed.unionByName(closing).withColumn("is_open", last_day == latest)
-        update.upsert(LISTING_STATUS, statuses)
+        update.upsert(LISTING_STATUS, statuses, since=earliest)

@@ -1,13 +1,14 @@
-"""What all streaming jobs share: their state store, their trigger and their handling of copies."""
+"""What all streaming jobs share: their state store and their trigger."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from skilltide.session import overriding
 
-# State has an entry for every page or request seen, so it belongs on disk rather than on the heap.
+# State has an entry for every listing or request seen, so it belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,23 +26,19 @@ class StreamOptions:
     input. With an ``interval``, such as ``"1 minute"``, the job keeps running. Without one it works
     off what has landed and ends.
 
-    Copies are recognised however late they come, at the price of state that only grows. Where the
-    source guarantees a ``max_delay``, such as ``"7 days"``, giving it bounds that state; rows that
-    break the guarantee are then lost.
+    There is no watermark. Input counts, and copies are recognised, however late they come.
     """
 
     checkpoint: str
     interval: str | None = None
-    max_delay: str | None = None
 
-    def drop_copies(self, stream: DataFrame, key: str, event_time: str) -> DataFrame:
-        """Pass on only the first row with each value of ``key``."""
-        if self.max_delay is None:
-            return stream.dropDuplicates([key])
-        return stream.withWatermark(event_time, self.max_delay).dropDuplicates([key, event_time])
+    def start(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Hand the new or changed ``rows`` of each batch to ``write``, which may see them twice.
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream. State store settings that the session has made itself are respected."""
+        State store settings that the session has made itself are respected.
+        """
+        spark = rows.sparkSession
+        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
         with overriding(spark, settings):

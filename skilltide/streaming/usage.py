@@ -1,8 +1,7 @@
-"""Live metering of a stream of API requests against the keys as they are when the job starts.
+"""Live metering of a stream of API requests.
 
-Keys are hashed before any shuffle, so no presented key reaches state, checkpoints or tables.
-Running totals live in Spark's state and are written as absolute values, which a replayed batch
-merely writes again.
+Keys are hashed before any shuffle, so no presented key reaches state, checkpoints or tables. Copies
+are dropped first, and each batch then looks up only the digests that it presents.
 """
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,20 @@ from skilltide.operators import access
 from skilltide.sources.schemas import BIGINT, STRING, TIMESTAMP, USAGE_LOGS, Grain, Table, columns
 from skilltide.sources.store import Store
 from skilltide.streaming.runner import StreamOptions
+from skilltide.workflows.metering import meter
+from skilltide.workspace import materialize
 
 KEY_USAGE = Table(
-    "key_usage", columns(key_id=BIGINT, request_count=BIGINT, last_used=TIMESTAMP), key=("key_id",)
+    "key_usage",
+    columns(key_id=BIGINT, request_count=BIGINT, last_used=TIMESTAMP),
+    key=("key_id",),
+    ranged_by="key_id",
+)
+MONITORED_REQUESTS = Table(
+    "monitored_requests",
+    columns(request_id=BIGINT, ts=TIMESTAMP),
+    key=("request_id",),
+    dated_by="ts",
 )
 HOURLY_TRAFFIC = Table(
     "hourly_traffic",
@@ -40,62 +50,71 @@ REQUEST_LOG = Table(
 )
 
 
+def start_metering(requests: DataFrame, store: Store, options: StreamOptions) -> StreamingQuery:
+    """Meter requests into the stored keys and the usage log, which reports and the cleanup use.
+
+    Each batch reads the keys afresh, so one that is revoked or registered counts from the next.
+    """
+    return options.start(requests, lambda batch: meter(store, batch))
+
+
 def start_key_usage(
     requests: DataFrame, keys: DataFrame, store: Store, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep :data:`KEY_USAGE` current: each key's requests since the stream began, and last use."""
-    calls = access.authenticated_calls(requests, keys).select("request_id", "key_id", "timestamp")
-    totals = access.key_usage(options.drop_copies(calls, "request_id", "timestamp"))
-    return _keep_current(KEY_USAGE, totals, store, options)
+    """Keep :data:`KEY_USAGE` current: each key's requests since the stream began, and last use.
+
+    The totals live in Spark's state, by digest. A replayed batch merely writes them again.
+    """
+
+    def upsert(changed: DataFrame) -> None:
+        changed = materialize(changed)
+        resolved = access.resolve(changed, access.presented_keys(keys, changed))
+        with store.update() as update:
+            update.upsert(KEY_USAGE, resolved.where(F.col("authorized")))
+
+    hashed = access.with_key_hash(requests).select("request_id", "key_hash", "ts")
+    totals = hashed.dropDuplicates(["request_id"]).groupBy("key_hash")
+    totals = totals.agg(F.count("*").alias("request_count"), F.max("ts").alias("last_used"))
+    return options.start(totals, upsert)
 
 
 def start_hourly_traffic(
     requests: DataFrame, keys: DataFrame, store: Store, options: StreamOptions
 ) -> StreamingQuery:
     """Keep :data:`HOURLY_TRAFFIC` current. A late request corrects the hour it was made in."""
-    outcomes = access.authenticate(requests, keys).select(
-        "request_id", "ts", "endpoint", "authorized", "status_code"
-    )
     authorized, is_success = F.col("authorized"), F.col("status_code").eqNullSafe(access.SUCCESS)
-    hours = (
-        options.drop_copies(outcomes, "request_id", "ts")
-        .groupBy(F.window("ts", "1 hour"), "endpoint")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(~authorized).alias("refused"),
-            F.count_if(authorized & is_success).alias("succeeded"),
-            F.count_if(authorized & ~is_success).alias("failed"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    return _keep_current(HOURLY_TRAFFIC, hours, store, options)
+    outcomes = {
+        "requests": F.lit(True),
+        "refused": ~authorized,
+        "succeeded": authorized & is_success,
+        "failed": authorized & ~is_success,
+    }
+
+    def add(batch: DataFrame) -> None:
+        with store.update() as update:
+            fresh = materialize(store.not_in(MONITORED_REQUESTS, access.resolve_batch(batch, keys)))
+            added = fresh.select(
+                F.window("ts", "1 hour")["start"].alias("hour_start"),
+                "endpoint",
+                *(applies.cast("bigint").alias(name) for name, applies in outcomes.items()),
+            )
+            touched = store.partitions_of(HOURLY_TRAFFIC, added)
+            hours = store.read(HOURLY_TRAFFIC, touched).union(added).groupBy(*HOURLY_TRAFFIC.key)
+            totals = hours.agg(*(F.sum(name).alias(name) for name in outcomes))
+            update.replace(HOURLY_TRAFFIC, totals, touched)
+            update.append(MONITORED_REQUESTS, fresh)
+
+    return options.start(requests, add)
 
 
 def start_request_log(
     requests: DataFrame, keys: DataFrame, store: Store, options: StreamOptions
 ) -> StreamingQuery:
-    """Append each successful authenticated request to :data:`REQUEST_LOG`, exactly once.
+    """Append each successful authenticated request to :data:`REQUEST_LOG`, exactly once."""
 
-    Spark's file sink lists the files of finished batches in the table's folder. Read the table as
-    a whole, with ``read_table``, so that the files of a batch that failed are passed over.
-    """
-    calls = access.successful(access.authenticated_calls(requests, keys))
-    rows = options.drop_copies(calls, "request_id", "timestamp")
-    grain = store.grain(REQUEST_LOG)
-    writer = (
-        rows.withColumn(grain.value, grain.period_of(REQUEST_LOG.row_date()))
-        .writeStream.format("parquet")
-        .partitionBy(grain.value)
-        .option("path", store.location(REQUEST_LOG).uri)
-    )
-    return options.start(store.spark, writer)
-
-
-def _keep_current(
-    table: Table, totals: DataFrame, store: Store, options: StreamOptions
-) -> StreamingQuery:
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
+    def append(batch: DataFrame) -> None:
+        calls = access.as_calls(access.resolve_batch(batch, keys))
         with store.update() as update:
-            update.upsert(table, changed)
+            update.append_missing(REQUEST_LOG, access.successful(calls))
 
-    return options.start(store.spark, totals.writeStream.outputMode("update").foreachBatch(upsert))
+    return options.start(requests, append)

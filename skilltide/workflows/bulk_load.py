@@ -26,6 +26,7 @@ HANDLED_INSERTS = Table(
     "handled_inserts",
     columns(insert_id=BIGINT, fingerprint=BIGINT),
     key=("insert_id", "fingerprint"),
+    ranged_by="insert_id",
 )
 
 
@@ -38,9 +39,9 @@ def load(store: Store, inserts: DataFrame, now: datetime) -> DataFrame:
     store.create()
     with store.update() as update:
         stored = {table: store.read(table) for table in STORED_TABLES}
-        fresh = store.not_in(
-            HANDLED_INSERTS, inserts.withColumn("fingerprint", F.xxhash64("target", "payload"))
-        )
+        fresh = inserts.withColumn("fingerprint", F.xxhash64("target", "payload"))
+        if store.partitions(HANDLED_INSERTS):
+            fresh = materialize(store.not_in(HANDLED_INSERTS, fresh))
         reasons = F.sort_array(F.collect_list(F.struct("rule", "column_name"))).alias("reasons")
         refusals = violations(fresh, stored).groupBy("insert_id").agg(reasons)
         screened = materialize(fresh.join(refusals, "insert_id", "left"))

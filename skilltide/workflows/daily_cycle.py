@@ -1,22 +1,32 @@
 """Catch up on the daily cycle of ingest followed by cleanup, for any number of snapshots."""
 
-import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.functions.dates import utc_date
 from skilltide.operators import feed, lifecycle
+from skilltide.operators.joins import lookup, matching
 from skilltide.operators.tagging import Tagger
-from skilltide.sources.schemas import BIGINT, JOBS, STRING, TIMESTAMP, USAGE_LOGS, Table, columns
-from skilltide.sources.store import Store
-from skilltide.workflows import ingest, retention
+from skilltide.sources.schemas import (
+    BIGINT,
+    DATE,
+    JOBS,
+    STRING,
+    TIMESTAMP,
+    USAGE_LOGS,
+    Table,
+    columns,
+)
+from skilltide.sources.store import Store, Update
+from skilltide.workflows import ingest, retention, trickle
 from skilltide.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-COMPLETED_CYCLES = Table("completed_cycles", columns(fetched_at=TIMESTAMP, pages=BIGINT))
-POSTING_PURGES = Table("posting_purges", columns(external_id=STRING, purges=BIGINT))
+COMPLETED_CYCLES = Table("completed_cycles", columns(fetched_at=TIMESTAMP))
+POSTING_PURGES = Table(
+    "posting_purges", columns(external_id=STRING, purges=BIGINT, purged_version=DATE)
+)
 
 
 def run_cycles(
@@ -29,36 +39,39 @@ def run_cycles(
 ) -> None:
     """Leave the store as if each snapshot had been ingested, and cleaned up after, in its time.
 
-    The tables are written once, not once per snapshot. Cycles only move forward: snapshots up to
-    the last completed one are skipped, which makes a rerun harmless. Pages that land too late for
-    their cycle are reported, and can be added with :func:`skilltide.workflows.ingest.ingest`.
+    The tables are written once, not once per snapshot. Pages are remembered by id, so a rerun is
+    harmless, and a page that lands after its cycle is applied by the next run, exactly once.
     Daily counts are merged only if a ``tagger`` is given.
     """
     with store.update() as update:
-        pages = _still_to_run(pages, store.read(COMPLETED_CYCLES))
-        now = _latest_fetch(pages)
-        if not now:
-            return
-        parsed = materialize(feed.parse(pages, source))
-        listings, jobs = feed.accepted(parsed), store.read(JOBS)
+        if last := _latest_fetch(store.read(COMPLETED_CYCLES)):
+            _add_late_pages(store, update, pages, last, tagger, source, keep_jobs_days)
+            pages = pages.where(F.col("fetched_at") > last)
+    now = _latest_fetch(pages)
+    if not now:
+        return
+    with store.update() as update:
+        elements = ingest.outline(pages, tagger, source)
+        listings, jobs = elements.where(feed.is_accepted()), store.read(JOBS)
         inserted = materialize(
             lifecycle.follow_postings(
                 listings, jobs, lifecycle.cycle_days(pages), now.date(), keep_jobs_days
             )
         )
-        kept = feed.first_listings(listings, "fetched_at").join(
-            inserted.where(F.col("is_kept")), ["external_id", "fetched_at"], "left_semi"
+        kept = materialize(
+            feed.first_places(listings, "fetched_at").join(
+                inserted.where(F.col("is_kept")), ["external_id", "fetched_at"], "left_semi"
+            )
         )
         expired = jobs.where(F.col("scraped_at") < now.date() - timedelta(days=keep_jobs_days))
 
         retention.expire(update, JOBS, now.date(), keep_jobs_days)
         retention.expire(update, USAGE_LOGS, now, keep_logs_days)
-        update.append(JOBS, feed.as_postings(kept))
-        if tagger:
-            ingest.merge_counts(update, listings, tagger)
-        update.append_missing(ingest.FEED_REJECTS, feed.rejected(parsed))
+        update.append(JOBS, feed.postings_at(pages, kept, source))
+        update.append(trickle.POSTING_ORIGINS, kept)
+        trickle.record_pages(store, update, elements)
         update.append(POSTING_PURGES, _purges(inserted, expired))
-        update.append(COMPLETED_CYCLES, _snapshot_sizes(pages))
+        update.append(COMPLETED_CYCLES, elements.select("fetched_at").distinct())
 
 
 def with_times_purged(store: Store) -> DataFrame:
@@ -73,26 +86,45 @@ def _purges(inserted: DataFrame, expired: DataFrame) -> DataFrame:
     purges = F.col("returns") + (~F.col("is_kept")).cast("int")
     never_back = expired.join(inserted, "external_id", "left_anti")
     return (
-        inserted.select("external_id", purges.alias("purges"))
+        inserted.select("external_id", purges.alias("purges"), "purged_version")
         .where(F.col("purges") > 0)
-        .union(never_back.select("external_id", F.lit(1)))
+        .union(never_back.select("external_id", F.lit(1), "scraped_at"))
     )
 
 
-def _still_to_run(pages: DataFrame, completed: DataFrame) -> DataFrame:
-    """The pages of the snapshots after the last completed one."""
-    last = _latest_fetch(completed)
-    if not last:
-        return pages
-    earlier = _snapshot_sizes(pages.where(F.col("fetched_at") <= last))
-    compared = earlier.join(completed.withColumnRenamed("pages", "seen"), "fetched_at", "left")
-    if grown := compared.where(F.col("pages") > F.zeroifnull("seen")).count():
-        log.warning("%d snapshots have pages that came too late for their cycle; see ingest", grown)
-    return pages.where(F.col("fetched_at") > last)
-
+def _add_late_pages(
+    store: Store,
+    update: Update,
+    pages: DataFrame,
+    last: datetime,
+    tagger: Tagger | None,
+    source: str,
+    keep_days: int,
+) -> None:
+    """Apply the unseen pages of the snapshots up to the ``last`` completed one.
 
-def _snapshot_sizes(pages: DataFrame) -> DataFrame:
-    return pages.groupBy("fetched_at").agg(F.count_distinct("page_id").alias("pages"))
+    All their listings are counted. One gives no posting if that would have expired by now, or if
+    a version that has been purged since was still stored in its time.
+    """
+    earlier = pages.where(F.col("fetched_at") <= last)
+    ids = earlier.select(*trickle.COUNTED_PAGES.columns).distinct()
+    unseen = materialize(store.not_in(trickle.COUNTED_PAGES, ids))
+    if unseen.isEmpty():
+        return
+    late, snapshots = matching(earlier, unseen), unseen.select("fetched_at").distinct()
+    elements = ingest.outline(late, tagger, source)
+    days = lifecycle.cycle_days(store.read(COMPLETED_CYCLES).union(snapshots))
+    purges = store.read(POSTING_PURGES).groupBy("external_id")
+    purges = materialize(purges.agg(F.max("purged_version").alias("purged_version")))
+    listings = lifecycle.with_last_purge(elements.where(feed.is_accepted()), days)
+    was_gone = F.col("purged_version") < F.date_sub("last_purge", keep_days)
+    timely = lookup(listings, purges, "external_id").where(
+        (F.col("purged_version").isNull() | was_gone)
+        & (utc_date("fetched_at") >= last.date() - timedelta(days=keep_days))
+    )
+    trickle.merge_postings(store, update, late, timely, source)
+    trickle.record_pages(store, update, elements)
+    update.append(COMPLETED_CYCLES, snapshots.subtract(store.read(COMPLETED_CYCLES)))
 
 
 def _latest_fetch(rows: DataFrame) -> datetime | None:

@@ -7,7 +7,7 @@ from skilltide.operators import feed, tagging
 from skilltide.operators.tagging import Tagger
 from skilltide.sources.schemas import BIGINT, JOBS, SKILLS, STRING, TIMESTAMP, Table, columns
 from skilltide.sources.store import Store, Update
-from skilltide.workspace import cached
+from skilltide.workspace import materialize
 
 FEED_REJECTS = Table(
     "feed_rejects",
@@ -32,22 +32,31 @@ def ingest(
 
     Counts come from all listings, stored before or not, and replace the day's earlier counts for
     the same skill and role. So a snapshot's pages must be given together, and giving them again
-    changes nothing. For pages that trickle in, see :mod:`skilltide.streaming.ingest`.
+    changes nothing. For pages that trickle in, see :mod:`skilltide.workflows.trickle`.
     """
-    with cached(feed.parse(pages, source)) as parsed, store.update() as update:
-        if strict and (bad := feed.rejected(parsed).first()):
+    with store.update() as update:
+        elements = outline(pages, tagger, source)
+        if strict and (bad := feed.rejected(elements).first()):
             raise RejectedListingError(
                 f"page {bad.page_id}, element {bad.feed_pos}: unusable {bad.reason}"
             )
-        listings = feed.accepted(parsed)
-        update.append(JOBS, feed.new_postings(listings, store.read(JOBS)))
-        merge_counts(update, listings, tagger)
-        update.append_missing(FEED_REJECTS, feed.rejected(parsed))
+        listings = elements.where(feed.is_accepted())
+        update.append(JOBS, feed.new_postings(pages, listings, store.read(JOBS), source))
+        merge_counts(update, listings)
+        update.append_missing(FEED_REJECTS, feed.rejected(elements))
 
 
-def merge_counts(update: Update, listings: DataFrame, tagger: Tagger) -> None:
+def outline(pages: DataFrame, tagger: Tagger | None, source: str) -> DataFrame:
+    """Parse pages once into all that decides what is stored: places, ids, faults and any tags."""
+    elements, kept = feed.parse(pages, source), ["is_listing", "reason", "item", "external_id"]
+    if tagger:
+        elements, kept = tagger.tag(elements), [*kept, "role", "skills"]
+    return materialize(elements.select(*feed.PLACE, *kept))
+
+
+def merge_counts(update: Update, tagged: DataFrame) -> None:
     """Upsert the daily counts of whole snapshots. Pairs that they lack keep their stored count."""
-    update.upsert(SKILLS, tagging.daily_counts(tagging.snapshot_counts(tagger.tag(listings))))
+    update.upsert(SKILLS, tagging.daily_counts(tagging.snapshot_counts(tagged)))
 
 
 def daily_contents(store: Store) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Register API keys in bulk, and delete deactivated ones."""
+"""Register API keys in bulk, revoke them, and delete revoked ones."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,16 @@ def register_keys(store: Store, registrations: DataFrame) -> None:
         update.append_missing(REJECTED_REGISTRATIONS, screened.where(F.col("reason").isNotNull()))
 
 
+def revoke_keys(store: Store, ids: Sequence[int]) -> None:
+    """Mark keys inactive, so that their requests are refused from the next metered batch on."""
+    is_revoked = F.col("id").isin(*ids)
+    with store.update() as update:
+        if touched := store.partitions_of(API_KEYS, store.read(API_KEYS).where(is_revoked)):
+            keys = store.read(API_KEYS, touched)
+            is_active = F.col("is_active") & ~is_revoked
+            update.replace(API_KEYS, keys.withColumn("is_active", is_active), touched)
+
+
 def delete_inactive_keys(store: Store) -> None:
     """Delete the keys marked inactive. Their log rows stay, with a null ``key_id``.
 

@@ -20,12 +20,13 @@ def meter(store: Store, requests: DataFrame) -> None:
 
     Neither a counter nor a log row shows which requests it came from. So their ids are recorded
     in the same update, and a request is passed over when it comes again, in whatever batch.
+    Only the partitions of the keys that were used are rewritten.
     """
     with store.update() as update:
-        keys = store.read(API_KEYS)
-        calls = materialize(access.authenticated_calls(requests, keys).distinct())
-        if store.partitions(METERED_REQUESTS):
-            calls = materialize(store.not_in(METERED_REQUESTS, calls))
-        update.replace(API_KEYS, access.add_usage(keys, calls))
+        calls = access.as_calls(access.resolve_batch(requests, store.read(API_KEYS)))
+        calls = materialize(store.not_in(METERED_REQUESTS, calls))
+        if used := store.partitions_of(API_KEYS, calls.withColumnRenamed("key_id", "id")):
+            keys = access.add_usage(store.read(API_KEYS, used), calls)
+            update.replace(API_KEYS, keys, used, regroup=True)
         update.append(USAGE_LOGS, access.successful(calls))
         update.append(METERED_REQUESTS, calls)

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from skilltide.functions.roles import DEFAULT_RULES
 from skilltide.sources import schemas
-from tests.support import api_key, at, on
+from tests.support import api_key, at, on, request
 
 INT_MAX = 2**31 - 1
 TERMS = ["go", "rust", "python", "power", "power bi", "bi", "c", "c++", ".net", "a_b", "größe"]
@@ -22,6 +22,7 @@ EXTREME_DAYS = [on("1500-02-28"), on("1969-12-31"), on("9000-01-01")]
 def odd_tables(seed: int) -> dict[schemas.Table, list]:
     """Rows for every table, keeping only the guarantees that the jobs rely on."""
     rng = random.Random(seed)
+    guesses = [request(-n, f"guess-{n}", "1969-12-31T23:59:59") for n in range(1, 40)]
     return {
         schemas.FEED_PAGES: _with_copies(rng, [_page(rng, n) for n in range(-3, 60)]),
         schemas.JOBS: [_job(rng, n) for n in range(0, 400, 2)],
@@ -29,7 +30,7 @@ def odd_tables(seed: int) -> dict[schemas.Table, list]:
         schemas.API_KEYS: [_key(rng, n) for n in range(-1, 12)],
         schemas.USAGE_LOGS: _with_copies(rng, [_log_row(rng) for _ in range(400)]),
         schemas.REGISTRATIONS: _with_copies(rng, [_registration(rng, n) for n in range(8, 60)]),
-        schemas.REQUESTS: _with_copies(rng, [_request(rng, n) for n in range(600)]),
+        schemas.REQUESTS: _with_copies(rng, [*(_request(rng, n) for n in range(600)), *guesses]),
         schemas.PENDING_INSERTS: [_insert(rng, n) for n in rng.sample(range(-9, 500), 400)],
         schemas.SKILL_TERMS: list(zip(TERMS, rng.sample(range(-5, 50), len(TERMS)))),
         schemas.ROLE_RULES: [*map(tuple, DEFAULT_RULES[::-1]), (0, "devops", "ch.f .")],

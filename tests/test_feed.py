@@ -17,7 +17,9 @@ def listings_of(spark, *pages):
 def test_only_whole_json_arrays_are_readable(spark):
     # These bodies are corrupted on purpose.
     broken = [None, "", "{bad", '[{"position":"A"},{"po', "<html>", '{"position":"A"}', "7", "null"]
-    broken += ["[1] trailing", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]"]
+    broken += ["[1] trailing", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", "[01]", "[,1]"]
+    broken += ['[{"position":"A"}],"end of document"] <html>', '[{"a":1,"a":2},[1]', '[{"a"}]']
+    broken += ['[{1:2}]', '["a":1]', '[{"a":1,}]', '[{"a":1]}', "[1 2]"]
     bodies = [*broken, "[]", " \n[1]\r\n"]
     pages = frame(spark, FEED_PAGES, [(n, at(DAY), body) for n, body in enumerate(bodies)])
     assert tuples(feed.scan(pages), "page_id", "item") == [(len(bodies) - 1, "1")]
@@ -41,6 +43,32 @@ def test_the_last_of_repeated_keys_counts(spark):
     assert tuples(listings_of(spark, (1, at(DAY), body)), "title") == [("B",), ("C",)]
 
 
+def test_an_element_beyond_the_limits_of_the_parser_spoils_nothing(spark):
+    deep, digits, long = "[" * 1001 + "]" * 1001, "9" * 1200, "🚀é\n" + "x" * 20_000_001
+    odd = [
+        deep,
+        digits,
+        f'{{"position":"Deep","extra":{deep}}}',
+        f'{{"position":"Rich","salary_min":{digits}}}',
+        json.dumps(listing(1, "Long", description=long)),
+    ]
+    bodies = [f'[{element}, {{"position": "Good"}}]' for element in odd]
+    cut_off = [body[:-1] for body in bodies[:-1]]
+    pages = frame(spark, FEED_PAGES, [(n, at(DAY), body) for n, body in enumerate(bodies + cut_off)])
+    scanned = tuples(feed.scan(pages), "feed_pos", "page_id", "kind")
+    assert [kind for *_, kind in scanned] == ["array", "number"] + ["object"] * 8
+    assert tuples(feed.rejected(feed.parse(pages)), "reason", "item") == [("salary", odd[3])]
+    postings = [("Deep", " "), *[("Good", " ")] * 5, ("Long", f"{long} ")]
+    assert tuples(feed.listings(pages), "title", "description") == postings
+
+
+def test_numbers_that_stand_for_text_keep_their_spelling(spark):
+    ids = ["12", "12.0", "1.20E1", "1" * 50]
+    body = "[" + ",".join(f'{{"position": "A", "id": {n}, "salary_max": 1.50}}' for n in ids) + "]"
+    postings = tuples(listings_of(spark, (1, at(DAY), body)), "feed_pos", "external_id", "salary_max")
+    assert postings == [(place, f"board-{n}", 2) for place, n in enumerate(ids)]
+
+
 def test_defaults_replace_missing_keys_but_not_nulls(spark):
     elements = [
         {"position": ""},
@@ -81,13 +109,13 @@ def test_a_bad_listing_is_rejected_once_for_its_first_fault(spark):
 
 
 def test_the_first_listing_in_feed_order_is_stored_whole(spark):
-    listings = listings_of(
-        spark,
+    landed = [
         page(1, "2024-02-02", listing(1, "Later day", company="Set")),
         page(3, "2024-02-01", listing(1, "Later page")),
         page(2, "2024-02-01", listing(2), listing(1, "First", company=None), listing(1, "Repeat")),
-    )
-    new = feed.new_postings(listings, frame(spark, JOBS, [job("board-2")]))
+    ]
+    pages = frame(spark, FEED_PAGES, landed * 2)
+    new = feed.new_postings(pages, feed.listings(pages), frame(spark, JOBS, [job("board-2")]))
     assert tuples(new, "title", "company", "scraped_at") == [("First", None, on("2024-02-01"))]
 
 

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skilltide.operators.joins import lookup
+from skilltide.operators import feed
+from skilltide.operators.joins import lookup, matching, not_matching
 from skilltide.plans.catalog import QUERIES
 from skilltide.session import overriding
-from skilltide.sources.schemas import SKILLS
-from tests.support import on, sample_tables
+from skilltide.sources.schemas import FEED_PAGES, JOBS, SKILLS
+from tests.support import frame, job, listing, on, page, sample_tables, tuples
 
 
 @pytest.fixture
@@ -38,14 +39,48 @@ def plan_of(spark, capsys):
 )
 def test_text_is_parsed_and_searched_once_and_never_shuffled(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("regexp_extract_all") == 1
-    assert plan.count("parseJson") <= 1
+    assert plan.count("regexp_extract_all(concat( ,") == 1
+    assert plan.count("concat([, body#") <= 1
+    assert plan.count("regexp_extract_all(body#") <= 1
     assert plan.count("mlops") <= 1
     assert "from_json" not in plan
     assert not re.search(r"Exchange\nInput .*\b(body|description|element)#", plan)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def shuffled_rows(result, *columns: str) -> int:
+    """Run a query, and count the rows that went through a shuffle with any of ``columns``."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        is_wide = name == "Exchange" and not set(columns).isdisjoint(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_wide else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_only_repeated_pages_and_winning_postings_carry_text_through_a_shuffle(spark):
+    landed = [page(n, "2024-02-01", listing(n % 50, description="text")) for n in range(200)]
+    pages = frame(spark, FEED_PAGES, landed + landed[:2])
+    assert 0 < shuffled_rows(feed.listings(feed.distinct_pages(pages)), "body", "min") <= 4
+    jobs = frame(spark, JOBS, [job(f"board-{n}") for n in range(47)])
+    new = feed.new_postings(pages, feed.listings(pages), jobs)
+    assert shuffled_rows(new, "body") == shuffled_rows(new, "description") == 3
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_rows_that_pass_a_full_bloom_filter_are_still_matched_exactly(spark, monkeypatch):
+    monkeypatch.setattr("skilltide.operators.joins.FILTER_WORDS", 8)
+    rows, keys = spark.range(900), spark.range(0, 900, 3)
+    assert tuples(matching(rows, keys)) == [(n,) for n in range(0, 900, 3)]
+    assert tuples(not_matching(rows, keys)) == [(n,) for n in range(900) if n % 3]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [

@@ -11,6 +11,7 @@ from skilltide import workspace
 from skilltide.functions.roles import RoleRules
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.sources import dictionaries
+from skilltide.sources.files import Location
 from skilltide.sources.readers import read_input, read_table
 from skilltide.sources.schemas import FEED_PAGES, JOBS, SKILL_TERMS, SKILLS, USAGE_LOGS, Grain
 from skilltide.sources.storage import table_sizes
@@ -51,12 +52,11 @@ def test_dictionaries_default_to_those_of_the_sample_tables(spark, tmp_path):
         assert dictionaries.load_role_rules(spark, folder) == RoleRules()
 
 
-def test_a_vocabulary_is_ordered_by_number_and_never_cut_short(spark, tmp_path, monkeypatch):
-    folder = write_tables(tmp_path, {SKILL_TERMS: [("a", 9), ("b", 1)]})
-    assert dictionaries.load_vocabulary(spark, folder).terms == ("b", "a")
-    monkeypatch.setattr(dictionaries, "MAX_ENTRIES", 1)
-    with pytest.raises(ValueError, match="too many"):
-        dictionaries.load_vocabulary(spark, folder)
+def test_a_vocabulary_is_ordered_by_number_and_never_cut_short(spark, tmp_path):
+    folder = write_tables(tmp_path, {SKILL_TERMS: [(f"t{n}", -n) for n in range(30_000)]})
+    found = dictionaries.load_vocabulary(spark, folder).found_in("description")
+    jobs = frame(spark, JOBS, [job(1, description="t0 t29999 t30000")])
+    assert tuples(jobs.select(found)) == [(["t29999", "t0"],)]
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -134,6 +134,42 @@ def test_finishing_an_update_does_not_overwrite_what_it_had_appended(
         assert store.read(USAGE_LOGS).count() == 1
 
 
+def test_staged_files_are_moved_in_and_a_stop_between_moves_loses_none(
+    spark, store_with, monkeypatch
+):
+    store = store_with({JOBS: [job("old")]})
+    rows, moved = frame(spark, JOBS, [job(n) for n in range(40)]).repartition(4), []
+    move_to = Location.move_to
+
+    def move_one_data_file(source: Location, target: Location) -> None:
+        if source.uri.endswith(".snappy.parquet"):
+            moved.append(Path(source.uri))
+            if moved[0] != Path(source.uri):
+                raise OSError("stopped on purpose")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError), store.update() as update:
+        patch.setattr(Location, "move_to", move_one_data_file)
+        update.replace(JOBS, rows)
+    with store.update():
+        assert tuples(store.read(JOBS)) == tuples(rows)
+    published = {path.name for path in data_files(store.location(JOBS).uri)}
+    assert len(moved) == 3 and {path.name for path in moved} < published
+
+
+def test_emptied_partitions_are_not_opened_again_until_they_get_rows(spark, store_with):
+    old = [job(n, scraped_at=on(f"2020-01-0{n}")) for n in (1, 2)]
+    store = store_with({JOBS: old})
+    with store.update() as update:
+        assert update.delete_before(JOBS, on("2024-01-01")) == 2
+    assert store.partitions(JOBS) == store.read(JOBS).inputFiles() == []
+    with store.update() as update:
+        update.append(JOBS, frame(spark, JOBS, old[:1]))
+    assert store.partitions(JOBS) == ["period_day=2020-01-01"]
+    with store.update() as update:
+        assert update.delete_before(JOBS, on("2024-01-01")) == 1
+
+
 def test_creating_keeps_existing_rows_and_refuses_another_schema(store_with):
     store = store_with({JOBS: [job(1)]})
     store.create()

@@ -9,17 +9,35 @@ import pytest
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators.tagging import Tagger
 from skilltide.sources.readers import read_table, stream_input, table_path
-from skilltide.sources.schemas import API_KEYS, FEED_PAGES, JOBS, REQUESTS, SKILLS, Grain
-from skilltide.streaming import ingest, listings, usage
+from skilltide.sources.schemas import (
+    API_KEYS,
+    FEED_PAGES,
+    JOBS,
+    RANGE_IDS,
+    REGISTRATIONS,
+    REQUESTS,
+    SKILLS,
+    USAGE_LOGS,
+    Grain,
+)
+from skilltide.streaming import activation, ingest, listings, usage
 from skilltide.streaming.runner import StreamOptions
 from skilltide.workflows.ingest import FEED_REJECTS
+from skilltide.workflows.keys import register_keys, revoke_keys
 from tests.support import (
+    api_key,
     arrow_table,
     assert_same_rows,
+    at,
+    data_files,
+    frame,
     listing,
+    log_row,
     page,
+    request,
     sample_tables,
     stated,
+    stored_text,
     tuples,
 )
 
@@ -33,13 +51,13 @@ def folder() -> str:
 def deliver(spark, tmp_path):
     """Land each delivery as a file and run a job after it, replaying the first batch once."""
 
-    def run(table, deliveries, start, **options) -> None:
+    def run(table, deliveries, start) -> None:
         landing, checkpoint = tmp_path / "landing", tmp_path / "checkpoint"
         landing.mkdir()
         for number, delivery in enumerate(deliveries):
             pq.write_table(delivery, landing / f"{number}.parquet")
             rows = stream_input(spark, str(landing), table)
-            query = start(rows, StreamOptions(str(checkpoint), **options))
+            query = start(rows, StreamOptions(str(checkpoint)))
             query.awaitTermination()
             assert query.lastProgress.sources[0].endOffset.endswith(f"{number}}}")
             if number == 0:
@@ -114,20 +132,74 @@ def test_a_new_day_closes_the_postings_that_it_does_not_list(store_with, deliver
 
 
 @pytest.mark.parametrize(
-    ("start", "table", "name", "max_delay"),
+    ("start", "table", "name"),
     [
-        (usage.start_key_usage, usage.KEY_USAGE, "stream_key_usage", None),
-        (usage.start_request_log, usage.REQUEST_LOG, "stream_usage_log", None),
-        (usage.start_hourly_traffic, usage.HOURLY_TRAFFIC, "stream_request_windows", None),
-        (usage.start_hourly_traffic, usage.HOURLY_TRAFFIC, "stream_request_windows", "30 days"),
+        (usage.start_key_usage, usage.KEY_USAGE, "stream_key_usage"),
+        (usage.start_request_log, usage.REQUEST_LOG, "stream_usage_log"),
+        (usage.start_hourly_traffic, usage.HOURLY_TRAFFIC, "stream_request_windows"),
     ],
 )
-def test_request_streams(spark, store_with, deliver, folder, start, table, name, max_delay):
+def test_request_streams(spark, store_with, deliver, folder, start, table, name):
     store, keys = store_with(), read_table(spark, folder, API_KEYS)
     deliver(
         REQUESTS,
         disordered(folder, REQUESTS),
         lambda requests, options: start(requests, keys, store, options),
-        max_delay=max_delay,
     )
     assert_same_rows(read_table(spark, store.root, table), stated(name, folder))
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_live_metering_follows_key_changes_and_rewrites_only_what_a_batch_touches(
+    spark, store_with, tmp_path
+):
+    idle = [api_key(n * RANGE_IDS) for n in (1, 2, 3)]
+    store = store_with({API_KEYS: [api_key(1), *idle], USAGE_LOGS: [log_row(1, at("2024-01-30"))]})
+    before, landing = data_files(store.root), tmp_path / "landing"
+    landing.mkdir()
+    options = StreamOptions(str(tmp_path / "checkpoint"), interval="0 seconds")
+    query = usage.start_metering(stream_input(spark, str(landing), REQUESTS), store, options)
+
+    def land(name: str, *requests: dict) -> None:
+        pq.write_table(arrow_table(REQUESTS, list(requests)), tmp_path / name)
+        (tmp_path / name).rename(landing / name)
+        query.processAllAvailable()
+
+    try:
+        land("first", request(1, "key-1"), request(2, "key-2"))
+        revoke_keys(store, [1])
+        register_keys(store, frame(spark, REGISTRATIONS, [(2, "key-2", "")]))
+        land("second", request(3, "key-1"), *[request(4, "key-2", "2023-12-01")] * 2)
+    finally:
+        query.stop()
+    assert tuples(store.read(API_KEYS), "id", "request_count")[:2] == [(1, 1), (2, 1)]
+    assert tuples(store.read(USAGE_LOGS), "key_id") == [(1,), (1,), (2,)]
+    assert {path.parent.name for path in before.keys() - data_files(store.root)} == {"id_range=0"}
+
+
+def test_a_key_is_credited_with_calls_that_landed_first_and_with_a_later_lower_id(
+    spark, store_with, tmp_path
+):
+    # All keys and emails are made up.
+    early, late = request(1, " new-a", "2024-01-20T00:00:01.9"), request(2, "new-a", "2024-01-22")
+    failed = request(3, "new-a", "2024-01-20", status_code=500)
+    deliveries = [
+        ([(9, "new-a", "", None, at("2024-01-21")), (8, "key-1", "")], [early, request(4, "new-b")]),
+        ([], [late, early]),
+        ([(5, "new-a", "", None, at("2024-01-20")), (6, "new-b", ""), (7, "new-c", "")], [failed]),
+    ]
+    store, keys, states = store_with(), frame(spark, API_KEYS, [api_key(1)]), []
+    for number, delivery in enumerate(deliveries):
+        streams = []
+        for table, rows in zip((REGISTRATIONS, REQUESTS), delivery):
+            (tmp_path / table.name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(table, rows), tmp_path / table.name / f"{number}.parquet")
+            streams.append(stream_input(spark, str(tmp_path / table.name), table))
+        options = StreamOptions(str(tmp_path / "checkpoint"))
+        activation.start_key_activation(*streams, keys, store, options).awaitTermination()
+        if number == 0:
+            forget_last_commit(tmp_path / "checkpoint")
+        current = store.read(activation.KEY_ACTIVATION)
+        states.append(tuples(current, "id", "calls", "seconds_to_success"))
+    assert states == [[(9, 0, None)], [(9, 1, 86_400)], [(5, 3, 1), (6, 1, None), (7, 0, None)]]
+    assert "new-" not in stored_text(store.root)

@@ -7,9 +7,11 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from skilltide.operators import access, sketches, usage
 from skilltide.plans.catalog import QUERIES
+from skilltide.sources.readers import read_table
 from skilltide.sources.schemas import API_KEYS, REQUESTS, USAGE_LOGS
 from tests.support import (
     api_key,
@@ -24,6 +26,7 @@ from tests.support import (
 )
 
 START = at("2023-12-31T22:00")
+ATTACK = (at("2024-01-23T03:10"), at("2024-01-23T03:29"))
 UNATTRIBUTED = [log_row(None, START), log_row(1, None)]
 
 
@@ -72,16 +75,36 @@ def test_peak_rates_slide_across_slices(spark, step_seconds):
 
 def test_only_different_unknown_keys_make_a_guessing_burst(spark):
     # Made-up keys, by the minute in which they are tried.
-    tried = {0: ["a", "b"], 5: ["a", "b", "b"], 11: ["c", "d"], 30: ["e", "e ", "key-1", None]}
+    tried = {minute: ["key-1"] for minute in range(60)}
+    tried |= {0: "abc", 5: "abcdefghh", 11: "abcdefghi", 20: "abcde", 30: [*"e" * 99, "e ", None]}
     attempts = [(key, f"2024-01-30T00:{minute:02}") for minute in tried for key in tried[minute]]
     calls = frame(spark, REQUESTS, [request(n, *attempt) for n, attempt in enumerate(attempts)] * 2)
     stored = frame(spark, API_KEYS, [api_key(1, is_active=False)])
-    assert tuples(access.guessing_bursts(calls, stored, keys_per_minute=2)) == [
-        (at("2024-01-30T00:00"), at("2024-01-30T00:05"), 5, 2),
-        (at("2024-01-30T00:11"), at("2024-01-30T00:11"), 2, 2),
+    assert tuples(access.guessing_bursts(calls, stored)) == [
+        (at("2024-01-30T00:00"), at("2024-01-30T00:05"), 12, 8),
+        (at("2024-01-30T00:11"), at("2024-01-30T00:11"), 9, 9),
     ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_one_attack_in_the_sample_traffic_is_found(spark, scale):
+    bursts = QUERIES["key_guessing_bursts"](spark, sample_tables(scale))
+    assert tuples(bursts, "first_minute", "last_minute") == [ATTACK]
+
+
+@pytest.mark.parametrize("times", [10, 100])
+def test_more_ordinary_traffic_is_no_attack(spark, times):
+    keys, calls = (read_table(spark, sample_tables("sf0.1"), table) for table in (API_KEYS, REQUESTS))
+    strays = access.with_key_hash(calls).join(keys, "key_hash", "left_anti")
+    strays = strays.where(~F.date_trunc("minute", "ts").between(*ATTACK))
+    copies = strays.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).select(
+        (F.col("request_id") * 1000 + F.col("copy")).alias("request_id"),
+        (F.col("ts") + F.make_dt_interval(mins=F.col("copy"))).alias("ts"),
+        F.concat("key_hash", F.col("copy").cast("string")).alias("presented_key"),
+    )
+    assert access.guessing_bursts(copies, keys).isEmpty()
+
+
 def test_a_day_without_durations_has_no_latency_figures(spark):
     calls = [log_row(None, START, status_code=400), log_row(None, START), log_row(1, None)]
     report = usage.daily_report(frame(spark, USAGE_LOGS, calls))

@@ -118,15 +118,29 @@ def test_catching_up_equals_running_every_cycle(
     )
 
 
-def test_a_cycle_ingests_like_the_batch_job_and_reports_late_pages(spark, store_with, caplog):
+def test_a_cycle_ingests_like_the_batch_job(spark, store_with):
     store = store_with(BEFORE_INGEST)
-    for landed in (PAGES, [*PAGES, page(5, "2024-02-01T02:00", listing(9))]):
-        assert "too late" not in caplog.text
-        daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, landed), Tagger())
-    assert "1 snapshots have pages that came too late" in caplog.text
+    daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, PAGES), Tagger())
     assert_ingested(store)
 
 
+def test_a_page_that_is_weeks_late_for_its_cycle_counts_exactly_once(spark, store_with):
+    store = store_with({JOBS: [job("board-purged", scraped_at=on("2023-11-10"))]})
+    on_time = [
+        page(2, "2024-02-01", listing("a", tags=["go"])),
+        page(3, "2024-02-20", listing("b", "Listed later")),
+    ]
+    late = page(1, "2024-02-01", listing("b", "First", tags=["go"]), listing("c"), listing("purged"))
+    for landed in (on_time, [late, late], [*on_time, late]):
+        daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, landed), Tagger())
+    assert tuples(store.read(JOBS), "external_id", "title", "scraped_at") == [
+        ("board-a", "Clerk", FEB_1),
+        ("board-b", "First", FEB_1),
+        ("board-c", "Clerk", FEB_1),
+    ]
+    assert tuples(store.read(SKILLS)) == [("go", "other", 2, FEB_1)]
+
+
 def expiring_tables() -> dict:
     cutoff, tick = at("2023-01-30T12:00"), timedelta(microseconds=1)
     kept_days, expired_days = [on("2023-11-01"), on("2030-01-01"), None], [on("2023-10-31")]
@@ -140,7 +154,7 @@ def expiring_tables() -> dict:
     }
 
 
-@pytest.mark.parametrize("grain", Grain)
+@pytest.mark.parametrize("grain", [Grain.DAY, Grain.MONTH, Grain.ALL_TIME])
 def test_cleanup_deletes_strictly_before_the_cutoffs_and_only_once(store_with, grain):
     store = store_with(expiring_tables(), grain)
     lasting = {table: data_files(store.location(table).uri) for table in (SKILLS, API_KEYS)}
