@@ -1,14 +1,14 @@
 """Score recently active API keys by how likely they are to fall silent.
 
-The model learns from the log's own past: it looks at the keys as they were one, two and three
-periods before the cutoff, and at whether they called in the period that followed.
+The model learns from the log's own past: it looks at the keys as they were at the end of every
+period since the log began, and at whether they called in the period that followed.
 """
 
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import as_utc, slot_number
@@ -16,19 +16,16 @@ from skilltide.operators.usage import attributed
 from skilltide.workspace import materialize
 
 PERIOD_DAYS = 30
-HISTORY_DAYS = 3 * PERIOD_DAYS
-TRAINING_OFFSETS = (PERIOD_DAYS, 2 * PERIOD_DAYS, 3 * PERIOD_DAYS)
 
 
 def daily_activity(logs: DataFrame, cutoff: datetime) -> DataFrame:
     """Calls per key and ``day``. Day 0 starts at the cutoff, and day -1 ends just before it."""
     cutoff = as_utc(cutoff)
-    start = cutoff - timedelta(days=HISTORY_DAYS + max(TRAINING_OFFSETS))
     at = F.col("timestamp")
     since_cutoff = F.timestamp_micros(F.unix_micros(at) - F.unix_micros(F.lit(cutoff)))
     return (
         attributed(logs)
-        .where((at >= start) & (at < cutoff + timedelta(days=PERIOD_DAYS)))
+        .where(at < cutoff + timedelta(days=PERIOD_DAYS))
         .groupBy("key_id", slot_number(since_cutoff, timedelta(days=1)).alias("day"))
         .agg(F.count("*").alias("calls"))
     )
@@ -36,7 +33,7 @@ def daily_activity(logs: DataFrame, cutoff: datetime) -> DataFrame:
 
 def train(activity: DataFrame) -> LogisticRegressionModel | None:
     """Fit a model to the activity before the cutoff, if it reaches back far enough."""
-    training = materialize(_profiles(activity.where(F.col("day") < 0), TRAINING_OFFSETS))
+    training = materialize(_profiles(activity).where(F.col("period") < -1))
     if training.isEmpty():
         return None
     learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=20, tol=1e-4)
@@ -48,30 +45,28 @@ def score(model: LogisticRegressionModel | None, activity: DataFrame) -> DataFra
 
     Without a model, every key gets even odds.
     """
-    keys, chance = _profiles(activity, offsets=(0,)), F.lit(0.5)
+    keys, chance = _profiles(activity).where(F.col("period") == -1), F.lit(0.5)
     if model:
         keys, chance = model.transform(keys), vector_to_array(F.col("probability"))[1]
     return keys.select("key_id", "recent_calls", "churned", F.round(chance, 6).alias("churn_score"))
 
 
-def _profiles(activity: DataFrame, offsets: tuple[int, ...]) -> DataFrame:
-    """Each key as it looked ``offsets`` days before the cutoff, if it was active by then."""
-    day = F.col("day") + F.col("offset")
-    is_recent = day.between(-PERIOD_DAYS, -1)
-    signals = {
-        "recent_calls": F.sum(F.when(is_recent, F.col("calls"))),
-        "recent_days": F.count_if(is_recent),
-        "earlier_days": F.count_if(day.between(-HISTORY_DAYS, -PERIOD_DAYS - 1)),
-        "days_silent": -F.max(F.when(is_recent, day)),
-    }
-    features = F.array(*(F.log1p(name) for name in signals), F.col("days_silent") / PERIOD_DAYS)
+def _profiles(activity: DataFrame) -> DataFrame:
+    """Each key as it looked at the end of each ``period`` with calls. Period -1 ends at the cutoff."""
+    in_order = Window.partitionBy("key_id").orderBy("period")
+    earlier_days = F.sum("recent_days").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    previous_days = F.sum("recent_days").over(in_order.rangeBetween(-1, -1))
+    days_silent = (F.col("period") + 1) * PERIOD_DAYS - F.col("last_day")
+    counts = ("recent_calls", "recent_days", previous_days, earlier_days, days_silent)
+    features = F.array(*(F.log1p(F.zeroifnull(n)) for n in counts), days_silent / PERIOD_DAYS)
+    stayed = F.lead("period").over(in_order).eqNullSafe(F.col("period") + 1)
     return (
-        activity.withColumn("offset", F.explode(F.lit(list(offsets))))
-        .groupBy("key_id", "offset")
+        activity.groupBy("key_id", F.floor(F.col("day") / PERIOD_DAYS).alias("period"))
         .agg(
-            (F.count_if(day.between(0, PERIOD_DAYS - 1)) == 0).alias("churned"),
-            *(signal.alias(name) for name, signal in signals.items()),
+            F.sum("calls").alias("recent_calls"),
+            F.count("*").alias("recent_days"),
+            F.max("day").alias("last_day"),
         )
-        .where(F.col("recent_days") > 0)
-        .withColumn("features", array_to_vector(features))
+        .withColumns({"churned": ~stayed, "features": features})
+        .withColumn("features", array_to_vector(F.col("features")))
     )

@@ -1,23 +1,45 @@
 """Learn roles from descriptions, to place the postings whose titles the rules cannot.
 
-The title rules supply the labels, and the model is naive Bayes on the words that tell roles apart
-best. It needs only the number of postings per role and word, so training reads the texts once.
+The title rules supply the labels, and the model is naive Bayes on all words. It needs only the
+number of postings per role and word, so training reads the texts once. The model is a table with a
+row for each word, and scoring is a join, so no vocabulary has to fit on one machine.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.functions.roles import OTHER_ROLE, RoleRules
 from skilltide.functions.text import distinct_words
+from skilltide.operators.joins import lookup
 from skilltide.workspace import materialize
 
-TELLING_WORDS = 400
+# A word is taken to have been seen this many more times, in postings of every role by its share.
+PRIOR_POSTINGS = 4.0
+
+# Weights are whole numbers of this part of a unit, so that their sum does not depend on its order.
+_UNIT = 1_000_000
+
+
+@dataclass(frozen=True)
+class WordWeights:
+    """What each ``word`` adds to the log odds of each role, in the array ``weights``.
+
+    Every posting has the empty word, whose row holds the log priors and, as ``roles``, the names.
+    """
+
+    table: DataFrame
+
+    def save(self, path: str) -> None:
+        """Store the model as Parquet."""
+        self.table.write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> "WordWeights":
+        """Read a stored model."""
+        return cls(SparkSession.active().read.parquet(path))
 
 
 def examples(jobs: DataFrame, rules: RoleRules, train_before: date) -> DataFrame:
@@ -31,38 +53,52 @@ def examples(jobs: DataFrame, rules: RoleRules, train_before: date) -> DataFrame
     )
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model to the training examples, if there are any."""
-    # Every posting is given the empty word, whose counts are therefore the sizes of the roles.
-    word = F.explode(F.array_append("words", "")).alias("word")
-    training = examples.where(F.col("is_training")).select(F.col("rule_role").alias("role"), word)
-    counts = materialize(training.groupBy("role", "word").count())
-    vocabulary = _telling_words(counts)
-    if not vocabulary:
+def train(examples: DataFrame) -> WordWeights | None:
+    """Fit a model to the training examples, if there are any.
+
+    Most words say nothing about the role, and their noise would drown the rest. So each word's
+    weights shrink by the share of its chi-squared that chance explains (James and Stein).
+    """
+    training = _each_word(examples.where(F.col("is_training")))
+    counts = materialize(training.groupBy("rule_role", "word").count())
+    sizes = dict(sorted(counts.where(F.col("word") == "").drop("word").collect()))
+    if not sizes:
         return None
-    stages = [
-        StringIndexer(inputCol="role", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizerModel.from_vocabulary(vocabulary, "words", "features"),
-        NaiveBayes(weightCol="count"),
-    ]
-    telling = counts.where(F.col("word").isin("", *vocabulary))
-    return Pipeline(stages=stages).fit(telling.withColumn("words", F.array("word")))
+    shares = F.lit([size / sum(sizes.values()) for size in sizes.values()])
+    by_role = (F.sum(F.when(F.col("rule_role") == role, F.col("count")).otherwise(0)) for role in sizes)
+    words = counts.groupBy("word").agg(F.array(*by_role).alias("seen"), F.sum("count").alias("total"))
+
+    total, is_prior = F.col("total"), F.col("word") == ""
+    terms = F.zip_with("seen", shares, lambda seen, share: (seen - total * share) ** 2 / share)
+    chi_squared = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term) / total
+    trust = F.greatest(1 - F.try_divide(F.lit(len(sizes) - 1), chi_squared), F.lit(0.0))
+    evidence = F.zip_with(
+        "seen",
+        shares,
+        lambda seen, share: F.when(is_prior, F.log(share)).otherwise(
+            F.col("trust") * F.log((seen / share + PRIOR_POSTINGS) / (total + PRIOR_POSTINGS))
+        ),
+    )
+    weights = F.transform(evidence, lambda weight: F.round(weight * _UNIT).cast("bigint"))
+    roles = F.when(is_prior, F.lit(list(sizes))).alias("roles")
+    weighed = words.withColumn("trust", trust).select("word", weights.alias("weights"), roles)
+    return WordWeights(materialize(weighed))
 
 
-def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+def score(model: WordWeights | None, examples: DataFrame) -> DataFrame:
     """Add ``predicted_role`` and its probability, ``confidence``; both null without a model."""
+    posting = ("external_id", "rule_role", "is_training")
     role, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     if model:
-        examples = model.transform(examples)
-        role = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return examples.select(
-        "external_id",
-        "rule_role",
-        "is_training",
-        role.alias("predicted_role"),
-        confidence.alias("confidence"),
-    )
+        roles = model.table.where(F.col("word") == "").first().roles
+        weighed = lookup(_each_word(examples), model.table.drop("roles"), "word")
+        sums = (F.sum(F.col("weights")[place]) / _UNIT for place in range(len(roles)))
+        examples = weighed.groupBy(*posting).agg(F.array(*sums).alias("log_odds"))
+        best = F.array_max("log_odds")
+        role = F.element_at(F.lit(roles), F.array_position("log_odds", best).cast("int"))
+        odds = F.aggregate("log_odds", F.lit(0.0), lambda so_far, own: so_far + F.exp(own - best))
+        confidence = 1 / odds
+    return examples.select(*posting, role.alias("predicted_role"), confidence.alias("confidence"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -72,12 +108,5 @@ def evaluate(scored: DataFrame) -> DataFrame:
     return held_out.agg(F.count("*").alias("postings"), accuracy.alias("accuracy"))
 
 
-def _telling_words(counts: DataFrame) -> list[str]:
-    """The words whose spread over the roles differs most from that of postings (chi-squared)."""
-    count = F.col("count").cast("double")
-    sizes = counts.where(F.col("word") == "")
-    shares = sizes.select("role", (count / F.sum(count).over(Window.partitionBy())).alias("share"))
-    contrast = F.sum(count * count / F.col("share")) / F.sum(count) - F.sum(count)
-    words = counts.join(F.broadcast(shares), "role").groupBy("word").agg(contrast.alias("contrast"))
-    best = words.orderBy(F.round("contrast", 6).desc(), "word").take(TELLING_WORDS)
-    return [row.word for row in best]
+def _each_word(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("word", F.explode(F.array_append("words", ""))).drop("words")

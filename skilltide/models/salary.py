@@ -1,13 +1,13 @@
 """Estimate a posting's pay from its title, role, skills, location and employer.
 
-These act on pay as factors, so the model is a ridge regression of its logarithm. With a few hundred
-features the normal equations are summed in one pass over the postings, without iterating.
+These act on pay as factors, so the model is a ridge regression of its logarithm. Every trait counts,
+however rare: traits are hashed into many times as many places as there are traits.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from skilltide.operators import quantiles
 from skilltide.operators.market import stated_pay
 from skilltide.operators.tagging import Tagger
 
-FEATURES = 384
+PLACES_PER_TRAIT = 16
 RIDGE_PENALTY = 1.0
 # Pay this many interquartile ranges (of its logarithm) beyond a quartile is hourly or a typo.
 OUTLIER_RANGES = 2.0
@@ -57,11 +57,12 @@ def train(examples: DataFrame) -> PipelineModel | None:
         return None
     reach = OUTLIER_RANGES * max(high - low, 0.01)
     plausible = training.where(F.col("label").between(low - reach, high + reach))
-    frequencies = plausible.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = [row.trait for row in frequencies.orderBy(F.desc("count"), "trait").take(FEATURES)]
+    traits = plausible.select(F.explode("traits")).distinct().count()
+    places = 1 << (PLACES_PER_TRAIT * traits).bit_length()
+    penalty = RIDGE_PENALTY / postings
     stages = [
-        CountVectorizerModel.from_vocabulary(commonest, "traits", "features"),
-        LinearRegression(solver="normal", regParam=RIDGE_PENALTY / postings, standardization=False),
+        HashingTF(numFeatures=places, inputCol="traits", outputCol="features"),
+        LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(plausible)
 

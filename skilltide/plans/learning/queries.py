@@ -34,7 +34,7 @@ def role_from_description(
     model_folder = model_folder or new_folder(spark, "role-model")
     jobs, rules = read_postings(spark, folder), load_role_rules(spark, folder)
     examples = roles.examples(jobs, rules, train_before)
-    model = load_or_train(spark, model_folder, PipelineModel, lambda: roles.train(examples))
+    model = load_or_train(spark, model_folder, roles.WordWeights, lambda: roles.train(examples))
     scored = materialize(roles.score(model, examples))
     report_quality(model_folder, roles.evaluate(scored))
     return scored

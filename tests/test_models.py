@@ -77,6 +77,23 @@ def test_one_training_row_is_enough_and_none_gives_nulls(spark, tmp_path, day, r
     assert tuples(queries.salary_estimate(spark, folder), "estimated_pay") == [(pay,)] * 2
 
 
+def test_a_rare_word_and_a_rare_employer_decide_among_thousands_of_commoner_ones(spark, tmp_path):
+    def posting(name, title: str, description: str, company: str, pay: int, day=EARLY) -> dict:
+        stated = {"currency": "USD", "salary_min": pay, "salary_max": pay, "scraped_at": day}
+        return job(name, title, description=description, company=company, **stated)
+
+    usual = [("Backend", 60), ("Backend", 140), ("SRE", 100)] * 3000
+    jobs = [posting(n, t, f"w{n % 1500}", f"c{n % 1500}", pay) for n, (t, pay) in enumerate(usual)]
+    jobs += [posting(f"rare-{n}", "SRE", "pager", "Rare", 200) for n in range(5)]
+    jobs += [posting(name, "SRE", name, name, 1, LATE) for name in ("pager", "rare")]
+    folder, new = write_tables(tmp_path, {JOBS: jobs}), "not is_training"
+    roles = queries.role_from_description(spark, folder).where(new)
+    expected = [("pager", "devops"), ("rare", "backend engineer")]
+    assert tuples(roles, "external_id", "predicted_role") == expected
+    pay = dict(tuples(queries.salary_estimate(spark, folder).where(new), "external_id", "estimated_pay"))
+    assert pay == pytest.approx({"pager": 100, "rare": 170}, rel=0.15)
+
+
 def test_segments_are_tight_and_distances_refer_to_their_true_means(spark, tmp_path):
     folder, output = sample_tables("sf0.01"), str(tmp_path / "segments")
     found = as_pandas(queries.posting_segments(spark, folder, output)).set_index("external_id")
