@@ -5,25 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skilltide.workspace import materialize
+
+# Values are sorted in bands, each about 1.6% wide, so that no group is sorted by one task.
+_BANDS_PER_LOG_UNIT = 64
+
 
 def cumulative_histogram(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null ``value``, ready for the aggregates below.
 
     ``weight`` rows have the value, ``reached`` rows do not exceed it, and the group has ``size``
-    rows. Equal values are counted before the shuffle, so the window sees the distinct values of
-    a group (milliseconds, salaries), not its rows.
+    rows. Equal values are counted before the shuffle. One window then runs over the values of a
+    band, and another over the bands of a group, of which the range of numbers allows only so many.
     """
-    ascending = Window.partitionBy(*groups).orderBy("value")
-    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
+    band = F.floor(F.signum("value") * F.log1p(F.abs(F.col("value") * 1.0)) * _BANDS_PER_LOG_UNIT)
+    # As part of a struct, a null in a group's key equals itself in the join.
+    histogram = materialize(
         rows.where(F.col(value).isNotNull())
         .groupBy(*groups, F.col(value).alias("value"))
         .agg(F.count("*").alias("weight"))
-        .withColumns(
-            {"reached": F.sum("weight").over(so_far), "size": F.sum("weight").over(whole_group)}
-        )
+        .withColumn("band", F.struct(*groups, band.alias("number")))
+    )
+    ascending = Window.partitionBy(*(f"band.{name}" for name in groups)).orderBy("band.number")
+    whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = histogram.groupBy("band").agg(F.sum("weight").alias("rows"))
+    bands = bands.select(
+        "band",
+        (F.sum("rows").over(ascending) - F.col("rows")).alias("below"),
+        F.sum("rows").over(whole_group).alias("size"),
     )
+    within_band = F.sum("weight").over(Window.partitionBy("band").orderBy("value"))
+    counted = histogram.withColumn("reached", within_band).join(bands, "band")
+    return counted.withColumn("reached", F.col("reached") + F.col("below")).drop("band", "below")
 
 
 def nearest_rank(percent: int) -> Column:

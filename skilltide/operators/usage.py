@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.dates import micros, slot_number, utc_date, utc_month
 from skilltide.operators import quantiles
+from skilltide.workspace import materialize
 
 FIRST_ERROR_STATUS = 400
 
@@ -48,24 +49,27 @@ def sessions(logs: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataF
     """Cut each key's calls into sessions wherever more than ``pause`` passes between two.
 
     No session can end inside a time slot as long as the pause. So the calls of a slot collapse
-    into one span per endpoint before the shuffle, and only spans are ordered and merged per key.
+    into one span, and the window over a key sees one row per slot, however many endpoints it calls.
     """
-    spans = (
+    spans = materialize(
         attributed(logs)
-        .groupBy("key_id", slot_number("timestamp", pause), "endpoint")
+        .groupBy("key_id", slot_number("timestamp", pause).alias("slot"), "endpoint")
         .agg(
             F.min("timestamp").alias("start"),
             F.max("timestamp").alias("end"),
             F.count("*").alias("calls"),
         )
     )
-    in_order = Window.partitionBy("key_id").orderBy("start", "endpoint")
-    previous_call = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    follows_pause = F.unix_micros("start") - F.unix_micros(previous_call) > micros(pause)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("key_id").orderBy("slot")
+    silence = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_order))
+    slots = (
+        spans.groupBy("key_id", "slot")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .withColumn("follows_pause", silence > micros(pause))
+        .select("key_id", "slot", F.count_if("follows_pause").over(in_order).alias("session"))
+    )
     return (
-        spans.withColumn("follows_pause", follows_pause)
-        .withColumn("session", F.count_if("follows_pause").over(so_far))
+        spans.join(slots, ["key_id", "slot"])
         .groupBy("key_id", "session")
         .agg(
             F.min("start").alias("session_start"),
