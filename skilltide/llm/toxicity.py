@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A text's terms are its lower-cased words and their stems. A few words in a hundred make a text
+A text's terms are its lower-cased runs of letters and digits. A few in a hundred make a text
 toxic, so over all terms its neighbours would merely share its language and topic. Vectors therefore
 have the terms that the examples show to go with toxicity, however many these are. Document
 frequencies are counted over the whole corpus. The nearest examples vote, the nearer with more
@@ -20,19 +20,18 @@ from pyspark.sql import functions as F
 from skilltide.llm.block_max import BlockMaxIndex
 from skilltide.llm.tasks import Batches, chunks, map_batches, offsets_of, run_starts
 from skilltide.llm.words import ids_and_texts, split_words, whole_text
-from skilltide.operators.joins import broadcast_if_small, unused_name
+from skilltide.operators.joins import not_matching, unused_name
 from skilltide.workspace import materialize
 
-NEIGHBOURS = 15
+NEIGHBOURS = 30
 MAX_EXAMPLES = 50_000
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 THRESHOLD = 0.3
 
-_STEM_LENGTHS = (4, 5)
 # A term counts if it is this many times as common in toxic examples as in clean ones, and if its
 # G statistic exceeds this many times the logarithm of the number of examples.
 _LEAST_LIFT = 4
-_SIGNIFICANCE = 2.5
+_SIGNIFICANCE = 2
 # A vote of this weight for "clean" is always cast, so that distant neighbours say little.
 _PRIOR_WEIGHT = 0.25
 _POSTING_BYTES = 56
@@ -76,11 +75,11 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows of ``docs``, with all columns, that :func:`score_toxicity` puts below ``threshold``."""
     scores = _scores(docs, labels, neighbours, max_examples)
-    rejected = scores.where(F.col("score") >= threshold).select("doc_id", "digest").distinct()
-    doc_id, digest = unused_name("toxic_id", docs), unused_name("toxic_digest", docs)
-    rejected = broadcast_if_small(materialize(rejected.toDF(doc_id, digest)))
-    is_rejected = F.col(doc_id).eqNullSafe(F.col("doc_id")) & (F.col(digest) == _digest())
-    return docs.join(rejected, is_rejected, "anti")
+    key = unused_name("row_key", docs)
+    # Inside a struct, a null id equals itself.
+    rejected = scores.where(F.col("score") >= threshold).select(F.struct("doc_id", "digest"))
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest()))
+    return not_matching(keyed, materialize(rejected.toDF(key).distinct())).drop(key)
 
 
 def _scores(docs: DataFrame, labels: DataFrame, neighbours: int, max_examples: int) -> DataFrame:
@@ -142,8 +141,8 @@ class _Voters:
             cosines.append(scores)
         voters, cosines = np.concatenate(voters), np.concatenate(cosines)
         rows, is_toxic = np.repeat(np.arange(len(texts)), counts), self._is_toxic[voters]
-        in_favour = np.bincount(rows, cosines**2 * is_toxic, len(texts))
-        shares = in_favour / (np.bincount(rows, cosines**2, len(texts)) + _PRIOR_WEIGHT)
+        in_favour = np.bincount(rows, cosines * is_toxic, len(texts))
+        shares = in_favour / (np.bincount(rows, cosines, len(texts)) + _PRIOR_WEIGHT)
         evidence = pa.StructArray.from_arrays([self._ids[voters], cosines, is_toxic], type=_EVIDENCE)
         return shares, pa.ListArray.from_arrays(offsets_of(counts), evidence)
 
@@ -209,21 +208,12 @@ def _term_counts(
     """A vocabulary, by default the texts' own; and each text's term numbers and their counts."""
     words = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(words.spellings), r"[^\pL\pM\pN]+")
-    bare, owners = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
-    lengths = pc.utf8_length(bare).to_numpy()
-    forms, form_owners = [bare.filter(lengths > 0)], [owners[lengths > 0]]
-    for length in _STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(bare.filter(lengths > length), 0, length)
-        forms.append(pc.binary_join_element_wise(stems, "*", ""))
-        form_owners.append(owners[lengths > length])
-    forms, owners = pa.concat_arrays(forms), np.concatenate(form_owners)
-    vocabulary = pc.unique(forms) if vocabulary is None else vocabulary
+    forms, owners = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+    if vocabulary is None:
+        vocabulary = pc.unique(forms.filter(pc.not_equal(forms, "")))
     numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
-    numbers, owners = numbers[numbers >= 0], owners[numbers >= 0]
-    per_spelling = pa.ListArray.from_arrays(
-        offsets_of(np.bincount(owners, minlength=len(words.spellings))),
-        numbers[np.argsort(owners, kind="stable")],
-    )
+    per_owner = np.bincount(owners[numbers >= 0], minlength=len(words.spellings))
+    per_spelling = pa.ListArray.from_arrays(offsets_of(per_owner), numbers[numbers >= 0])
 
     occurrences = words.replaced_by(per_spelling)
     rows = pc.list_parent_indices(occurrences).to_numpy()
