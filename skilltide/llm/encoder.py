@@ -68,7 +68,7 @@ class Encoder:
         return words.replaced_by(self._memory.ids_of(words.spellings))
 
     def _drops_white_space(self) -> bool:
-        words = ["It", "'s", "1", "2", "́", ".", ".", "é"]
+        words = ["It", "'s", "1", "2", "\u0301", ".", ".", "é"]
         apart = np.concatenate([self.encode(word) for word in words])
         return bool(self.tokenizer.model.end_of_word_suffix) and all(
             np.array_equal(self.encode(space.join(["", *words, "", ""])), apart)

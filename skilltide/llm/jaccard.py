@@ -29,7 +29,13 @@ from skilltide.llm.shingles import shingle_sets
 from skilltide.llm.tasks import Batches, as_lists, chunks, map_batches, map_groups
 from skilltide.llm.words import ids_and_texts
 from skilltide.operators.graphs import connected_components
-from skilltide.operators.joins import broadcast_if_small, lookup, one_row_per_key
+from skilltide.operators.joins import (
+    broadcast_if_small,
+    lookup,
+    matching,
+    not_matching,
+    one_row_per_key,
+)
 from skilltide.workspace import materialize, scratch_tables
 
 WIDTH = 5
@@ -97,7 +103,7 @@ def drop_near_duplicates(
     docs = one_row_per_key(docs, "doc_id")
     groups = near_duplicate_groups(docs, width, threshold)
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(broadcast_if_small(materialize(dropped)), "doc_id", "anti")
+    return not_matching(docs, materialize(dropped))
 
 
 def similar_pairs(
@@ -142,8 +148,7 @@ class _Join:
         outlines = written(self._outlines(texts))
         self.members = _members(outlines)
         self.homes = self._dealt(self._linkable(outlines))
-        linkable = broadcast_if_small(self.homes.select("doc_id"))
-        self._sets = written(self._whole_sets(texts.join(linkable, "doc_id", "semi")))
+        self._sets = written(self._whole_sets(matching(texts, self.homes.select("doc_id"))))
 
     def search_at_home(self, spanning: bool) -> DataFrame:
         """The links within each shard. With ``spanning``, only ``(a, b)``: old and new labels."""
