@@ -34,7 +34,9 @@ DICTIONARY = tuple(
 
 # Words that speak for or against a secret, in the text around it and in its path.
 _SECRET_WORDS = "secret|token|passw|pwd|credential|bearer|auth|private|key"
-_HARMLESS_WORDS = "sha[0-9]|md5|hash|digest|checksum|integrity|commit|revision|etag|uuid|[_ ]id|public"
+_HARMLESS_WORDS = (
+    "sha[0-9]|md5|hash|digest|checksum|integrity|commit|revision|etag|uuid|[_ ]id|public"
+)
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|e\\.g\\."
 _TEST_PATHS = "test|spec|fixture|mock|example|sample|docs?/|readme"
 _CONFIG_PATHS = "\\.env|config|settings|secret|credential|deploy|\\.ya?ml|\\.ini|\\.pem"
@@ -76,7 +78,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     0, and the context reaches to the neighbouring candidates at most.
     """
     pattern = F.lit(_CANDIDATE)
-    texts = docs.select("doc_id", "path", whole_text(), F.monotonically_increasing_id().alias("row"))
+    texts = docs.select("doc_id", "path", whole_text())
     # As a generator the search runs once; the optimizer would copy a plain column into the filter.
     found = F.explode(F.array(F.regexp_extract_all("text", pattern, 0))).alias("found")
     texts = texts.select("*", found).where(F.size("found") > 0)
@@ -92,8 +94,12 @@ def find_candidates(docs: DataFrame) -> DataFrame:
             F.left(F.col("gaps")[place + 1], reach).alias("after"),
         )
 
-    candidates = texts.select("row", "doc_id", "path", F.inline(F.transform("found", in_context)))
-    end = F.sum("advance").over(Window.partitionBy("doc_id", "row").orderBy("place"))
+    # Row numbers may differ when a task is retried, so they never decide where a row is sent.
+    route = F.xxhash64("doc_id", "text", F.spark_partition_id())
+    texts = texts.withColumns({"route": route, "row": F.monotonically_increasing_id()})
+    contexts = F.inline(F.transform("found", in_context))
+    candidates = texts.select("route", "row", "doc_id", "path", contexts).repartition("route")
+    end = F.sum("advance").over(Window.partitionBy("route", "row").orderBy("place"))
     start = (end - F.length("candidate")).alias("start")
     return candidates.select("doc_id", "path", start, "candidate", "before", "after")
 
