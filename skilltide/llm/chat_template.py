@@ -9,7 +9,7 @@ a marker begins. No other text is changed.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 _ESCAPE_CHARACTERS = "\\u0123456789abcdef"
@@ -30,9 +30,11 @@ class Parsed(NamedTuple):
 
 
 class ChatTemplate:
-    """``roles`` gives each role's opener and closer, and ``other`` the three markers of the rest."""
+    """``roles`` gives each role's opener and closer, ``other`` the three markers of the rest."""
 
-    def __init__(self, begin: str, roles: Mapping[str, tuple[str, str]], other: tuple[str, str, str]):
+    def __init__(
+        self, begin: str, roles: Mapping[str, tuple[str, str]], other: tuple[str, str, str]
+    ):
         self._begin, self._roles, self._other = begin, dict(roles), other
         self._role_opened_by = {opener: role for role, (opener, _) in roles.items()}
         markers = {begin, *other, *(marker for pair in roles.values() for marker in pair)}
@@ -67,7 +69,7 @@ class ChatTemplate:
             attempts = further
 
     def parse(self, formatted: str) -> Parsed:
-        """Read a formatted text from left to right; raise ``ValueError`` if it breaks the grammar."""
+        """Read a text from left to right; raise ``ValueError`` if it breaks the grammar."""
         markers, position = self._marker.finditer(formatted), 0
 
         def up_to(expected: str) -> tuple[int, int]:
@@ -127,7 +129,7 @@ class ChatTemplate:
         return unsafe.sub(lambda found: self._escapes[found[0]], content) if unsafe else content
 
 
-def _any_of(literals: Sequence[str]) -> re.Pattern:
+def _any_of(literals: Iterable[str]) -> re.Pattern:
     return re.compile("|".join(map(re.escape, sorted(literals))))
 
 

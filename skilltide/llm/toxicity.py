@@ -37,7 +37,7 @@ _PRIOR_WEIGHT = 0.25
 _POSTING_BYTES = 56
 _NEWTON_STEPS = 50
 
-_EVIDENCE = pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic": pa.bool_()})
+_EVIDENCE = ("doc_id", "similarity", "toxic")
 _SCORES = (
     "doc_id long, digest long, score double, terms array<string>, "
     "neighbours array<struct<doc_id: long, similarity: double, toxic: boolean>>"
@@ -73,7 +73,7 @@ def drop_toxic(
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
-    """The rows of ``docs``, with all columns, that :func:`score_toxicity` puts below ``threshold``."""
+    """The whole rows of ``docs`` that :func:`score_toxicity` puts below ``threshold``."""
     scores = _scores(docs, labels, neighbours, max_examples)
     key = unused_name("row_key", docs)
     # Inside a struct, a null id equals itself.
@@ -123,7 +123,7 @@ class _Voters:
         self._index = BlockMaxIndex(*self._unit_vectors(examples))
 
     def vote(self, texts: pa.RecordBatch, leave_out: bool = False) -> tuple[np.ndarray, pa.Array]:
-        """The toxic share of each text's vote, and who voted; ``leave_out`` bars its own example."""
+        """Each text's toxic share of the vote, and who voted. ``leave_out`` bars its own vote."""
         _, terms, weights = self._unit_vectors(texts)
         offsets = offsets_of(pc.list_value_length(texts["terms"]).to_numpy())
         counts = np.zeros(len(texts), np.int64)
@@ -143,7 +143,7 @@ class _Voters:
         rows, is_toxic = np.repeat(np.arange(len(texts)), counts), self._is_toxic[voters]
         in_favour = np.bincount(rows, cosines * is_toxic, len(texts))
         shares = in_favour / (np.bincount(rows, cosines, len(texts)) + _PRIOR_WEIGHT)
-        evidence = pa.StructArray.from_arrays([self._ids[voters], cosines, is_toxic], type=_EVIDENCE)
+        evidence = pa.StructArray.from_arrays([self._ids[voters], cosines, is_toxic], _EVIDENCE)
         return shares, pa.ListArray.from_arrays(offsets_of(counts), evidence)
 
     def _unit_vectors(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,7 +233,7 @@ def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
 
 
 def _example_vectors(vectors: DataFrame, examples: DataFrame) -> pa.RecordBatch:
-    """The examples that have terms, by id, as many as fit the index. Only they can be neighbours."""
+    """The examples that have terms and so can be neighbours, by id, as many as fit the index."""
     labelled = _labelled(vectors.where(F.size("terms") > 0), examples).distinct()
     postings = F.sum(F.size("terms")).over(Window.orderBy("digest"))
     fitting = labelled.withColumn("fits", postings * _POSTING_BYTES <= MAX_MODEL_BYTES)
@@ -242,7 +242,7 @@ def _example_vectors(vectors: DataFrame, examples: DataFrame) -> pa.RecordBatch:
 
 
 def _calibration(vectors: DataFrame, examples: DataFrame, voters: Broadcast) -> tuple[float, float]:
-    """Platt's logistic fit of the examples' labels to the votes that the other examples give them."""
+    """Platt's logistic fit of the examples' labels to the votes that the others give them."""
 
     def left_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -57,8 +57,8 @@ def top_inner_products(
     while wave:
         asking = queries.withColumn("floor", F.lit(-math.inf))
         if best is not None:
-            floors = best.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
-            asking = asking.join(floors, "vec_id", "left")
+            floors = best.where(F.col("rank") == k).select("query_id", "score")
+            asking = asking.join(floors.toDF("vec_id", "score"), "vec_id", "left")
             asking = asking.withColumn("floor", F.greatest("floor", "score")).drop("score")
         searched = vectors.where(F.col("shard").between(wave[0], wave[-1]))
         tiles = asking.withColumn("shard", _each_of(wave)).unionByName(

@@ -112,8 +112,9 @@ def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     is_large = F.length("payload") >= revisit_bytes
     pages = pages.withColumn("digest", F.when(is_large, F.unhex(F.sha2("payload", 256))))
     groups = pages.where(is_large).select("digest", "page_id", "url").groupBy("digest")
-    groups = groups.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
-    pages = lookup(pages, materialize(groups.where(F.col("n") > 1)), "digest")
+    latest = F.max(F.struct("page_id", "url")).alias("original")
+    repeated = groups.agg(latest, F.count("*").alias("copies")).where(F.col("copies") > 1)
+    pages = lookup(pages, materialize(repeated), "digest")
     original = F.col("original.page_id")
     refers_to = F.when(~original.eqNullSafe(F.col("page_id")), original).alias("refers_to")
     original_url = F.col("original.url").alias("refers_to_url")
@@ -141,7 +142,7 @@ def _find_candidates(splits: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _verified_stretches(files: DataFrame, candidates: DataFrame, most_splits: int) -> DataFrame:
-    """``(path, start, stop)`` of each split's true records; without ``stop`` where a chain breaks."""
+    """``(path, start, stop)`` of each split's true records; no ``stop`` where a chain breaks."""
     place = ["path", "offset"]
     exits = ("path", F.col("exit").alias("offset"))
     with scratch_tables(files.sparkSession) as written:
@@ -168,6 +169,7 @@ def _read_records(stretches: Batches) -> Iterator[pa.RecordBatch]:
         records = [] if row["stop"] else [{"path": path, "offset": offset, **damage}]
         while offset < (row["stop"] or 0):
             record, successor = stretch.record_at(offset)
-            records.append({"path": path, "offset": offset, **(warc_records.parse(record) or damage)})
+            content = warc_records.parse(record) or damage
+            records.append({"path": path, "offset": offset, **content})
             offset = successor
         yield pa.RecordBatch.from_pylist(records, _RECORDS)

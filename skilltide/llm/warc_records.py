@@ -107,7 +107,7 @@ class Stretch:
                 yield self._start + place, self._start + place + size
 
     def record_at(self, offset: int) -> tuple[bytes, int]:
-        """The uncompressed bytes of the candidate at ``offset``, and the offset of its successor."""
+        """The uncompressed bytes of the candidate at ``offset``, and its successor's offset."""
         place = offset - self._start
         if self._is_compressed:
             record, size = self._inflate(place)

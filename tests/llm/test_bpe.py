@@ -16,8 +16,8 @@ from tests.llm.corpus import prose, sample_rows, table, tokenizer_file, with_cla
 from tests.support import sample_tables, tuples
 
 TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-FRAGMENTS = ["a", "ab", "the ", " ", "\n", "\u00a0", "'s", "'", "7", ".", "Σ", "İ", "🙂", "語", "\u1100", "\u1161"]
-FRAGMENTS += ["\u0301", "\u0323", "<|endoftext|>", "<|", "\x00", "\x1c", "\v"]
+FRAGMENTS = ["a", "ab", "the ", " ", "\n", "\u00a0", "'s", "'", "7", ".", "Σ", "İ", "🙂", "語"]
+FRAGMENTS += ["\u1100", "\u1161", "\u0301", "\u0323", "<|endoftext|>", "<|", "\x00", "\x1c", "\v"]
 runs = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 3, 90, 301]))
 awkward_texts = st.lists(runs, max_size=25).map("".join)
 

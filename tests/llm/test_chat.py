@@ -14,8 +14,8 @@ from tests.support import tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 HASHES = ChatTemplate("^", {"user": ("@U", "##"), "assistant": ("@A", "##")}, ("@R", "::", "##"))
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[/ROLE]", "<<SYS>>", "[", "<", "/s>", "\\", "u005b"]
-FRAGMENTS += ["\\u005c", "\\u003c", "#", ":", "@", "U", "^", "\n", " ", "🙂"]
+FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[/ROLE]", "<<SYS>>", "[", "<", "/s>", "\\"]
+FRAGMENTS += ["u005b", "\\u005c", "\\u003c", "#", ":", "@", "U", "^", "\n", " ", "🙂"]
 contents = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 roles = st.sampled_from(["user", "assistant", "system"]) | contents
 
@@ -46,7 +46,8 @@ def test_a_template_that_cannot_be_read_back_is_refused():
 
 def test_a_huge_conversation_is_formatted_in_parts_that_lose_nothing(spark):
     rows = [(1, n, ("user", "assistant")[n % 2], f"🙂 {n} </s>") for n in range(100)]
-    formatted = format_conversations(table(spark, rows[::-1], TURNS), section_turns=30, part_chars=99)
+    turns = table(spark, rows[::-1], TURNS)
+    formatted = format_conversations(turns, section_turns=30, part_chars=99)
     parts = tuples(parse_conversations(formatted), "section", "part", "turns", "loss_text")
     assert len(parts) > 12
     assert [tuple(turn.values()) for part in parts for turn in part[2]] == [row[2:] for row in rows]

@@ -24,14 +24,17 @@ def test_every_stage_decides_on_planted_and_odd_rows(spark, tmp_path):
 
     results = []
     for name, stage in corpus_pipeline.STAGES:
-        stage(spark, results[-1] if results else docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        result = stage(spark, results[-1] if results else docs, str(tmp_path))
+        result.write.parquet(f"{tmp_path}/{name}")
         results.append(spark.read.parquet(f"{tmp_path}/{name}"))
     assert all(result.columns == docs.columns for result in results[:-1])
     clean, distinct, different, mixed = (Counter(tuples(r, "doc_id", "text")) for r in results[:-1])
     assert clean == Counter(rows) - Counter(corpus[::5])
     assert distinct == clean - Counter(copies)
     assert different == distinct - Counter(near_copies)
-    assert set(mixed) < set(different) and set(mixed.values()) == {1, 2, 3}
+    # Source a has a fifth of the words and the most weight, so it reaches its ceiling.
+    assert set(mixed) < set(different)
+    assert {(n % 3, copies) for (n, _), copies in mixed.items() if n} == {(0, 1), (1, 3), (2, 1)}
     encoded = Counter((n, tuple(ids)) for n, ids in tuples(results[-1], "doc_id", "token_ids"))
     assert encoded == {(n, tuple(ids_of(text))): copies for (n, text), copies in mixed.items()}
 

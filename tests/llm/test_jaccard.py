@@ -40,7 +40,7 @@ def all_groups(sets: dict[int, frozenset], threshold: str) -> list[tuple]:
 
 
 def edited_corpus(seed: int) -> list[tuple]:
-    """A hot group of near copies, near misses, chains of edits, a shared passage and short texts."""
+    """Hot near copies, near misses, chains of edits, a shared passage and short texts."""
     rng, texts = random.Random(seed), []
 
     def edited(words: list[str], edits: int) -> list[str]:

@@ -50,7 +50,8 @@ def test_odd_rows_keep_all_their_columns(spark):
 
 
 def test_the_sample_sources_come_near_their_targets(spark):
-    sizes = {d["doc_id"]: len(d["text"].encode().split()) for d in sample_rows("documents", "sf0.1")}
+    docs = sample_rows("documents", "sf0.1")
+    sizes = {doc["doc_id"]: len(doc["text"].encode().split()) for doc in docs}
     rows, taken = records(queries.source_mixture(spark, sample_tables("sf0.1"))), Counter()
     assert sorted((row["doc_id"], row["size"]) for row in rows) == sorted(sizes.items())
     for row in rows:

@@ -14,6 +14,7 @@ from skilltide.llm.secret_scan import SecretForest, find_candidates, scan_secret
 from tests.llm.corpus import table, with_clashing
 from tests.support import tuples
 
+ALPHABET = string.ascii_letters + string.digits
 FILES = "doc_id long, path string, text string"
 FINDINGS = "path string, candidate string, before string, after string, is_secret boolean"
 
@@ -22,9 +23,10 @@ def reviewed_files(seed: int, count: int) -> list[tuple]:
     """Files of one candidate each, which only its content, its name or its path gives away."""
     rng, files = random.Random(seed), []
     for doc_id in range(count):
-        noise = "7" + "".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(18, 40)))
+        noise = "7" + "".join(rng.choices(ALPHABET, k=rng.randint(18, 40)))
         words = "_".join(rng.choices(["your", "api", "key", "here", "example", "token"], k=5))
-        name, path = rng.choice(["api_key", "password", "auth_token"]), rng.choice([".env", "app.py"])
+        name = rng.choice(["api_key", "password", "auth_token"])
+        path = rng.choice([".env", "app.py"])
         kinds = [(path, name, noise, True)] * 2 + [(path, name, words, False)]
         kinds += [(path, "checksum", noise, False), ("tests/data.py", name, noise, False)]
         path, name, value, is_secret = rng.choice(kinds)
@@ -35,8 +37,8 @@ def reviewed_files(seed: int, count: int) -> list[tuple]:
 def test_candidates_are_found_at_their_places(spark):
     values = ["made-up-0123456789", "madeUpCamelCaseName", "pass!word", "bare!value", "url!pass"]
     values.append("bWFkZSB1cA==\nbWFkZSB1cA==\n")
-    text = "🙂 {} averylongbutplainword {} a: '{}' PWD={} db://me:{}@host -----BEGIN PRIVATE KEY-----\n{}-"
-    text = text.format(*values)
+    text = "🙂 {} averylongbutplainword {} a: '{}' PWD={} db://me:{}@host "
+    text = (text + "-----BEGIN PRIVATE KEY-----\n{}-").format(*values)
     found = find_candidates(table(spark, [(1, "", text)], FILES))
     assert tuples(found, "start", "candidate") == [(text.index(value), value) for value in values]
 

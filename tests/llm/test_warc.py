@@ -27,10 +27,13 @@ def test_odd_pages_and_quoted_records_survive_small_splits(spark, tmp_path, comp
     rows += [(8, "http://a.invalid/" + "long" * 9000, "\r\n\r\n")]
     pages = with_clashing(table(spark, rows, PAGES), "payload", "digest", "refers_to").coalesce(2)
     folder = str(tmp_path / "a b")
-    assert sum(n for (n,) in tuples(write_archives(pages, folder, 1000, compress), "n_records")) == 10
+    manifest = write_archives(pages, folder, compress=compress)
+    assert sum(n for (n,) in tuples(manifest, "n_records")) == len(rows)
 
-    found = sorted(records(read_archives(spark, folder, split_bytes)), key=lambda r: r["page_id"] or 9)
-    for record, (page_id, _, html) in zip(found, sorted(rows, key=lambda r: r[0] or 9), strict=True):
+    found = records(read_archives(spark, folder, split_bytes))
+    found.sort(key=lambda record: record["page_id"] or 9)
+    rows.sort(key=lambda row: row[0] or 9)
+    for record, (page_id, _, html) in zip(found, rows, strict=True):
         payload, is_revisit = (html or "").encode(), page_id in (4, None)
         assert record["page_id"] == page_id
         assert record["record_type"] == ("revisit" if is_revisit else "response")
@@ -47,7 +50,8 @@ def test_a_quoted_header_that_leads_into_the_true_chain_is_rejected(spark, tmp_p
     merging = resource(b"ends with its host")[:-4]
     blocks = [merging, resource(b"", length=70), b"WARC/1.1\r\n", resource(b"", length=10**9)]
     (tmp_path / "plain.warc").write_bytes(b"".join(map(resource, blocks)))
-    found = tuples(read_archives(spark, str(tmp_path), split_bytes), "offset", "record_type", "payload")
+    read = read_archives(spark, str(tmp_path), split_bytes)
+    found = tuples(read, "offset", "record_type", "payload")
     assert [row[1:] for row in found] == [("resource", block) for block in blocks]
 
 
