@@ -81,7 +81,8 @@ def _split(tokens: Column) -> Column:
         return F.struct(stack.alias("stack"), place.alias("place"), cuts.alias("cuts"))
 
     def after(before: Column, token: Column) -> Column:
-        symbol = F.when(token.isin(*"[]{},:"), token).when(token.startswith('"'), "s").otherwise("v")
+        kind = F.when(token.startswith('"'), "s").otherwise("v")
+        symbol = F.when(token.isin(*"[]{},:"), token).otherwise(kind)
         stack = F.regexp_replace(F.concat(symbol, before["stack"]), _CLOSED_CONTAINER, "v")
         is_cut = token.isin(",", ":") & before["stack"].rlike(_AT_TOP_LEVEL)
         cuts = F.when(is_cut, F.array_append(before["cuts"], before["place"]))
@@ -102,8 +103,8 @@ def _split(tokens: Column) -> Column:
 def _string(literal: Column) -> Column:
     content = F.substr(literal, F.lit(2), F.length(literal) - 2)
     parts, quote = F.regexp_extract_all(content, F.lit(_STRING_PART), 0), F.lit('"')
-    read = F.transform(parts, lambda part: F.parse_json(F.concat(quote, part, quote)).cast("string"))
-    return F.array_join(read, "")
+    read = F.transform(parts, lambda part: F.parse_json(F.concat(quote, part, quote)))
+    return F.array_join(F.transform(read, lambda part: part.cast("string")), "")
 
 
 def _plain_value(text: Column) -> Column:

@@ -52,7 +52,7 @@ def score(model: LogisticRegressionModel | None, activity: DataFrame) -> DataFra
 
 
 def _profiles(activity: DataFrame) -> DataFrame:
-    """Each key as it looked at the end of each ``period`` with calls. Period -1 ends at the cutoff."""
+    """Each key at the end of each ``period`` in which it called. Period -1 ends at the cutoff."""
     in_order = Window.partitionBy("key_id").orderBy("period")
     earlier_days = F.sum("recent_days").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     previous_days = F.sum("recent_days").over(in_order.rangeBetween(-1, -1))

@@ -65,8 +65,9 @@ def train(examples: DataFrame) -> WordWeights | None:
     if not sizes:
         return None
     shares = F.lit([size / sum(sizes.values()) for size in sizes.values()])
-    by_role = (F.sum(F.when(F.col("rule_role") == role, F.col("count")).otherwise(0)) for role in sizes)
-    words = counts.groupBy("word").agg(F.array(*by_role).alias("seen"), F.sum("count").alias("total"))
+    count, role = F.col("count"), F.col("rule_role")
+    by_role = F.array(*(F.sum(F.when(role == name, count).otherwise(0)) for name in sizes))
+    words = counts.groupBy("word").agg(by_role.alias("seen"), F.sum(count).alias("total"))
 
     total, is_prior = F.col("total"), F.col("word") == ""
     terms = F.zip_with("seen", shares, lambda seen, share: (seen - total * share) ** 2 / share)

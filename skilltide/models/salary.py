@@ -1,7 +1,7 @@
 """Estimate a posting's pay from its title, role, skills, location and employer.
 
-These act on pay as factors, so the model is a ridge regression of its logarithm. Every trait counts,
-however rare: traits are hashed into many times as many places as there are traits.
+These act on pay as factors, so the model is a ridge regression of its logarithm. Every trait
+counts, however rare: traits are hashed into many times as many places as there are traits.
 """
 
 from datetime import date

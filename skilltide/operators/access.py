@@ -43,7 +43,7 @@ def resolve(hashed: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def presented_keys(keys: DataFrame, hashed: DataFrame) -> DataFrame:
-    """The stored keys whose digests a batch presents. For a small batch no other key is shuffled."""
+    """The stored keys whose digests a batch presents, found without shuffling the others."""
     digests = materialize(hashed.select("key_hash").distinct())
     return matching(keys.select("key_hash", "id", "is_active"), digests)
 

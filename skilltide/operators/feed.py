@@ -161,7 +161,7 @@ def new_postings(
 def _with_elements(pages: DataFrame, as_written: tuple[str, ...] = ()) -> DataFrame:
     """Add each page's ``elements``, and their ``texts`` if the page had to be taken apart as text.
 
-    That is so where the parser refuses a page, or would respell a number under a key ``as_written``.
+    That is so if the parser refuses it, or would respell a number under a key ``as_written``.
     """
     texts, elements = _taken_apart(as_written)
     parsed = with_json(pages, "body", "elements", "array<variant>")
@@ -184,7 +184,8 @@ def _elements(pages: DataFrame) -> DataFrame:
         _with_elements(pages, _TEXT_KEYS)
         .withColumn("is_readable", F.col("elements").isNotNull())
         .select("*", F.posexplode_outer("elements").alias("feed_pos", "element"))
-        .withColumns({"text": F.get("texts", "feed_pos"), "feed_pos": F.col("feed_pos").cast("long")})
+        .withColumn("text", F.get("texts", "feed_pos"))
+        .withColumn("feed_pos", F.col("feed_pos").cast("bigint"))
         .drop("body", "elements", "texts")
     )
 

@@ -81,7 +81,7 @@ class Store:
         return names
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The existing partitions that ``rows`` belong in. The calendar or a constant bounds them."""
+        """The existing partitions that ``rows`` belong in: one per day or id range at most."""
         existing = self.partitions(table)
         if not existing or self.grain(table) is Grain.ALL_TIME:
             return existing
@@ -236,7 +236,7 @@ class Update:
 
 
 def near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Stored rows that may share a ``key`` with ``rows``, in terms that let Parquet skip the rest."""
+    """Stored rows that may share a ``key`` with ``rows``. Parquet can skip the rest."""
     keys = rows.select(key).distinct()
     count, least, greatest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
     if count > _LISTED_KEYS:

@@ -49,7 +49,7 @@ def start_key_activation(
     store: Store,
     options: StreamOptions,
 ) -> StreamingQuery:
-    """Keep :data:`KEY_ACTIVATION` current: a row for each key that registering would add to ``keys``.
+    """Keep :data:`KEY_ACTIVATION` current, for each key that registering would add to ``keys``.
 
     A key's calls are the requests that present it from its creation on, whatever their status.
     """
@@ -60,7 +60,8 @@ def start_key_activation(
 def _follow(store: Store, keys: DataFrame, arrivals: DataFrame) -> None:
     is_request = F.col("request_id").isNotNull()
     with store.update() as update:
-        calls = materialize(arrivals.select(*UNKNOWN_KEY_CALLS.columns).where(is_request).distinct())
+        requests = arrivals.where(is_request).select(*UNKNOWN_KEY_CALLS.columns)
+        calls = materialize(requests.distinct())
         stored_keys = materialize(access.presented_keys(keys, calls).select("key_hash"))
         calls = not_matching(calls.where(F.col("key_hash").isNotNull()), stored_keys)
         calls = materialize(store.not_in(UNKNOWN_KEY_CALLS, calls))
@@ -84,14 +85,16 @@ def _follow(store: Store, keys: DataFrame, arrivals: DataFrame) -> None:
 
 
 def _earlier_calls(store: Store, newcomers: DataFrame) -> DataFrame:
-    """The waiting requests for some keys. Days before the first of these was created are not read."""
+    """The waiting requests for some keys. Days before the first was created are not read."""
     since, unbounded = newcomers.agg(
         F.min(utc_date("created_at")), F.bool_or(F.isnull("created_at"))
     ).first()
     if not since and not unbounded:
         return store.read(UNKNOWN_KEY_CALLS, [])
-    calls = store.read(UNKNOWN_KEY_CALLS) if unbounded else store.read_since(UNKNOWN_KEY_CALLS, since)
-    return matching(calls, newcomers.select("key_hash"))
+    digests = newcomers.select("key_hash")
+    if unbounded:
+        return matching(store.read(UNKNOWN_KEY_CALLS), digests)
+    return matching(store.read_since(UNKNOWN_KEY_CALLS, since), digests)
 
 
 def _with_calls(owners: DataFrame, calls: DataFrame) -> DataFrame:

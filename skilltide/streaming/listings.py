@@ -57,7 +57,7 @@ def start_listing_status(
 
 
 def _each_once(listings: DataFrame, *values: Column | str) -> DataFrame:
-    """Drop the copies of listings after reducing them to ``values``, so that no page is shuffled."""
+    """Reduce listings to ``values`` and then drop their copies, so that no page is shuffled."""
     return listings.select(*feed.PLACE, *values).dropDuplicates(["page_id", "feed_pos"])
 
 

@@ -53,8 +53,8 @@ def test_an_element_beyond_the_limits_of_the_parser_spoils_nothing(spark):
         json.dumps(listing(1, "Long", description=long)),
     ]
     bodies = [f'[{element}, {{"position": "Good"}}]' for element in odd]
-    cut_off = [body[:-1] for body in bodies[:-1]]
-    pages = frame(spark, FEED_PAGES, [(n, at(DAY), body) for n, body in enumerate(bodies + cut_off)])
+    bodies += [cut_off[:-1] for cut_off in bodies[:-1]]
+    pages = frame(spark, FEED_PAGES, [(n, at(DAY), body) for n, body in enumerate(bodies)])
     scanned = tuples(feed.scan(pages), "feed_pos", "page_id", "kind")
     assert [kind for *_, kind in scanned] == ["array", "number"] + ["object"] * 8
     assert tuples(feed.rejected(feed.parse(pages)), "reason", "item") == [("salary", odd[3])]
@@ -65,7 +65,8 @@ def test_an_element_beyond_the_limits_of_the_parser_spoils_nothing(spark):
 def test_numbers_that_stand_for_text_keep_their_spelling(spark):
     ids = ["12", "12.0", "1.20E1", "1" * 50]
     body = "[" + ",".join(f'{{"position": "A", "id": {n}, "salary_max": 1.50}}' for n in ids) + "]"
-    postings = tuples(listings_of(spark, (1, at(DAY), body)), "feed_pos", "external_id", "salary_max")
+    listings = listings_of(spark, (1, at(DAY), body))
+    postings = tuples(listings, "feed_pos", "external_id", "salary_max")
     assert postings == [(place, f"board-{n}", 2) for place, n in enumerate(ids)]
 
 

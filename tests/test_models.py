@@ -90,8 +90,8 @@ def test_a_rare_word_and_a_rare_employer_decide_among_thousands_of_commoner_ones
     roles = queries.role_from_description(spark, folder).where(new)
     expected = [("pager", "devops"), ("rare", "backend engineer")]
     assert tuples(roles, "external_id", "predicted_role") == expected
-    pay = dict(tuples(queries.salary_estimate(spark, folder).where(new), "external_id", "estimated_pay"))
-    assert pay == pytest.approx({"pager": 100, "rare": 170}, rel=0.15)
+    pay = tuples(queries.salary_estimate(spark, folder).where(new), "external_id", "estimated_pay")
+    assert dict(pay) == pytest.approx({"pager": 100, "rare": 170}, rel=0.15)
 
 
 def test_segments_are_tight_and_distances_refer_to_their_true_means(spark, tmp_path):

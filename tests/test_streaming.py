@@ -183,8 +183,9 @@ def test_a_key_is_credited_with_calls_that_landed_first_and_with_a_later_lower_i
     # All keys and emails are made up.
     early, late = request(1, " new-a", "2024-01-20T00:00:01.9"), request(2, "new-a", "2024-01-22")
     failed = request(3, "new-a", "2024-01-20", status_code=500)
+    outbid = (9, "new-a", "", None, at("2024-01-21"))
     deliveries = [
-        ([(9, "new-a", "", None, at("2024-01-21")), (8, "key-1", "")], [early, request(4, "new-b")]),
+        ([outbid, (8, "key-1", "")], [early, request(4, "new-b")]),
         ([], [late, early]),
         ([(5, "new-a", "", None, at("2024-01-20")), (6, "new-b", ""), (7, "new-c", "")], [failed]),
     ]

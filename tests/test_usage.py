@@ -94,7 +94,8 @@ def test_the_one_attack_in_the_sample_traffic_is_found(spark, scale):
 
 @pytest.mark.parametrize("times", [10, 100])
 def test_more_ordinary_traffic_is_no_attack(spark, times):
-    keys, calls = (read_table(spark, sample_tables("sf0.1"), table) for table in (API_KEYS, REQUESTS))
+    folder = sample_tables("sf0.1")
+    keys, calls = (read_table(spark, folder, table) for table in (API_KEYS, REQUESTS))
     strays = access.with_key_hash(calls).join(keys, "key_hash", "left_anti")
     strays = strays.where(~F.date_trunc("minute", "ts").between(*ATTACK))
     copies = strays.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(times)))).select(

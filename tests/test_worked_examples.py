@@ -20,8 +20,9 @@ def run(spark, tmp_path) -> Callable[..., list[tuple]]:
 
 def postings(*rows: tuple, columns: str = "title description scraped_at") -> dict:
     named = [dict(zip(columns.split(), row)) for row in rows]
-    dated = [{**row, "scraped_at": row.get("scraped_at") and on(row["scraped_at"])} for row in named]
-    return {JOBS: [job(number, **row) for number, row in enumerate(dated)]}
+    for row in named:
+        row["scraped_at"] = row.get("scraped_at") and on(row["scraped_at"])
+    return {JOBS: [job(number, **row) for number, row in enumerate(named)]}
 
 
 def test_sightings_count_reruns_and_repeats_but_not_copies_of_a_page(run):
@@ -69,7 +70,8 @@ def test_the_first_rule_hides_the_others_that_match(run):
 
 
 def test_a_word_emerges_from_exactly_five_postings_and_twice_the_share(run):
-    recent = [("", "Zig zig edge flat python 2024" + " four" * min(n, 1), "2023-12-31") for n in range(5)]
+    words = "Zig zig edge flat python 2024"
+    recent = [("", text, "2023-12-31") for text in [words, *[f"{words} four"] * 4]]
     earlier = [("", text, "2023-12-30") for text in ["edge flat", "edge flat", "flat", None, ""]]
     jobs = postings(*recent, *earlier, ("", "four", None))
     assert run("emerging_terms", jobs) == [("edge", 5, 2, 2.0), ("zig", 5, 0, 6.0)]
@@ -149,7 +151,8 @@ def test_lift_is_measured_against_all_postings(run):
 def test_centrality_is_twenty_steps_of_weighted_page_rank(run):
     jobs = postings(*(("", text) for text in ["a b", "a bee", "a b c", "c d", "e", None]))
     terms = [*((name, name) for name in "abcde"), ("Bee", "b"), (None, "x"), ("a", "")]
-    links = {"a": {"b": 3, "c": 1}, "b": {"a": 3, "c": 1}, "c": {"a": 1, "b": 1, "d": 1}, "d": {"c": 1}}
+    links = {"a": {"b": 3, "c": 1}, "b": {"a": 3, "c": 1}}
+    links |= {"c": {"a": 1, "b": 1, "d": 1}, "d": {"c": 1}}
     strengths = {skill: sum(weights.values()) for skill, weights in links.items()}
     scores = dict.fromkeys(links, 1 / 4)
     for _ in range(20):
@@ -169,7 +172,8 @@ def test_a_chain_of_reposts_is_one_vacancy_with_the_skills_of_all(run):
 
 
 def test_history_looks_back_four_days_and_never_ahead(run):
-    counts = [("sql", 2, "01"), ("go", 2, "01"), ("sql", 1, "05"), ("go", None, "06"), ("aws", 9, "06")]
+    counts = [("sql", 2, "01"), ("go", 2, "01"), ("sql", 1, "05")]
+    counts += [("go", None, "06"), ("aws", 9, "06")]
     rows = [(skill, "other", count, on(f"2024-01-{day}")) for skill, count, day in counts]
     assert [(row[0].day, *row[1:]) for row in run("trending_history", {SKILLS: rows})] == [
         (1, "go", 2, 1, None),

@@ -130,7 +130,8 @@ def test_a_page_that_is_weeks_late_for_its_cycle_counts_exactly_once(spark, stor
         page(2, "2024-02-01", listing("a", tags=["go"])),
         page(3, "2024-02-20", listing("b", "Listed later")),
     ]
-    late = page(1, "2024-02-01", listing("b", "First", tags=["go"]), listing("c"), listing("purged"))
+    first = listing("b", "First", tags=["go"])
+    late = page(1, "2024-02-01", first, listing("c"), listing("purged"))
     for landed in (on_time, [late, late], [*on_time, late]):
         daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, landed), Tagger())
     assert tuples(store.read(JOBS), "external_id", "title", "scraped_at") == [
