@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from skilltide.llm.words import ids_and_texts
 PIECE_BYTES = 32 * 1024
 
 _ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 _PIECES = "doc_id long, digest string, place int, text string, repeats long, token_ids array<int>"
 _FIRST_WINDOW = 128
 _LEAST_AGREEMENT = 16
@@ -31,12 +33,16 @@ class _Piece(NamedTuple):
     ids: np.ndarray
 
 
-def encode(docs: DataFrame, tokenizer_path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, piece_bytes: int = PIECE_BYTES, and_decode: bool = False
+) -> DataFrame:
     """``(doc_id, token_ids)`` for every row of ``docs``, as the library encodes its whole ``text``.
 
     Texts longer than ``piece_bytes`` are split and joined; the others are encoded where they are
-    read. A null or empty text has no ids. Null ids and repeated rows are encoded like any other,
-    further columns are ignored, and no rows give no rows.
+    read. ``and_decode`` does the work of :func:`decode` too, without a second worker per task.
+
+    A null or empty text has no ids. Null ids and repeated rows are encoded like any other, further
+    columns are ignored, and no rows give no rows.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
@@ -46,15 +52,19 @@ def encode(docs: DataFrame, tokenizer_path: str, piece_bytes: int = PIECE_BYTES)
             yield chunk.append_column("token_ids", ids)
 
     def only_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (chunk.drop_columns("text") for chunk in with_ids(batches))
+        return finished(chunk.drop_columns("text") for chunk in with_ids(batches))
+
+    def finished(encoded: Batches) -> Batches:
+        return _with_text(definition, encoded) if and_decode else encoded
 
     def concatenated(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by("place")
         ids = (piece.values.to_numpy() for piece in pieces["token_ids"])
         leaves = list(map(_Piece, pieces["text"].to_pylist(), ids))
         whole = _concatenate(encoder_for(definition.value), leaves)
-        row = pieces.select(["doc_id", "repeats"]).slice(0, 1)
-        return row.append_column("token_ids", as_lists([whole.ids], np.int32))
+        row = pieces.select(["repeats", "doc_id"]).slice(0, 1)
+        row = row.append_column("token_ids", as_lists([whole.ids], np.int32))
+        return pa.Table.from_batches(finished(row.to_batches()))
 
     texts = ids_and_texts(docs)
     is_long = F.octet_length("text") > piece_bytes
@@ -63,14 +73,10 @@ def encode(docs: DataFrame, tokenizer_path: str, piece_bytes: int = PIECE_BYTES)
         "doc_id", "digest", F.posexplode(_halved(F.col("text"), piece_bytes)).alias("place", "text")
     )
     pieces = pieces.groupBy(*pieces.columns).agg(F.count("*").alias("repeats"))
-    joined = map_groups(
-        map_batches(pieces, with_ids, _PIECES),
-        ["doc_id", "digest"],
-        concatenated,
-        "doc_id long, repeats long, token_ids array<int>",
-    )
+    pieces, schema = map_batches(pieces, with_ids, _PIECES), _DECODED if and_decode else _ENCODED
+    joined = map_groups(pieces, ["doc_id", "digest"], concatenated, f"repeats long, {schema}")
     joined = joined.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-    return map_batches(texts.where(~is_long), only_ids, _ENCODED).union(joined.drop("repeats"))
+    return map_batches(texts.where(~is_long), only_ids, schema).union(joined.drop("repeats"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -80,19 +86,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     lacks, are passed over. Every row is decoded, repeated or not; further columns are ignored.
     """
     definition = broadcast_tokenizer(encoded.sparkSession, tokenizer_path)
-
-    def with_text(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "token_ids", _IDS_PER_CHUNK):
-            tokenizer = encoder_for(definition.value).tokenizer
-            lists = (ids.values.drop_null().to_numpy() for ids in chunk["token_ids"])
-            texts = [
-                tokenizer.decode(ids[ids >= 0].tolist(), skip_special_tokens=False) for ids in lists
-            ]
-            yield chunk.append_column("text", pa.array(texts, pa.string()))
-
     ids = F.coalesce("token_ids", F.array()).cast("array<int>").alias("token_ids")
     lists = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), ids)
-    return map_batches(lists, with_text, f"{_ENCODED}, text string")
+    return map_batches(lists, lambda batches: _with_text(definition, batches), _DECODED)
+
+
+def _with_text(definition: Broadcast, encoded: Batches) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(encoded, "token_ids", _IDS_PER_CHUNK):
+        to_text = encoder_for(definition.value).tokenizer.decode
+        lists = (ids.values.drop_null().to_numpy() for ids in chunk["token_ids"])
+        texts = [to_text(ids[ids >= 0].tolist(), skip_special_tokens=False) for ids in lists]
+        yield chunk.append_column("text", pa.array(texts, pa.string()))
 
 
 def _halved(text: Column, piece_bytes: int) -> Column:

@@ -59,10 +59,9 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and text."""
-    tokenizer = tokenizer or default_tokenizer()
-    encoded = bpe.encode(read_corpus_table(spark, folder, "documents"), tokenizer)
+    docs = read_corpus_table(spark, folder, "documents")
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode(docs, tokenizer or default_tokenizer(), and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

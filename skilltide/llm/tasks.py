@@ -78,6 +78,8 @@ def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Iterator[p
         starts = run_starts(ends // size)
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
+            # Arrow's allocator would otherwise keep the largest amount that it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
