@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of ``documents``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.llm import bpe, mixing
@@ -11,6 +13,7 @@ from skilltide.llm.exact_dedup import drop_exact_duplicates
 from skilltide.llm.jaccard import drop_near_duplicates
 from skilltide.llm.queries import SOURCE_WEIGHTS, default_tokenizer, training_labels
 from skilltide.llm.toxicity import drop_toxic
+from skilltide.session import build_session
 from skilltide.sources.readers import spread
 from skilltide.workspace import new_folder
 
@@ -52,8 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no ids, and repeated rows stay repeated.
     """
-    tokenizer = default_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    return bpe.encode(docs, default_tokenizer(), and_decode=True)
 
 
 STAGES = [
@@ -78,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded corpus")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
