@@ -62,7 +62,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
     penalty = RIDGE_PENALTY / postings
     stages = [
         HashingTF(numFeatures=places, inputCol="traits", outputCol="features"),
-        LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-4),
+        LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-3),
     ]
     return Pipeline(stages=stages).fit(plausible)
 

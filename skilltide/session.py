@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle can still be much work, as when it feeds a file for every day of a year.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A year of daily partitions is listed by a few tasks, not by one for each day.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Sketches are kept for a few hundred groups per task; the default sorts the input beyond 128.

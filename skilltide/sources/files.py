@@ -1,6 +1,5 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import copy
 import uuid
 from contextlib import closing
 
@@ -20,7 +19,9 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        child = copy.copy(self)
+        # A child is on the same file system, which takes several calls to the JVM to look up.
+        child = object.__new__(Location)
+        child._spark, child._system = self._spark, self._system
         child.uri, child._path = f"{self.uri}/{name}", self._path.suffix(f"/{name}")
         return child
 

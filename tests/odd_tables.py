@@ -22,6 +22,7 @@ EXTREME_DAYS = [on("1500-02-28"), on("1969-12-31"), on("9000-01-01")]
 def odd_tables(seed: int) -> dict[schemas.Table, list]:
     """Rows for every table, keeping only the guarantees that the jobs rely on."""
     rng = random.Random(seed)
+    # Made-up keys, tried in one burst.
     guesses = [request(-n, f"guess-{n}", "1969-12-31T23:59:59") for n in range(1, 40)]
     return {
         schemas.FEED_PAGES: _with_copies(rng, [_page(rng, n) for n in range(-3, 60)]),

@@ -110,6 +110,10 @@ def test_catching_up_equals_running_every_cycle(
 
     with stop_after_tables(1):
         catch_up(pages[:8])
+    # The listings of the last few snapshots but one land only after the last cycle.
+    unexpired = times[-1].date() - timedelta(days=keep_days)
+    late = [landed for landed in pages[:-1] if landed[1].date() >= unexpired]
+    catch_up([(-landed[0], landed[1], "[]") if landed in late else landed for landed in pages])
     catch_up(pages)
     catch_up(pages)
     result = daily_cycle.with_times_purged(store)
