@@ -5,6 +5,8 @@ toxic, so over all terms its neighbours would merely share its language and topi
 have the terms that the examples show to go with toxicity, however many these are. Document
 frequencies are counted over the whole corpus. The nearest examples vote, the nearer with more
 weight, and a logistic curve fitted to the examples' own votes turns the result into a probability.
+A cosine cannot tell one stray term in a long text from a text that is full of them, so the curve
+also sees the vote scaled by how dense the terms are.
 """
 
 import math
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skilltide.llm.block_max import BlockMaxIndex
 from skilltide.llm.tasks import Batches, chunks, map_batches, offsets_of, run_starts
-from skilltide.llm.words import ids_and_texts, split_words, whole_text
+from skilltide.llm.words import Words, ids_and_texts, split_words, whole_text
 from skilltide.operators.joins import not_matching, unused_name
 from skilltide.workspace import materialize
 
@@ -30,13 +32,14 @@ THRESHOLD = 0.3
 
 # A term counts if it is this many times as common in toxic examples as in clean ones, and if its
 # G statistic exceeds this many times the logarithm of the number of examples.
-_LEAST_LIFT = 4
+_LEAST_LIFT = 10
 _SIGNIFICANCE = 2
 # A vote of this weight for "clean" is always cast, so that distant neighbours say little.
-_PRIOR_WEIGHT = 0.25
+_PRIOR_WEIGHT = 1
 _POSTING_BYTES = 56
 _NEWTON_STEPS = 50
 
+_INPUTS = ("one", "share", "scaled_share")
 _EVIDENCE = ("doc_id", "similarity", "toxic")
 _SCORES = (
     "doc_id long, digest long, score double, terms array<string>, "
@@ -91,22 +94,23 @@ def _scores(docs: DataFrame, labels: DataFrame, neighbours: int, max_examples: i
 
     def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            _, terms, counts = _term_counts(chunk["text"], vocabulary.value)
-            columns = [chunk["doc_id"], chunk["digest"], terms, counts]
-            yield pa.record_batch(columns, ["doc_id", "digest", "terms", "counts"])
+            words = split_words(chunk["text"])
+            _, terms, counts = _term_counts(words, vocabulary.value)
+            columns = [chunk["doc_id"], chunk["digest"], np.diff(words.offsets), terms, counts]
+            yield pa.record_batch(columns, ["doc_id", "digest", "words", "terms", "counts"])
 
-    schema = "doc_id long, digest long, terms array<int>, counts array<int>"
+    schema = "doc_id long, digest long, words long, terms array<int>, counts array<int>"
     vectors = materialize(map_batches(texts.select("*", _digest()), counted, schema))
     idf = _inverse_frequencies(vectors, len(vocabulary.value))
     voters = context.broadcast(_Voters(_example_vectors(vectors, examples), idf, neighbours))
-    slope, intercept = _calibration(vectors, examples, voters)
+    curve = _calibration(vectors, examples, voters)
 
     def scored(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares, evidence = voters.value.vote(batch)
+            votes, evidence = voters.value.vote(batch)
             terms = batch["terms"]
             matched = pa.ListArray.from_arrays(terms.offsets, vocabulary.value.take(terms.values))
-            scores = _logistic(slope * shares + intercept)
+            scores = _logistic((votes * curve).sum(axis=1))
             columns = [batch["doc_id"], batch["digest"], scores, matched, evidence]
             yield pa.record_batch(columns, ["doc_id", "digest", "score", "terms", "neighbours"])
 
@@ -121,9 +125,14 @@ class _Voters:
         self._ids = examples["doc_id"].to_numpy()
         self._is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)
         self._index = BlockMaxIndex(*self._unit_vectors(examples))
+        toxic_densities = _densities(examples)[self._is_toxic]
+        self._toxic_density = np.median(toxic_densities) if len(toxic_densities) else 1.0
 
     def vote(self, texts: pa.RecordBatch, leave_out: bool = False) -> tuple[np.ndarray, pa.Array]:
-        """Each text's toxic share of the vote, and who voted. ``leave_out`` bars its own vote."""
+        """The curve's inputs for each text, and who voted. ``leave_out`` bars a text's own vote.
+
+        The inputs are 1, the toxic share of the vote, and that share scaled by density.
+        """
         _, terms, weights = self._unit_vectors(texts)
         offsets = offsets_of(pc.list_value_length(texts["terms"]).to_numpy())
         counts = np.zeros(len(texts), np.int64)
@@ -144,7 +153,9 @@ class _Voters:
         in_favour = np.bincount(rows, cosines * is_toxic, len(texts))
         shares = in_favour / (np.bincount(rows, cosines, len(texts)) + _PRIOR_WEIGHT)
         evidence = pa.StructArray.from_arrays([self._ids[voters], cosines, is_toxic], _EVIDENCE)
-        return shares, pa.ListArray.from_arrays(offsets_of(counts), evidence)
+        scaled = shares * np.minimum(_densities(texts) / self._toxic_density, 1)
+        inputs = np.column_stack([np.ones(len(texts)), shares, scaled])
+        return inputs, pa.ListArray.from_arrays(offsets_of(counts), evidence)
 
     def _unit_vectors(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = pc.list_parent_indices(texts["terms"]).to_numpy()
@@ -153,6 +164,11 @@ class _Voters:
         return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
 
+def _densities(texts: pa.RecordBatch) -> np.ndarray:
+    rows, counts = pc.list_parent_indices(texts["counts"]), texts["counts"].flatten()
+    return np.bincount(rows, counts, len(texts)) / np.maximum(texts["words"], 1)
+
+
 def _digest() -> Column:
     return F.xxhash64(whole_text()).alias("digest")
 
@@ -176,7 +192,7 @@ def _telling_terms(texts: DataFrame, examples: DataFrame) -> pa.StringArray:
 
     def frequencies(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            spellings, terms, _ = _term_counts(chunk["text"])
+            spellings, terms, _ = _term_counts(split_words(chunk["text"]))
             toxic = np.bincount(terms.filter(chunk["toxic"]).flatten(), minlength=len(spellings))
             clean = np.bincount(terms.flatten(), minlength=len(spellings)) - toxic
             yield pa.record_batch([spellings, toxic, clean], ["term", "toxic", "clean"])
@@ -203,10 +219,9 @@ def _telling_terms(texts: DataFrame, examples: DataFrame) -> pa.StringArray:
 
 
 def _term_counts(
-    texts: pa.StringArray, vocabulary: pa.StringArray | None = None
+    words: Words, vocabulary: pa.StringArray | None = None
 ) -> tuple[pa.StringArray, pa.ListArray, pa.ListArray]:
     """A vocabulary, by default the texts' own; and each text's term numbers and their counts."""
-    words = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(words.spellings), r"[^\pL\pM\pN]+")
     forms, owners = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
     if vocabulary is None:
@@ -219,7 +234,7 @@ def _term_counts(
     rows = pc.list_parent_indices(occurrences).to_numpy()
     pairs = np.sort(rows << 32 | occurrences.flatten().to_numpy())
     starts = run_starts(pairs)
-    offsets = offsets_of(np.bincount(pairs[starts] >> 32, minlength=len(texts)))
+    offsets = offsets_of(np.bincount(pairs[starts] >> 32, minlength=len(occurrences)))
     terms, counts = pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
     lists = (pa.ListArray.from_arrays(offsets, n.astype(np.int32)) for n in (terms, counts))
     return vocabulary, *lists
@@ -241,29 +256,29 @@ def _example_vectors(vectors: DataFrame, examples: DataFrame) -> pa.RecordBatch:
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
 
-def _calibration(vectors: DataFrame, examples: DataFrame, voters: Broadcast) -> tuple[float, float]:
+def _calibration(vectors: DataFrame, examples: DataFrame, voters: Broadcast) -> np.ndarray:
     """Platt's logistic fit of the examples' labels to the votes that the others give them."""
 
     def left_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares, _ = voters.value.vote(batch, leave_out=True)
-            yield pa.record_batch([shares, batch["toxic"]], ["share", "toxic"])
+            inputs, _ = voters.value.vote(batch, leave_out=True)
+            yield pa.record_batch([*inputs.T.copy(), batch["toxic"]], [*_INPUTS, "toxic"])
 
-    labelled = _labelled(vectors, examples).distinct()
-    votes = map_batches(labelled, left_out, "share double, toxic boolean").toArrow()
-    votes = votes.sort_by([("share", "ascending"), ("toxic", "ascending")])
+    schema = ", ".join(f"{name} double" for name in _INPUTS) + ", toxic boolean"
+    votes = map_batches(_labelled(vectors, examples).distinct(), left_out, schema).toArrow()
+    votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
     is_toxic = votes["toxic"].to_numpy()
     toxic, clean = is_toxic.sum(), len(is_toxic) - is_toxic.sum()
     if not toxic:
-        return 0.0, -math.inf
+        return np.array([-math.inf, 0, 0])
     # Targets just short of 0 and 1 keep the curve finite when the votes are never wrong.
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    inputs, fit = np.column_stack([votes["share"].to_numpy(), np.ones(len(votes))]), np.zeros(2)
+    inputs, fit = np.column_stack([votes[name] for name in _INPUTS]), np.zeros(len(_INPUTS))
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(inputs @ fit)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(fit))
         fit += np.linalg.solve(curvature, inputs.T @ (targets - chances))
-    return float(fit[0]), float(fit[1])
+    return fit
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
