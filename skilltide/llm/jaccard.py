@@ -46,6 +46,7 @@ SHARD_SHINGLES = 1 << 18
 _SET_OVERHEAD = 64
 # Sets with one least hash are dealt in pieces of this share of a shard, so that shards fill evenly.
 _PIECE_SHARE = 1 / 4
+_CHANGES = "a long, b long"
 _LINKS = "a long, b long, overlap long, similarity double"
 
 
@@ -162,7 +163,7 @@ class _Join:
         """
         visitors = self._written(homes.drop("shard").join(visits, "doc_id"))
         needed = F.ceil(F.sum(_weight()) / self._shard_shingles).alias("tiles")
-        tiles = visitors.groupBy("shard").agg(needed)
+        tiles = broadcast_if_small(materialize(visitors.groupBy("shard").agg(needed)))
         guests = visitors.join(tiles, "shard").withColumn("is_visitor", F.lit(True))
         hosts = homes.join(tiles, "shard").withColumn("is_visitor", F.lit(False))
         seats = guests.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles")).unionByName(
@@ -180,11 +181,13 @@ class _Join:
         postings = self._sets.join(places, "doc_id").select(
             "doc_id", "shard", F.explode("shingles").alias("shingle")
         )
-        shared = postings.groupBy("shingle").agg(
+        counts = postings.groupBy("shingle").agg(
             F.count("*").alias("sets"), (F.min("shard") < F.max("shard")).alias("is_shared")
         )
+        # Joined as a table rather than as an aggregation, a common shingle's rows can be split.
+        shared = self._written(counts.where("is_shared").drop("is_shared"))
         by_rarity = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
-        ranked = postings.join(shared.where("is_shared"), "shingle").groupBy("doc_id")
+        ranked = postings.join(broadcast_if_small(shared), "shingle").groupBy("doc_id")
         ranked = ranked.agg(by_rarity.alias("shared")).join(homes, "doc_id")
         length = F.greatest(F.size("shared") - self._least_overlap() + 1, F.lit(0)).cast("int")
         prefix = F.explode(F.slice("shared", 1, length)).alias("shingle")
@@ -219,7 +222,7 @@ class _Join:
         return map_batches(texts, outline, schema)
 
     def _linkable(self, outlines: DataFrame) -> DataFrame:
-        """The different sets, without those whose low shingles alone prove that they have no link."""
+        """The different sets, without those whose low shingles alone rule out any link."""
         copies = self.members.where(F.col("doc_id") != F.col("representative_id")).select("doc_id")
         sets = outlines.join(broadcast_if_small(copies), "doc_id", "anti").where("n_shingles > 0")
         owners = sets.select("doc_id", F.explode("low").alias("shingle")).groupBy("shingle")
@@ -253,7 +256,7 @@ class _Join:
     def _search(self, seats: DataFrame, at_home: bool, spanning: bool) -> DataFrame:
         tiles = self._sets.join(broadcast_if_small(seats), "doc_id")
         search = partial(_new_labels if spanning else _links, self._threshold, at_home)
-        return map_groups(tiles, ["shard", "tile"], search, "a long, b long" if spanning else _LINKS)
+        return map_groups(tiles, ["shard", "tile"], search, _CHANGES if spanning else _LINKS)
 
 
 def _weight() -> Column:
@@ -262,8 +265,8 @@ def _weight() -> Column:
 
 def _members(outlines: DataFrame) -> DataFrame:
     sets = outlines.select("doc_id", "n_shingles", "digest")
-    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copied = lookup(sets, materialize(firsts.where(F.col("copies") > 1)), "digest")
+    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("sets"))
+    copied = lookup(sets, materialize(firsts.where(F.col("sets") > 1)), "digest")
     representative = F.coalesce("first", "doc_id").alias("representative_id")
     return materialize(copied.select("doc_id", "n_shingles", representative))
 
@@ -288,7 +291,7 @@ def _envoys(prefixes: DataFrame) -> DataFrame:
     """
     holders = _holders(prefixes)
     hosts = holders.groupBy("shingle").agg(F.max(F.struct("sets", "label", "shard")).alias("host"))
-    trips = holders.join(hosts, "shingle").groupBy("label", "shard")
+    trips = lookup(holders, materialize(hosts), "shingle").groupBy("label", "shard")
     trips = trips.agg(F.max(F.struct("host", "doc_id")).alias("trip"))
     trips = trips.where(F.col("trip.host.shard") != F.col("shard"))
     return trips.select("trip.doc_id", "trip.host.shard")
@@ -302,8 +305,8 @@ def _travellers(prefixes: DataFrame) -> DataFrame:
     """
     labels = prefixes.groupBy("shingle", "label").count().groupBy("shingle")
     commonest = labels.agg(F.max(F.struct("count", "label"))["label"].alias("commonest"))
-    outsiders = prefixes.join(commonest, "shingle").where(F.col("label") != F.col("commonest"))
-    destinations = prefixes.select("shingle", "shard").distinct()
+    outsiders = lookup(prefixes, materialize(commonest), "shingle").where("label != commonest")
+    destinations = broadcast_if_small(materialize(prefixes.select("shingle", "shard").distinct()))
     visits = outsiders.withColumnRenamed("shard", "home").join(destinations, "shingle")
     return visits.where(F.col("shard") != F.col("home")).select("doc_id", "shard").distinct()
 
@@ -312,7 +315,8 @@ class _Tile:
     """The indexed sets of a shard by ascending size, followed by their visitors."""
 
     def __init__(self, seats: pa.Table, threshold: Fraction):
-        seats = seats.sort_by([(name, "ascending") for name in ("is_visitor", "n_shingles", "doc_id")])
+        order = ("is_visitor", "n_shingles", "doc_id")
+        seats = seats.sort_by([(name, "ascending") for name in order])
         self.labels = seats["label"].to_numpy().copy()
         self.sizes = seats["n_shingles"].to_numpy()
         self._sets = np.split(pc.list_flatten(seats["shingles"]).to_numpy(), self.sizes.cumsum())
