@@ -72,7 +72,7 @@ def bundles(
     for _ in range(max_size):
         if levels:
             frequent = broadcast_if_small(levels[-1].select("bundle"))
-            growing = growing.join(frequent, "bundle", "left_semi")
+            growing = materialize(growing.join(frequent, "bundle", "left_semi"))
         growing = growing.select("*", F.posexplode("skills").alias("position", "skill")).select(
             F.array_append("bundle", F.col("skill")).alias("bundle"),
             _after("skills", "position").alias("skills"),

@@ -51,8 +51,8 @@ def lookup(
     salts = F.when(_is_hot(facts, keys), ways).otherwise(1)
     salt = unused_name("salt", facts, dimension)
     # A retried task deals its rows out as before, and identical rows of different tasks part.
-    cheap = [facts[n] for n, c in enumerate(facts.schema) if isinstance(c.dataType, _FIXED_WIDTH)]
-    salted = facts.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *cheap), salts))
+    draw = F.xxhash64(F.spark_partition_id(), *_columns_of(facts, _FIXED_WIDTH))
+    salted = facts.withColumn(salt, F.pmod(draw, salts))
     repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, salt], "left").drop(salt)
 
@@ -77,7 +77,7 @@ def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the least of the rows that share a ``key``. Rows with a null key all stay.
+    """Keep the least, by their plain columns, of the rows that share a non-null ``key``.
 
     Only the keys are counted. Wide rows whose key occurs once are neither sorted nor shuffled.
     """
@@ -85,7 +85,8 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     repeated = materialize(counts.where(F.col(f"{key}_rows") > 1).select(key))
     if repeated.isEmpty():
         return rows
-    least = matching(rows, repeated).groupBy(key).agg(F.min(F.struct("*")).alias("least"))
+    first = F.min_by(F.struct("*"), F.struct(*_columns_of(rows, (*_FIXED_WIDTH, T.StringType))))
+    least = matching(rows, repeated).groupBy(key).agg(first.alias("least"))
     return not_matching(rows, repeated).unionByName(least.select("least.*"))
 
 
@@ -97,6 +98,11 @@ def unused_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def _columns_of(rows: DataFrame, types: tuple[type, ...]) -> list[Column]:
+    names = [column.name for column in rows.schema if isinstance(column.dataType, types)]
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in names]
+
+
 def _is_hot(facts: DataFrame, keys: list[str]) -> Column:
     """A test that every hot key passes. One scan finds at most ``1 / HOT_KEY_SHARE`` suspects."""
     fingerprint = F.xxhash64(*keys)

@@ -14,7 +14,14 @@ from tests.support import frame, job, listing, on, page, sample_tables, tuples
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, capsys, monkeypatch):
+    """The plan of a query, after those of the results that it checkpoints on the way."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: rows.explain("formatted") or checkpoint(rows)
+    )
+
     def explain(name: str, folder: str | None = None) -> str:
         with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             QUERIES[name](spark, folder or sample_tables("sf0.001")).explain("formatted")
@@ -67,7 +74,8 @@ def shuffled_rows(result, *columns: str) -> int:
 def test_only_repeated_pages_and_winning_postings_carry_text_through_a_shuffle(spark):
     landed = [page(n, "2024-02-01", listing(n % 50, description="text")) for n in range(200)]
     pages = frame(spark, FEED_PAGES, landed + landed[:2])
-    assert 0 < shuffled_rows(feed.listings(feed.distinct_pages(pages)), "body", "min") <= 4
+    distinct = feed.listings(feed.distinct_pages(pages))
+    assert 0 < shuffled_rows(distinct, "body", "valueWithExtremumOrdering") <= 4
     jobs = frame(spark, JOBS, [job(f"board-{n}") for n in range(47)])
     new = feed.new_postings(pages, feed.listings(pages), jobs)
     assert shuffled_rows(new, "body") == shuffled_rows(new, "description") == 3
