@@ -187,7 +187,7 @@ class _Join:
         # Joined as a table rather than as an aggregation, a common shingle's rows can be split.
         shared = self._written(counts.where("is_shared").drop("is_shared"))
         by_rarity = F.sort_array(F.collect_list(F.struct("sets", "shingle")))["shingle"]
-        ranked = postings.join(broadcast_if_small(shared), "shingle").groupBy("doc_id")
+        ranked = postings.join(shared, "shingle").groupBy("doc_id")
         ranked = ranked.agg(by_rarity.alias("shared")).join(homes, "doc_id")
         length = F.greatest(F.size("shared") - self._least_overlap() + 1, F.lit(0)).cast("int")
         prefix = F.explode(F.slice("shared", 1, length)).alias("shingle")
