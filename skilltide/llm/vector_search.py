@@ -18,9 +18,12 @@ from skilltide.llm.ball_tree import Ball, Leaders, search
 from skilltide.llm.tasks import map_groups
 from skilltide.workspace import materialize
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 2048
+# Each shard is sent once per block and each block once per shard, so both are as large as fits.
+SHARD_BYTES = 32 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
 
+# The search keeps about this many numbers for a row, however few components it has.
+_LEAST_NUMBERS_PER_ROW = 64
 _WAVE_GROWTH = 16
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -30,8 +33,8 @@ def top_inner_products(
     vectors: DataFrame,
     k: int,
     exclude_own_id: bool = False,
-    shard_rows: int = SHARD_ROWS,
-    block_rows: int = BLOCK_ROWS,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of every query.
 
@@ -46,8 +49,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     queries, vectors = _usable(queries), _usable(vectors)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards, blocks = max(_parts(vectors, shard_bytes), cores), _parts(queries, block_bytes)
     vectors = vectors.withColumn("shard", _dealt(shards))
     queries = queries.withColumn("block", _dealt(blocks))
     search_tile = partial(_search_tile, k=k, exclude_own_id=exclude_own_id)
@@ -84,6 +87,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(vector))
 
 
+def _parts(rows: DataFrame, part_bytes: int) -> int:
+    width = F.greatest(F.max(F.size("embedding")), F.lit(_LEAST_NUMBERS_PER_ROW))
+    return max(math.ceil(rows.agg(F.count("*") * width * 8).first()[0] / part_bytes), 1)
+
+
 def _dealt(ways: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(ways)).cast("int")
 

@@ -28,7 +28,8 @@ def test_many_ties_and_a_hot_vector_over_three_waves(spark, exclude_own):
     matrix[::3] = 2
     rows = list(enumerate(matrix.tolist(), -100))
     queries, vectors = table(spark, rows[::20], VECTORS), table(spark, rows, VECTORS)
-    found = top_inner_products(queries, vectors, 7, exclude_own, shard_rows=45, block_rows=16)
+    sizes = {"shard_bytes": 45 * 512, "block_bytes": 16 * 512}
+    found = top_inner_products(queries, vectors, 7, exclude_own, **sizes)
     assert tuples(found) == best_of_all(rows[::20], rows, 7, exclude_own)
 
 
