@@ -16,7 +16,7 @@ from skilltide.llm.tasks import as_lists
 from skilltide.llm.words import split_words
 
 MAX_DEFINITION_BYTES = 64 * 1024 * 1024
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 _WORDS_PER_CALL = 256
 _WHITE_SPACE = " \t\n\v\f\r"

@@ -20,7 +20,7 @@ from skilltide.workspace import new_folder
 Batches = Iterable[pa.RecordBatch]
 
 # Text is worked on in chunks of this size, which bounds the memory of a Python worker.
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 2 * 1024 * 1024
 
 _supplied_contexts = weakref.WeakSet()
 _supplying = threading.Lock()
