@@ -56,16 +56,16 @@ class Encoder:
         """The ids of one text."""
         return _ids(self.tokenizer, text)
 
-    def encode_all(self, texts: pa.StringArray) -> pa.ListArray:
+    def encode_all(self, texts: pa.StringArray, memory: int = REMEMBERED_WORDS) -> pa.ListArray:
         """The ids of many texts.
 
         If no token depends on white space, a text's ids are those of its words one after another.
-        The library then sees only the words that this worker does not remember.
+        The library then sees only the words that are not among the ``memory`` this worker keeps.
         """
         if not self._by_word:
             return as_lists([self.encode(text) for text in texts.to_pylist()], np.int32)
         words = split_words(texts)
-        return words.replaced_by(self._memory.ids_of(words.spellings))
+        return words.replaced_by(self._memory.ids_of(words.spellings, memory))
 
     def _drops_white_space(self) -> bool:
         words = ["It", "'s", "1", "2", "\u0301", ".", ".", "é"]
@@ -96,9 +96,9 @@ class _WordMemory:
         self._ids = as_lists([], np.int32)
         self._uses = np.empty(0, np.int64)
 
-    def ids_of(self, spellings: pa.StringArray) -> pa.ListArray:
-        if len(self._words) > REMEMBERED_WORDS:
-            kept = np.argsort(self._uses, kind="stable")[-REMEMBERED_WORDS // 2 :]
+    def ids_of(self, spellings: pa.StringArray, capacity: int) -> pa.ListArray:
+        if len(self._words) > capacity:
+            kept = np.argsort(self._uses, kind="stable")[-capacity // 2 :]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
             self._uses = self._uses[kept] // 2
         asked_as = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()

@@ -29,6 +29,9 @@ from skilltide.sources.files import Location
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 
+# No ids go back to the JVM here, which leaves room to trade memory for encoding time.
+_CHUNK_BYTES = 4 * 1024 * 1024
+_REMEMBERED_WORDS = 1_000_000
 _MANIFEST = "file string, n_documents long, n_sequences long, n_tokens long"
 
 
@@ -53,7 +56,7 @@ def write_token_files(
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def write(batches: Batches, uri: str) -> Iterator[pa.RecordBatch]:
-        texts = chunks(batches, "text")
+        texts = chunks(batches, "text", _CHUNK_BYTES)
         if first := next(texts, None):
             encoder = encoder_for(definition.value)
             packed = _packed(chain([first], texts), encoder, end_id, sequence_length)
@@ -161,7 +164,7 @@ def _packed(texts: Batches, encoder: Encoder, end_id: int, length: int) -> Itera
     is_narrow = max(encoder.largest_id, end_id) <= np.iinfo(np.uint16).max
     pending, batch_size = _Pending(), SEQUENCES_PER_BATCH * length
     for chunk in texts:
-        encoded = encoder.encode_all(chunk["text"])
+        encoded = encoder.encode_all(chunk["text"], _REMEMBERED_WORDS)
         offsets = encoded.offsets.to_numpy()
         ids = encoded.values.to_numpy().astype(np.uint16 if is_narrow else np.uint32)
         starts = offsets[:-1] + np.arange(len(chunk))

@@ -58,9 +58,7 @@ def test_a_join_in_prose_encodes_only_a_small_window_again(monkeypatch):
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(awkward_texts, min_size=1, max_size=3))
 def test_remembered_and_forgotten_words_give_the_same_ids(texts):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(encoder, "REMEMBERED_WORDS", 10)
-        encoded = own(TOKENIZERS[0]).encode_all(pa.array(["unused", *texts]).slice(1))
+    encoded = own(TOKENIZERS[0]).encode_all(pa.array(["unused", *texts]).slice(1), memory=10)
     assert encoded.to_pylist() == [ids_of(text) for text in texts]
 
 
