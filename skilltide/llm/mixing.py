@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skilltide.llm.words import word_count
+from skilltide.llm.words import whole_text, word_count
 from skilltide.operators.joins import lookup, unused_name
 from skilltide.workspace import materialize
 
@@ -23,8 +23,12 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def rotating_weights(*weights: float) -> Column:
     """Give the sources these weights in turn, in the order of their names with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_rank") % len(weights)]
+
+
+def document_identity() -> Column:
+    """What a document's draw depends on: its id, or a hash of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
 
 
 def mix_sources(
@@ -49,8 +53,9 @@ def repetition_rates(
     """``(source, source_size, target, rate)`` for each ``source`` of ``docs``.
 
     ``size`` counts a document's tokens, by default its words. The sources divide ``share`` times
-    the size of all documents by ``weight``, an expression over ``source`` and ``source_size``. No
-    target exceeds ``max_rate`` times its source's size; the excess goes to the others by weight.
+    the size of all documents by ``weight``, an expression over ``source``, ``source_size`` and
+    ``source_rank``, which numbers them by name from 0. No target exceeds ``max_rate`` times its
+    source's size; the excess goes to the others by weight.
 
     Null is a source like any other. A null or negative size or weight counts as 0, and a source
     without size or weight has the rate 0. Repeated rows all count, and no rows give no rows.
@@ -58,7 +63,7 @@ def repetition_rates(
     if share < 0 or not 0 < max_rate < math.inf:
         raise ValueError("the share must not be negative, and the highest rate must be positive")
     size = F.greatest(word_count() if size is None else size, F.lit(0))
-    sources = docs.groupBy("source").agg(F.sum(size).alias("source_size"))
+    sources = _ranked(docs.groupBy("source").agg(F.sum(size).alias("source_size")))
     sources = materialize(sources.withColumn("weight", F.greatest(weight, F.lit(0.0))))
     ceiling = max_rate * F.col("source_size")
     target = F.least(ceiling, _size_per_weight(sources, ceiling, share) * F.col("weight"))
@@ -66,24 +71,41 @@ def repetition_rates(
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def repeat_documents(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def repeat_documents(
+    docs: DataFrame, rates: DataFrame, seed: int = 0, identity: Column | None = None
+) -> DataFrame:
     """Each row of ``docs`` ``floor(rate)`` times, and once more with the chance of the fraction.
 
-    The draw is a hash of ``seed`` and ``doc_id``, so reruns and retried tasks agree, and so do
-    rows whose id is the same or null. Rows keep all their columns, whatever these are called and
-    however long or empty the text. Sources that ``rates`` lacks are left out.
+    The draw is a hash of ``seed`` and ``identity``, by default the :func:`document_identity`. So
+    reruns and retried tasks agree, as do rows that share an id, while rows without one draw by
+    their texts. Rows keep all their columns, whatever these are called and however long or empty
+    the text. Sources that ``rates`` lacks are left out.
     """
+    identity = document_identity() if identity is None else identity
     key, rate, copy = (unused_name(name, docs) for name in ("source_key", "rate", "copy"))
     # Unlike the source itself, the key is never null and so always finds its rate.
     source_key = F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
     rates = rates.select(source_key.alias(key), F.col("rate").alias(rate))
     rated = lookup(docs.withColumn(key, source_key), rates, key)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
     copies = F.floor(rate) + (draw < F.col(rate) - F.floor(rate)).cast("long")
     repeated = rated.withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
     return repeated.drop(key, rate, copy)
 
 
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Add ``source_rank``. Each task numbers a range of names, and only the ranges' sizes meet."""
+    by_name = F.asc_nulls_last("source")
+    ordered = sources.repartitionByRange(by_name).sortWithinPartitions(by_name)
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(places))
+    parts = placed.groupBy("part").agg(F.count("*").alias("names"), F.min("place").alias("first"))
+    earlier = F.sum("names").over(Window.orderBy("part")) - F.col("names")
+    shifts = parts.select("part", (earlier - F.col("first")).alias("shift"))
+    rank = (F.col("place") + F.col("shift")).alias("source_rank")
+    return placed.join(F.broadcast(shifts), "part").select(*sources.columns, rank)
+
+
 def _size_per_weight(sources: DataFrame, ceiling: Column, share: float) -> float:
     """Raise the size that a unit of weight gets until no further source reaches its ceiling."""
     level, full_before = 0.0, -1

@@ -107,11 +107,17 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Mix the sources at weights of 5, 2 and 1 in turn: the words taken from each document."""
+    """Mix the sources at weights of 5, 2 and 1 in turn: the words taken from each document.
+
+    Repeated rows are reported one by one.
+    """
     docs = read_corpus_table(spark, folder, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    identity, row = mixing.document_identity().alias("identity"), F.monotonically_increasing_id()
+    sized = docs.select("doc_id", "source", word_count().alias("size"), identity, row.alias("row"))
+    sized = materialize(sized)
     rates = mixing.repetition_rates(sized, mixing.rotating_weights(*SOURCE_WEIGHTS), F.col("size"))
-    mix = mixing.repeat_documents(sized, rates).select(*sized.columns, F.col("size").alias("taken"))
+    mix = mixing.repeat_documents(sized, rates, identity=F.col("identity"))
+    mix = mix.withColumn("taken", F.col("size"))
     taken = mix.unionByName(sized.withColumn("taken", F.lit(0))).groupBy(*sized.columns)
     taken = taken.agg(F.sum("taken").alias("taken"))
     targets = broadcast_if_small(rates.withColumnRenamed("source", "rated"))

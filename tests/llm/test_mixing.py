@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skilltide.llm import queries
 from skilltide.llm.mixing import mix_sources, named_weights, repetition_rates, rotating_weights
+from skilltide.session import overriding
 from tests.llm.corpus import sample_rows, table, with_clashing
 from tests.support import records, sample_tables, tuples
 
@@ -60,3 +61,24 @@ def test_the_sample_sources_come_near_their_targets(spark):
     targets = {row["source"]: row["target"] for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     assert dict(taken) == pytest.approx(targets, rel=0.3)
+
+
+def test_weights_rotate_through_sources_that_many_tasks_rank(spark):
+    names = sorted(f"{initial}{n}" for initial in "Zaé\uffff🙂" for n in range(100)) + [None]
+    docs = table(spark, [(n, name, "word") for n, name in enumerate(reversed(names))], SOURCED)
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rates = records(repetition_rates(docs, rotating_weights(5, 2, 1)))
+    expected = {name: (5, 2, 1)[n % 3] * 3 / 8 for n, name in enumerate(names)}
+    assert {row["source"]: row["rate"] for row in rates} == pytest.approx(expected)
+
+
+def test_rows_without_ids_draw_one_by_one(spark):
+    docs = table(spark, [(None, "web", f"text {n}") for n in range(2000)], SOURCED)
+    assert mix_sources(docs, F.lit(1), share=0.5).count() == pytest.approx(1000, rel=0.1)
+
+
+def test_repeated_rows_are_reported_apart_and_within_the_ceiling(spark, tmp_path):
+    rows = [(1, "a", "word"), (1, "a", "word"), (2, "b", "word " * 100), (None, None, None)]
+    table(spark, rows, SOURCED).write.parquet(str(tmp_path / "documents.parquet"))
+    report = tuples(queries.source_mixture(spark, str(tmp_path)), "doc_id", "size", "taken")
+    assert report[:3] == [(None, 0, 0), (1, 1, 3), (1, 1, 3)]
