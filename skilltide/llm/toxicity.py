@@ -1,6 +1,7 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A text's terms are its lower-cased runs of letters and digits. A few in a hundred make a text
+A text's terms are its lower-cased runs of letters and digits, and the stems with which these begin.
+Stems let an inflected form count that no example has. A few terms in a hundred make a text
 toxic, so over all terms its neighbours would merely share its language and topic. Vectors therefore
 have the terms that the examples show to go with toxicity, however many these are. Document
 frequencies are counted over the whole corpus. The nearest examples vote, the nearer with more
@@ -30,6 +31,8 @@ MAX_EXAMPLES = 50_000
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 THRESHOLD = 0.3
 
+# A longer word has its first so many letters as stems, which needs no rules for any language.
+_STEM_LETTERS = (5, 7)
 # A term counts if it is this many times as common in toxic examples as in clean ones, and if its
 # G statistic exceeds this many times the logarithm of the number of examples.
 _LEAST_LIFT = 10
@@ -52,13 +55,14 @@ def score_toxicity(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> DataFrame:
     """``(doc_id, score, terms, neighbours)`` for every row of ``docs``.
 
     ``labels`` has ``(doc_id, toxic)`` for some of them. ``max_examples`` of these at most are used,
-    chosen by hash, and of those as many as make an index of ``MAX_MODEL_BYTES``. ``terms`` and
-    ``neighbours`` are the evidence: what was matched, and the examples that voted. A score depends
-    on nothing of its row but the whole text.
+    chosen by hash, and of those as many as make an index of ``max_model_bytes``. ``terms`` and
+    ``neighbours`` are the evidence: what was matched, stems ending in a hyphen, and the examples
+    that voted. A score depends on nothing of its row but the whole text.
 
     A null or empty text, like any without a telling term, has no neighbours and scores what such
     examples suggest. Ties between neighbours go to the smaller id. A null label, or one without an
@@ -66,7 +70,7 @@ def score_toxicity(
     every score is 0. Null ids and repeated rows are scored like any other, further columns are
     ignored, and no rows give no rows.
     """
-    return _scores(docs, labels, neighbours, max_examples).drop("digest")
+    return _scores(docs, labels, neighbours, max_examples, max_model_bytes).drop("digest")
 
 
 def drop_toxic(
@@ -75,9 +79,10 @@ def drop_toxic(
     threshold: float = THRESHOLD,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> DataFrame:
     """The whole rows of ``docs`` that :func:`score_toxicity` puts below ``threshold``."""
-    scores = _scores(docs, labels, neighbours, max_examples)
+    scores = _scores(docs, labels, neighbours, max_examples, max_model_bytes)
     key = unused_name("row_key", docs)
     # Inside a struct, a null id equals itself.
     rejected = scores.where(F.col("score") >= threshold).select(F.struct("doc_id", "digest"))
@@ -85,12 +90,14 @@ def drop_toxic(
     return not_matching(keyed, materialize(rejected.toDF(key).distinct())).drop(key)
 
 
-def _scores(docs: DataFrame, labels: DataFrame, neighbours: int, max_examples: int) -> DataFrame:
+def _scores(
+    docs: DataFrame, labels: DataFrame, neighbours: int, max_examples: int, max_bytes: int
+) -> DataFrame:
     if neighbours < 1:
         raise ValueError("at least one neighbour must vote")
     context, texts = docs.sparkSession.sparkContext, ids_and_texts(docs)
     examples = _examples(texts, labels, max_examples)
-    vocabulary = context.broadcast(_telling_terms(texts, examples))
+    vocabulary = context.broadcast(_telling_terms(texts, examples, max_bytes))
 
     def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -102,7 +109,8 @@ def _scores(docs: DataFrame, labels: DataFrame, neighbours: int, max_examples: i
     schema = "doc_id long, digest long, words long, terms array<int>, counts array<int>"
     vectors = materialize(map_batches(texts.select("*", _digest()), counted, schema))
     idf = _inverse_frequencies(vectors, len(vocabulary.value))
-    voters = context.broadcast(_Voters(_example_vectors(vectors, examples), idf, neighbours))
+    indexed = _example_vectors(vectors, examples, max_bytes)
+    voters = context.broadcast(_Voters(indexed, idf, neighbours))
     curve = _calibration(vectors, examples, voters)
 
     def scored(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -187,7 +195,7 @@ def _labelled(rows: DataFrame, examples: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(examples), ["doc_id", "digest"])
 
 
-def _telling_terms(texts: DataFrame, examples: DataFrame) -> pa.StringArray:
+def _telling_terms(texts: DataFrame, examples: DataFrame, max_bytes: int) -> pa.StringArray:
     """The terms that are much more common in toxic examples, beyond what chance explains."""
 
     def frequencies(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -213,7 +221,7 @@ def _telling_terms(texts: DataFrame, examples: DataFrame) -> pa.StringArray:
     telling = terms.where(has_lift & (g > _SIGNIFICANCE * math.log(max(total, 2))))
     telling = materialize(telling.select("term"))
     size = telling.agg(F.sum(F.octet_length("term") + 4)).first()[0] or 0
-    if size > MAX_MODEL_BYTES:
+    if size > max_bytes:
         raise ValueError(f"the examples' telling terms take {size} bytes; lower max_examples")
     return telling.toArrow()["term"].combine_chunks().sort()
 
@@ -222,13 +230,14 @@ def _term_counts(
     words: Words, vocabulary: pa.StringArray | None = None
 ) -> tuple[pa.StringArray, pa.ListArray, pa.ListArray]:
     """A vocabulary, by default the texts' own; and each text's term numbers and their counts."""
-    parts = pc.split_pattern_regex(pc.utf8_lower(words.spellings), r"[^\pL\pM\pN]+")
-    forms, owners = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+    forms, owners = _forms(words.spellings)
     if vocabulary is None:
         vocabulary = pc.unique(forms.filter(pc.not_equal(forms, "")))
     numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
-    per_owner = np.bincount(owners[numbers >= 0], minlength=len(words.spellings))
-    per_spelling = pa.ListArray.from_arrays(offsets_of(per_owner), numbers[numbers >= 0])
+    owners, numbers = owners[numbers >= 0], numbers[numbers >= 0]
+    per_owner = np.bincount(owners, minlength=len(words.spellings))
+    by_owner = numbers[np.argsort(owners, kind="stable")]
+    per_spelling = pa.ListArray.from_arrays(offsets_of(per_owner), by_owner)
 
     occurrences = words.replaced_by(per_spelling)
     rows = pc.list_parent_indices(occurrences).to_numpy()
@@ -240,6 +249,18 @@ def _term_counts(
     return vocabulary, *lists
 
 
+def _forms(spellings: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All the terms of some spellings, and the number of the spelling that each belongs to."""
+    parts = pc.split_pattern_regex(pc.utf8_lower(spellings), r"[^\pL\pM\pN]+")
+    whole, places = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
+    forms, owners, lengths = [whole], [places], pc.utf8_length(whole).to_numpy()
+    for letters in _STEM_LETTERS:
+        stems = pc.utf8_slice_codeunits(whole.filter(lengths > letters), 0, letters)
+        forms.append(pc.utf8_rpad(stems, letters + 1, "-"))
+        owners.append(places[lengths > letters])
+    return pa.concat_arrays(forms), np.concatenate(owners)
+
+
 def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
     counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     frequencies = np.zeros(terms)
@@ -247,11 +268,11 @@ def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
     return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
 
 
-def _example_vectors(vectors: DataFrame, examples: DataFrame) -> pa.RecordBatch:
+def _example_vectors(vectors: DataFrame, examples: DataFrame, max_bytes: int) -> pa.RecordBatch:
     """The examples that have terms and so can be neighbours, by id, as many as fit the index."""
     labelled = _labelled(vectors.where(F.size("terms") > 0), examples).distinct()
     postings = F.sum(F.size("terms")).over(Window.orderBy("digest"))
-    fitting = labelled.withColumn("fits", postings * _POSTING_BYTES <= MAX_MODEL_BYTES)
+    fitting = labelled.withColumn("fits", postings * _POSTING_BYTES <= max_bytes)
     table = fitting.where("fits").toArrow().sort_by("doc_id")
     return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
 
