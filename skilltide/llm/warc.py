@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skilltide.llm import warc_records
 from skilltide.llm.shard_files import new_file, open_file, shard_name, write_shards
 from skilltide.llm.tasks import Batches, chunks, map_batches
-from skilltide.operators.joins import lookup
+from skilltide.operators.joins import lookup, matching
 from skilltide.workspace import materialize, scratch_tables
 
 REVISIT_BYTES = 1000
@@ -105,6 +105,22 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     return map_batches(stretches, _read_records, from_arrow_schema(_RECORDS).toDDL())
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The ``records`` of :func:`read_archives`, each revisit with the payload that it refers to.
+
+    Only revisited payloads are moved, however many revisits one has. The payload stays null if the
+    original is not among the records. Repeated records stay repeated, further columns are kept,
+    and no rows give no rows.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    stored, revisits = records.where(~is_revisit), records.where(is_revisit).drop("payload")
+    revisits = materialize(revisits)
+    wanted = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
+    originals = matching(stored, wanted).groupBy(F.col("record_id").alias("refers_to_record"))
+    originals = materialize(originals.agg(F.max("payload").alias("payload")))
+    return stored.unionByName(lookup(revisits, originals, "refers_to_record"))
+
+
 def _with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     """The pages with their ``payload``, and the id and url of the page they revisit, if any."""
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")

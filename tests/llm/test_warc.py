@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from skilltide.llm.warc import read_archives, write_archives
+from skilltide.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.llm.corpus import table, with_clashing
 from tests.support import records, tuples
 
@@ -74,3 +74,15 @@ def test_a_broken_chain_is_reported_where_it_breaks(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(table(spark, [], PAGES), str(tmp_path)).isEmpty()
     assert read_archives(spark, str(tmp_path)).isEmpty()
+    assert resolve_revisits(read_archives(spark, str(tmp_path))).isEmpty()
+
+
+def test_revisits_get_their_payloads_back(spark, tmp_path):
+    rows = [(None, "é" * 500), *((n, "é" * 500) for n in (1, 2, 2)), (3, "small"), (4, "small")]
+    write_archives(table(spark, [(n, "", html) for n, html in rows], PAGES), str(tmp_path))
+    found = with_clashing(read_archives(spark, str(tmp_path)), "record_id_key", "salt")
+    resolved = resolve_revisits(found)
+    assert resolved.columns == found.columns
+    assert tuples(resolved, "page_id", "payload") == [(n, html.encode()) for n, html in rows]
+    orphans = resolve_revisits(found.where("record_type = 'revisit'"))
+    assert tuples(orphans, "page_id", "payload") == [(None, None), (1, None)]
