@@ -21,10 +21,23 @@ from skilltide.workspace import materialize
 _KEY = ["key_name", "key_value"]
 
 
-def rows_for(inserts: DataFrame, table: Table, now: datetime) -> DataFrame:
-    """The inserts into ``table`` as its rows, with the defaults of a load at ``now``."""
-    own = _with_fields(inserts.where(_is_for(table)))
-    return own.select(*(_value(table, column, now).alias(column) for column in table.columns))
+def examine(inserts: DataFrame, tables: Sequence[Table], now: datetime) -> DataFrame:
+    """Parse each payload once, into all that :func:`broken_rules` and :func:`rows_for` need.
+
+    Omitted columns take the defaults of a load at ``now``.
+    """
+
+    def as_row(table: Table) -> Column:
+        values = (_value(table, column, now).alias(column) for column in table.columns)
+        return F.when(_is_for(table), F.struct(*values)).alias(table.name)
+
+    parsed = _with_findings(inserts, tables)
+    return parsed.select(*inserts.columns, "findings", *map(as_row, tables))
+
+
+def rows_for(examined: DataFrame, table: Table) -> DataFrame:
+    """The examined inserts into ``table`` as its rows."""
+    return examined.where(_is_for(table)).select(f"{table.name}.*")
 
 
 def defaulted_columns(inserts: DataFrame, tables: Sequence[Table], now: datetime) -> DataFrame:
@@ -45,13 +58,13 @@ def violations(inserts: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFra
     earlier inserts) and ``foreign_key`` (against stored rows only). Payloads are parsed once, into
     the faults of single rows and the key values that have to be checked against other rows.
     """
-    by_target = [
-        F.when(_is_for(table) & F.col("fields").isNotNull(), F.array(*_findings(table)))
-        for table in stored
-    ]
-    found = F.coalesce(*by_target, F.array(_finding("unreadable", "")))
+    return broken_rules(_with_findings(inserts, stored), stored)
+
+
+def broken_rules(examined: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """The :func:`violations` of inserts that :func:`examine` has parsed."""
     findings = materialize(
-        unnest(_with_fields(inserts), found, "finding").select("insert_id", "target", "finding.*")
+        unnest(examined, "findings", "finding").select("insert_id", "target", "finding.*")
     )
     claims = findings.where(F.col("key_name").isNotNull())
     is_stored = F.col("is_stored").eqNullSafe(True)
@@ -86,6 +99,15 @@ def _holders(claims: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
     return materialize(holders.drop("inserts"))
 
 
+def _with_findings(inserts: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    by_target = [
+        F.when(_is_for(table) & F.col("fields").isNotNull(), F.array(*_findings(table)))
+        for table in tables
+    ]
+    found = F.coalesce(*by_target, F.array(_finding("unreadable", "")))
+    return _with_fields(inserts).withColumn("findings", found)
+
+
 def _findings(table: Table) -> Iterable[Column]:
     """For an insert into ``table``, each of its faults and claims; null where there is none."""
     for column in table.columns:
@@ -125,7 +147,7 @@ def _key_value(parts: Iterable[Column]) -> Column:
 
 def _with_fields(inserts: DataFrame) -> DataFrame:
     parsed = with_json(inserts, "payload", "fields", "map<string,variant>")
-    return parsed.withColumn("fields", _fields_of_any_object()).drop("payload")
+    return parsed.withColumn("fields", _fields_of_any_object())
 
 
 @cache
@@ -137,6 +159,7 @@ def _is_for(table: Table) -> Column:
     return F.col("target") == table.name
 
 
+@cache
 def _typed(table: Table, column: str) -> Column:
     return fitted(F.col("fields")[column], table.schema[column].dataType)
 

@@ -1,16 +1,18 @@
 """Load JSON inserts into the four stored tables, with their defaults and constraints enforced."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from skilltide.operators.inserts import rows_for, violations
+from skilltide.operators.inserts import broken_rules, examine, rows_for
+from skilltide.operators.joins import matching, not_matching
 from skilltide.operators.summary import row_counts
 from skilltide.sources.schemas import BIGINT, STORED_TABLES, STRING, Table, columns
 from skilltide.sources.store import Store
-from skilltide.workspace import materialize
+from skilltide.workspace import materialize, scratch_tables
 
 REFUSED_INSERTS = Table(
     "refused_inserts",
@@ -37,28 +39,31 @@ def load(store: Store, inserts: DataFrame, now: datetime) -> DataFrame:
     keep them from being appended twice.
     """
     store.create()
-    with store.update() as update:
+    with scratch_tables(store.spark) as written, store.update() as update:
         stored = {table: store.read(table) for table in STORED_TABLES}
         fresh = inserts.withColumn("fingerprint", F.xxhash64("target", "payload"))
-        if store.partitions(HANDLED_INSERTS):
-            fresh = materialize(store.not_in(HANDLED_INSERTS, fresh))
+        # As Parquet, so that each output reads only its own columns.
+        examined = written(examine(store.not_in(HANDLED_INSERTS, fresh), STORED_TABLES, now))
         reasons = F.sort_array(F.collect_list(F.struct("rule", "column_name"))).alias("reasons")
-        refusals = violations(fresh, stored).groupBy("insert_id").agg(reasons)
-        screened = materialize(fresh.join(refusals, "insert_id", "left"))
-        before = materialize(_row_counts(store, "rows_before"))
+        refusals = written(broken_rules(examined, stored).groupBy("insert_id").agg(reasons))
+        accepted = not_matching(examined, refusals.select("insert_id"))
+        refused = matching(examined, refusals.select("insert_id")).join(refusals, "insert_id")
 
         for table in STORED_TABLES:
-            update.append(table, rows_for(screened.where(F.col("reasons").isNull()), table, now))
-        update.append(REFUSED_INSERTS, screened.where(F.col("reasons").isNotNull()))
-        update.append(HANDLED_INSERTS, screened)
+            update.append(table, rows_for(accepted, table))
+        update.append(REFUSED_INSERTS, refused)
+        update.append(HANDLED_INSERTS, examined)
 
-    outcome = screened.groupBy(F.col("target").alias("table_name")).agg(
-        F.count("*").alias("offered"), F.count("reasons").alias("rejected")
-    )
-    report = before.join(outcome, "table_name", "left").fillna(0)
-    return materialize(report.join(_row_counts(store, "rows_after"), "table_name"))
+        verdicts = examined.join(refusals, "insert_id", "left")
+        outcome = verdicts.groupBy(F.col("target").alias("table_name")).agg(
+            F.count("*").alias("offered"), F.count("reasons").alias("rejected")
+        )
+        report = _row_counts(stored, "rows_before").join(outcome, "table_name", "left")
+        report = materialize(report.fillna(0))
 
+    stored = {table: store.read(table) for table in STORED_TABLES}
+    return materialize(report.join(_row_counts(stored, "rows_after"), "table_name"))
 
-def _row_counts(store: Store, name: str) -> DataFrame:
-    counts = row_counts({table.name: store.read(table) for table in STORED_TABLES})
-    return counts.toDF("table_name", name)
+
+def _row_counts(stored: Mapping[Table, DataFrame], name: str) -> DataFrame:
+    return row_counts({table.name: rows for table, rows in stored.items()}).toDF("table_name", name)
