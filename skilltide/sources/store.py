@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,7 +232,8 @@ class Update:
         if regroup:
             rows = _regrouped(table, rows)
         target = staging.Target(location, rows.schema.jsonValue(), grain.value, list(replaces))
-        check = partial(require_constraints, table) if checked else None
+        has_rules = table.required or table.unique
+        check = partial(require_constraints, table) if checked and has_rules else None
         self.outputs.append(staging.Output(rows, target, check))
 
 
@@ -255,14 +257,22 @@ def _regrouped(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def require_constraints(table: Table, rows: DataFrame) -> None:
-    """Raise :class:`ConstraintError` if ``rows`` break a NOT NULL or UNIQUE rule of ``table``."""
-    breaches = [
-        rows.where(F.col(column).isNull()).select(F.lit(f"{column} is null"))
-        for column in table.required
-    ]
+    """Raise :class:`ConstraintError` if ``rows`` break a NOT NULL or UNIQUE rule of ``table``.
+
+    One scan checks all rules: a missing value is allowed no row, and a key value one.
+    """
+
+    def claim(applies: Column, breach: str, key: Sequence[str] = ()) -> Column:
+        value = F.array(*(F.col(column).cast("string") for column in key)).alias("value")
+        return F.when(applies, F.struct(F.lit(breach).alias("breach"), value))
+
+    claims = [claim(F.isnull(column), f"{column} is null") for column in table.required]
     for key in table.unique:
-        groups = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("copies"))
-        breaches.append(groups.where("copies > 1").select(F.lit(f"{', '.join(key)} is repeated")))
-    breach = reduce(DataFrame.union, breaches).first() if breaches else None
-    if breach:
-        raise ConstraintError(f"{table.name}: {breach[0]}")
+        is_complete = reduce(and_, map(F.isnotnull, key))
+        claims.append(claim(is_complete, f"{', '.join(key)} is repeated", key))
+    if not claims:
+        return
+    made = rows.select(F.inline(F.array(*claims))).where(F.isnotnull("breach"))
+    excess = made.groupBy("breach", "value").count().where("count > least(size(value), 1)")
+    if breach := excess.agg(F.min("breach")).collect()[0][0]:
+        raise ConstraintError(f"{table.name}: {breach}")
