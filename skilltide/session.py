@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A year of daily partitions is listed by a few tasks, not by one for each day.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # On plain and mounted disks, Parquet's own checksums stand in for a second file beside each.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.parquet.page.verify-checksum.enabled": "true",
     # Sketches are kept for a few hundred groups per task; the default sorts the input beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Generated code is compiled once, and not again for every stream or after a few queries.
