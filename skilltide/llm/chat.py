@@ -5,12 +5,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.llm.chat_template import INSTRUCT, ChatTemplate, Turn
 from skilltide.llm.tasks import map_rows
 from skilltide.llm.words import whole_text
+from skilltide.operators.joins import matching, not_matching, unused_name
+from skilltide.workspace import materialize
 
 SECTION_TURNS = 256
 PART_CHARS = 1 << 20
@@ -53,7 +55,7 @@ def format_conversations(
 
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
-        F.expr(f"turn div {int(section_turns)}").alias("section"),
+        _section(section_turns).alias("section"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text(),
@@ -83,6 +85,27 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT)
     return map_rows(formatted.select(*_FORMATTED.names), parsed, _PARSED)
 
 
+def short_and_long(
+    turns: DataFrame, section_turns: int = SECTION_TURNS
+) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that lie in one section, and those of all others.
+
+    One task formats a short conversation, into consecutive rows. So work that needs a whole
+    conversation in order has to move only the long ones again. Nothing but ids is shuffled here.
+    """
+    key = unused_name("conversation", turns)
+    # Inside a struct, a null id equals itself.
+    keyed = turns.withColumn(key, F.struct("conv_id"))
+    section = F.coalesce(_section(section_turns), F.lit(2**63 - 1))
+    extents = keyed.groupBy(key).agg((F.min(section) < F.max(section)).alias("is_long"))
+    long = materialize(extents.where("is_long").select(key))
+    return not_matching(keyed, long).drop(key), matching(keyed, long).drop(key)
+
+
+def _section(section_turns: int) -> Column:
+    return F.expr(f"turn div {int(section_turns)}")
+
+
 def _parts(rows: Iterable[dict], part_chars: int) -> Iterator[list[Turn]]:
     part, size = [], 0
     for row in rows:

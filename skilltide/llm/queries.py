@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -78,11 +79,15 @@ def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read them back: digests of their turns and of their masked text.
 
-    A digest takes its input in order, so one task streams through all parts of a conversation.
+    A digest takes its input in order. A short conversation is digested where it was formatted. A
+    long one is formatted and parsed by many tasks, and one then streams through its parts.
     """
-    formatted = chat.format_conversations(turns).repartition("conv_id")
-    in_order = formatted.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return map_rows(chat.parse_conversations(in_order), _digest_parts, _CONVERSATION_DIGESTS)
+    formatted = map(chat.format_conversations, chat.short_and_long(turns))
+    short, long = map(chat.parse_conversations, formatted)
+    order = ("conv_id", F.asc_nulls_last("section"), "part")
+    gathered = long.repartition("conv_id").sortWithinPartitions(*order)
+    digests = partial(map_rows, work=_digest_parts, schema=_CONVERSATION_DIGESTS)
+    return digests(short).union(digests(gathered))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

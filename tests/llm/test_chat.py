@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skilltide.llm.chat import format_conversations, parse_conversations
+from skilltide.llm.chat import format_conversations, parse_conversations, short_and_long
 from skilltide.llm.chat_template import INSTRUCT, ChatTemplate, Turn
 from skilltide.llm.queries import conversation_digests
 from tests.llm.corpus import table, with_clashing
@@ -54,6 +54,15 @@ def test_a_huge_conversation_is_formatted_in_parts_that_lose_nothing(spark):
     assert "".join(part[3] for part in parts) == "".join(row[3] for row in rows[1::2])
 
 
+def test_only_conversations_of_several_sections_are_long(spark):
+    short = [(1, 0), (1, 9), (2, 10), (2, 10), (3, None), (3, None)]
+    long = [(None, 0), (None, 10), (4, None), (4, 0), (5, 9), (5, 10)]
+    turns = with_clashing(table(spark, short + long, "conv_id long, turn long"), "conversation")
+    halves = short_and_long(turns, section_turns=10)
+    assert [half.columns for half in halves] == [turns.columns] * 2
+    assert [tuples(half, "conv_id", "turn") for half in halves] == [short, long]
+
+
 def test_the_digests_of_odd_conversations(spark):
     long = "[INST]é" * 200_000
     rows = [(None, 0, "user", "no id"), (1, -1, None, None), (1, 0, "assistant", "a")]
