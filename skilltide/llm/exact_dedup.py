@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skilltide.llm.tasks import Batches, map_batches, map_groups, run_starts
 from skilltide.llm.words import whole_text
-from skilltide.operators.joins import lookup, unused_name
+from skilltide.operators.joins import lookup, matching, unused_name
 from skilltide.workspace import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -70,17 +70,22 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each text, with all its columns, as :func:`exact_duplicates` decides.
 
-    If the row that stays is repeated, it stays once.
+    If the row that stays is repeated, it stays once. The winners of groups are picked out by id,
+    so no other text is hashed or moved to find them.
     """
     repeated = _repeated_texts(_fingerprints(docs, text), keep, fan_in)
     fingerprint, keep_id, size = (unused_name(name, docs) for name in repeated.columns)
-    marked = lookup(
-        docs.withColumn(fingerprint, _fingerprint(text)),
-        repeated.toDF(fingerprint, keep_id, size),
-        fingerprint,
-    )
-    winners = marked.where(F.isnotnull(size) & F.col(keep_id).eqNullSafe(F.col("doc_id")))
-    kept = marked.where(F.isnull(size)).unionByName(winners.dropDuplicates([fingerprint]))
+    groups = repeated.toDF(fingerprint, keep_id, size)
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn(fingerprint, _fingerprint(text)), groups, fingerprint)
+
+    # Inside a struct, a null id equals itself.
+    winning_ids = repeated.select(F.struct("keep_id").alias(keep_id)).distinct()
+    keyed = docs.withColumn(keep_id, F.struct(F.col("doc_id").cast("long").alias("keep_id")))
+    contenders = marked(matching(keyed, winning_ids).drop(keep_id))
+    winners = contenders.where(F.isnotnull(size) & F.col(keep_id).eqNullSafe(F.col("doc_id")))
+    kept = marked(docs).where(F.isnull(size)).unionByName(winners.dropDuplicates([fingerprint]))
     return kept.drop(fingerprint, keep_id, size)
 
 
