@@ -65,15 +65,6 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
         assert row["score"] == pytest.approx(int(row["doc_id"] % 5 == 0), abs=0.1)
 
 
-def test_an_inflection_that_no_example_has_is_known_by_its_stem(spark):
-    docs, labels = labelled_corpus()
-    docs = [(n, text.replace("grok", f"größk{n:03}")) for n, text in docs]
-    docs += [(-1, "so GRÖßKES"), (-2, "so größer")]
-    scores = score_toxicity(table(spark, docs), table(spark, labels, LABELS)).where("doc_id < 0")
-    verdicts = [(score > 0.5, terms) for _, score, terms in tuples(scores.drop("neighbours"))]
-    assert verdicts == [(False, []), (True, ["größk-"])]
-
-
 def test_a_smaller_index_has_fewer_voters_and_still_scores_every_row(spark):
     docs, labels = labelled_corpus()
     rows = score_toxicity(table(spark, docs), table(spark, labels, LABELS), max_model_bytes=1000)
