@@ -58,8 +58,8 @@ def score_toxicity(
 
     ``labels`` has ``(doc_id, toxic)`` for some of them. ``max_examples`` of these at most are used,
     chosen by hash, and of those as many as make an index of ``max_model_bytes``. ``terms`` and
-    ``neighbours`` are the evidence: what was matched, stems ending in a hyphen, and the examples
-    that voted. A score depends on nothing of its row but the whole text.
+    ``neighbours`` are the evidence: the words that were matched, and the examples that voted.
+    A score depends on nothing of its row but the whole text.
 
     A null or empty text, like any without a telling term, has no neighbours and scores what such
     examples suggest. Ties between neighbours go to the smaller id. A null label, or one without an
