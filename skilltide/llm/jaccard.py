@@ -28,7 +28,7 @@ from skilltide.llm.divide_skip import InvertedIndex
 from skilltide.llm.shingles import shingle_sets
 from skilltide.llm.tasks import Batches, as_lists, chunks, map_batches, map_groups
 from skilltide.llm.words import ids_and_texts
-from skilltide.operators.graphs import connected_components
+from skilltide.operators.graphs import both_ways, connected_components
 from skilltide.operators.joins import (
     broadcast_if_small,
     lookup,
@@ -59,6 +59,22 @@ class SimilarPairs(NamedTuple):
     members: DataFrame
     pairs: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``: the number of other documents that each one links with.
+
+        Copies link with each other and with all copies of their partners. They are counted by the
+        sizes of their classes, never expanded into pairs. A document without words has no links.
+        """
+        classes = self.members.where(F.col("n_shingles") > 0).groupBy("representative_id").count()
+        classes = materialize(classes.toDF("neighbour", "documents"))
+        partners = lookup(both_ways(self.pairs.select("a", "b")), classes, "neighbour")
+        own_copies = classes.select("neighbour", F.col("documents") - 1)
+        linked = partners.select("node", "documents").union(own_copies)
+        totals = linked.groupBy(F.col("node").alias("representative_id"))
+        totals = materialize(totals.agg(F.sum("documents").alias("n_links")))
+        counted = lookup(self.members, totals, "representative_id")
+        return counted.select(*self.members.columns, F.zeroifnull("n_links").alias("n_links"))
+
 
 def near_duplicate_groups(
     docs: DataFrame,

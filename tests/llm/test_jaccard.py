@@ -88,6 +88,15 @@ def test_every_pair_of_different_sets(spark):
     assert tuples(pairs, "a", "b", "overlap") == all_links(different, "0.8")
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(spark):
+    texts = [text for _, text in edited_corpus(1)[::4]]
+    rows = list(enumerate([*texts, *texts[::3], *[texts[0]] * 60, None, "", " "]))
+    sets = {doc_id: shingles(text, 5) for doc_id, text in rows}
+    links = Counter(end for link in all_links(sets, "0.8") for end in link[:2])
+    counted = similar_pairs(table(spark, rows)).link_counts()
+    assert tuples(counted, "doc_id", "n_links") == [(doc_id, links[doc_id]) for doc_id in sets]
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     words, long = [f"w{n}" for n in range(23)], prose(random.Random(0), 200_000)
     rows = [(1, None), (2, ""), (3, " \t"), (4, " \t"), (5, "A b"), (6, " a\vB\n"), (7, "a\u00a0b")]
