@@ -30,7 +30,7 @@ MAX_EXAMPLES = 50_000
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 THRESHOLD = 0.3
 
-# A term counts if it is this many times as common in toxic examples as in clean ones, and if its
+# A term counts if it is this many times as frequent in toxic examples as in clean ones, and if its
 # G statistic exceeds this many times the logarithm of the number of examples.
 _LEAST_LIFT = 10
 _SIGNIFICANCE = 2
@@ -193,30 +193,38 @@ def _labelled(rows: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(texts: DataFrame, examples: DataFrame, max_bytes: int) -> pa.StringArray:
-    """The terms that are much more common in toxic examples, beyond what chance explains."""
+    """The terms that are much more frequent in toxic examples, beyond what chance explains.
+
+    This is Dunning's log-likelihood test on occurrences. Counting documents instead would favour
+    whatever long texts happen to contain, and overlook a term that a few texts are full of.
+    """
 
     def frequencies(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            spellings, terms, _ = _term_counts(split_words(chunk["text"]))
-            toxic = np.bincount(terms.filter(chunk["toxic"]).flatten(), minlength=len(spellings))
-            clean = np.bincount(terms.flatten(), minlength=len(spellings)) - toxic
-            yield pa.record_batch([spellings, toxic, clean], ["term", "toxic", "clean"])
+            spellings, terms, counts = _term_counts(split_words(chunk["text"]))
+            is_toxic = np.asarray(chunk["toxic"].take(pc.list_parent_indices(terms)))
+            terms, counts = terms.flatten().to_numpy(), counts.flatten().to_numpy()
+            sums = (np.bincount(terms, counts * of, len(spellings)) for of in (is_toxic, ~is_toxic))
+            columns = [spellings, *(occurrences.astype(np.int64) for occurrences in sums)]
+            yield pa.record_batch(columns, ["term", "toxic", "clean"])
 
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     labelled = _labelled(texts.select("*", _digest()), examples).select("text", "toxic").distinct()
     terms = map_batches(labelled, frequencies, "term string, toxic long, clean long")
-    terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    terms = terms.rollup("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    terms = materialize(terms.where(F.col("toxic") > 0))
+    totals = terms.where(F.isnull("term")).drop("term").collect()
+    toxic, clean = map(float, totals[0] if totals else (0, 0))
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
 
     having = (F.col("toxic"), F.col("clean"))
-    overall = (F.lit(toxic), F.lit(total - toxic))
+    overall = (F.lit(toxic), F.lit(clean))
     lacking = [everyone - some for everyone, some in zip(overall, having)]
     g = 2 * (log_likelihood(*having) + log_likelihood(*lacking) - log_likelihood(*overall))
-    has_lift = F.col("toxic") * (total - toxic) >= _LEAST_LIFT * F.col("clean") * toxic
-    telling = terms.where(has_lift & (g > _SIGNIFICANCE * math.log(max(total, 2))))
-    telling = materialize(telling.select("term"))
+    has_lift = F.col("toxic") * clean >= _LEAST_LIFT * toxic * F.col("clean")
+    is_significant = g > _SIGNIFICANCE * math.log(max(examples.count(), 2))
+    telling = terms.where(has_lift & is_significant).select("term")
     size = telling.agg(F.sum(F.octet_length("term") + 4)).first()[0] or 0
     if size > max_bytes:
         raise ValueError(f"the examples' telling terms take {size} bytes; lower max_examples")

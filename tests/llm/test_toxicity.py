@@ -65,6 +65,16 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
         assert row["score"] == pytest.approx(int(row["doc_id"] % 5 == 0), abs=0.1)
 
 
+def test_a_repeated_rare_insult_is_learnt_but_not_a_stray_word_of_long_texts(spark):
+    (docs, labels), rng = labelled_corpus(), random.Random(1)
+    long = [(n, " ".join([*prose(rng, 5000, 200), "zib", "stray"])) for n in range(1000, 1005)]
+    examples = [*long, (1005, "w1 blorp " * 40)]
+    labels += [(doc_id, 1) for doc_id, _ in examples]
+    rows = table(spark, [*docs, *examples, (-1, "w2 blorp"), (-2, "w2 stray")])
+    scored = score_toxicity(rows, table(spark, labels, LABELS)).where("doc_id < 0")
+    assert {row["doc_id"]: row["terms"] for row in records(scored)} == {-1: ["blorp"], -2: []}
+
+
 def test_a_smaller_index_has_fewer_voters_and_still_scores_every_row(spark):
     docs, labels = labelled_corpus()
     rows = score_toxicity(table(spark, docs), table(spark, labels, LABELS), max_model_bytes=1000)
