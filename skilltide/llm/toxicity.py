@@ -179,13 +179,21 @@ def _digest() -> Column:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``(digest, doc_id, toxic)`` for each different text of a bounded sample of the labels."""
+    """``(digest, doc_id, repeats, toxic)`` for each different text of a bounded sample of labels.
+
+    ``repeats`` is the number of rows with that id and text.
+    """
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = labels.join(texts.select("doc_id"), "doc_id", "semi")
     sample = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = texts.join(F.broadcast(sample), "doc_id").groupBy(_digest())
-    return materialize(labelled.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
+    rows = texts.join(F.broadcast(sample), "doc_id").groupBy(_digest(), "doc_id", "toxic").count()
+    different = rows.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("count", "doc_id").alias("repeats"),
+        F.max("toxic").alias("toxic"),
+    )
+    return materialize(different)
 
 
 def _labelled(rows: DataFrame, examples: DataFrame) -> DataFrame:
@@ -197,23 +205,27 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, max_bytes: int) -> pa.
 
     This is Dunning's log-likelihood test on occurrences. Counting documents instead would favour
     whatever long texts happen to contain, and overlook a term that a few texts are full of.
+    Repeated rows share one example's weight, so no text is shuffled to remove them.
     """
 
     def frequencies(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             spellings, terms, counts = _term_counts(split_words(chunk["text"]))
-            is_toxic = np.asarray(chunk["toxic"].take(pc.list_parent_indices(terms)))
-            terms, counts = terms.flatten().to_numpy(), counts.flatten().to_numpy()
-            sums = (np.bincount(terms, counts * of, len(spellings)) for of in (is_toxic, ~is_toxic))
-            columns = [spellings, *(occurrences.astype(np.int64) for occurrences in sums)]
-            yield pa.record_batch(columns, ["term", "toxic", "clean"])
-
-    labelled = _labelled(texts.select("*", _digest()), examples).select("text", "toxic").distinct()
-    terms = map_batches(labelled, frequencies, "term string, toxic long, clean long")
-    terms = terms.rollup("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+            owners = chunk.select(["toxic", "repeats"]).take(pc.list_parent_indices(terms))
+            is_toxic, numbers = np.asarray(owners["toxic"]), terms.flatten().to_numpy()
+            weights = counts.flatten().to_numpy() / owners["repeats"].to_numpy()
+            toxic, clean = (
+                np.bincount(numbers, weights * is_counted, len(spellings)).astype(float)
+                for is_counted in (is_toxic, ~is_toxic)
+            )
+            yield pa.record_batch([spellings, toxic, clean], ["term", "toxic", "clean"])
+
+    labelled = _labelled(texts.select("*", _digest()), examples).select("text", "toxic", "repeats")
+    terms = map_batches(labelled, frequencies, "term string, toxic double, clean double")
+    terms = terms.rollup("term").agg(*(F.round(F.sum(n)).alias(n) for n in ("toxic", "clean")))
     terms = materialize(terms.where(F.col("toxic") > 0))
     totals = terms.where(F.isnull("term")).drop("term").collect()
-    toxic, clean = map(float, totals[0] if totals else (0, 0))
+    toxic, clean = totals[0] if totals else (0.0, 0.0)
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)

@@ -68,9 +68,10 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
 def test_a_repeated_rare_insult_is_learnt_but_not_a_stray_word_of_long_texts(spark):
     (docs, labels), rng = labelled_corpus(), random.Random(1)
     long = [(n, " ".join([*prose(rng, 5000, 200), "zib", "stray"])) for n in range(1000, 1005)]
-    examples = [*long, (1005, "w1 blorp " * 40)]
+    once = (1006, "zib stray")
+    examples = [*long, (1005, "w1 blorp " * 40), once]
     labels += [(doc_id, 1) for doc_id, _ in examples]
-    rows = table(spark, [*docs, *examples, (-1, "w2 blorp"), (-2, "w2 stray")])
+    rows = table(spark, [*docs, *examples, *[once] * 50, (-1, "w2 blorp"), (-2, "w2 stray")])
     scored = score_toxicity(rows, table(spark, labels, LABELS)).where("doc_id < 0")
     assert {row["doc_id"]: row["terms"] for row in records(scored)} == {-1: ["blorp"], -2: []}
 
