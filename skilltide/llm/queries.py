@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skilltide.llm import bpe, chat, mixing, toxicity, warc
+from skilltide.llm import bpe, chat, mixing, toxicity, url_filter, warc
+from skilltide.llm.collocations import mine_collocations, top_collocations
+from skilltide.llm.conversation_repair import FIGURES, repair_conversations
 from skilltide.llm.exact_dedup import exact_duplicates
 from skilltide.llm.jaccard import near_duplicate_groups
 from skilltide.llm.tasks import map_rows
@@ -25,6 +27,8 @@ from skilltide.workspace import materialize, new_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
 _CONVERSATION_DIGESTS = pa.schema(
     {
@@ -36,6 +40,13 @@ _CONVERSATION_DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_REPAIR_AUDITS = pa.schema(
+    {
+        **dict.fromkeys(("conv_id", *FIGURES), pa.int64()),
+        "audit": pa.string(),
+        "repaired_sha256": pa.string(),
+    }
+)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -163,6 +174,54 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, folder, "documents"), keep="largest")
 
 
+def repair_audits(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """Repair conversations: the faults, edits and digest of each ``conv_id`` that is ``expected``.
+
+    One that has no turns needs no edits. A long one is repaired by many tasks, and one then streams
+    through its sections, since a digest takes its input in order.
+    """
+    whole, sections = repair_conversations(turns)
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    short = whole.select("conv_id", *FIGURES, "audit", F.sha2(F.array_join(lines, "\n"), 256))
+    gathered = sections.repartition("conv_id").sortWithinPartitions("conv_id", "section")
+    audits = map_rows(gathered, _audit_sections, _REPAIR_AUDITS).union(short)
+    ids = expected.select(F.col("conv_id").alias("id")).distinct()
+    listed = ids.join(audits, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+    listed = listed.fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+    return listed.fillna(0, FIGURES).withColumn("conv_id", F.col("id")).drop("id")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the URL of every page, with its host as written. What no rule fits is allowed."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet").select("page_id", "url")
+    rules = url_filter.rule_table(spark, ALLOWED_URLS, BLOCKED_URLS)
+    return url_filter.judge_urls(pages, rules, bare_hosts=False).drop("url")
+
+
+def leading_collocations(spark: SparkSession, folder: str, limit: int = 2000) -> DataFrame:
+    """Each language's strongest phrases of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at the weakest cut, and ``n`` all words.
+    """
+    found = mine_collocations(read_corpus_table(spark, folder, "documents"))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "words": "n"}
+    best = top_collocations(found, limit).withColumnsRenamed(counts)
+    return best.select("lang", "rank", "phrase", *counts.values(), "score")
+
+
+def _audit_sections(sections: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, own in groupby(sections, itemgetter("conv_id")):
+        totals, audits, digest, separator = dict.fromkeys(FIGURES, 0), [], hashlib.sha256(), ""
+        for section in own:
+            totals = {name: total + section[name] for name, total in totals.items()}
+            audits.append(section["audit"])
+            for turn in section["turns"]:
+                digest.update(f"{separator}{turn['role']}:{turn['text']}".encode())
+                separator = "\n"
+        outcome = {"audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+        yield {"conv_id": conv_id, **totals, **outcome}
+
+
 def _digest_parts(parts: Iterable[dict]) -> Iterator[dict]:
     for conv_id, own in groupby(parts, itemgetter("conv_id")):
         said, masked = hashlib.sha256(), hashlib.sha256()

@@ -19,18 +19,19 @@ def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     spellings = words.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes]
-    runs, offsets = _hash_runs(hashes, width), words.offsets.tolist()
+    runs, offsets = hash_runs(hashes, width), words.offsets.tolist()
     sets = []
     for start, stop in zip(offsets, offsets[1:]):
         if stop - start >= width:
             shingles = np.sort(runs[start : stop - width + 1])
             sets.append(shingles[run_starts(shingles)])
         else:
-            sets.append(_hash_runs(hashes[start:stop], max(stop - start, 1)))
+            sets.append(hash_runs(hashes[start:stop], max(stop - start, 1)))
     return sets
 
 
-def _hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each ``width`` consecutive hashes."""
     runs = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for place in range(width):
         runs += hashes[place : place + len(runs)]

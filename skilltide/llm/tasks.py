@@ -10,8 +10,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 import skilltide
 from skilltide.sources.files import Location
@@ -32,6 +33,14 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def batch_function(
+    spark: SparkSession, work: Callable[..., pa.Array], result: pa.DataType
+) -> Callable[..., Column]:
+    """``work`` on Arrow arrays as a function of columns. The rest of a row stays in the JVM."""
+    _supply_library(spark)
+    return F.arrow_udf(work, from_arrow_type(result))
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

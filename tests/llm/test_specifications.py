@@ -9,7 +9,15 @@ from tests.support import assert_same_rows, sample_tables
 
 
 @pytest.mark.parametrize(
-    "name", ["exact_copies", "jaccard_components", "nearest_vectors", "warc_round_trip"]
+    "name",
+    [
+        "exact_copies",
+        "jaccard_components",
+        "leading_collocations",
+        "nearest_vectors",
+        "url_verdicts",
+        "warc_round_trip",
+    ],
 )
 def test_on_the_sample_tables(spark, name):
     folder = sample_tables("sf0.01")
