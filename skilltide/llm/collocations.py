@@ -95,7 +95,8 @@ def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
     """
 
     def best(rows: DataFrame, *within: Column) -> DataFrame:
-        order = Window.partitionBy("lang", *within).orderBy(F.desc("score"), F.desc("count"), "phrase")
+        group = Window.partitionBy("lang", *within)
+        order = group.orderBy(F.desc("score"), F.desc("count"), "phrase")
         ranked = rows.withColumn("rank", F.row_number().over(order).cast("long"))
         return ranked.where(F.col("rank") <= limit)
 
@@ -161,7 +162,7 @@ def _summaries(entries: DataFrame, candidates: DataFrame, min_count: int) -> Dat
 
 
 def _with_parts(candidates: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add ``parts``, a map to the summaries of the empty phrase, the whole, and every cut's sides."""
+    """Add ``parts``, a map to the summaries of the empty phrase, the whole and each cut's sides."""
     cuts = F.transform(F.sequence(F.lit(0), _length() - 1), lambda words: F.array(*_cut(words)))
     asking = candidates.withColumn("part", F.explode(F.array_distinct(F.flatten(cuts))))
     found = lookup(asking, summaries, "lang", "part").groupBy(*candidates.columns)
@@ -175,8 +176,8 @@ def _length() -> Column:
 
 def _cut(words: Column) -> list[Column]:
     """The first ``words`` of the phrase, and the rest of it."""
-    phrase, space = F.col("phrase"), F.lit(" ")
-    return [F.call_function("substring_index", phrase, space, n) for n in (words, words - _length())]
+    phrase, space, ends = F.col("phrase"), F.lit(" "), (words, words - _length())
+    return [F.call_function("substring_index", phrase, space, end) for end in ends]
 
 
 def _exact(count: Column) -> Column:

@@ -48,7 +48,7 @@ _REPAIRED = pa.schema(
 
 
 class Repairs(NamedTuple):
-    """Rows of ``(conv_id, section, gaps, blank, duplicate, truncated, illegal, cost, audit, turns)``.
+    """``(conv_id, section, gaps, blank, duplicate, truncated, illegal, cost, audit, turns)``.
 
     ``whole`` has one for each short conversation, and ``sections`` several for each long one,
     numbered from 0. Their figures add up, and their audits and turns follow one another.
@@ -75,7 +75,7 @@ class Repairs(NamedTuple):
 
 
 def repair_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -> Repairs:
-    """Make rows of ``(conv_id, turn, role, text)`` an optional system turn and then whole exchanges.
+    """Make rows of ``(conv_id, turn, role, text)`` whole exchanges, after any system turn.
 
     A turn has the first of these faults that applies: it is *blank*, it is a *duplicate* of an
     earlier role and text, or it is *truncated*, with no ``.``, ``!`` or ``?`` at its end. ``gaps``

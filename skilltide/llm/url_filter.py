@@ -68,7 +68,7 @@ class RuleTrie:
 def rule_table(
     spark: SparkSession, allow: Iterable[str] = (), block: Iterable[str] = ()
 ) -> DataFrame:
-    """``(host, path, verdict)`` for a few entries such as ``example.org`` or ``example.org/ads/``."""
+    """``(host, path, verdict)`` for entries such as ``example.org`` or ``example.org/ads/``."""
     listed = [(entry, ALLOW) for entry in allow] + [(entry, BLOCK) for entry in block]
     return _as_rules(spark.createDataFrame(pa.Table.from_struct_array(pa.array(listed, _MATCH))))
 
@@ -86,7 +86,7 @@ def judge_urls(
     bare_hosts: bool = True,
     max_trie_bytes: int = MAX_TRIE_BYTES,
 ) -> DataFrame:
-    """Add to each row the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has ``(host, path, verdict)``. One fits its host and all subdomains, where the path
     begins with its own. The longest wins; of equally long ones a block, and then the longer host.
@@ -127,9 +127,10 @@ def _with_judgement(
     rules = rules.where((F.col("host") != "") & F.isnotnull("verdict"))
     rules = rules.select(_lowered("host"), F.coalesce("path", F.lit("")), "verdict")
     rules = rules.toDF("host", "path", "verdict")
-    labels, segments = F.size(F.split("host", r"\.")), F.size(F.split("path", "/"))
+    labels = F.size(F.split("host", r"\."))
+    entries = labels + F.size(F.split("path", "/")) + 1
     size, most_labels, is_misspelled = rules.agg(
-        F.sum(2 * F.octet_length(F.concat("host", "path")) + _ENTRY_BYTES * (labels + segments + 1)),
+        F.sum(2 * F.octet_length(F.concat("host", "path")) + _ENTRY_BYTES * entries),
         F.max(labels),
         F.bool_or(~F.col("verdict").isin(*VERDICTS)),
     ).first()
@@ -166,16 +167,17 @@ def _joined_matches(addresses: DataFrame, rules: DataFrame, most_labels: int) ->
     """
     rules = materialize(rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
     lengths = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
-    host, path = F.col("address.host"), F.col("address.path")
+    host, path, dot = F.col("address.host"), F.col("address.path"), F.lit(".")
     depths = F.sequence(F.lit(1), F.least(F.size(F.split(host, r"\.")), F.lit(most_labels)))
-    domains = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+    domains = F.transform(depths, lambda n: F.call_function("substring_index", host, dot, -n))
     asking = addresses.distinct().withColumn("host", F.explode(domains))
     known = lookup(asking, materialize(lengths), "host").withColumn("length", F.explode("lengths"))
-    stems = known.where(F.col("length") <= F.length(path)).withColumn("path", F.left(path, "length"))
-    fitting = lookup(materialize(stems.drop("lengths")), rules, "host", "path").dropna()
+    stems = known.where(F.col("length") <= F.length(path))
+    stems = materialize(stems.select("address", "host", F.left(path, "length").alias("path")))
+    fitting = lookup(stems, rules, "host", "path").dropna().groupBy("address")
     rule = F.concat("host", "path").alias("rule")
     precedence = F.struct(F.length(rule), "verdict", F.length("host"))
-    return materialize(fitting.groupBy("address").agg(F.max_by(F.struct(rule, "verdict"), precedence)))
+    return materialize(fitting.agg(F.max_by(F.struct(rule, "verdict"), precedence)))
 
 
 def _as_rules(entries: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def counted(rows: list[tuple], max_words: int, min_count: int) -> list[tuple]:
             for start in range(len(words)):
                 for stop in range(start, min(start + max_words, len(words)) + 1):
                     counts[lang, *words[start:stop]] += 1
-    candidates = {key: count for key, count in counts.items() if len(key) > 2 and count >= min_count}
+    candidates = {key: n for key, n in counts.items() if len(key) > 2 and n >= min_count}
     subsumed = {
         (lang, *words[start:stop])
         for (lang, *words), count in candidates.items()

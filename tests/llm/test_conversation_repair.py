@@ -1,4 +1,4 @@
-"""Conversation repair against a search of all edits. All turns are made up, and damaged on purpose."""
+"""Repairs against a search of all edits. All turns are made up, and damaged on purpose."""
 
 import hashlib
 import heapq
@@ -20,7 +20,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def searched(said: list[tuple]) -> tuple[int, str, tuple]:
-    """Try edits of ``(role, text, fault)`` turns by rising cost and audit until the grammar fits."""
+    """Try edits of ``(role, text, fault)`` turns, the best first, until the grammar fits."""
     waiting, seen = [(0, "", 0, ())], set()
     while True:
         cost, audit, used, output = heapq.heappop(waiting)

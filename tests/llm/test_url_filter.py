@@ -5,7 +5,13 @@ import re
 
 import pytest
 
-from skilltide.llm.url_filter import MAX_TRIE_BYTES, drop_blocked, judge_urls, read_rules, rule_table
+from skilltide.llm.url_filter import (
+    MAX_TRIE_BYTES,
+    drop_blocked,
+    judge_urls,
+    read_rules,
+    rule_table,
+)
 from tests.llm.corpus import table, with_clashing
 from tests.support import tuples
 
