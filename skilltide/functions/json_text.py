@@ -1,117 +1,127 @@
-"""JSON that Spark's parser refuses although it is valid, taken apart as text.
+"""JSON cut apart as text, so that every value stays exactly as it was sent.
 
-The parser gives up on a whole document for one repeated key, 1,000 levels of nesting, a number of
-1,000 digits or a string of 20 million characters, and it forgets how a number was spelled. These
-expressions have no such limits. They are far slower, and meant for the rare document that needs it.
+Spark's JSON types forget how a number was spelled, and give up on a whole document for one repeated
+key or one value beyond their limits. So its reader only checks the syntax here. A text that is
+known to be valid is then cut in one pass, by patterns that merely match quotes and brackets.
+
+A pattern follows brackets to a fixed depth. In the rare text that is deeper, the inner ones are
+masked by control characters, which valid JSON cannot contain. :func:`as_sent` restores them.
 """
 
-import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.functions.json_values import loses_spelling
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Options with which Spark's reader takes all of standard JSON and nothing else.
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
 
-_SPACE = r"[ \t\r\n]"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_TOKEN = rf"{_STRING}|{_NUMBER}|true|false|null|[\[\]{{}},:]"
-# Part of a string's content that ends neither inside an escape nor between two surrogates.
-_STRING_PART = r"(?:[^\\]|\\u[dD][89abAB]..\\u....|\\u....|\\.){1,1000000}+"
+_DEPTH = 6
+_BRACKETS, _MASKS = "[{]}", "\x01\x02\x03\x04"
+_SEPARATOR = "\x1e"
+_BETWEEN_BRACKETS = rf'[^"\[\]{{}}]++|{STRING}'
+_CONTAINER = "|".join([rf"[\[{{](?:{_BETWEEN_BRACKETS}"] * _DEPTH) + r")*+[\]}]" * _DEPTH
+_VALUE = rf"{STRING}|[\w.+-]++|{_CONTAINER}"
+# The next element of an array, or else its closing bracket with any further text.
+_ELEMENT = rf"\G(?:\A\s*+\[|(?!\A)[\s,]*+)\s*+({_VALUE}|\]\s*+,(?s:.*+))"
+_NEXT_VALID_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+# Drawn anew by each process, so that no input can contain it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
-# The syntax is checked on a stack, written newest first, of punctuation, "s" for a string, "v" for
-# any other value and "+" for the members up to a comma.
-_CLOSED_CONTAINER = r"^(?:\](?:[sv]\+?)?\[|\}(?:[sv]:s\+?)?\{)"
-_ENDED_MEMBER = r"^,[sv](?:\+?(?=\[)|:s\+?(?=\{))"
-_AT_TOP_LEVEL = r"^[^\[{]{0,4}.$"
 
-# Stands for a value that no VARIANT can hold. Like that value, it is neither blank nor text.
-_OPAQUE = "[[]]"
-_LARGEST_VARIANT_BYTES = 100 * 1024 * 1024
+def elements(text: Column) -> Column:
+    """The texts of an array's elements, or null unless the whole ``text`` is one JSON array."""
 
+    def unless_continued(found: Column) -> Column:
+        is_continued = F.get(found, F.size(found) - 1).startswith("]")
+        return F.when(~is_continued.eqNullSafe(True), found)
 
-def members(text: Column, opener: str) -> Column:
-    """The texts of an array's elements, or of an object's keys and values in turn.
+    found = F.regexp_extract_all(checked(text), F.lit(_ELEMENT), 1)
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("["), _let(found, unless_continued))
 
-    The result is null unless the whole ``text`` is one valid container that ``opener`` opens.
-    """
-    is_made_of_tokens = text.rlike(rf"\A{_SPACE}*+{re.escape(opener)}(?:{_SPACE}|{_TOKEN})*+\z")
-    return F.when(is_made_of_tokens, _let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _split))
 
+class Fields:
+    """Some keys of JSON objects, all read in one pass. Of repeated keys the last counts."""
 
-def fields(text: Column, as_written: Sequence[str] = ()) -> Column:
-    """An object as a map of VARIANTs, or null if it is none. Of repeated keys the last counts.
+    def __init__(self, *keys: str):
+        self._places = {key: place for place, key in enumerate(dict.fromkeys(keys), 1)}
+        named = "".join(rf'"{_spellings(key)}"[\s:]++({_VALUE})|' for key in self._places)
+        member = rf"{named}{STRING}[\s:]++(?:{_VALUE})"
+        self._object = rf"\A\s*+\{{(?:[\s,]*+(?:{member}))*+\s*+\}}\s*+\z"
 
-    Under the keys ``as_written``, a value that parsing would alter or refuse becomes its own text.
-    """
+    def read(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add the column ``fields``, from one of the :func:`elements` or a :func:`checked` text."""
+        values = "".join(f"{_SEPARATOR}${place}" for place in self._places.values())
+        found = F.split(F.regexp_replace(text, self._object, values), _SEPARATOR)
+        # As a generator this runs once; the optimizer would copy a plain column into every filter.
+        return rows.withColumn("fields", F.explode_outer(F.array(found)))
 
-    def with_entry(found: Column, entry: Column) -> Column:
-        others = F.map_filter(found, lambda key, _: key != entry[0])
-        return F.map_concat(others, F.create_map(entry[0], entry[1]))
+    @property
+    def is_object(self) -> Column:
+        """Whether the text that was read is one JSON object."""
+        return F.get("fields", 1).isNotNull()
 
-    def by_key(parts: Column) -> Column:
-        keys = F.filter(parts, lambda _, place: place % 2 == 0)
-        entries = F.transform(keys, lambda key, place: F.array(_string(key), parts[2 * place + 1]))
-        return F.aggregate(entries, F.create_map().cast("map<string,string>"), with_entry)
+    def __getitem__(self, key: str) -> Column:
+        """The JSON text of a key's value, or null if the key is missing."""
+        value = F.get("fields", self._places[key])
+        return F.when(value != "", value)
 
-    def parsed(key: Column, value: Column) -> Column:
-        is_altered = F.coalesce(loses_spelling(F.try_parse_json(value)), ~value.startswith('"'))
-        return (
-            F.when(F.octet_length(text) > _LARGEST_VARIANT_BYTES, F.parse_json(F.lit(_OPAQUE)))
-            .when(key.isin(*as_written) & is_altered, value.cast("variant"))
-            .otherwise(_plain_value(value))
-        )
 
-    return F.transform_values(_let(members(text, "{"), by_key), parsed)
+def checked(text: Column) -> Column:
+    """A text ready to be cut, or null unless it is one JSON value up to any outermost comma."""
+    # No option lifts the reader's limit on the length of a key.
+    without_strings = F.regexp_replace(text, _NEXT_VALID_STRING, '$1""')
+    is_shallow = _is_valid(text, maxNestingDepth=str(_DEPTH + 1))
+    return F.when(is_shallow, text).when(_is_valid(without_strings), _masked(text))
 
 
-def value_of(text: Column, as_written: Sequence[str] = ()) -> Column:
-    """Valid JSON as a VARIANT. An object is read by its :func:`fields`, so none spoils another."""
-    return F.coalesce(F.to_variant_object(fields(text, as_written)), _plain_value(text))
+def as_sent(value: Column) -> Column:
+    """A value that was cut from a text, character for character as it stood there."""
+    is_masked = value.contains(_MASKS[0]) | value.contains(_MASKS[1])
+    return F.when(is_masked, F.translate(value, _MASKS, _BRACKETS)).otherwise(value)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _is_valid(text: Column, **limits: str) -> Column:
+    """The reader skips over the text, and only gets to the mark behind it if that went well."""
+    wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    return F.from_json(wrapped, f"{_END_MARK} boolean", STANDARD_JSON | limits)[_END_MARK]
+
 
+def _masked(text: Column) -> Column:
+    def step(token: Column) -> Column:
+        return F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
 
-def _split(tokens: Column) -> Column:
-    def state(stack: Column, place: Column, cuts: Column) -> Column:
-        return F.struct(stack.alias("stack"), place.alias("place"), cuts.alias("cuts"))
+    def hidden(token: Column, depth: Column) -> Column:
+        is_deep = (step(token) != 0) & (F.greatest(depth, depth - step(token)) > _DEPTH)
+        return F.when(is_deep, F.translate(token, _BRACKETS, _MASKS)).otherwise(token)
 
-    def after(before: Column, token: Column) -> Column:
-        kind = F.when(token.startswith('"'), "s").otherwise("v")
-        symbol = F.when(token.isin(*"[]{},:"), token).otherwise(kind)
-        stack = F.regexp_replace(F.concat(symbol, before["stack"]), _CLOSED_CONTAINER, "v")
-        is_cut = token.isin(",", ":") & before["stack"].rlike(_AT_TOP_LEVEL)
-        cuts = F.when(is_cut, F.array_append(before["cuts"], before["place"]))
-        stack = F.regexp_replace(stack, _ENDED_MEMBER, "+")
-        return state(stack, before["place"] + 1, cuts.otherwise(before["cuts"]))
+    def joined(tokens: Column) -> Column:
+        depths = _running_sums(F.transform(tokens, step), F.size(tokens))
+        return F.array_join(F.zip_with(tokens, depths, hidden), "")
 
-    def between(start: Column, stop: Column) -> Column:
-        return F.array_join(F.slice(tokens, start + 1, stop - start - 1), "")
+    return _let(F.regexp_extract_all(text, F.lit(f"(?:{_BETWEEN_BRACKETS})++|."), 0), joined)
 
-    def pieces(end: Column) -> Column:
-        starts, stops = F.array_prepend(end["cuts"], 1), F.array_append(end["cuts"], F.size(tokens))
-        return F.when(end["stack"] == "v", F.array_remove(F.zip_with(starts, stops, between), ""))
 
-    start = state(F.lit(""), F.lit(1), F.array().cast("array<int>"))
-    return F.aggregate(tokens, start, after, pieces)
+def _running_sums(steps: Column, size: Column) -> Column:
+    """Each pass doubles the stretch that is summed. Appending sum after sum would be quadratic."""
 
+    def doubled(sums: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, place: own + F.zeroifnull(F.get(sums, place - reach)))
 
-def _string(literal: Column) -> Column:
-    content = F.substr(literal, F.lit(2), F.length(literal) - 2)
-    parts, quote = F.regexp_extract_all(content, F.lit(_STRING_PART), 0), F.lit('"')
-    read = F.transform(parts, lambda part: F.parse_json(F.concat(quote, part, quote)))
-    return F.array_join(F.transform(read, lambda part: part.cast("string")), "")
+    return F.aggregate(F.sequence(F.lit(0), F.log2(size).cast("int")), steps, doubled)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _plain_value(text: Column) -> Column:
-    is_opaque = text.rlike(r"^[\[{]") | (F.octet_length(text) > _LARGEST_VARIANT_BYTES)
-    refused = (
-        F.when(is_opaque, F.parse_json(F.lit(_OPAQUE)))
-        .when(text.startswith('"'), _string(text).cast("variant"))
-        .otherwise(text.try_cast("double").cast("variant"))
-    )
-    return F.coalesce(F.try_parse_json(text), refused)
+def _spellings(key: str) -> str:
+    return "".join(rf"(?:\x{{{ord(letter):x}}}|\\u(?i:{ord(letter):04x}))" for letter in key)

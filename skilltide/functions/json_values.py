@@ -1,69 +1,59 @@
-"""Strict reading of loosely typed JSON, on top of Spark's VARIANT type.
+"""Strict reading of single JSON values, given as the texts that were cut from a valid document.
 
-A VARIANT tells a missing key (SQL null) from a JSON null and keeps each value's own type.
-``from_json`` does neither, and gives up on a whole array when one element has another shape.
+SQL null stands for a missing key, and so differs from the JSON value ``null``.
 """
 
-import uuid
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# Drawn anew by each process, so that no input can contain it.
-_END_MARK = uuid.uuid4().hex
-
-# The variant type that a JSON value must have to fit a column of each SQL type.
-_JSON_TYPE_OF = {
-    "string": "STRING",
-    "boolean": "BOOLEAN",
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "date": "STRING",
-    "timestamp": "STRING",
-}
+from skilltide.functions.json_text import STANDARD_JSON, STRING, as_sent
+
+# The first character of each kind of value but numbers.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# How a value that is no string must be written to fit a column of each SQL type.
+_SPELLINGS = {"boolean": "true|false", "int": "-?[0-9]++", "bigint": "-?[0-9]++"}
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONED_TIME = r"T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def with_json(rows: DataFrame, text: str, name: str, shape: str) -> DataFrame:
-    """Add the column ``text`` as its parsed value ``name``, of the SQL type ``shape``.
-
-    The value is null unless the whole text is one JSON document of that shape. Spark's parser
-    stops after the first value and ignores what follows, so the text is parsed inside an array
-    that must end in a known mark. For the valid documents that the parser refuses, see
-    :mod:`skilltide.functions.json_text`.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return rows.withColumn(name, wrapped).withColumn(
-        name, F.when(is_whole, F.try_variant_get(name, "$[0]", shape))
-    )
-
-
 def json_kind(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    family = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(family.isin("object", "array", "string", "boolean"), family)
-        .when(family == "void", "null")
-        .otherwise("number")
-    )
+    kinds = (F.when(value.startswith(initial), kind) for initial, kind in _KINDS.items())
+    return F.coalesce(*kinds, F.lit("number"))
 
 
 def is_string(value: Column) -> Column:
     """Whether a value is a JSON string; null if it is missing."""
-    return F.schema_of_variant(value) == "STRING"
+    return value.startswith('"')
 
 
-def loses_spelling(value: Column) -> Column:
-    """Whether a value is a number that may print otherwise than it was written, as 12.0 does."""
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("DOUBLE", "DECIMAL")
+def is_strings(value: Column) -> Column:
+    """Whether a value is an array of nothing but strings; null if it is missing."""
+    return value.rlike(rf"\A\[(?:[\s,]++|{STRING})*+\]")
 
 
 def is_given(value: Column) -> Column:
     """Whether a value is neither missing nor a JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return value.isNotNull() & (value != "null")
+
+
+def as_strings(value: Column) -> Column:
+    """The contents of an array of strings."""
+    return F.from_json(value, "array<string>", STANDARD_JSON)
+
+
+def as_string(value: Column) -> Column:
+    """The content of a string, and null for any other value."""
+    unescaped = F.get(as_strings(F.concat(F.lit("["), value, F.lit("]"))), 0)
+    plain = F.substr(value, F.lit(2), F.length(value) - 2)
+    return F.when(is_string(value), F.when(value.contains("\\"), unescaped).otherwise(plain))
+
+
+def as_text(value: Column) -> Column:
+    """The content of a string, null for a JSON null, and any other value without white space."""
+    compact = F.regexp_replace(as_sent(value), rf"({STRING})|\s++", "$1")
+    return F.coalesce(as_string(value), F.when(value != "null", compact))
 
 
 def fitted(value: Column, data_type: DataType) -> Column:
@@ -71,13 +61,12 @@ def fitted(value: Column, data_type: DataType) -> Column:
 
     Integers must be in range, dates real ``yyyy-MM-dd`` days, and times ISO 8601 with a zone.
     """
-    type_name = data_type.simpleString()
+    type_name, content = data_type.simpleString(), as_string(value)
     if type_name == "date":
-        content = F.regexp_substr(value.try_cast("string"), F.lit(rf"\A{_DATE}\z"))
+        content = F.regexp_substr(content, F.lit(rf"\A{_DATE}\z"))
     elif type_name == "timestamp":
-        with_seconds = F.regexp_replace(value.try_cast("string"), r"T\d\d:\d\d(?=[Z+-])", "$0:00")
+        with_seconds = F.regexp_replace(content, r"T\d\d:\d\d(?=[Z+-])", "$0:00")
         content = F.regexp_substr(with_seconds, F.lit(rf"\A{_DATE}{_ZONED_TIME}\z"))
-    else:
-        content = value
-    has_type = F.schema_of_variant(value) == _JSON_TYPE_OF[type_name]
-    return F.when(has_type, content.try_cast(type_name))
+    elif type_name != "string":
+        content = F.when(value.rlike(rf"\A(?:{_SPELLINGS[type_name]})\z"), value)
+    return content.try_cast(type_name)

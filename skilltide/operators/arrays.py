@@ -1,4 +1,4 @@
-"""Unnest and filter on costly columns without having them computed twice."""
+"""Unnest costly arrays without having them computed twice."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,3 @@ def unnest(rows: DataFrame, values: Column | str, name: str) -> DataFrame:
     down, which computes the array a second and third time. The outer form is left alone.
     """
     return rows.withColumn(name, F.explode_outer(values)).where(F.col(name).isNotNull())
-
-
-def drop_nulls(rows: DataFrame, column: str) -> DataFrame:
-    """Drop the rows in which ``column`` is null, by a filter that is not pushed into its source."""
-    return unnest(rows, F.array(column), column)

@@ -8,15 +8,21 @@ is therefore parsed twice. Jobs that count call :func:`drop_copies` once they ha
 listing to the few values they need, so that the text itself never crosses the network.
 """
 
-from functools import cache, reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions import json_text
 from skilltide.functions.dates import utc_date
-from skilltide.functions.json_values import is_string, json_kind, loses_spelling, with_json
+from skilltide.functions.json_values import (
+    as_string,
+    as_strings,
+    as_text,
+    is_string,
+    is_strings,
+    json_kind,
+)
 from skilltide.operators.joins import matching, one_row_per_key
 from skilltide.workspace import materialize
 
@@ -36,10 +42,12 @@ POSTING_COLUMNS = (
     "url",
 )
 
+_SALARIES = ("salary_min", "salary_max")
+_LISTING = json_text.Fields(
+    "position", "id", "company", "location", "description", "tags", "url", *_SALARIES
+)
 # The JSON values by which a listing says that it states no salary.
-_BLANK_SALARIES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
-# The keys under which any JSON value is taken as text.
-_TEXT_KEYS = ("id", "company", "location", "url")
+_BLANK_SALARY = r'\A(?:null|false|""|[\[{]\s*+[\]}]|-?0(?:\.0++)?(?:[eE].++)?)\z'
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -53,25 +61,13 @@ def drop_copies(listings: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def scan(pages: DataFrame) -> DataFrame:
-    """The elements of all readable pages, as JSON text with their kind.
-
-    The text of a listing is cut from the page, which is ten times cheaper than printing it anew.
-    """
-    texts = F.coalesce("texts", F.from_json("body", "array<string>"))
-    parts = F.posexplode_outer(F.arrays_zip("element", "text")).alias("feed_pos", "parts")
-    is_listing = _field("position").isNotNull()
-    return (
-        _with_elements(pages)
-        .withColumns({"element": F.col("elements"), "text": texts})
-        .select("page_id", "fetched_at", parts)
-        .where(F.col("feed_pos").isNotNull())
-        .select("page_id", F.col("feed_pos").cast("bigint"), "fetched_at", "parts.*")
-        .select(
-            *PLACE,
-            F.when(is_listing, "object").otherwise(json_kind(F.col("element"))).alias("kind"),
-            is_listing.alias("is_listing"),
-            F.when(is_listing, F.col("text")).otherwise(F.to_json("element")).alias("item"),
-        )
+    """The elements of all readable pages, each with its kind and its text exactly as it was sent."""
+    title, text = json_text.Fields("position"), F.col("text")
+    return title.read(_elements(pages).where(F.isnotnull("feed_pos")), text).select(
+        *PLACE,
+        json_kind(text).alias("kind"),
+        title["position"].isNotNull().alias("is_listing"),
+        json_text.as_sent(text).alias("item"),
     )
 
 
@@ -81,13 +77,13 @@ def parse(pages: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     A page without elements keeps one row, with a null ``feed_pos``, so that it can be counted.
     Defaults stand in for missing keys only; an explicit null stays null.
     """
-    screened = _elements(pages).withColumn("reason", _first_fault())
+    screened = _LISTING.read(_elements(pages), F.col("text")).withColumn("reason", _first_fault())
     return screened.select(
         *PLACE,
         "is_readable",
-        _field("position").isNotNull().alias("is_listing"),
+        _LISTING["position"].isNotNull().alias("is_listing"),
         "reason",
-        F.when(F.col("reason").isNotNull(), F.coalesce("text", F.to_json("element"))).alias("item"),
+        F.when(F.col("reason").isNotNull(), json_text.as_sent(F.col("text"))).alias("item"),
         *_posting_columns(source),
     )
 
@@ -158,91 +154,67 @@ def new_postings(
     return postings_at(pages, first_places(listings).join(jobs, "external_id", "left_anti"), source)
 
 
-def _with_elements(pages: DataFrame, as_written: tuple[str, ...] = ()) -> DataFrame:
-    """Add each page's ``elements``, and their ``texts`` if the page had to be taken apart as text.
-
-    That is so if the parser refuses it, or would respell a number under a key ``as_written``.
-    """
-    texts, elements = _taken_apart(as_written)
-    parsed = with_json(pages, "body", "elements", "array<variant>")
-    return parsed.withColumn("texts", texts).withColumn("elements", elements)
-
-
-@cache
-def _taken_apart(as_written: tuple[str, ...]) -> tuple[Column, Column]:
-    def is_respelled(element: Column) -> Column:
-        values = (F.try_variant_get(element, f"$.{key}", "variant") for key in as_written)
-        return reduce(or_, map(loses_spelling, values), F.lit(False))
-
-    is_odd = F.col("elements").isNull() | F.exists("elements", is_respelled)
-    values = F.transform("texts", lambda text: json_text.value_of(text, as_written))
-    return F.when(is_odd, json_text.members(F.col("body"), "[")), F.coalesce(values, "elements")
-
-
 def _elements(pages: DataFrame) -> DataFrame:
+    """The ``text`` of each element. From here on, no element's cost depends on its neighbours."""
     return (
-        _with_elements(pages, _TEXT_KEYS)
-        .withColumn("is_readable", F.col("elements").isNotNull())
-        .select("*", F.posexplode_outer("elements").alias("feed_pos", "element"))
-        .withColumn("text", F.get("texts", "feed_pos"))
+        pages.withColumn("texts", _element_texts())
+        .withColumn("is_readable", F.col("texts").isNotNull())
+        .select("*", F.posexplode_outer("texts").alias("feed_pos", "text"))
         .withColumn("feed_pos", F.col("feed_pos").cast("bigint"))
-        .drop("body", "elements", "texts")
+        .drop("body", "texts")
     )
 
 
+@cache
+def _element_texts() -> Column:
+    return json_text.elements(F.col("body"))
+
+
 @cache
 def _posting_columns(source: str) -> tuple[Column, ...]:
     """Building these takes hundreds of calls to the JVM, so a stream does it only once."""
     posting_id = F.coalesce(_text("id", default=""), F.lit("None"))
-    tags = F.concat_ws(" ", _field("tags", "array<string>"))
+    description = F.coalesce(as_string(_LISTING["description"]), F.lit(""))
+    tags = F.concat_ws(" ", as_strings(_LISTING["tags"]))
     return (
         F.concat(F.lit(f"{source}-"), posting_id).alias("external_id"),
-        _field("position", "string").alias("title"),
+        as_string(_LISTING["position"]).alias("title"),
         _text("company", default="").alias("company"),
         _text("location", default="Remote").alias("location"),
         F.lit(True).alias("remote"),
-        _salary("salary_min").alias("salary_min"),
-        _salary("salary_max").alias("salary_max"),
-        F.concat(_text("description", default=""), F.lit(" "), tags).alias("description"),
+        *(F.when(_states_salary(key), _amount(key)).alias(key) for key in _SALARIES),
+        F.concat(description, F.lit(" "), tags).alias("description"),
         F.lit(source).alias("source"),
         _text("url", default="").alias("url"),
     )
 
 
-def _field(key: str, shape: str = "variant") -> Column:
-    return F.try_variant_get("element", f"$.{key}", shape)
-
-
 def _text(key: str, default: str) -> Column:
-    """A string as it is, null for a JSON null, and any other value as its JSON text."""
-    return F.coalesce(_field(key, "string"), F.when(_field(key).isNull(), default))
+    return F.when(_LISTING[key].isNull(), default).otherwise(as_text(_LISTING[key]))
 
 
 def _states_salary(key: str) -> Column:
-    return ~F.to_json(_field(key)).isin(*_BLANK_SALARIES)
+    return ~_LISTING[key].rlike(_BLANK_SALARY)
 
 
+@cache
 def _amount(key: str) -> Column:
     """A number rounded half away from zero, or a string of digits, if it is within INT range."""
-    number = F.regexp_replace(F.to_json(_field(key)), r'^"([+-]?[0-9]+)"$', "$1")
-    return F.round(number.try_cast("decimal(38,20)")).try_cast("int")
-
-
-def _salary(key: str) -> Column:
-    return F.when(_states_salary(key), _amount(key))
+    value = _LISTING[key]
+    digits = F.regexp_substr(as_string(value), F.lit(r"\A[+-]?[0-9]++\z"))
+    # Exact rounding would write out every digit of a number with an enormous exponent.
+    size = F.abs(value.try_cast("double"))
+    number = F.when(size < 0.1, 0).when(size < 2.0**32, value.try_cast("decimal(10,0)"))
+    return F.when(is_string(value), digits.try_cast("int")).otherwise(number.try_cast("int"))
 
 
 @cache
 def _first_fault() -> Column:
     """Each test is null, and so passed, when its key is missing."""
-    tags_type = F.schema_of_variant(_field("tags"))
-    has_null_tag = F.exists(_field("tags", "array<variant>"), F.is_variant_null)
-    bad_minimum, bad_maximum = (
-        _states_salary(key) & _amount(key).isNull() for key in ("salary_min", "salary_max")
-    )
+    bad_minimum, bad_maximum = (_states_salary(key) & _amount(key).isNull() for key in _SALARIES)
     return (
-        F.when(~is_string(_field("position")), "position")
-        .when(~is_string(_field("description")), "description")
-        .when(~tags_type.isin("ARRAY<STRING>", "ARRAY<VOID>") | has_null_tag, "tags")
+        F.when(~is_string(_LISTING["position"]), "position")
+        .when(~is_string(_LISTING["description"]), "description")
+        .when(~is_strings(_LISTING["tags"]), "tags")
         .when(bad_minimum | bad_maximum, "salary")
     )

@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions import json_text
-from skilltide.functions.json_values import fitted, is_given, with_json
-from skilltide.operators.arrays import drop_nulls, unnest
+from skilltide.functions.json_values import fitted, is_given
+from skilltide.operators.arrays import unnest
 from skilltide.operators.joins import broadcast_if_small, lookup
-from skilltide.sources.schemas import Table
+from skilltide.sources.schemas import STORED_TABLES, Table
 from skilltide.workspace import materialize
 
 # A constrained value: which unique key it is a value of, and its parts as text.
 _KEY = ["key_name", "key_value"]
+_PAYLOAD = json_text.Fields(*(column for table in STORED_TABLES for column in table.columns))
 
 
 def examine(inserts: DataFrame, tables: Sequence[Table], now: datetime) -> DataFrame:
@@ -48,7 +49,7 @@ def defaulted_columns(inserts: DataFrame, tables: Sequence[Table], now: datetime
         for column in table.defaults
     ]
     known = inserts.where(F.col("target").isin([table.name for table in tables]))
-    return drop_nulls(_with_fields(known), "fields").select("insert_id", "target", *values)
+    return _with_fields(known).where(_PAYLOAD.is_object).select("insert_id", "target", *values)
 
 
 def violations(inserts: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
@@ -101,7 +102,7 @@ def _holders(claims: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
 
 def _with_findings(inserts: DataFrame, tables: Iterable[Table]) -> DataFrame:
     by_target = [
-        F.when(_is_for(table) & F.col("fields").isNotNull(), F.array(*_findings(table)))
+        F.when(_is_for(table) & _PAYLOAD.is_object, F.array(*_findings(table)))
         for table in tables
     ]
     found = F.coalesce(*by_target, F.array(_finding("unreadable", "")))
@@ -113,7 +114,7 @@ def _findings(table: Table) -> Iterable[Column]:
     for column in table.columns:
         misfit = F.when(_typed(table, column).isNull(), _finding("type", column))
         lacking = _finding("not_null", column) if column in table.required else None
-        yield F.when(is_given(F.col("fields")[column]), misfit).otherwise(lacking)
+        yield F.when(is_given(_PAYLOAD[column]), misfit).otherwise(lacking)
     for key in table.unique:
         yield _claim("unique", table, key, _key_name(table, key))
     for column, parent in table.references.items():
@@ -146,13 +147,12 @@ def _key_value(parts: Iterable[Column]) -> Column:
 
 
 def _with_fields(inserts: DataFrame) -> DataFrame:
-    parsed = with_json(inserts, "payload", "fields", "map<string,variant>")
-    return parsed.withColumn("fields", _fields_of_any_object())
+    return _PAYLOAD.read(inserts, _checked_payload())
 
 
 @cache
-def _fields_of_any_object() -> Column:
-    return F.coalesce("fields", json_text.fields(F.col("payload")))
+def _checked_payload() -> Column:
+    return json_text.checked(F.col("payload"))
 
 
 def _is_for(table: Table) -> Column:
@@ -161,10 +161,10 @@ def _is_for(table: Table) -> Column:
 
 @cache
 def _typed(table: Table, column: str) -> Column:
-    return fitted(F.col("fields")[column], table.schema[column].dataType)
+    return fitted(_PAYLOAD[column], table.schema[column].dataType)
 
 
 def _value(table: Table, column: str, now: datetime) -> Column:
     """Only an absent key takes the default. A null, or a value that does not fit, gives null."""
-    is_absent = F.col("fields")[column].isNull()
+    is_absent = _PAYLOAD[column].isNull()
     return F.when(is_absent, table.default(column, now)).otherwise(_typed(table, column))

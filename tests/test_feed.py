@@ -1,6 +1,11 @@
 """Parsing the feed, and following postings through its snapshots."""
 
 import json
+import random
+import time
+
+import pytest
+from pyspark.sql import functions as F
 
 from skilltide.operators import feed, feed_history, tagging
 from skilltide.operators.tagging import Tagger
@@ -20,6 +25,7 @@ def test_only_whole_json_arrays_are_readable(spark):
     broken += ["[1] trailing", "[1]]", "[1],[2]", "[1,]", "['a']", "[NaN]", "[01]", "[,1]"]
     broken += ['[{"position":"A"}],"end of document"] <html>', '[{"a":1,"a":2},[1]', '[{"a"}]']
     broken += ['[{1:2}]', '["a":1]', '[{"a":1,}]', '[{"a":1]}', "[1 2]"]
+    broken += ['[1],"next":[2]', '[] , "next":2', "[1]}", '["\t"]', '["\\x"]', "\v[1]", "[1.]"]
     bodies = [*broken, "[]", " \n[1]\r\n"]
     pages = frame(spark, FEED_PAGES, [(n, at(DAY), body) for n, body in enumerate(bodies)])
     assert tuples(feed.scan(pages), "page_id", "item") == [(len(bodies) - 1, "1")]
@@ -57,13 +63,78 @@ def test_an_element_beyond_the_limits_of_the_parser_spoils_nothing(spark):
     pages = frame(spark, FEED_PAGES, [(n, at(DAY), body) for n, body in enumerate(bodies)])
     scanned = tuples(feed.scan(pages), "feed_pos", "page_id", "kind")
     assert [kind for *_, kind in scanned] == ["array", "number"] + ["object"] * 8
+    firsts = feed.scan(pages).where("feed_pos = 0")
+    assert tuples(firsts, "page_id", "item") == list(enumerate(odd))
     assert tuples(feed.rejected(feed.parse(pages)), "reason", "item") == [("salary", odd[3])]
     postings = [("Deep", " "), *[("Good", " ")] * 5, ("Long", f"{long} ")]
     assert tuples(feed.listings(pages), "title", "description") == postings
 
 
+def random_json(rng: random.Random, depth: int) -> str:
+    scalars = ["1.50", "-0", "1e400", "true", "null", '""', r'"]\\"', r'"\"},{"', '"🚀\\u0001"']
+    keys = ['"position"', r'"p\u006Fsiti\u006fn"', '"id"', '"id"', '"Position"', '":"']
+    kind, space = rng.choice("[{." if depth else "."), rng.choice(["", "", " ", "\r\n\t"])
+    if kind == ".":
+        return rng.choice(scalars)
+    values = [random_json(rng, depth - 1) for _ in range(rng.randrange(4))]
+    if kind == "{":
+        values = [f"{rng.choice(keys)}{space}:{space}{value}" for value in values]
+    return kind + space + f"{space},{space}".join(values) + space + "]}"[kind == "{"]
+
+
+def test_pages_are_cut_exactly_where_a_json_library_reads_their_elements(spark):
+    rng, decoder, bodies, expected = random.Random(0), json.JSONDecoder(), [], []
+    for page_id in range(1500):
+        body = f"[{' , '.join(random_json(rng, 12) for _ in range(rng.randrange(4)))}]"
+        if page_id % 3 == 0:
+            # Corrupted on purpose, though some remain valid.
+            place = rng.randrange(len(body))
+            body = body[:place] + rng.choice(["", *'[]{}",:\\ 1']) + body[place + 1 :]
+        bodies.append(body)
+    bodies.append('[{"%s": 1, "position": null}]' % ("k" * 60_000))
+    for page_id, body in enumerate(bodies):
+        try:
+            values, stop = json.loads(body), body.index("[") + 1
+        except ValueError:
+            continue
+        for place, value in enumerate(values if isinstance(values, list) else []):
+            start = len(body) - len(body[stop:].lstrip(" ,\r\n\t"))
+            stop = decoder.raw_decode(body, start)[1]
+            is_listing = isinstance(value, dict) and "position" in value
+            expected.append((page_id, place, is_listing, body[start:stop]))
+    pages = frame(spark, FEED_PAGES, [(n, at(DAY), body) for n, body in enumerate(bodies)])
+    assert tuples(feed.scan(pages), "page_id", "feed_pos", "is_listing", "item") == expected
+
+
+@pytest.mark.parametrize("odd_id", ["12.0", '{"a":1,"a":2}', "[" * 1200 + "]" * 1200], ids=len)
+def test_one_odd_listing_does_not_slow_a_long_page_down(spark, odd_id):
+    usual = [listing(n, description="Some text. " * 40, tags=["go"]) for n in range(20_000)]
+    plain = json.dumps(usual)
+
+    def seconds(body: str, last_id: str) -> float:
+        listings, times = listings_of(spark, (1, at(DAY), body)), []
+        for _ in range(3):
+            start = time.perf_counter()
+            ids = listings.select("*").toArrow()["external_id"]
+            times.append(time.perf_counter() - start)
+        assert ids[-1].as_py() == f"board-{last_id}"
+        return min(times)
+
+    odd = f'{plain[:-1]}, {{"position": "A", "id": {odd_id}}}]'
+    assert seconds(odd, odd_id) < 2 * seconds(plain, "19999") + 1
+
+
+def test_a_listing_of_more_than_128_megabytes_is_stored_whole(spark):
+    size = 130 * 1024 * 1024
+    start, stop = F.lit('[{"position": "A", "description": "'), F.lit('"}]')
+    body = F.concat(start, F.repeat(F.col("id").cast("string"), size), stop).alias("body")
+    pages = FEED_PAGES.conform(spark.range(1, numPartitions=1).select(body))
+    parsed = feed.parse(pages).select("reason", "title", F.length("description"))
+    assert tuples(parsed) == [(None, "A", size + 1)]
+
+
 def test_numbers_that_stand_for_text_keep_their_spelling(spark):
-    ids = ["12", "12.0", "1.20E1", "1" * 50]
+    ids = ["12", "12.0", "1.20E1", "1" * 50, "[1.50,1e2]", '{"b":" ","a":-0}']
     body = "[" + ",".join(f'{{"position": "A", "id": {n}, "salary_max": 1.50}}' for n in ids) + "]"
     listings = listings_of(spark, (1, at(DAY), body))
     postings = tuples(listings, "feed_pos", "external_id", "salary_max")

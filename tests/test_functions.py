@@ -157,4 +157,4 @@ def test_dates_are_taken_in_utc(spark):
     ],
 )
 def test_json_values_fit_only_without_conversion(spark, data_type, expected):
-    assert evaluate(spark, lambda text: fitted(F.parse_json(text), data_type), expected) == expected
+    assert evaluate(spark, lambda text: fitted(text, data_type), expected) == expected

@@ -47,11 +47,11 @@ def plan_of(spark, capsys, monkeypatch):
 def test_text_is_parsed_and_searched_once_and_never_shuffled(plan_of, name):
     plan = plan_of(name)
     assert plan.count("regexp_extract_all(concat( ,") == 1
-    assert plan.count("concat([, body#") <= 1
-    assert plan.count("regexp_extract_all(body#") <= 1
+    assert plan.count('concat({"skipped":, body#') <= 1
+    assert plan.count("ltrim(body#") <= 1
+    assert plan.count("regexp_replace(text#") <= 1
     assert plan.count("mlops") <= 1
-    assert "from_json" not in plan
-    assert not re.search(r"Exchange\nInput .*\b(body|description|element)#", plan)
+    assert not re.search(r"Exchange\nInput .*\b(body|description|texts?|fields)#", plan)
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
