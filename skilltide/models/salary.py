@@ -1,34 +1,57 @@
 """Estimate a posting's pay from its title, role, skills, location and employer.
 
 These act on pay as factors, so the model is a ridge regression of its logarithm. Every trait
-counts, however rare: traits are hashed into many times as many places as there are traits.
+counts, however rare. The model is a table with a row for each, and scoring is a join.
+
+It is fitted by backfitting. The commonest traits overlap too much to be fitted one by one, so they
+are solved for together, from a matrix of fixed size. Each of the others then takes up what is left
+unexplained in its own postings, by an aggregation, and the two steps take turns.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.functions.text import company_name, distinct_words
 from skilltide.operators import quantiles
+from skilltide.operators.joins import lookup
 from skilltide.operators.market import stated_pay
 from skilltide.operators.tagging import Tagger
+from skilltide.workspace import materialize
 
-PLACES_PER_TRAIT = 16
+JOINT_TRAITS = 512
+SWEEPS = 2
 RIDGE_PENALTY = 1.0
 # Pay this many interquartile ranges (of its logarithm) beyond a quartile is hourly or a typo.
 OUTLIER_RANGES = 2.0
 
 
+@dataclass(frozen=True)
+class TraitEffects:
+    """The ``effect`` of each ``trait`` on the logarithm of pay. All postings have the empty one."""
+
+    table: DataFrame
+
+    def save(self, path: str) -> None:
+        """Store the model as Parquet."""
+        self.table.write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> "TraitEffects":
+        """Read a stored model."""
+        return cls(SparkSession.active().read.parquet(path))
+
+
 def examples(jobs: DataFrame, tagger: Tagger, train_before: date) -> DataFrame:
     """Postings with their ``traits``. Those with stated pay and an early date are for training."""
     traits = F.concat(
         F.transform(distinct_words("title"), lambda word: _trait("title", word)),
         F.transform("skills", lambda skill: _trait("skill", skill)),
         F.array(
+            F.lit(""),
             _trait("role", F.col("role")),
             _trait("location", F.trim(F.lower("location"))),
             _trait("company", company_name("company")),
@@ -43,7 +66,9 @@ def examples(jobs: DataFrame, tagger: Tagger, train_before: date) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
+def train(
+    examples: DataFrame, joint_traits: int = JOINT_TRAITS, sweeps: int = SWEEPS
+) -> TraitEffects | None:
     """Fit a model to the training examples whose pay is plausible, if there are any."""
     training = examples.where(F.col("is_training")).withColumn("label", F.log("stated_pay"))
     # Steps of one percent leave some two thousand different values at most.
@@ -57,24 +82,16 @@ def train(examples: DataFrame) -> PipelineModel | None:
         return None
     reach = OUTLIER_RANGES * max(high - low, 0.01)
     plausible = training.where(F.col("label").between(low - reach, high + reach))
-    traits = plausible.select(F.explode("traits")).distinct().count()
-    places = 1 << (PLACES_PER_TRAIT * traits).bit_length()
-    penalty = RIDGE_PENALTY / postings
-    stages = [
-        HashingTF(numFeatures=places, inputCol="traits", outputCol="features"),
-        LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-3),
-    ]
-    return Pipeline(stages=stages).fit(plausible)
-
-
-def score(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
-    """Add ``estimated_pay``, which is null without a model."""
-    estimate = F.lit(None).cast("double")
+    return TraitEffects(_backfit(plausible, joint_traits, sweeps))
+
+
+def score(model: TraitEffects | None, examples: DataFrame) -> DataFrame:
+    """Add ``estimated_pay``, which is null without a model. An unknown trait has no effect."""
+    shown, estimate = ("external_id", "stated_pay", "is_training"), F.lit(None).cast("double")
     if model:
-        examples, estimate = model.transform(examples), F.exp("prediction")
-    return examples.select(
-        "external_id", "stated_pay", "is_training", estimate.alias("estimated_pay")
-    )
+        examples = _with_effects(examples.select(*shown, "traits"), model.table)
+        estimate = F.exp("explained")
+    return examples.select(*shown, estimate.alias("estimated_pay"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -88,3 +105,65 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
 def _trait(kind: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(kind), value)
+
+
+def _backfit(training: DataFrame, joint_traits: int, sweeps: int) -> DataFrame:
+    """``(trait, effect)``. Only the ``joint_traits`` and their pairs' counts reach the driver."""
+    counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    commonest = materialize(counts.orderBy(F.desc("count"), "trait").limit(joint_traits))
+    ranked = sorted(commonest.select(-F.col("count"), "trait", F.xxhash64("trait")).collect())
+    digests = _constants([digest for *_, digest in ranked], "bigint")
+
+    def number(trait: Column) -> Column:
+        return (F.array_position(digests, F.xxhash64(trait)) - 1).cast("int")
+
+    joint = F.array_remove(F.transform("traits", number), -1).alias("joint")
+    others = F.filter("traits", lambda trait: number(trait) < 0).alias("traits")
+    postings = materialize(training.select("external_id", "label", joint, others))
+    pairs = postings.withColumn("one", F.explode("joint")).withColumn("two", F.explode("joint"))
+    # The empty trait comes first, and is the only one that is not shrunk.
+    matrix = np.diag([0.0] + [RIDGE_PENALTY] * (len(ranked) - 1))
+    for one, two, count in pairs.groupBy("one", "two").count().collect():
+        matrix[one, two] += count
+
+    fitted, effects = postings.withColumn("explained", F.lit(0.0)), None
+    for _ in range(sweeps):
+        if effects is not None:
+            fitted = materialize(_with_effects(postings, effects))
+        left = F.col("label") - F.col("explained")
+        sums = fitted.withColumn("one", F.explode("joint")).groupBy("one").agg(F.sum(left))
+        solved = np.linalg.solve(matrix, [total for _, total in sorted(sums.collect())])
+        weights = _constants(solved.tolist(), "double")
+        misfit = F.aggregate("joint", left, lambda so_far, one: so_far - weights[one])
+        effects = _refitted(fitted.withColumn("misfit", misfit), effects)
+    return materialize(effects.union(commonest.select("trait", weights[number(F.col("trait"))])))
+
+
+def _refitted(postings: DataFrame, effects: DataFrame | None) -> DataFrame:
+    """Move each trait's effect towards its postings' misfit. Traits of one posting share that."""
+    trait, load = F.explode("traits").alias("trait"), F.size("traits").alias("load")
+    pulls = postings.select(trait, "misfit", load, F.lit(0.0).alias("effect"))
+    if effects is not None:
+        pulls = pulls.unionByName(effects, allowMissingColumns=True)
+    effect = F.sum("effect")
+    step = (F.sum("misfit") - RIDGE_PENALTY * effect) / (F.sum("load") + RIDGE_PENALTY)
+    return materialize(pulls.groupBy("trait").agg((effect + step).alias("effect")))
+
+
+def _with_effects(postings: DataFrame, effects: DataFrame) -> DataFrame:
+    """Add ``explained``, the sum of the effects of a posting's ``traits``."""
+    # Postings may lack an id, so their traits tell them apart, and equal ones are counted.
+    key = [*postings.drop("traits").columns, "digest"]
+    each = postings.withColumn("digest", F.xxhash64("traits"))
+    each = each.select(*key, F.posexplode_outer("traits").alias("place", "trait"))
+    copies = F.count_if(F.zeroifnull("place") == 0)
+    summed = lookup(each, effects, "trait").groupBy(*key).agg(
+        F.collect_set("trait").alias("traits"),
+        F.array_repeat(F.zeroifnull(F.sum("effect")) / copies, copies.cast("int")).alias("sums"),
+    )
+    return summed.select(*postings.columns, F.explode("sums").alias("explained"))
+
+
+def _constants(numbers: list, kind: str) -> Column:
+    """An array that reaches the JVM in one call, rather than in one for each number."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{kind}>")

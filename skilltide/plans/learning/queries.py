@@ -50,8 +50,8 @@ def salary_estimate(
     model_folder = model_folder or new_folder(spark, "salary-model")
     jobs, tagger = read_postings(spark, folder), load_tagger(spark, folder)
     examples = materialize(salary.examples(jobs, tagger, train_before))
-    model = load_or_train(spark, model_folder, PipelineModel, lambda: salary.train(examples))
-    scored = salary.score(model, examples)
+    model = load_or_train(spark, model_folder, salary.TraitEffects, lambda: salary.train(examples))
+    scored = materialize(salary.score(model, examples))
     report_quality(model_folder, salary.evaluate(scored))
     return scored
 

@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from skilltide.models import salary
 from skilltide.functions.roles import DEFAULT_RULES, RoleRule, RoleRules
 from skilltide.plans.learning import queries
 from skilltide.sources.readers import read_table, table_path
@@ -94,6 +96,36 @@ def test_a_rare_word_and_a_rare_employer_decide_among_thousands_of_commoner_ones
     assert dict(pay) == pytest.approx({"pager": 100, "rare": 170}, rel=0.15)
 
 
+def paid_examples(spark, postings: int, employers: int):
+    """Made-up postings whose pay depends on the title, the place and the employer."""
+    ways = {"title": 7, "location": 11, "company": employers}
+    drawn = {kind: F.pmod(F.xxhash64("id", F.lit(kind)), count) for kind, count in ways.items()}
+    drawn["company"] = F.col("id") % employers
+    traits = F.array(F.lit(""), *(F.concat_ws("=", F.lit(kind), n) for kind, n in drawn.items()))
+    pay = F.exp(11 + drawn["title"] / 10 + drawn["location"] / 50 + drawn["company"] % 2 / 2)
+    rows = spark.range(postings).select(F.lit(None).cast("string"), pay, F.lit(True), traits)
+    return rows.toDF("external_id", "stated_pay", "is_training", "traits")
+
+
+def test_backfitting_approaches_the_exact_ridge_regression(spark):
+    examples = paid_examples(spark, 2000, employers=200)
+    rows = as_pandas(examples)
+    design = rows.traits.str.join("|").str.get_dummies().assign(everyone=1).to_numpy()
+    penalties = np.diag([salary.RIDGE_PENALTY] * (design.shape[1] - 1) + [0])
+    exact = np.linalg.solve(design.T @ design + penalties, design.T @ np.log(rows.stated_pay))
+    scored = salary.score(salary.train(examples, joint_traits=19, sweeps=3), examples)
+    estimates = np.sort(np.log(as_pandas(scored).estimated_pay))
+    assert np.abs(estimates - np.sort(design @ exact)).max() < 0.002
+
+
+@pytest.mark.usefixtures("nothing_is_broadcast")
+def test_each_of_300_000_employers_gets_its_own_effect(spark):
+    model = salary.train(paid_examples(spark, 300_000, employers=300_000), sweeps=1)
+    employers = model.table.where(F.col("trait").startswith("company"))
+    pays_more = F.substring_index("trait", "=", -1).cast("int") % 2 == 1
+    assert employers.agg(F.count_if(pays_more == (F.col("effect") > 0))).first()[0] == 300_000
+
+
 def test_segments_are_tight_and_distances_refer_to_their_true_means(spark, tmp_path):
     folder, output = sample_tables("sf0.01"), str(tmp_path / "segments")
     found = as_pandas(queries.posting_segments(spark, folder, output)).set_index("external_id")
