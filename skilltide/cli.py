@@ -19,7 +19,7 @@ from skilltide.sources.dictionaries import load_vocabulary
 from skilltide.sources.files import Location
 from skilltide.sources.storage import table_sizes
 from skilltide.sources.store import Store
-from skilltide.streaming import activation
+from skilltide.streaming import activation, reports
 from skilltide.streaming import ingest as live_ingest
 from skilltide.streaming import listings as live_listings
 from skilltide.streaming import usage as live_usage
@@ -42,9 +42,12 @@ _APPENDED_TABLES = (
     trickle.COUNTED_PAGES,
     trickle.POSTING_ORIGINS,
     metering.METERED_REQUESTS,
+    live_usage.COUNTED_REQUESTS,
     live_usage.MONITORED_REQUESTS,
+    live_usage.LOGGED_REQUESTS,
     live_usage.REQUEST_LOG,
-    activation.UNKNOWN_KEY_CALLS,
+    activation.FOLLOWED_REQUESTS,
+    activation.WAITING_CALLS,
 )
 
 
@@ -131,6 +134,11 @@ def _revoke_keys(spark: SparkSession, args: Namespace) -> None:
     keys.revoke_keys(_store(spark, args), args.ids)
 
 
+def _expire_keys(spark: SparkSession, args: Namespace) -> None:
+    """Deactivate the API keys that were created before a moment."""
+    keys.expire_keys(_store(spark, args), args.created_before)
+
+
 def _delete_inactive_keys(spark: SparkSession, args: Namespace) -> None:
     """Delete deactivated API keys, and keep their log rows without a key."""
     keys.delete_inactive_keys(_store(spark, args))
@@ -173,19 +181,23 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         query = live_listings.start_listing_status(rows, store, options, args.source)
     elif args.job == "meter":
         query = live_usage.start_metering(rows, store, options)
+    elif args.job in _REQUEST_STREAMS:
+        query = _REQUEST_STREAMS[args.job](rows, keys=store, store=store, options=options)
     elif args.job == "key-activation":
-        if not args.registrations:
-            raise SystemExit("key-activation needs --registrations")
-        sign_ups = readers.stream_input(
-            spark, args.registrations, schemas.REGISTRATIONS, args.format, args.files_per_batch
-        )
-        stored_keys = store.read(schemas.API_KEYS)
-        query = activation.start_key_activation(sign_ups, rows, stored_keys, store, options)
+        query = activation.start_key_activation(_sign_ups(spark, args), rows, store, store, options)
     else:
-        query = _REQUEST_STREAMS[args.job](rows, store.read(schemas.API_KEYS), store, options)
+        return reports.run_reports(_sign_ups(spark, args), rows, store, store, options)
     query.awaitTermination()
 
 
+def _sign_ups(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.registrations:
+        raise SystemExit(f"{args.job} needs --registrations")
+    return readers.stream_input(
+        spark, args.registrations, schemas.REGISTRATIONS, args.format, args.files_per_batch
+    )
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables, such as a store, without changing it."""
     query = QUERIES[args.name]
@@ -235,6 +247,7 @@ def build_parser() -> ArgumentParser:
     add("load", _load, store, landed, clock)
     add("register-keys", _register_keys, store, landed)
     add("revoke-keys", _revoke_keys, store).add_argument("ids", type=int, nargs="+")
+    add("expire-keys", _expire_keys, store).add_argument("created_before", type=_moment)
     add("delete-inactive-keys", _delete_inactive_keys, store)
     add("meter", _meter, store, landed)
     add("answer", _answer, store, landed).add_argument("--output", required=True)
@@ -248,11 +261,11 @@ def build_parser() -> ArgumentParser:
     trending.add_argument("--role", help="part of a role name")
 
     stream = add("stream", _stream, store, landed, source)
-    jobs = (*_FEED_STREAMS, *_REQUEST_STREAMS, "meter", "key-activation")
+    jobs = (*_FEED_STREAMS, *_REQUEST_STREAMS, "meter", "key-activation", "reports")
     stream.add_argument("job", choices=jobs)
     stream.add_argument("--checkpoint", required=True, help="shared folder of this job's own")
     stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
-    stream.add_argument("--registrations", help="landed registrations, for key-activation")
+    stream.add_argument("--registrations", help="landed registrations, for key-activation, reports")
     stream.add_argument("--files-per-batch", type=_positive)
 
     _add_queries(add("query", _query), clock_defaults={"now": now, "as_of": now.date()})

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.keys import key_digest, presented_digest
-from skilltide.operators.joins import lookup, matching
+from skilltide.operators.joins import lookup
 from skilltide.workspace import materialize
 
 SUCCESS = 200
 _REGISTRATION = ("id", "key_hash", "email", "name", "created_at")
-# An ordinary busy minute is one at this quantile of all minutes, by its unknown keys.
+# A busy minute is one at this quantile of the ordinary ones, by its unknown keys. A first guess,
+# which no attack can sway, puts it this many median deviations above the median of all minutes.
 _USUAL_QUANTILE = 0.9
+_USUAL_DEVIATIONS = 2
 # A minute is raised above this multiple of that, and a burst peaks this many deviations higher.
 _RAISED_FACTOR = 2
 _PEAK_DEVIATIONS = 5
@@ -42,12 +44,6 @@ def resolve(hashed: DataFrame, keys: DataFrame) -> DataFrame:
     return resolved.withColumn("authorized", F.col("key_id").isNotNull())
 
 
-def presented_keys(keys: DataFrame, hashed: DataFrame) -> DataFrame:
-    """The stored keys whose digests a batch presents, found without shuffling the others."""
-    digests = materialize(hashed.select("key_hash").distinct())
-    return matching(keys.select("key_hash", "id", "is_active"), digests)
-
-
 def authenticated_calls(requests: DataFrame, keys: DataFrame) -> DataFrame:
     """The authenticated requests, failed ones included, as log rows with their ``request_id``."""
     return as_calls(authenticate(requests, keys))
@@ -69,13 +65,6 @@ def as_calls(resolved: DataFrame) -> DataFrame:
     )
 
 
-def resolve_batch(requests: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each request once, authenticated at a cost that follows the batch more than the keys."""
-    needed = ("request_id", "ts", "key_hash", "endpoint", "method", "status_code", "elapsed_ms")
-    hashed = materialize(with_key_hash(requests).select(*needed).distinct())
-    return resolve(hashed, presented_keys(keys, hashed))
-
-
 def successful(calls: DataFrame) -> DataFrame:
     """The calls that are logged. One that fails is counted against its key, but not logged."""
     return calls.where(F.col("status_code") == SUCCESS)
@@ -105,10 +94,11 @@ def guessing_bursts(
 ) -> DataFrame:
     """The periods in which far more different unknown keys were tried than usual.
 
-    What is usual is measured over all minutes with requests, so it grows with the traffic. Raised
-    minutes at most ``pause`` apart belong together, and give the figures. They make a burst if
-    their peak is beyond what chance explains, and has ``keys_per_minute`` at least. A
-    misconfigured client repeats one key, and so counts as one.
+    What is usual is measured robustly over all minutes with requests, so it grows with the
+    traffic but not with an attack that fills less than half of them. Raised minutes at most
+    ``pause`` apart belong together, and give the figures. They make a burst if their peak is beyond
+    what chance explains, and has ``keys_per_minute`` at least. A misconfigured client repeats one
+    key, and so counts as one.
     """
     minute = F.window("ts", "1 minute")["start"].alias("minute")
     tries = with_key_hash(requests).groupBy(minute, "key_hash")
@@ -120,7 +110,10 @@ def guessing_bursts(
         .groupBy("minute")
         .agg(F.count(unknown).alias("keys"), F.sum(unknown).alias("requests"))
     )
-    usual = max(minutes.agg(F.percentile("keys", _USUAL_QUANTILE)).first()[0] or 0, 1)
+    median = minutes.agg(F.median("keys")).first()[0] or 0
+    deviation = minutes.agg(F.median(F.abs(F.col("keys") - median))).first()[0] or 0
+    ordinary = minutes.where(F.col("keys") <= _by_chance(median + _USUAL_DEVIATIONS * deviation))
+    usual = max(ordinary.agg(F.percentile("keys", _USUAL_QUANTILE)).first()[0] or 0, 1)
     raised, peak = _RAISED_FACTOR * usual, F.col("peak_keys_per_minute")
     return (
         minutes.where(F.col("keys") > raised)
@@ -131,11 +124,15 @@ def guessing_bursts(
             F.sum("requests").alias("requests"),
             F.max("keys").alias("peak_keys_per_minute"),
         )
-        .where((peak >= keys_per_minute) & (peak > raised + _PEAK_DEVIATIONS * math.sqrt(usual)))
+        .where((peak >= keys_per_minute) & (peak > _by_chance(usual)))
         .drop("session_window")
     )
 
 
+def _by_chance(usual: float) -> float:
+    return _RAISED_FACTOR * max(usual, 1) + _PEAK_DEVIATIONS * math.sqrt(max(usual, 1))
+
+
 def screen_registrations(registrations: DataFrame, keys: DataFrame) -> DataFrame:
     """Each distinct registration with its digest, and the ``reason`` to reject it or null.
 

@@ -3,7 +3,7 @@
 Everything here follows from the declarations in :mod:`skilltide.sources.schemas`.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import cache, reduce
 
@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from skilltide.functions import json_text
 from skilltide.functions.json_values import fitted, is_given
 from skilltide.operators.arrays import unnest
-from skilltide.operators.joins import broadcast_if_small, lookup
+from skilltide.operators.joins import lookup
+from skilltide.session import concurrently
 from skilltide.sources.schemas import STORED_TABLES, Table
 from skilltide.workspace import materialize
 
+# Tells which of some distinct keys, given in their own columns and types, a table has already.
+Taken = Callable[[Table, DataFrame], DataFrame]
+
 # A constrained value: which unique key it is a value of, and its parts as text.
 _KEY = ["key_name", "key_value"]
 _PAYLOAD = json_text.Fields(*(column for table in STORED_TABLES for column in table.columns))
@@ -52,17 +56,17 @@ def defaulted_columns(inserts: DataFrame, tables: Sequence[Table], now: datetime
     return _with_fields(known).where(_PAYLOAD.is_object).select("insert_id", "target", *values)
 
 
-def violations(inserts: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per insert, broken ``rule`` and column, given the ``stored`` rows of the targets.
+def violations(inserts: DataFrame, tables: Sequence[Table], taken: Taken) -> DataFrame:
+    """One row per insert, broken ``rule`` and column, for inserts into stored ``tables``.
 
     The rules are ``unreadable``, ``type``, ``not_null``, ``unique`` (against stored rows and all
     earlier inserts) and ``foreign_key`` (against stored rows only). Payloads are parsed once, into
     the faults of single rows and the key values that have to be checked against other rows.
     """
-    return broken_rules(_with_findings(inserts, stored), stored)
+    return broken_rules(_with_findings(inserts, tables), tables, taken)
 
 
-def broken_rules(examined: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+def broken_rules(examined: DataFrame, tables: Sequence[Table], taken: Taken) -> DataFrame:
     """The :func:`violations` of inserts that :func:`examine` has parsed."""
     findings = materialize(
         unnest(examined, "findings", "finding").select("insert_id", "target", "finding.*")
@@ -72,12 +76,12 @@ def broken_rules(examined: DataFrame, stored: Mapping[Table, DataFrame]) -> Data
     is_broken = F.when(
         F.col("rule") == "unique", is_stored | (F.col("insert_id") > F.col("first_insert"))
     ).otherwise(~is_stored)
-    conflicts = lookup(claims, _holders(claims, stored), *_KEY).where(is_broken)
+    conflicts = lookup(claims, _holders(claims, tables, taken), *_KEY).where(is_broken)
     shown = ("insert_id", "rule", "column_name", "target")
     return findings.where(F.col("key_name").isNull()).select(*shown).union(conflicts.select(*shown))
 
 
-def _holders(claims: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+def _holders(claims: DataFrame, tables: Sequence[Table], taken: Taken) -> DataFrame:
     """The claimed key values that are stored already, or that several inserts want."""
     inserter = F.when(F.col("rule") == "unique", F.col("insert_id"))
     claimed = materialize(
@@ -85,18 +89,17 @@ def _holders(claims: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
             F.min(inserter).alias("first_insert"), F.count(inserter).alias("inserts")
         )
     )
-    stored_keys = [
-        rows.select(F.lit(_key_name(table, key)), _key_value(map(F.col, key))).toDF(*_KEY)
-        for table, rows in stored.items()
-        for key in table.unique
-    ]
-    taken = (
-        reduce(DataFrame.union, stored_keys)
-        .join(broadcast_if_small(claimed.select(*_KEY)), _KEY, "left_semi")
-        .distinct()
-        .withColumn("is_stored", F.lit(True))
-    )
-    holders = claimed.join(taken, _KEY, "left").where(F.col("is_stored") | (F.col("inserts") > 1))
+
+    def stored_values(table: Table, key: tuple[str, ...]) -> DataFrame:
+        name, types = _key_name(table, key), [table.schema[column].dataType for column in key]
+        parts = (F.get("key_value", place).try_cast(own) for place, own in enumerate(types))
+        typed = claimed.where(F.col("key_name") == name).select(*parts).toDF(*key)
+        return taken(table, typed).select(F.lit(name), _key_value(map(F.col, key))).toDF(*_KEY)
+
+    keys = [(table, key) for table in tables for key in table.unique]
+    found = concurrently(claims.sparkSession, lambda key: stored_values(*key), keys)
+    stored = reduce(DataFrame.union, found).distinct().withColumn("is_stored", F.lit(True))
+    holders = claimed.join(stored, _KEY, "left").where(F.col("is_stored") | (F.col("inserts") > 1))
     return materialize(holders.drop("inserts"))
 
 

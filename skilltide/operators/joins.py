@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,14 +18,18 @@ _LEAST_SALTS = 1024
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` with one aggregation, and compare their size with the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = F.lit(8 * (len(rows.columns) + 2))
     for column in rows.schema:
         if not isinstance(column.dataType, _FIXED_WIDTH):
             row_bytes += F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
-    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -57,20 +61,21 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*keys, salt], "left").drop(salt)
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def matching(rows: DataFrame, keys: DataFrame, is_small: bool | None = None) -> DataFrame:
     """The wide ``rows`` that have one of the narrow ``keys``. The others are not shuffled.
 
     Keys too many to broadcast are stood in for by a Bloom filter, and only the rows that pass it
-    are moved. It loses its effect beyond some tens of millions of keys.
+    are moved. It loses its effect beyond some tens of millions of keys. For ``is_small``, see
+    :func:`lookup`.
     """
-    if fits_broadcast(keys):
+    if fits_broadcast(keys) if is_small is None else is_small:
         return _filtered(rows, F.broadcast(keys), "semi")
     return _filtered(_sifted(rows, keys)[0], keys, "semi")
 
 
-def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def not_matching(rows: DataFrame, keys: DataFrame, is_small: bool | None = None) -> DataFrame:
     """The rows that :func:`matching` leaves out, most of them where they were read."""
-    if fits_broadcast(keys):
+    if fits_broadcast(keys) if is_small is None else is_small:
         return _filtered(rows, F.broadcast(keys), "anti")
     suspects, others = _sifted(rows, keys)
     return others.unionByName(_filtered(suspects, keys, "anti"))
@@ -86,8 +91,9 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     if repeated.isEmpty():
         return rows
     first = F.min_by(F.struct("*"), F.struct(*_columns_of(rows, (*_FIXED_WIDTH, T.StringType))))
-    least = matching(rows, repeated).groupBy(key).agg(first.alias("least"))
-    return not_matching(rows, repeated).unionByName(least.select("least.*"))
+    is_small = fits_broadcast(repeated)
+    least = matching(rows, repeated, is_small).groupBy(key).agg(first.alias("least"))
+    return not_matching(rows, repeated, is_small).unionByName(least.select("least.*"))
 
 
 def unused_name(name: str, *frames: DataFrame) -> str:

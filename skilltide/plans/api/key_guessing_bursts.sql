@@ -10,9 +10,17 @@ minutes AS (
     FROM tries
     GROUP BY start
 ),
-raised AS (
-    SELECT *, greatest(quantile_cont(keys, 0.9) OVER (), 1) AS usual
+guessed AS (
+    SELECT *, greatest(median(keys) OVER () + 2 * mad(keys::DOUBLE) OVER (), 1) AS guess
     FROM minutes
+),
+raised AS (
+    SELECT
+        *,
+        greatest(
+            quantile_cont(keys, 0.9) FILTER (keys <= 2 * guess + 5 * sqrt(guess)) OVER (), 1
+        ) AS usual
+    FROM guessed
     QUALIFY keys > 2 * usual
 ),
 gaps AS (

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skilltide.operators import feed, feed_history, rankings, tagging
 from skilltide.plans.inputs import empty_store, load_tagger, read_pages, working_copy
-from skilltide.sources.readers import read_table
-from skilltide.sources.schemas import JOBS, SKILLS
+from skilltide.sources.readers import read_table, spread
+from skilltide.sources.schemas import FEED_PAGES, JOBS, SKILLS
 from skilltide.workflows import daily_cycle, ingest
 
 LAST_FEED_DAY = date(2024, 2, 19)
@@ -16,7 +16,7 @@ LAST_FEED_DAY = date(2024, 2, 19)
 
 def feed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every element of every readable page, with its kind and whether it is a listing."""
-    return feed.scan(feed.distinct_pages(read_pages(spark, folder)))
+    return feed.scan(_distinct_pages(spark, folder))
 
 
 def feed_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def feed_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The usable listings as typed postings."""
-    return feed.listings(feed.distinct_pages(read_pages(spark, folder)))
+    return feed.listings(_distinct_pages(spark, folder))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def jobs_insert_new(spark: SparkSession, folder: str) -> DataFrame:
     """The postings table after the first version of each new posting is added to it."""
     store, pages = working_copy(spark, folder, JOBS), read_pages(spark, folder)
     with store.update() as update:
-        update.append(JOBS, feed.new_postings(pages, feed.listings(pages), store.read(JOBS)))
+        ingest.add_postings(store, update, pages, feed.listings(pages))
     return store.read(JOBS)
 
 
@@ -117,5 +117,9 @@ def daily_cycle_replay(spark: SparkSession, folder: str) -> DataFrame:
     return postings.select("external_id", "title", "url", "scraped_at", "times_purged")
 
 
+def _distinct_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(feed.distinct_pages(read_table(spark, folder, FEED_PAGES)))
+
+
 def _tagged_listings(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
     return load_tagger(spark, folder).tag(feed.listings(read_pages(spark, folder, since)))

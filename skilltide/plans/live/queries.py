@@ -1,10 +1,15 @@
 """Each query starts a streaming job, lets it work off the landed input, and reads its table."""
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skilltide.functions.dates import as_utc
 from skilltide.operators.usage import with_log_totals
 from skilltide.plans.inputs import empty_store, load_tagger, working_copy
 from skilltide.sources.dictionaries import load_vocabulary
+from skilltide.sources.files import Location
 from skilltide.sources.readers import read_table, stream_input, table_path
 from skilltide.sources.schemas import (
     API_KEYS,
@@ -17,9 +22,12 @@ from skilltide.sources.schemas import (
     Table,
 )
 from skilltide.sources.store import Store
-from skilltide.streaming import activation, ingest, listings, usage
+from skilltide.streaming import activation, ingest, listings, reports, usage
 from skilltide.streaming.runner import StreamOptions
 from skilltide.workflows.ingest import daily_contents
+from skilltide.workflows.keys import expire_keys, register_keys
+
+ROTATED_AT = datetime(2024, 1, 24, tzinfo=timezone.utc)
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +94,35 @@ def stream_key_activation(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(activation.KEY_ACTIVATION).drop("key_hash")
 
 
+def stream_key_changes(
+    spark: SparkSession, folder: str, rotated_at: datetime = ROTATED_AT, max_age_days: int = 365
+) -> DataFrame:
+    """Rehearse a key rotation under the live reports: old keys expire and waiting ones register."""
+    keys, store = working_copy(spark, folder, API_KEYS), empty_store(spark)
+    landing = Location(spark, f"{store.root}/landing")
+    is_early = (F.col("ts") < as_utc(rotated_at)).eqNullSafe(True)
+    recorded = read_table(spark, folder, REQUESTS).withColumn("early", is_early)
+    recorded.write.parquet((landing / "_recorded").uri, partitionBy="early")
+
+    def land(early: str) -> None:
+        if (delivery := landing / f"_recorded/early={early}").exists():
+            delivery.move_to(landing / f"delivery-{early}")
+
+    land(early="true")
+    requests = stream_input(spark, f"{landing.uri}/delivery-*", REQUESTS)
+    sign_ups = _stream(spark, folder, REGISTRATIONS)
+    options = StreamOptions(f"{store.root}/_checkpoint", interval="200 milliseconds")
+    with reports.running_reports(sign_ups, requests, keys, store, options) as streams:
+        for stream in streams:
+            stream.processAllAvailable()
+        expire_keys(keys, created_before=rotated_at - timedelta(days=max_age_days))
+        register_keys(keys, read_table(spark, folder, REGISTRATIONS))
+        land(early="false")
+        for stream in streams:
+            stream.processAllAvailable()
+    return reports.report_values(store)
+
+
 def _stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return stream_input(spark, table_path(folder, table), table)
 

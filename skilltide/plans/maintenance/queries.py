@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skilltide.operators import inserts
 from skilltide.plans.inputs import NOW, TODAY, working_copy
-from skilltide.sources.readers import read_table
-from skilltide.sources.schemas import JOBS, PENDING_INSERTS, STORED_TABLES, USAGE_LOGS
+from skilltide.sources.lookups import find
+from skilltide.sources.readers import open_table, read_table
+from skilltide.sources.schemas import JOBS, PENDING_INSERTS, STORED_TABLES, USAGE_LOGS, Table
 from skilltide.sources.storage import table_sizes
 from skilltide.sources.store import Store
 from skilltide.workflows import bulk_load, retention
@@ -20,8 +21,11 @@ def table_defaults(spark: SparkSession, folder: str, now: datetime = NOW) -> Dat
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The types, required columns, unique keys and foreign keys that pending inserts break."""
-    stored = {table: read_table(spark, folder, table) for table in STORED_TABLES}
-    return inserts.violations(read_table(spark, folder, PENDING_INSERTS), stored)
+
+    def taken(table: Table, keys: DataFrame) -> DataFrame:
+        return find(open_table(spark, folder, table), table, keys)
+
+    return inserts.violations(read_table(spark, folder, PENDING_INSERTS), STORED_TABLES, taken)
 
 
 def store_load(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:

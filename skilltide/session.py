@@ -14,10 +14,15 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Up to this many keys are handed to the Parquet reader one by one.
+LISTED_KEYS = 256
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Beyond this number of keys, statistics are only compared with their extremes.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(LISTED_KEYS),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small shuffle can still be much work, as when it feeds a file for every day of a year.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -45,12 +45,6 @@ class Location:
         names = (path.rpartition("/")[2] for path in joined.split(_SEPARATOR))
         return sorted(name for name in names if name and not name.startswith(_HIDDEN))
 
-    def smallest_file(self) -> str:
-        """The name of the shortest of this folder's :meth:`children`."""
-        listed = self._system.listStatus(self._path)
-        files = [(file.getLen(), file.getPath().getName()) for file in listed]
-        return min(file for file in files if not file[1].startswith(_HIDDEN))[1]
-
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         if not self.exists() and not self._system.mkdirs(self._path):

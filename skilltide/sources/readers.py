@@ -28,11 +28,16 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
+def open_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table of a folder of tables, with its partition column if it has one."""
+    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+
+
 def read_table(
     spark: SparkSession, folder: str, table: Table, since: date | None = None
 ) -> DataFrame:
     """Read ``table`` from a folder of tables, from the UTC date ``since`` on if one is given."""
-    rows = spark.read.schema(table.schema).parquet(table_path(folder, table))
+    rows = open_table(spark, folder, table)
     if since:
         rows = dated_since(rows, table, since)
     return rows.select(*table.columns)

@@ -20,6 +20,8 @@ ONLY_PERIOD = "all"
 # A table without dates may be divided into ranges of this many ids, which share this many folders.
 RANGE_IDS = 1 << 16
 RANGE_FOLDERS = 1024
+# The rows in a row group of a table that is searched by a key. A search reads few such groups.
+SEARCHED_ROWS = 1 << 14
 
 
 class Load(Enum):
@@ -44,7 +46,21 @@ class Grain(Enum):
         return day if self is Grain.DAY else F.trunc(day, "month")
 
 
-DEFAULT_GRAIN = Grain.DAY
+DEFAULT_GRAIN = Grain.MONTH
+
+
+def search_options(column: str, group_rows: int = SEARCHED_ROWS) -> dict[str, str]:
+    """Parquet options for small row groups, each with a Bloom filter no larger than it needs."""
+    return {
+        "parquet.block.row.count.limit": str(group_rows),
+        "parquet.page.row.count.limit": str(group_rows // 16),
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(4 * SEARCHED_ROWS),
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.0001",
+        # A dictionary would be read whole for the sake of one page.
+        f"parquet.enable.dictionary#{column}": "false",
+    }
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,7 +69,9 @@ class Table:
 
     ``key`` identifies a row in merges. ``dated_by`` names the date or timestamp that stored rows
     are partitioned on, at the store's grain unless the table has its own ``grain``. A table without
-    dates may be ``ranged_by`` an id instead. ``required``, ``unique`` and ``references`` are the
+    dates may be ``ranged_by`` an id instead. Each file is sorted by date or, if the table is
+    ``searched_by`` a column, by that, in row groups of ``group_rows``. The keys of a table that
+    ``is_indexed`` are also kept on their own. ``required``, ``unique`` and ``references`` are the
     NOT NULL, UNIQUE and foreign key constraints.
     """
 
@@ -63,6 +81,9 @@ class Table:
     dated_by: str | None = None
     grain: Grain | None = None
     ranged_by: str | None = None
+    searched_by: str | None = None
+    group_rows: int = SEARCHED_ROWS
+    is_indexed: bool = False
     required: tuple[str, ...] = ()
     unique: tuple[tuple[str, ...], ...] = ()
     references: Mapping[str, "Table"] = field(default_factory=dict)
@@ -73,6 +94,11 @@ class Table:
         """The column names, in order."""
         return self.schema.fieldNames()
 
+    @property
+    def placed_by(self) -> str | None:
+        """The column that decides a row's partition, if any does."""
+        return self.dated_by or self.ranged_by
+
     @property
     def is_timestamped(self) -> bool:
         """Whether rows are dated by a timestamp rather than a date."""
@@ -130,6 +156,7 @@ JOBS = Table(
     ),
     key=("external_id",),
     dated_by="scraped_at",
+    is_indexed=True,
     required=("title",),
     unique=(("external_id",),),
     defaults={"remote": False, "currency": "USD", "scraped_at": Load.DATE},
@@ -160,6 +187,7 @@ API_KEYS = Table(
     ),
     key=("id",),
     ranged_by="id",
+    searched_by="key_hash",
     required=("id", "key_hash", "email"),
     unique=(("id",), ("key_hash",)),
     defaults={"created_at": Load.TIME, "is_active": True, "request_count": 0},
@@ -176,6 +204,8 @@ USAGE_LOGS = Table(
         timestamp=TIMESTAMP,
     ),
     dated_by="timestamp",
+    searched_by="key_id",
+    group_rows=1 << 19,
     required=("endpoint",),
     references={"key_id": API_KEYS},
     defaults={"method": "GET", "timestamp": Load.TIME},

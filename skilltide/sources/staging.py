@@ -11,6 +11,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,9 @@ STORE_ROOT = "{store}"
 _STAGING = "_staging"
 _MANIFEST = "manifest.json"
 _PUBLISHED = "_published"
-_OVERWRITTEN = "_overwritten.json"
+_OVERWRITTEN = "_overwritten"
 _EMPTIED = "_emptied"
+_VERSION = "_version"
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,10 @@ class Target:
 
 @dataclass(frozen=True)
 class Output:
-    """Rows for one target, and a check that they must pass once they are staged."""
+    """A change, which ``write`` stages when it is given a new folder for each of ``targets``."""
 
-    rows: DataFrame
-    target: Target
-    check: Callable[[DataFrame], None] | None = None
+    targets: list[Target]
+    write: Callable[..., None]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -59,9 +60,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def write_together(spark: SparkSession, root: str, outputs: Sequence[Output]) -> None:
     """Stage all ``outputs`` under the store at ``root``, then publish them in order."""
     folder = OwnFolder(spark, f"{root}/{_STAGING}/{uuid.uuid4().hex}")
-    targets = [output.target for output in outputs]
+    targets, writes = [], []
+    for output in outputs:
+        numbers = range(len(targets), len(targets) + len(output.targets))
+        writes.append(partial(output.write, *(f"{folder.uri}/{number}" for number in numbers)))
+        targets += output.targets
     try:
-        concurrently(spark, lambda n: _stage(outputs[n], folder / str(n)), range(len(outputs)))
+        concurrently(spark, lambda write: write(), writes)
     except Exception:
         folder.remove()
         raise
@@ -88,10 +93,9 @@ def emptied_partitions(table: Location) -> set[str]:
     return set(json.loads((records / versions[-1]).read_text())) if versions else set()
 
 
-def _stage(output: Output, staged: Location) -> None:
-    output.rows.write.parquet(staged.uri, partitionBy=output.target.partition_column)
-    if output.check:
-        output.check(output.rows.sparkSession.read.schema(output.rows.schema).parquet(staged.uri))
+def table_version(table: Location) -> int:
+    """Counts up when a rewrite of the table begins and when it ends, so it is odd meanwhile."""
+    return max(map(int, (table / _VERSION).children()), default=0)
 
 
 def _publish_all(spark: SparkSession, root: str, folder: Location, targets: list[Target]) -> None:
@@ -106,21 +110,28 @@ def _publish_all(spark: SparkSession, root: str, folder: Location, targets: list
 
 
 def _publish(spark: SparkSession, staged: Location, table: Location, target: Target) -> None:
-    if not target.replaces and not table.exists() and (table / "..").exists():
+    if not target.replaces and not table.exists():
+        (table / "..").make_folder()
         staged.move_to(table)
         return
     table.make_folder()
-    written, copied = staged.children(), {}
+    written = staged.children()
+    _set_rewriting(table, bool(target.replaces))
     _record_emptied(table, emptied_partitions(table).union(target.replaces).difference(written))
-    if target.replaces:
-        progress = staged / _OVERWRITTEN
-        if not progress.exists():
-            progress.write_text(json.dumps(_overwrite(spark, staged, table, target)))
-        copied = json.loads(progress.read_text())
-    moves = [
-        move for name in written for move in _moves(staged / name, table / name, copied.get(name))
-    ]
+    if target.replaces and not (staged / _OVERWRITTEN).exists():
+        _overwrite(spark, table, target, written)
+        (staged / _OVERWRITTEN).make_folder()
+    moves = [move for name in written for move in _moves(staged / name, table / name)]
     concurrently(spark, lambda move: Location.move_to(*move), moves)
+    _set_rewriting(table, False)
+
+
+def _set_rewriting(table: Location, is_rewriting: bool) -> None:
+    version = table_version(table)
+    if version % 2 != is_rewriting:
+        marker = table / _VERSION / str(version)
+        marker.make_folder()
+        marker.move_to(table / _VERSION / str(version + 1))
 
 
 def _record_emptied(table: Location, names: set[str]) -> None:
@@ -129,38 +140,26 @@ def _record_emptied(table: Location, names: set[str]) -> None:
         (records / f"{len(records.children()):010d}.json").write_text(json.dumps(sorted(names)))
 
 
-def _overwrite(
-    spark: SparkSession, staged: Location, table: Location, target: Target
-) -> dict[str, str]:
-    """Have Spark's writer replace the old rows of the target's partitions.
+def _overwrite(spark: SparkSession, table: Location, target: Target, written: list[str]) -> None:
+    """Have Spark's writer overwrite the target's partitions, whose staged files then move in.
 
-    It needs rows to do so, and gets each partition's smallest staged file, whose name is returned.
-    All other staged files are then moved in as they are.
+    So no row is encoded twice. A partition for which none is ``written`` keeps the columns only.
     """
-    schema, written = StructType.fromJson(target.schema), set(staged.children())
-    copied = {name: (staged / name).smallest_file() for name in target.replaces if name in written}
-    if copied:
-        files = [f"{staged.uri}/{name}/{file}" for name, file in copied.items()]
-        rows = spark.read.schema(schema).option("basePath", staged.uri).parquet(*files)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table.uri, mode="overwrite", partitionBy=target.partition_column)
-
-    # A dynamic overwrite skips partitions that get no rows, so these are written one by one.
-    nothing = no_rows(spark, schema).drop(target.partition_column)
-    concurrently(
-        spark,
-        lambda uri: nothing.write.parquet(uri, mode="overwrite"),
-        [f"{table.uri}/{name}" for name in target.replaces if name not in written],
-    )
-    return copied
-
-
-def _moves(
-    staged: Location, partition: Location, copied: str | None
-) -> list[tuple[Location, Location]]:
+    column, nothing = target.partition_column, no_rows(spark, StructType.fromJson(target.schema))
+
+    def overwrite(name: str) -> None:
+        writer = nothing.write
+        if name in written:
+            writer = nothing.withColumn(column, F.lit(0)).write.partitionBy(column)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{table.uri}/{name}", mode="overwrite")
+
+    concurrently(spark, overwrite, target.replaces)
+
+
+def _moves(staged: Location, partition: Location) -> list[tuple[Location, Location]]:
     """The renames that add a staged partition to a table. Spark never reuses a file name."""
-    if not copied and not partition.exists():
+    if not partition.exists():
         return [(staged, partition)]
-    waiting = set(staged.children()) - {copied}
-    waiting = waiting and waiting.difference(partition.children())
+    waiting = set(staged.children()).difference(partition.children())
     return [(staged / name, partition / name) for name in waiting]

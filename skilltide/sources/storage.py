@@ -12,8 +12,8 @@ from skilltide.sources.staging import no_rows
 from skilltide.sources.store import Store
 
 
-def table_sizes(store: Store, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:
-    """The total length of each table's data files, largest first.
+def table_bytes(store: Store, tables: Iterable[Table]) -> DataFrame:
+    """``(table_name, bytes)``: the total length of each table's data files.
 
     The files are listed when this is called, by the executors if there are many, and none is read.
     """
@@ -23,7 +23,12 @@ def table_sizes(store: Store, tables: Iterable[Table] = STORED_TABLES) -> DataFr
         )
         for table in tables
     ]
-    return reduce(DataFrame.union, sizes).withColumns(
+    return reduce(DataFrame.union, sizes)
+
+
+def table_sizes(store: Store, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:
+    """The :func:`table_bytes`, also in readable units, ranked from the largest down."""
+    return table_bytes(store, tables).withColumns(
         {
             "size_text": readable_size(F.col("bytes")),
             "rank": F.row_number().over(Window.orderBy(F.desc("bytes"), "table_name")),

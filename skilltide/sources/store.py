@@ -1,6 +1,7 @@
 """The stored tables: ordinary Parquet folders, partitioned by date, with one writer at a time."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial, reduce
@@ -10,20 +11,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import as_utc
+from skilltide.session import concurrently
 from skilltide.sources import staging
 from skilltide.sources.files import Location
-from skilltide.sources.readers import dated_since, read_table, table_path
-from skilltide.sources.schemas import DEFAULT_GRAIN, ONLY_PERIOD, STORED_TABLES, Grain, Table
+from skilltide.sources.key_index import KeyIndex
+from skilltide.sources.lookups import Wanted
+from skilltide.sources.readers import dated_since, estimated_bytes, read_table, table_path
+from skilltide.sources.schemas import (
+    DEFAULT_GRAIN,
+    ONLY_PERIOD,
+    STORED_TABLES,
+    Grain,
+    Table,
+    search_options,
+)
 from skilltide.workspace import materialize
 
 ONLY_PARTITION = f"{Grain.ALL_TIME.value}={ONLY_PERIOD}"
+# How long a reader waits for another job to finish rewriting a table.
+PATIENCE_SECONDS = 600
 
 # Spark's name for the partition of rows whose date is null.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_PREFIXES = tuple(f"{grain.value}=" for grain in Grain)
 _SCHEMA_RECORD = "_schema.json"
-# Up to this many keys are handed to the Parquet reader one by one; of more, only the extremes.
-_LISTED_KEYS = 100
+_POLL_SECONDS = 0.2
+# About the least that an entry of a key index takes on storage, with its part of a Bloom filter.
+_INDEXED_KEY_BYTES = 8
 
 
 class ConstraintError(ValueError):
@@ -50,6 +64,10 @@ class Store:
         self._grain = grain
         self._stored_grains: dict[str, Grain] = {}
 
+    def within(self, name: str) -> "Store":
+        """A store of its own in a subfolder, for a job that runs beside others."""
+        return Store(self.spark, f"{self.root}/{name}", self._grain)
+
     def location(self, table: Table) -> Location:
         """The folder of ``table``."""
         return Location(self.spark, self.locations.get(table.name, table_path(self.root, table)))
@@ -120,14 +138,71 @@ class Store:
         rows = self.spark.read.schema(table.schema).parquet(self.location(table).uri)
         return dated_since(rows, table, since).select(*table.columns)
 
+    def snapshot(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``pick`` takes from a table that another job may rewrite at any moment.
+
+        A rewrite under way is waited for, and a read that one cuts across is made again. So the
+        result never comes from half a table, and does not depend on the table's files.
+        """
+        location, deadline = self.location(table), time.monotonic() + PATIENCE_SECONDS
+        while True:
+            version = staging.table_version(location)
+            if version % 2 == 0:
+                try:
+                    rows = materialize(pick(self.read(table)))
+                    if staging.table_version(location) == version:
+                        return rows
+                except Exception:
+                    if staging.table_version(location) == version:
+                        raise
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"{location.uri} is being rewritten; rerun a job that stopped")
+            time.sleep(_POLL_SECONDS)
+
+    def find(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows with distinct ``keys``, read from only the partitions and pages near them."""
+        partitions = self.partitions(table)
+        if table.placed_by in keys.columns:
+            partitions = self.partitions_of(table, keys)
+        stored = self.read(table, partitions)
+        return Wanted(keys).among(stored) if partitions else stored
+
+    def indexed_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The entries of a table's index that may have distinct ``keys``, to be joined with these.
+
+        The index is built first if there is none, or if it has no room for so many more keys.
+        Call this inside :meth:`update`, before any change to the table is added.
+        """
+        if not self.partitions(table):
+            return self.read(table).select(*table.key, table.dated_by)
+        wanted, location = Wanted(keys), self.location(table)
+        if index := KeyIndex.stored_at(location, table):
+            entries = index.read(self.spark, f"{location.uri}/{index.folder}")
+            stored = estimated_bytes(entries) // _INDEXED_KEY_BYTES
+        else:
+            entries = self.read(table)
+            stored = entries.count()
+        needed = KeyIndex.sized_for(table, stored + wanted.count)
+        if not index or needed.buckets > index.buckets:
+            with self.update() as update:
+                update.build_index(needed, entries)
+            entries = needed.read(self.spark, f"{location.uri}/{needed.folder}")
+        return wanted.near(entries)
+
+    def taken(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Those of some distinct ``keys`` that a row has, once for each such row."""
+        if table.is_indexed and tuple(keys.columns) == table.key:
+            return keys.join(self.indexed_near(table, keys), keys.columns).select(*keys.columns)
+        return self.find(table, keys).select(*keys.columns)
+
     def not_in(self, table: Table, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose key is not stored, for a table in which a key never changes date.
 
-        Only the partitions of ``rows`` are read, and of those only what is :func:`near` their keys.
+        Only the partitions of ``rows`` are read, and of those only what is near their keys.
         """
         if not (partitions := self.partitions_of(table, rows)):
             return rows
-        stored = near(self.read(table, partitions), rows, table.key[0])
+        stored = Wanted(rows.select(table.key[0]).distinct()).near(self.read(table, partitions))
         return rows.join(stored, list(table.key), "left_anti")
 
     @contextmanager
@@ -216,6 +291,11 @@ class Update:
             self.replace(table, straddling.where(~expired), [row.partition for row in touched])
         return sum(row.deleted for row in touched)
 
+    def build_index(self, index: KeyIndex, rows: DataFrame) -> None:
+        """Store a new index of all of a table's ``rows``, which later changes keep up to date."""
+        write = partial(index.write, rows, self._store.grain(index.table))
+        self.outputs.append(staging.Output([self._target(index.table, [], index)], write))
+
     def _add(
         self,
         table: Table,
@@ -224,36 +304,42 @@ class Update:
         regroup: bool = True,
         checked: bool = True,
     ) -> None:
-        location = self._store.locations.get(table.name, table_path(staging.STORE_ROOT, table))
-        if replaces and any(output.target.location == location for output in self.outputs):
+        store, targets = self._store, [self._target(table, replaces)]
+        if replaces and any(o.targets[0].location == targets[0].location for o in self.outputs):
             raise ValueError(f"a rewrite of {table.name} would undo this update's earlier change")
-        grain = self._store.grain(table)
-        rows = table.conform(rows).withColumn(grain.value, table.partition_value(grain))
-        if regroup:
-            rows = _regrouped(table, rows)
-        target = staging.Target(location, rows.schema.jsonValue(), grain.value, list(replaces))
-        has_rules = table.required or table.unique
-        check = partial(require_constraints, table) if checked and has_rules else None
-        self.outputs.append(staging.Output(rows, target, check))
-
-
-def near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Stored rows that may share a ``key`` with ``rows``. Parquet can skip the rest."""
-    keys = rows.select(key).distinct()
-    count, least, greatest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    if count > _LISTED_KEYS:
-        return stored.where(F.col(key).between(least, greatest))
-    return stored.where(F.col(key).isin([value for (value,) in keys.dropna().collect()]))
-
-
-def _regrouped(table: Table, rows: DataFrame) -> DataFrame:
-    """Rebalancing gathers a quiet day into one file and splits a busy one over many tasks."""
-    if Grain.ID_RANGE.value in rows.columns:
-        return rows.hint("rebalance", Grain.ID_RANGE.value)
-    if not table.dated_by:
-        return rows.hint("rebalance")
-    by_day = rows.withColumn("row_date", table.row_date()).hint("rebalance", "row_date")
-    return by_day.drop("row_date")
+        if index := KeyIndex.stored_at(store.location(table), table):
+            targets.append(self._target(table, replaces, index))
+        grain = store.grain(table)
+        rows = _laid_out(table, grain, table.conform(rows), regroup)
+        options = search_options(table.searched_by, table.group_rows) if table.searched_by else {}
+
+        def write(folder: str, index_folder: str | None = None) -> None:
+            rows.write.options(**options).parquet(folder, partitionBy=grain.value)
+            steps = [partial(index.write, grain=grain, uri=index_folder)] if index else []
+            if checked and (table.required or table.unique):
+                steps.append(partial(require_constraints, table))
+            if steps:
+                staged = store.spark.read.schema(rows.schema).parquet(folder)
+                concurrently(store.spark, lambda step: step(staged), steps)
+
+        self.outputs.append(staging.Output(targets, write))
+
+    def _target(
+        self, table: Table, replaces: Sequence[str], index: KeyIndex | None = None
+    ) -> staging.Target:
+        folder = self._store.locations.get(table.name, table_path(staging.STORE_ROOT, table))
+        schema, column = (index or table).schema.jsonValue(), self._store.grain(table).value
+        location = f"{folder}/{index.folder}" if index else folder
+        return staging.Target(location, schema, column, list(replaces))
+
+
+def _laid_out(table: Table, grain: Grain, rows: DataFrame, regroup: bool) -> DataFrame:
+    """Rebalancing gathers a quiet partition into one file and splits a busy one over many tasks."""
+    rows = rows.withColumn(grain.value, table.partition_value(grain))
+    if regroup:
+        rows = rows.hint("rebalance", *([] if grain is Grain.ALL_TIME else [grain.value]))
+    order = [name for name in (table.searched_by, table.dated_by) if name]
+    return rows.sortWithinPartitions(grain.value, *order) if order else rows
 
 
 def require_constraints(table: Table, rows: DataFrame) -> None:

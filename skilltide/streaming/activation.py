@@ -2,7 +2,7 @@
 
 A request may land any time before its key's registration, and a registration with a lower id may
 take a key over at any time. A stream-to-stream join could neither wait without end nor take a row
-back. So the requests that present no stored key wait in a table, by digest. A batch adds its own
+back. So the requests that present no old key wait in a table, by digest. A batch adds its own
 requests to the keys it knows, and looks back only for the keys that it gives a new owner.
 """
 
@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skilltide.functions.dates import utc_date
+from skilltide.functions.keys import key_digest
 from skilltide.operators import access
-from skilltide.operators.joins import lookup, matching, not_matching
-from skilltide.sources.schemas import BIGINT, INT, STRING, TIMESTAMP, Table, columns
+from skilltide.operators.joins import lookup, not_matching
+from skilltide.sources.schemas import API_KEYS, BIGINT, INT, STRING, TIMESTAMP, Table, columns
 from skilltide.sources.store import Store
+from skilltide.streaming.keys import Keys, current
 from skilltide.streaming.runner import StreamOptions
+from skilltide.workflows.request_ledger import admit, ledger
 from skilltide.workspace import materialize
 
+FOLLOWED_REQUESTS = ledger("followed_request_ids")
+# The keys that were stored when the stream first started. Any other is new, even once it is stored.
+OLD_KEYS = Table(
+    "old_keys", columns(id=BIGINT, key_hash=STRING), ranged_by="id", searched_by="key_hash"
+)
 KEY_ACTIVATION = Table(
     "key_activation",
     columns(
@@ -31,12 +38,12 @@ KEY_ACTIVATION = Table(
     ),
     key=("id",),
     ranged_by="id",
+    searched_by="key_hash",
 )
-UNKNOWN_KEY_CALLS = Table(
-    "unknown_key_calls",
-    columns(request_id=BIGINT, ts=TIMESTAMP, key_hash=STRING, status_code=INT),
-    key=("request_id",),
-    dated_by="ts",
+WAITING_CALLS = Table(
+    "waiting_calls",
+    columns(key_hash=STRING, ts=TIMESTAMP, status_code=INT),
+    searched_by="key_hash",
 )
 
 _OWNER = ("id", "key_hash", "created_at")
@@ -45,56 +52,55 @@ _OWNER = ("id", "key_hash", "created_at")
 def start_key_activation(
     registrations: DataFrame,
     requests: DataFrame,
-    keys: DataFrame,
+    keys: Keys,
     store: Store,
     options: StreamOptions,
 ) -> StreamingQuery:
     """Keep :data:`KEY_ACTIVATION` current, for each key that registering would add to ``keys``.
 
     A key's calls are the requests that present it from its creation on, whatever their status.
+    Keys that are revoked or registered after the first start change nothing.
     """
-    arrivals = registrations.unionByName(access.with_key_hash(requests), allowMissingColumns=True)
-    return options.start(arrivals, lambda batch: _follow(store, keys, batch))
+    with store.update() as update:
+        if not store.location(OLD_KEYS).exists():
+            update.append(OLD_KEYS, current(keys, OLD_KEYS.conform))
+    arrivals = registrations.unionByName(requests, allowMissingColumns=True)
+    return options.start(arrivals, lambda batch: _follow(store, batch))
 
 
-def _follow(store: Store, keys: DataFrame, arrivals: DataFrame) -> None:
+def _follow(store: Store, arrivals: DataFrame) -> None:
+    """Every table is searched for the batch's own ids and digests. None is shuffled."""
     is_request = F.col("request_id").isNotNull()
     with store.update() as update:
-        requests = arrivals.where(is_request).select(*UNKNOWN_KEY_CALLS.columns)
-        calls = materialize(requests.distinct())
-        stored_keys = materialize(access.presented_keys(keys, calls).select("key_hash"))
-        calls = not_matching(calls.where(F.col("key_hash").isNotNull()), stored_keys)
-        calls = materialize(store.not_in(UNKNOWN_KEY_CALLS, calls))
-        screened = access.screen_registrations(arrivals.where(~is_request), keys)
-        claims = materialize(screened.where(F.col("reason").isNull()).select(*_OWNER))
-
-        digests = calls.select("key_hash").union(claims.select("key_hash")).distinct()
-        known = materialize(matching(store.read(KEY_ACTIVATION), digests))
-        holders = known.select("key_hash", F.col("id").alias("holder"))
-        takes_over = F.col("holder").isNull() | (F.col("id") < F.col("holder"))
-        newcomers = materialize(claims.join(holders, "key_hash", "left").where(takes_over))
-        owners = known.join(newcomers, "key_hash", "left_anti").unionByName(
-            newcomers.select(*_OWNER), allowMissingColumns=True
-        )
-        totals = _with_calls(owners, calls.unionByName(_earlier_calls(store, newcomers)))
-
-        touched = store.partitions_of(KEY_ACTIVATION, known.select("id").union(claims.select("id")))
+        requests = admit(store, update, FOLLOWED_REQUESTS, arrivals.where(is_request))
+        sign_ups = arrivals.where(~is_request)
+        offered = materialize(sign_ups.select("id", key_digest("raw_key")).distinct())
+        digests = materialize(requests.select("key_hash").union(offered.drop("id")).distinct())
+        old = store.find(OLD_KEYS, digests).union(store.find(OLD_KEYS, offered.select("id")))
+        old, known = materialize(old.distinct()), materialize(store.find(KEY_ACTIVATION, digests))
+        calls = WAITING_CALLS.conform(requests.where(F.isnotnull("key_hash")))
+        calls = materialize(not_matching(calls, old.select("key_hash")))
+
+        owners, counted = known, calls
+        if not offered.isEmpty():
+            newcomers = _newcomers(sign_ups, API_KEYS.conform(old), known)
+            staying = known.join(newcomers, "key_hash", "left_anti")
+            owners = staying.unionByName(newcomers, allowMissingColumns=True)
+            counted = calls.union(store.find(WAITING_CALLS, newcomers.select("key_hash")))
+        totals = _with_calls(owners, counted)
+
+        touched = store.partitions_of(KEY_ACTIVATION, known.select("id").union(owners.select("id")))
         unchanged = store.read(KEY_ACTIVATION, touched).join(known, "key_hash", "left_anti")
         update.replace(KEY_ACTIVATION, unchanged.unionByName(totals), touched, regroup=True)
-        update.append(UNKNOWN_KEY_CALLS, calls)
-
-
-def _earlier_calls(store: Store, newcomers: DataFrame) -> DataFrame:
-    """The waiting requests for some keys. Days before the first was created are not read."""
-    since, unbounded = newcomers.agg(
-        F.min(utc_date("created_at")), F.bool_or(F.isnull("created_at"))
-    ).first()
-    if not since and not unbounded:
-        return store.read(UNKNOWN_KEY_CALLS, [])
-    digests = newcomers.select("key_hash")
-    if unbounded:
-        return matching(store.read(UNKNOWN_KEY_CALLS), digests)
-    return matching(store.read_since(UNKNOWN_KEY_CALLS, since), digests)
+        update.append(WAITING_CALLS, calls)
+
+
+def _newcomers(sign_ups: DataFrame, old_keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The valid registrations of keys that have no owner yet, or one with a higher id."""
+    claims = access.screen_registrations(sign_ups, old_keys).where(F.col("reason").isNull())
+    holders = known.select("key_hash", F.col("id").alias("holder"))
+    takes_over = F.col("holder").isNull() | (F.col("id") < F.col("holder"))
+    return materialize(claims.join(holders, "key_hash", "left").where(takes_over).select(*_OWNER))
 
 
 def _with_calls(owners: DataFrame, calls: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ LISTING_STATUS = Table(
     ),
     key=("external_id",),
     dated_by="last_seen",
+    grain=Grain.DAY,
 )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skilltide.session import overriding
 
-# State has an entry for every listing or request seen, so it belongs on disk, not on the heap.
+# State has an entry for every listing seen, so it belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

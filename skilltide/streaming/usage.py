@@ -1,9 +1,13 @@
 """Live metering of a stream of API requests.
 
 Keys are hashed before any shuffle, so no presented key reaches state, checkpoints or tables. Copies
-are dropped first, and each batch then looks up only the digests that it presents.
+are dropped first, and each batch then looks up only the digests that it presents. A request is
+judged once, by the keys as they are in its batch. Its id is recorded in the same update as its
+outcome, so nothing counts twice even if the stream's checkpoint is lost.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,23 +15,23 @@ from pyspark.sql.types import StructType
 
 from skilltide.operators import access
 from skilltide.sources.schemas import BIGINT, STRING, TIMESTAMP, USAGE_LOGS, Grain, Table, columns
-from skilltide.sources.store import Store
+from skilltide.sources.store import Store, Update
+from skilltide.streaming.keys import Keys, presented
 from skilltide.streaming.runner import StreamOptions
 from skilltide.workflows.metering import meter
+from skilltide.workflows.request_ledger import admit, ledger
 from skilltide.workspace import materialize
 
+COUNTED_REQUESTS = ledger("counted_request_ids")
+MONITORED_REQUESTS = ledger("monitored_request_ids")
+LOGGED_REQUESTS = ledger("logged_request_ids")
+
 KEY_USAGE = Table(
     "key_usage",
     columns(key_id=BIGINT, request_count=BIGINT, last_used=TIMESTAMP),
     key=("key_id",),
     ranged_by="key_id",
 )
-MONITORED_REQUESTS = Table(
-    "monitored_requests",
-    columns(request_id=BIGINT, ts=TIMESTAMP),
-    key=("request_id",),
-    dated_by="ts",
-)
 HOURLY_TRAFFIC = Table(
     "hourly_traffic",
     columns(
@@ -59,27 +63,22 @@ def start_metering(requests: DataFrame, store: Store, options: StreamOptions) ->
 
 
 def start_key_usage(
-    requests: DataFrame, keys: DataFrame, store: Store, options: StreamOptions
+    requests: DataFrame, keys: Keys, store: Store, options: StreamOptions
 ) -> StreamingQuery:
-    """Keep :data:`KEY_USAGE` current: each key's requests since the stream began, and last use.
-
-    The totals live in Spark's state, by digest. A replayed batch merely writes them again.
-    """
+    """Keep :data:`KEY_USAGE` current: each key's requests since the stream began, and last use."""
 
-    def upsert(changed: DataFrame) -> None:
-        changed = materialize(changed)
-        resolved = access.resolve(changed, access.presented_keys(keys, changed))
-        with store.update() as update:
-            update.upsert(KEY_USAGE, resolved.where(F.col("authorized")))
+    def add(update: Update, judged: DataFrame) -> None:
+        added = materialize(access.key_usage(access.as_calls(judged)))
+        touched = store.partitions_of(KEY_USAGE, added)
+        usage = store.read(KEY_USAGE, touched).union(added).groupBy("key_id")
+        totals = usage.agg(F.sum("request_count"), F.max("last_used")).toDF(*KEY_USAGE.columns)
+        update.replace(KEY_USAGE, totals, touched, regroup=True)
 
-    hashed = access.with_key_hash(requests).select("request_id", "key_hash", "ts")
-    totals = hashed.dropDuplicates(["request_id"]).groupBy("key_hash")
-    totals = totals.agg(F.count("*").alias("request_count"), F.max("ts").alias("last_used"))
-    return options.start(totals, upsert)
+    return _start(requests, keys, store, options, COUNTED_REQUESTS, add)
 
 
 def start_hourly_traffic(
-    requests: DataFrame, keys: DataFrame, store: Store, options: StreamOptions
+    requests: DataFrame, keys: Keys, store: Store, options: StreamOptions
 ) -> StreamingQuery:
     """Keep :data:`HOURLY_TRAFFIC` current. A late request corrects the hour it was made in."""
     authorized, is_success = F.col("authorized"), F.col("status_code").eqNullSafe(access.SUCCESS)
@@ -90,31 +89,42 @@ def start_hourly_traffic(
         "failed": authorized & ~is_success,
     }
 
-    def add(batch: DataFrame) -> None:
-        with store.update() as update:
-            fresh = materialize(store.not_in(MONITORED_REQUESTS, access.resolve_batch(batch, keys)))
-            added = fresh.select(
-                F.window("ts", "1 hour")["start"].alias("hour_start"),
-                "endpoint",
-                *(applies.cast("bigint").alias(name) for name, applies in outcomes.items()),
-            )
-            touched = store.partitions_of(HOURLY_TRAFFIC, added)
-            hours = store.read(HOURLY_TRAFFIC, touched).union(added).groupBy(*HOURLY_TRAFFIC.key)
-            totals = hours.agg(*(F.sum(name).alias(name) for name in outcomes))
-            update.replace(HOURLY_TRAFFIC, totals, touched)
-            update.append(MONITORED_REQUESTS, fresh)
+    def add(update: Update, judged: DataFrame) -> None:
+        added = judged.select(
+            F.window("ts", "1 hour")["start"].alias("hour_start"),
+            "endpoint",
+            *(applies.cast("bigint").alias(name) for name, applies in outcomes.items()),
+        )
+        touched = store.partitions_of(HOURLY_TRAFFIC, added)
+        hours = store.read(HOURLY_TRAFFIC, touched).union(added).groupBy(*HOURLY_TRAFFIC.key)
+        totals = hours.agg(*(F.sum(name).alias(name) for name in outcomes))
+        update.replace(HOURLY_TRAFFIC, totals, touched)
 
-    return options.start(requests, add)
+    return _start(requests, keys, store, options, MONITORED_REQUESTS, add)
 
 
 def start_request_log(
-    requests: DataFrame, keys: DataFrame, store: Store, options: StreamOptions
+    requests: DataFrame, keys: Keys, store: Store, options: StreamOptions
 ) -> StreamingQuery:
     """Append each successful authenticated request to :data:`REQUEST_LOG`, exactly once."""
 
-    def append(batch: DataFrame) -> None:
-        calls = access.as_calls(access.resolve_batch(batch, keys))
+    def append(update: Update, judged: DataFrame) -> None:
+        update.append(REQUEST_LOG, access.successful(access.as_calls(judged)))
+
+    return _start(requests, keys, store, options, LOGGED_REQUESTS, append)
+
+
+def _start(
+    requests: DataFrame,
+    keys: Keys,
+    store: Store,
+    options: StreamOptions,
+    handled: Table,
+    record: Callable[[Update, DataFrame], None],
+) -> StreamingQuery:
+    def handle(batch: DataFrame) -> None:
         with store.update() as update:
-            update.append_missing(REQUEST_LOG, access.successful(calls))
+            fresh = admit(store, update, handled, batch)
+            record(update, access.resolve(fresh, presented(keys, fresh)))
 
-    return options.start(requests, append)
+    return options.start(requests, handle)

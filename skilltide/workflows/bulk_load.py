@@ -45,7 +45,8 @@ def load(store: Store, inserts: DataFrame, now: datetime) -> DataFrame:
         # As Parquet, so that each output reads only its own columns.
         examined = written(examine(store.not_in(HANDLED_INSERTS, fresh), STORED_TABLES, now))
         reasons = F.sort_array(F.collect_list(F.struct("rule", "column_name"))).alias("reasons")
-        refusals = written(broken_rules(examined, stored).groupBy("insert_id").agg(reasons))
+        broken = broken_rules(examined, STORED_TABLES, store.taken)
+        refusals = written(broken.groupBy("insert_id").agg(reasons))
         accepted = not_matching(examined, refusals.select("insert_id"))
         refused = matching(examined, refusals.select("insert_id")).join(refusals, "insert_id")
 

@@ -41,7 +41,7 @@ def ingest(
                 f"page {bad.page_id}, element {bad.feed_pos}: unusable {bad.reason}"
             )
         listings = elements.where(feed.is_accepted())
-        update.append(JOBS, feed.new_postings(pages, listings, store.read(JOBS), source))
+        add_postings(store, update, pages, listings, source)
         merge_counts(update, listings)
         update.append_missing(FEED_REJECTS, feed.rejected(elements))
 
@@ -54,6 +54,20 @@ def outline(pages: DataFrame, tagger: Tagger | None, source: str) -> DataFrame:
     return materialize(elements.select(*feed.PLACE, *kept))
 
 
+def add_postings(
+    store: Store,
+    update: Update,
+    pages: DataFrame,
+    listings: DataFrame,
+    source: str = feed.DEFAULT_SOURCE,
+) -> None:
+    """Append the first version of each unknown posting. The stored ids are never shuffled."""
+    offered = materialize(feed.first_places(listings))
+    stored = store.indexed_near(JOBS, offered.select("external_id"))
+    new = offered.join(stored, "external_id", "left_anti")
+    update.append(JOBS, feed.postings_at(pages, new, source))
+
+
 def merge_counts(update: Update, tagged: DataFrame) -> None:
     """Upsert the daily counts of whole snapshots. Pairs that they lack keep their stored count."""
     update.upsert(SKILLS, tagging.daily_counts(tagging.snapshot_counts(tagged)))

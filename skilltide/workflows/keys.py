@@ -1,10 +1,12 @@
 """Register API keys in bulk, revoke them, and delete revoked ones."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skilltide.functions.dates import as_utc
 from skilltide.operators import access
 from skilltide.operators.joins import fits_broadcast, lookup
 from skilltide.sources.schemas import (
@@ -17,6 +19,7 @@ from skilltide.sources.schemas import (
     columns,
 )
 from skilltide.sources.store import Store
+from skilltide.workspace import materialize
 
 REJECTED_REGISTRATIONS = Table(
     "rejected_registrations",
@@ -38,31 +41,38 @@ def register_keys(store: Store, registrations: DataFrame) -> None:
 
 def revoke_keys(store: Store, ids: Sequence[int]) -> None:
     """Mark keys inactive, so that their requests are refused from the next metered batch on."""
-    is_revoked = F.col("id").isin(*ids)
-    with store.update() as update:
-        if touched := store.partitions_of(API_KEYS, store.read(API_KEYS).where(is_revoked)):
-            keys = store.read(API_KEYS, touched)
-            is_active = F.col("is_active") & ~is_revoked
-            update.replace(API_KEYS, keys.withColumn("is_active", is_active), touched)
+    _revoke(store, F.col("id").isin(*ids))
+
+
+def expire_keys(store: Store, created_before: datetime) -> None:
+    """Revoke the keys that were created before a moment. Those of unknown age stay as they are."""
+    _revoke(store, (F.col("created_at") < as_utc(created_before)).eqNullSafe(True))
 
 
 def delete_inactive_keys(store: Store) -> None:
     """Delete the keys marked inactive. Their log rows stay, with a null ``key_id``.
 
-    Only log partitions that have such rows are rewritten. They are published before the keys go,
-    so at no moment does a log row point to a key that is not there.
+    Log files are sorted by key, so the search for such rows skips the row groups of other keys.
+    Only partitions that have some are rewritten. They are published before the keys go, so at no
+    moment does a log row point to a key that is not there.
     """
     is_inactive = F.col("is_active").eqNullSafe(False)
     with store.update() as update:
-        keys = store.read(API_KEYS)
-        deleted = keys.where(is_inactive).select(F.col("id").alias("key_id"), "is_active")
-
-        def with_key_state(logs: DataFrame) -> DataFrame:
-            return lookup(logs, deleted, "key_id")
-
-        orphans = with_key_state(store.read(USAGE_LOGS)).where(is_inactive)
+        inactive = materialize(store.read(API_KEYS).where(is_inactive).select("id", "is_active"))
+        deleted = inactive.withColumnRenamed("id", "key_id")
+        orphans = store.find(USAGE_LOGS, deleted.select("key_id"))
         if touched := store.partitions_of(USAGE_LOGS, orphans):
-            logs = with_key_state(store.read(USAGE_LOGS, touched))
+            is_small = fits_broadcast(deleted)
+            logs = lookup(store.read(USAGE_LOGS, touched), deleted, "key_id", is_small=is_small)
             detached = logs.withColumn("key_id", F.when(~is_inactive, F.col("key_id")))
-            update.replace(USAGE_LOGS, detached, touched, regroup=not fits_broadcast(deleted))
-        update.replace(API_KEYS, keys.where(~is_inactive))
+            update.replace(USAGE_LOGS, detached, touched, regroup=not is_small)
+        if ranges := store.partitions_of(API_KEYS, inactive):
+            update.replace(API_KEYS, store.read(API_KEYS, ranges).where(~is_inactive), ranges)
+
+
+def _revoke(store: Store, is_revoked: Column) -> None:
+    with store.update() as update:
+        if touched := store.partitions_of(API_KEYS, store.read(API_KEYS).where(is_revoked)):
+            keys = store.read(API_KEYS, touched)
+            is_active = F.col("is_active") & ~is_revoked
+            update.replace(API_KEYS, keys.withColumn("is_active", is_active), touched)

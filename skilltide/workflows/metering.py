@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 
 from skilltide.operators import access
-from skilltide.sources.schemas import API_KEYS, BIGINT, TIMESTAMP, USAGE_LOGS, Table, columns
+from skilltide.sources.schemas import API_KEYS, USAGE_LOGS
 from skilltide.sources.store import Store
+from skilltide.workflows.request_ledger import admit, ledger
 from skilltide.workspace import materialize
 
-METERED_REQUESTS = Table(
-    "metered_requests",
-    columns(request_id=BIGINT, timestamp=TIMESTAMP),
-    key=("request_id",),
-    dated_by="timestamp",
-)
+METERED_REQUESTS = ledger("metered_request_ids")
 
 
 def meter(store: Store, requests: DataFrame) -> None:
@@ -23,10 +19,10 @@ def meter(store: Store, requests: DataFrame) -> None:
     Only the partitions of the keys that were used are rewritten.
     """
     with store.update() as update:
-        calls = access.as_calls(access.resolve_batch(requests, store.read(API_KEYS)))
-        calls = materialize(store.not_in(METERED_REQUESTS, calls))
+        fresh = admit(store, update, METERED_REQUESTS, requests)
+        presented = store.find(API_KEYS, materialize(fresh.select("key_hash").distinct()))
+        calls = materialize(access.as_calls(access.resolve(fresh, presented)))
         if used := store.partitions_of(API_KEYS, calls.withColumnRenamed("key_id", "id")):
             keys = access.add_usage(store.read(API_KEYS, used), calls)
             update.replace(API_KEYS, keys, used, regroup=True)
         update.append(USAGE_LOGS, access.successful(calls))
-        update.append(METERED_REQUESTS, calls)

@@ -1,0 +1,48 @@
+"""Which requests a job has dealt with, remembered for ever in about one bit each.
+
+A row of a ledger is a bitmap of 64 consecutive request ids on one day. Ids that are handed out in
+order fill their bitmaps, and full bitmaps compress to almost nothing. A copy has its original's
+time, so however late it comes, a batch reads only the bitmaps of its own days and ids.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skilltide.functions.dates import utc_date
+from skilltide.operators import access
+from skilltide.sources.schemas import BIGINT, DATE, Table, columns
+from skilltide.sources.store import Store, Update
+from skilltide.workspace import materialize
+
+_NEEDED = ("request_id", "ts", "key_hash", "endpoint", "method", "status_code", "elapsed_ms")
+_BITMAP = ("day", "id_block")
+_BLOCK_BITS = 6
+
+
+def ledger(name: str) -> Table:
+    """The declaration of a ledger. Each job has one of its own."""
+    return Table(name, columns(day=DATE, id_block=BIGINT, seen=BIGINT), dated_by="day")
+
+
+def admit(store: Store, update: Update, handled: Table, requests: DataFrame) -> DataFrame:
+    """The requests that the ledger ``handled`` lacks, each once and with its key hashed.
+
+    ``update`` enters them, refused ones too. So whatever else it makes of a request stands: neither
+    a copy nor a replay is judged again, even if the keys have changed since.
+    """
+    request_id = F.col("request_id")
+    place = F.pmod(request_id, 1 << _BLOCK_BITS).cast("int")
+    marks = {
+        "day": utc_date(F.coalesce("ts", F.timestamp_seconds(F.lit(0)))),
+        "id_block": F.shiftright(request_id, _BLOCK_BITS),
+        "bit": F.call_function("shiftleft", F.lit(1).cast("bigint"), place),
+    }
+    distinct = access.with_key_hash(requests).select(*_NEEDED).distinct()
+    fresh = materialize(distinct.withColumns(marks))
+    if store.partitions(handled):
+        bitmaps = store.find(handled, materialize(fresh.select(*_BITMAP).distinct()))
+        merged = materialize(bitmaps.groupBy(*_BITMAP).agg(F.bit_or("seen").alias("seen")))
+        is_new = F.zeroifnull("seen").bitwiseAND(F.col("bit")) == 0
+        fresh = materialize(fresh.join(merged, list(_BITMAP), "left").where(is_new))
+    update.append(handled, fresh.groupBy(*_BITMAP).agg(F.bit_or("bit").alias("seen")))
+    return fresh.select(*_NEEDED)

@@ -1,6 +1,7 @@
 """The cleanup job. Postings and log rows expire; daily counts and keys are kept for ever."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.dates import as_utc
 from skilltide.operators.summary import row_counts
+from skilltide.session import concurrently
 from skilltide.sources.schemas import JOBS, STORED_TABLES, USAGE_LOGS, Table
-from skilltide.sources.storage import table_sizes
+from skilltide.sources.storage import table_bytes
 from skilltide.sources.store import Store, Update
 from skilltide.workspace import materialize
 
@@ -39,11 +41,14 @@ def clean_up(
 ) -> DataFrame:
     """Purge postings and log rows, and report each table's rows and bytes before and after."""
     now = as_utc(now)
+    purges = {JOBS: (now.date(), keep_jobs_days), USAGE_LOGS: (now, keep_logs_days)}
     with store.update() as update:
-        before = _inventory(store, "before")
-        expire(update, JOBS, now.date(), keep_jobs_days)
-        expire(update, USAGE_LOGS, now, keep_logs_days)
-    return before.join(_inventory(store, "after"), "table_name").select(
+        before = _inventory(store, STORED_TABLES)
+        concurrently(store.spark, lambda table: expire(update, table, *purges[table]), purges)
+    untouched = before.where(~F.col("table_name").isin([table.name for table in purges]))
+    after = _inventory(store, list(purges)).union(untouched)
+    before = before.toDF("table_name", "rows_before", "bytes_before")
+    return before.join(after.toDF("table_name", "rows_after", "bytes_after"), "table_name").select(
         "table_name",
         "rows_before",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
@@ -62,7 +67,7 @@ def expire(update: Update, table: Table, now: date | datetime, keep_days: int) -
     return deleted
 
 
-def _inventory(store: Store, moment: str) -> DataFrame:
-    rows = row_counts({table.name: store.read(table) for table in STORED_TABLES})
-    sizes = table_sizes(store).select("table_name", F.col("bytes").alias(f"bytes_{moment}"))
-    return materialize(rows.toDF("table_name", f"rows_{moment}").join(sizes, "table_name"))
+def _inventory(store: Store, tables: Sequence[Table]) -> DataFrame:
+    rows = row_counts({table.name: store.read(table) for table in tables})
+    sizes = table_bytes(store, tables)
+    return materialize(rows.toDF("table_name", "rows").join(sizes, "table_name"))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.operators import feed, rankings, tagging
-from skilltide.operators.joins import matching
 from skilltide.operators.tagging import Tagger
+from skilltide.sources.lookups import Wanted
 from skilltide.sources.schemas import BIGINT, JOBS, SKILLS, STRING, TIMESTAMP, Grain, Table, columns
-from skilltide.sources.store import Store, Update, near
+from skilltide.sources.store import Store, Update
 from skilltide.workflows.ingest import FEED_REJECTS, outline
 from skilltide.workspace import materialize
 
@@ -33,6 +33,7 @@ POSTING_ORIGINS = Table(
     "posting_origins",
     columns(external_id=STRING, fetched_at=TIMESTAMP, page_id=BIGINT, feed_pos=BIGINT),
     dated_by="fetched_at",
+    searched_by="external_id",
 )
 
 
@@ -55,13 +56,13 @@ def merge_postings(
     if not earliest:
         return
     place, ids = F.struct(*feed.FEED_ORDER), offered.select("external_id")
-    origins = (
-        store.read_since(POSTING_ORIGINS, earliest)
-        .groupBy("external_id", POSTING_ORIGINS.row_date().alias("stored_on"))
-        .agg(F.min(place).alias("origin"))
-    )
-    stored = store.read(JOBS).select("external_id", F.col("scraped_at").alias("stored_on"))
-    stored = matching(near(stored, ids, "external_id"), ids).withColumn("is_stored", F.lit(True))
+    origins = store.read_since(POSTING_ORIGINS, earliest)
+    if store.partitions(POSTING_ORIGINS):
+        origins = Wanted(ids).among(origins)
+    origins = origins.groupBy("external_id", POSTING_ORIGINS.row_date().alias("stored_on"))
+    origins = origins.agg(F.min(place).alias("origin"))
+    stored = store.indexed_near(JOBS, ids).withColumnRenamed("scraped_at", "stored_on")
+    stored = stored.withColumn("is_stored", F.lit(True))
     winners = materialize(
         offered.join(stored, "external_id", "left")
         .join(origins, ["external_id", "stored_on"], "left")

@@ -10,7 +10,7 @@ from skilltide.operators.joins import lookup, matching, not_matching
 from skilltide.plans.catalog import QUERIES
 from skilltide.session import overriding
 from skilltide.sources.schemas import FEED_PAGES, JOBS, SKILLS
-from tests.support import frame, job, listing, on, page, sample_tables, tuples
+from tests.support import frame, job, listing, on, page, sample_tables, shuffled_rows, tuples
 
 
 @pytest.fixture
@@ -55,21 +55,6 @@ def test_text_is_parsed_and_searched_once_and_never_shuffled(plan_of, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-def shuffled_rows(result, *columns: str) -> int:
-    """Run a query, and count the rows that went through a shuffle with any of ``columns``."""
-
-    def below(node) -> int:
-        name = node.nodeName()
-        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
-            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
-        is_wide = name == "Exchange" and not set(columns).isdisjoint(node.schema().fieldNames())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if is_wide else 0
-        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
-
-    result.collect()
-    return below(result._jdf.queryExecution().executedPlan())
-
-
 @pytest.mark.usefixtures("nothing_is_broadcast")
 def test_only_repeated_pages_and_winning_postings_carry_text_through_a_shuffle(spark):
     landed = [page(n, "2024-02-01", listing(n % 50, description="text")) for n in range(200)]

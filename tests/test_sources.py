@@ -154,7 +154,7 @@ def test_staged_files_are_moved_in_and_a_stop_between_moves_loses_none(
     with store.update():
         assert tuples(store.read(JOBS)) == tuples(rows)
     published = {path.name for path in data_files(store.location(JOBS).uri)}
-    assert len(moved) == 3 and {path.name for path in moved} < published
+    assert len(moved) == 4 and {path.name for path in moved} == published
 
 
 def test_emptied_partitions_are_not_opened_again_until_they_get_rows(spark, store_with):

@@ -20,7 +20,7 @@ from skilltide.sources.schemas import (
     USAGE_LOGS,
     Grain,
 )
-from skilltide.streaming import activation, ingest, listings, usage
+from skilltide.streaming import activation, ingest, listings, reports, usage
 from skilltide.streaming.runner import StreamOptions
 from skilltide.workflows.ingest import FEED_REJECTS
 from skilltide.workflows.keys import register_keys, revoke_keys
@@ -204,3 +204,42 @@ def test_a_key_is_credited_with_calls_that_landed_first_and_with_a_later_lower_i
         states.append(tuples(current, "id", "calls", "seconds_to_success"))
     assert states == [[(9, 0, None)], [(9, 1, 86_400)], [(5, 3, 1), (6, 1, None), (7, 0, None)]]
     assert "new-" not in stored_text(store.root)
+
+
+def test_live_reports_follow_key_changes_and_never_judge_a_request_again(
+    spark, store_with, tmp_path
+):
+    # All keys and emails are made up.
+    keys, store, sign_up = store_with({API_KEYS: [api_key(1)]}), store_with(), [(2, "key-2", "")]
+    options = StreamOptions(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+
+    def land(table, name: str, rows: list) -> None:
+        (tmp_path / table.name).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(table, rows), tmp_path / name)
+        (tmp_path / name).rename(tmp_path / table.name / name)
+
+    early = [request(1, "key-1"), request(2, "key-2")]
+    later = [request(3, "key-1", "2024-01-30T01"), request(4, "key-2", "2024-01-30T02")]
+    land(REGISTRATIONS, "first", sign_up)
+    land(REQUESTS, "first", early)
+    inputs = [stream_input(spark, str(tmp_path / t.name), t) for t in (REGISTRATIONS, REQUESTS)]
+    with reports.running_reports(*inputs, keys, store, options) as streams:
+        for stream in streams:
+            stream.processAllAvailable()
+        revoke_keys(keys, [1])
+        register_keys(keys, frame(spark, REGISTRATIONS, sign_up))
+        land(REQUESTS, "second", early + later)
+        for stream in streams:
+            stream.processAllAvailable()
+    expected = [
+        ("activation", "2", 2),
+        *(("log", key_id, 1) for key_id in "12"),
+        *(("refused", f"2024-01-30 0{hour}", count) for hour, count in enumerate((1, 1, 0))),
+        *(("usage", key_id, 1) for key_id in "12"),
+    ]
+    assert tuples(reports.report_values(store)) == expected
+
+    revoke_keys(keys, [2])
+    reports.run_reports(*inputs, keys, store, StreamOptions(str(tmp_path / "lost checkpoint")))
+    assert tuples(reports.report_values(store)) == expected
+    assert "key-" not in stored_text(store.root)

@@ -86,6 +86,14 @@ def test_only_different_unknown_keys_make_a_guessing_burst(spark):
     ]
 
 
+def test_an_attack_that_fills_a_third_of_the_minutes_does_not_pass_for_usual(spark):
+    # Made-up keys: a few strays in every minute, and hundreds for twenty minutes.
+    tries = [(m, n) for m in range(60) for n in range(200 if 30 <= m < 50 else 1 + m % 3)]
+    calls = [request(m * 200 + n, f"{m}-{n}", f"2024-01-30T00:{m:02}") for m, n in tries]
+    bursts = access.guessing_bursts(frame(spark, REQUESTS, calls), frame(spark, API_KEYS, []))
+    assert tuples(bursts) == [(at("2024-01-30T00:30"), at("2024-01-30T00:49"), 4000, 200)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_one_attack_in_the_sample_traffic_is_found(spark, scale):
     bursts = QUERIES["key_guessing_bursts"](spark, sample_tables(scale))
