@@ -42,6 +42,7 @@ _TEST_PATHS = "test|spec|fixture|mock|example|sample|docs?/|readme"
 _CONFIG_PATHS = "\\.env|config|settings|secret|credential|deploy|\\.ya?ml|\\.ini|\\.pem"
 _GENERATED_PATHS = "lock|\\.sum|\\.min\\.|vendor/|dist/|\\.log"
 
+_SHORTEST_CANDIDATE = 6
 _TOKEN_CHARACTER = "[A-Za-z0-9_+/-]"
 _CANDIDATE = "|".join(
     (
@@ -75,7 +76,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """What could be a secret in ``(doc_id, path, text)``, in the form in which it is labelled.
 
     Returns ``(doc_id, path, start, candidate, before, after)``. ``start`` counts code points from
-    0, and the context reaches to the neighbouring candidates at most.
+    0, and the context is the text on either side, whatever other candidates lie in it.
+
+    A null or empty text has no candidates, and one of any length is searched whole. Null ids and
+    paths are passed on, repeated rows stay repeated, and further columns are ignored.
     """
     pattern = F.lit(_CANDIDATE)
     texts = docs.select("doc_id", "path", whole_text())
@@ -99,9 +103,26 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     texts = texts.withColumns({"route": route, "row": F.monotonically_increasing_id()})
     contexts = F.inline(F.transform("found", in_context))
     candidates = texts.select("route", "row", "doc_id", "path", contexts).repartition("route")
-    end = F.sum("advance").over(Window.partitionBy("route", "row").orderBy("place"))
-    start = (end - F.length("candidate")).alias("start")
-    return candidates.select("doc_id", "path", start, "candidate", "before", "after")
+    in_order, reach = Window.partitionBy("route", "row").orderBy("place"), F.lit(CONTEXT_CHARS)
+    start = (F.sum("advance").over(in_order) - F.length("candidate")).alias("start")
+    within_reach = CONTEXT_CHARS // _SHORTEST_CANDIDATE
+    earlier = F.collect_list(F.right(F.concat("before", "candidate"), reach))
+    earlier = earlier.over(in_order.rowsBetween(-within_reach, -1))
+    later = F.collect_list(F.left(F.concat("candidate", "after"), reach))
+    later = later.over(in_order.rowsBetween(1, within_reach))
+    before = F.right(F.concat_ws("", earlier, "before"), reach).alias("before")
+    after = F.left(F.concat_ws("", "after", later), reach).alias("after")
+    return candidates.select("doc_id", "path", start, "candidate", before, after)
+
+
+def label_candidates(reviewed: DataFrame, secrets: DataFrame) -> DataFrame:
+    """The candidates of ``reviewed`` texts as findings to learn from, just as a scan will see them.
+
+    Those at a ``(doc_id, start)`` of ``secrets`` are secrets, and all others are not.
+    """
+    places = secrets.select("doc_id", "start", F.lit(True).alias("is_secret")).distinct()
+    labelled = find_candidates(reviewed).join(places, ["doc_id", "start"], "left")
+    return labelled.fillna({"is_secret": False})
 
 
 def train_forest(

@@ -43,6 +43,38 @@ def test_candidates_are_found_at_their_places(spark):
     assert tuples(found, "start", "candidate") == [(text.index(value), value) for value in values]
 
 
+def test_candidates_and_contexts_equal_those_of_a_plain_search(spark):
+    regex = pytest.importorskip("regex")
+    rng = random.Random(0)
+    pieces = ["MADE_UP_NAME_NUMBER_2", "='short!'", ":secret@", "pwd=", " ", "🙂", "some words " * 5]
+    texts = ["".join(rng.choices(pieces, k=40)) for _ in range(60)] + [":secret@" * 20]
+    expected = [
+        (n, found.start(), found[0], text[: found.start()][-48:], text[found.end() :][:48])
+        for n, text in enumerate(texts)
+        for found in regex.finditer(secret_scan._CANDIDATE, text)
+    ]
+    files = table(spark, [(n, None, text) for n, text in enumerate(texts)], FILES)
+    assert tuples(find_candidates(files).drop("path")) == expected
+
+
+def test_a_name_that_is_a_candidate_itself_still_tells_what_its_value_is(spark):
+    rng = random.Random(0)
+
+    def files(names: list[str]) -> list[tuple]:
+        values = ("7" + "".join(rng.choices(ALPHABET, k=30)) for _ in range(50 * len(names)))
+        lines = zip(names * 50, values)
+        return [(n, ".env", name + value, len(name)) for n, (name, value) in enumerate(lines)]
+
+    schema = f"{FILES}, start long"
+    known = ["DB2_ADMIN_PASSWORD=", 'serviceAuthToken = "', "ARCHIVE_SHA256_SUM=", 'checksum = "']
+    reviewed = table(spark, files(known), schema)
+    forest = train_forest(secret_scan.label_candidates(reviewed, reviewed.where("doc_id % 4 < 2")))
+    new = ["OAUTH2_CLIENT_SECRET=", "S3_SECRET_ACCESS_KEY=", 'githubAccessToken = "']
+    unseen = files([*new, "IMAGE_LAYER_MD5_CHECKSUM="])
+    found = scan_secrets(table(spark, unseen, schema), forest).where("is_secret")
+    assert tuples(found, "doc_id", "start") == [(n, start) for n, *_, start in unseen if n % 4 < 3]
+
+
 def test_the_forest_removes_false_positives_in_files_it_has_not_seen(spark, capsys):
     reviewed = table(spark, reviewed_files(0, 600), f"{FILES}, is_secret boolean")
     forest = train_forest(find_candidates(reviewed).join(reviewed.drop("path"), "doc_id"))
