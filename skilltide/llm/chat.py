@@ -1,11 +1,11 @@
 """Conversations as training text with a loss mask, each checked by a grammar round trip."""
 
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.llm.chat_template import INSTRUCT, ChatTemplate, Turn
@@ -20,7 +20,9 @@ PART_CHARS = 1 << 20
 _PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int32()}
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
-_FORMATTED = pa.schema({**_PLACE, "text": pa.string(), "loss_spans": pa.list_(_SPAN)})
+_FORMATTED = pa.schema(
+    {**_PLACE, "is_first": pa.bool_(), "text": pa.string(), "loss_spans": pa.list_(_SPAN)}
+)
 _PARSED = pa.schema(
     {**_PLACE, "turns": pa.list_(_TURN), "loss_text": pa.string(), "formatted_chars": pa.int64()}
 )
@@ -38,7 +40,8 @@ def format_conversations(
     ``loss_spans`` gives the ``start`` and ``stop``, in code points, of each text that one of the
     ``loss_roles`` says. A conversation is usually one row. So that none has to fit in one task,
     each ``section_turns`` turn numbers make a ``section``, which is cut between turns into parts
-    of about ``part_chars``. Every row follows the grammar on its own, and no text is shortened.
+    of about ``part_chars``. Only the part that ``is_first`` has the begin marker, so the parts in a
+    row are exactly the rendering of the whole; :func:`with_offsets` tells where each lies in it.
 
     A null text or role is empty, and a null ``conv_id`` is a conversation like any other. Turns
     without a number come last, in the section null. Ties are ordered by role and text, and
@@ -47,11 +50,16 @@ def format_conversations(
 
     def formatted(rows: Iterable[dict]) -> Iterator[dict]:
         for (conv_id, section), said in groupby(rows, itemgetter("conv_id", "section")):
+            head = next(said)
+            is_opening = head["role"] is None
+            said = said if is_opening else chain([head], said)
             for number, part in enumerate(_parts(said, part_chars)):
-                text, parsed = template.format(part)
-                spans = [span for turn, span in zip(*parsed) if turn.role in loss_roles]
+                (text, parsed), is_first = template.format(part), is_opening and number == 0
+                cut = 0 if is_first else len(template.begin)
+                masked = (span for turn, span in zip(*parsed) if turn.role in loss_roles)
+                spans = [(start - cut, stop - cut) for start, stop in masked]
                 place = {"conv_id": conv_id, "section": section, "part": number}
-                yield {**place, "text": text, "loss_spans": spans}
+                yield {**place, "is_first": is_first, "text": text[cut:], "loss_spans": spans}
 
     rows = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -60,24 +68,38 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         whole_text(),
     )
+    # A row without a role sorts before all turns, and tells a section that it is the first.
+    openings = rows.groupBy("conv_id").agg(F.min("section").alias("section"))
+    rows = rows.unionByName(openings, allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns)
     return map_rows(ordered, formatted, _FORMATTED)
 
 
+def with_offsets(formatted: DataFrame) -> DataFrame:
+    """Add to stored parts the ``offset``, in code points, of each in its conversation."""
+    place, key = F.struct(*_PLACE), unused_name("place", formatted)
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("section"), "part")
+    sizes = formatted.select(*_PLACE, F.length(whole_text()).alias("size"))
+    offset = (F.sum("size").over(in_order) - F.col("size")).alias("offset")
+    offsets = sizes.select(place.alias(key), offset)
+    return formatted.drop("offset").join(offsets, place == F.col(key)).drop(key)
+
+
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
     """Read formatted rows back: their ``turns``, ``formatted_chars`` and ``loss_text``.
 
-    ``loss_text`` is all that lies under the mask, unescaped. A text that breaks the grammar stops
-    the job.
+    ``loss_text`` is all that lies under the mask, unescaped. A null text has no turns, and null
+    spans mask nothing. A text that breaks the grammar stops the job.
     """
 
     def parsed(rows: Iterable[dict]) -> Iterator[dict]:
         for row in rows:
-            text = row["text"]
-            masked = (text[span["start"] : span["stop"]] for span in row["loss_spans"])
+            text, spans = row["text"] or "", filter(None, row["loss_spans"] or ())
+            masked = (text[span["start"] : span["stop"]] for span in spans)
+            begun = text if text and row["is_first"] else template.begin + text
             yield {
                 **{name: row[name] for name in _PLACE},
-                "turns": template.parse(text).turns,
+                "turns": template.parse(begun).turns,
                 "loss_text": "".join(map(template.unescape, masked)),
                 "formatted_chars": len(text),
             }

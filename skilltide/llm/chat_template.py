@@ -35,7 +35,7 @@ class ChatTemplate:
     def __init__(
         self, begin: str, roles: Mapping[str, tuple[str, str]], other: tuple[str, str, str]
     ):
-        self._begin, self._roles, self._other = begin, dict(roles), other
+        self.begin, self._roles, self._other = begin, dict(roles), other
         self._role_opened_by = {opener: role for role, (opener, _) in roles.items()}
         markers = {begin, *other, *(marker for pair in roles.values() for marker in pair)}
         if len({other[0], *self._role_opened_by}) <= len(roles):
@@ -83,7 +83,7 @@ class ChatTemplate:
         def content(span: tuple[int, int]) -> str:
             return self.unescape(formatted[span[0] : span[1]])
 
-        if up_to(self._begin) != (0, 0):
+        if up_to(self.begin) != (0, 0):
             raise ValueError("text before the beginning")
         parsed = Parsed([], [])
         while position < len(formatted):
@@ -114,7 +114,7 @@ class ChatTemplate:
         return parsed if parsed.turns == turns else None
 
     def _render(self, turns: list[Turn], attempts: list[int]) -> str:
-        pieces = [self._begin]
+        pieces = [self.begin]
         for (role, text), attempt in zip(turns, attempts):
             if role in self._roles:
                 opener, closer = self._roles[role]

@@ -5,8 +5,14 @@ import hashlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-from skilltide.llm.chat import format_conversations, parse_conversations, short_and_long
+from pyspark.sql import functions as F
+
+from skilltide.llm.chat import (
+    format_conversations,
+    parse_conversations,
+    short_and_long,
+    with_offsets,
+)
 from skilltide.llm.chat_template import INSTRUCT, ChatTemplate, Turn
 from skilltide.llm.queries import conversation_digests
 from tests.llm.corpus import table, with_clashing
@@ -54,6 +60,28 @@ def test_a_huge_conversation_is_formatted_in_parts_that_lose_nothing(spark):
     assert "".join(part[3] for part in parts) == "".join(row[3] for row in rows[1::2])
 
 
+@pytest.mark.parametrize(("section_turns", "part_chars"), [(256, 10**6), (2, 1)])
+def test_parts_in_a_row_are_the_rendering_of_the_whole(spark, section_turns, part_chars):
+    numbers = {None: [255, 256], 1: [-900, -1, 0, 3, 3, 700, None], 2: [None]}
+    said = [Turn(("user", "assistant")[n % 2], f"🙂 {n} </s>") for n in range(7)]
+    rows = [(n, number, *turn) for n in numbers for number, turn in zip(numbers[n], said)]
+    sizes = {"section_turns": section_turns, "part_chars": part_chars}
+    formatted = with_offsets(format_conversations(table(spark, rows, TURNS), **sizes))
+    parts = tuples(formatted, "conv_id", "offset", "text", "loss_spans")
+    for conv_id in numbers:
+        own = [part[1:] for part in parts if part[0] == conv_id]
+        whole, parsed = INSTRUCT.format(said[: len(numbers[conv_id])])
+        assert "".join(text for _, text, _ in own) == whole
+        masks = [(at + span["start"], at + span["stop"]) for at, _, spans in own for span in spans]
+        assert masks == parsed.spans[1::2]
+
+
+def test_null_texts_and_masks_are_read_as_empty(spark):
+    formatted = format_conversations(table(spark, [(1, 0, "assistant", "a")], TURNS))
+    nulled = formatted.withColumns({name: F.nullif(name, name) for name in ("text", "loss_spans")})
+    assert tuples(parse_conversations(nulled), "turns", "loss_text") == [([], "")]
+
+
 def test_only_conversations_of_several_sections_are_long(spark):
     short = [(1, 0), (1, 9), (2, 10), (2, 10), (3, None), (3, None)]
     long = [(None, 0), (None, 10), (4, None), (4, 0), (5, 9), (5, 10)]
