@@ -12,6 +12,7 @@ LEAF_SIZE = 256
 NO_ID = np.iinfo(np.int64).max
 # Bounds are raised by this share of their terms, so that rounding never prunes a tie.
 _SLACK = 1e-9
+_EXACT_IN_DOUBLES = 2.0**52
 
 
 class Ball:
@@ -25,7 +26,7 @@ class Ball:
         if len(ids) <= leaf_size:
             self.ids, self.vectors = ids, vectors
             return
-        pole = vectors[distances.argmax()]
+        pole = vectors[distances.argmax()].astype(float)
         opposite = vectors[np.linalg.norm(vectors - pole, axis=1).argmax()]
         for half in np.array_split(np.argsort(vectors @ (pole - opposite)), 2):
             self.halves.append(Ball(ids[half], vectors[half], leaf_size))
@@ -42,10 +43,13 @@ class Leaders:
         self.ids = np.full(self.scores.shape, NO_ID)
         self.is_taken = np.zeros(self.scores.shape, bool)
 
-    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+    def offer(
+        self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, allowed: np.ndarray | bool
+    ) -> None:
         """Take in what beats the last place, from the scores of ``queries`` by ``ids``."""
         last, last_id = self.scores[queries, -1:], self.ids[queries, -1:]
-        rows, columns = np.nonzero((scores > last) | ((scores == last) & (ids <= last_id)))
+        is_better = (scores > last) | ((scores == last) & (ids <= last_id))
+        rows, columns = np.nonzero(is_better & allowed)
         improved, k = queries[rows[run_starts(rows)]], self.scores.shape[1]
         owners = np.append(np.repeat(improved, k), queries[rows])
         all_scores = np.append(self.scores[improved], scores[rows, columns])
@@ -68,6 +72,8 @@ def search(root: Ball, queries: np.ndarray, leaders: Leaders, own_ids: np.ndarra
 
     def entry(ball: Ball, asking: np.ndarray) -> tuple:
         bounds = queries[asking] @ ball.centre + norms[asking] * ball.radius
+        if queries.dtype == np.int64:
+            bounds = np.maximum(bounds, -NO_ID)
         return -bounds.max(), next(arrival), ball, asking, bounds
 
     waiting = [entry(root, np.arange(len(queries)))]
@@ -79,9 +85,18 @@ def search(root: Ball, queries: np.ndarray, leaders: Leaders, own_ids: np.ndarra
         for half in ball.halves:
             heapq.heappush(waiting, entry(half, asking))
         if not ball.halves:
-            scores = queries[asking] @ ball.vectors.T
-            if own_ids is not None:
-                scores[own_ids[asking, None] == ball.ids] = np.nan
-            leaders.offer(asking, ball.ids, scores)
+            scores = _products(queries[asking], ball.vectors)
+            allowed = own_ids is None or own_ids[asking, None] != ball.ids
+            leaders.offer(asking, ball.ids, scores, allowed)
             products += scores.size
     return products
+
+
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers are multiplied as doubles only where that is certain to be exact."""
+    if queries.dtype != np.int64:
+        return queries @ vectors.T
+    left, right = queries.astype(float), vectors.astype(float)
+    if np.linalg.norm(left, axis=1).max() * np.linalg.norm(right, axis=1).max() < _EXACT_IN_DOUBLES:
+        return (left @ right.T).astype(np.int64)
+    return (queries.astype(object) @ vectors.astype(object).T).clip(-NO_ID, NO_ID).astype(np.int64)

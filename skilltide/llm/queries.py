@@ -151,8 +151,7 @@ def nearest_vectors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     rounded = F.transform("embedding", lambda component: F.floor(64 * component.cast("double")))
     vectors = rows.select("vec_id", rounded.alias("embedding"))
     queries = vectors.where(F.col("vec_id") % 20 == 0)
-    best = top_inner_products(queries, vectors, k, exclude_own_id=True)
-    return best.withColumn("score", F.col("score").try_cast("long"))
+    return top_inner_products(queries, vectors, k, exclude_own_id=True)
 
 
 def token_file_round_trip(

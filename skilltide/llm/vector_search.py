@@ -1,31 +1,34 @@
 """Exact top-k search by inner product, with a ball tree for each shard of the vectors.
 
-A task searches one shard for one block of queries, so neither side has to fit anywhere. Shards are
-searched in waves of growing size. Between waves, each query's current ``k``-th score is shared
-with all the shards still to come, which prune by it and return only what reaches it.
+Each vector is sent to one shard, whose tree is built once. The queries then stream past that tree
+in blocks, so neither side has to fit anywhere. Shards are searched in waves of growing size.
+Between waves, each query's current ``k``-th score is shared with all the shards still to come,
+which prune by it and return only what reaches it.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from skilltide.llm.ball_tree import Ball, Leaders, search
-from skilltide.llm.tasks import map_groups
+from skilltide.llm.ball_tree import NO_ID, Ball, Leaders, search
+from skilltide.llm.tasks import Batches, map_batches, run_starts
 from skilltide.workspace import materialize
 
-# Each shard is sent once per block and each block once per shard, so both are as large as fits.
+# Every query is sent to every shard, so shards are as large as fits.
 SHARD_BYTES = 32 * 1024 * 1024
 BLOCK_BYTES = 4 * 1024 * 1024
 
 # The search keeps about this many numbers for a row, however few components it has.
 _LEAST_NUMBERS_PER_ROW = 64
 _WAVE_GROWTH = 16
-_FOUND = "query_id long, vec_id long, score double"
 
 
 def top_inner_products(
@@ -39,8 +42,8 @@ def top_inner_products(
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of every query.
 
     Both inputs have ``vec_id`` and ``embedding``; further columns are ignored. Ties go to the
-    smaller id, and a query gets all vectors if there are fewer than ``k``. Scores are doubles, so
-    whole-number vectors are scored exactly up to 2**53.
+    smaller id, and a query gets all vectors if there are fewer than ``k``. If both have integer
+    components, scores are exact longs, up to the ends of that range; otherwise doubles.
 
     A row takes no part if its id, its vector or a component is null, or if a component is not
     finite. A shorter or empty vector counts as padded with zeros. Of rows that share an id, the
@@ -48,26 +51,31 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, vectors = _usable(queries), _usable(vectors)
+    types = (rows.schema["embedding"].dataType.elementType for rows in (queries, vectors))
+    number = "long" if all(isinstance(own, IntegralType) for own in types) else "double"
+    queries, vectors = _usable(queries, number), _usable(vectors, number)
+    width = vectors.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 0
+    row_bytes = 8 * max(width, _LEAST_NUMBERS_PER_ROW)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards, blocks = max(_parts(vectors, shard_bytes), cores), _parts(queries, block_bytes)
-    vectors = vectors.withColumn("shard", _dealt(shards))
-    queries = queries.withColumn("block", _dealt(blocks))
-    search_tile = partial(_search_tile, k=k, exclude_own_id=exclude_own_id)
+    shards = max(math.ceil(vectors.count() * row_bytes / shard_bytes), cores)
+    vectors = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+    block = math.ceil(block_bytes / row_bytes)
+    search_shards = partial(_search_shards, k=k, width=width, block=block, is_self=exclude_own_id)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
 
     best, wave = None, range(1)
     while wave:
-        asking = queries.withColumn("floor", F.lit(-math.inf))
+        asking = queries.withColumn("floor", F.lit(-NO_ID if number == "long" else -math.inf))
         if best is not None:
             floors = best.where(F.col("rank") == k).select("query_id", "score")
             asking = asking.join(floors.toDF("vec_id", "score"), "vec_id", "left")
             asking = asking.withColumn("floor", F.greatest("floor", "score")).drop("score")
         searched = vectors.where(F.col("shard").between(wave[0], wave[-1]))
-        tiles = asking.withColumn("shard", _each_of(wave)).unionByName(
-            searched.withColumn("block", _each_of(range(blocks))), allowMissingColumns=True
-        )
-        found = map_groups(tiles, ["shard", "block"], search_tile, _FOUND)
+        visits = asking.withColumn("shard", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))))
+        seated = searched.unionByName(visits, allowMissingColumns=True)
+        seated = seated.repartitionById(len(wave), (F.col("shard") - wave[0]).cast("int"))
+        schema = f"query_id long, vec_id long, score {number}"
+        found = map_batches(seated.sortWithinPartitions("shard", "floor"), search_shards, schema)
         if best is not None:
             found = found.unionByName(best.drop("rank"))
         best = materialize(found.withColumn("rank", rank).where(F.col("rank") <= k))
@@ -81,40 +89,45 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(is_finite, F.lit(False))
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _usable(rows: DataFrame, number: str) -> DataFrame:
     rows = rows.where(F.isnotnull("vec_id") & is_usable(F.col("embedding")))
-    vector = F.max(F.col("embedding").cast("array<double>")).alias("embedding")
+    vector = F.max(F.col("embedding").cast(f"array<{number}>")).alias("embedding")
     return materialize(rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(vector))
 
 
-def _parts(rows: DataFrame, part_bytes: int) -> int:
-    width = F.greatest(F.max(F.size("embedding")), F.lit(_LEAST_NUMBERS_PER_ROW))
-    return max(math.ceil(rows.agg(F.count("*") * width * 8).first()[0] / part_bytes), 1)
-
-
-def _dealt(ways: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(ways)).cast("int")
-
-
-def _each_of(numbers: range) -> Column:
-    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
-
-
-def _search_tile(tile: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    """Search the rows without a ``floor``, a shard, for those with one, a block of queries."""
-    ids, matrix = tile["vec_id"].to_numpy(), _as_matrix(tile["embedding"].combine_chunks())
-    is_query = tile["floor"].is_valid().to_numpy()
-    leaders = Leaders(tile["floor"].drop_null().to_numpy(), k)
-    if is_query.any() and not is_query.all():
-        tree = Ball(ids[~is_query], matrix[~is_query])
-        search(tree, matrix[is_query], leaders, ids[is_query] if exclude_own_id else None)
-    taken = np.nonzero(leaders.is_taken)
-    columns = [ids[is_query][taken[0]], leaders.ids[taken], leaders.scores[taken]]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
-
-
-def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _search_shards(
+    batches: Batches, k: int, width: int, block: int, is_self: bool
+) -> Iterator[pa.RecordBatch]:
+    """A shard's vectors, which have no ``floor``, come first, and then all the queries."""
+    tree, tree_shard = None, None
+    for (shard, are_queries), pieces in groupby(_pieces(batches, block), _side):
+        if not are_queries:
+            tree, tree_shard = Ball(*_as_arrays(pa.concat_batches(list(pieces)), width)), shard
+            continue
+        for piece in pieces if shard == tree_shard else ():
+            (ids, matrix), leaders = _as_arrays(piece, width), Leaders(piece["floor"].to_numpy(), k)
+            search(tree, matrix, leaders, ids if is_self else None)
+            taken = np.nonzero(leaders.is_taken)
+            columns = [ids[taken[0]], leaders.ids[taken], leaders.scores[taken]]
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+def _pieces(batches: Batches, most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Slices that hold only vectors or only queries, of one shard."""
+    for batch in batches:
+        sides = 2 * batch["shard"].to_numpy() + np.asarray(batch["floor"].is_valid())
+        starts = np.union1d(run_starts(sides), np.arange(0, len(batch), most_rows))
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
+def _side(piece: pa.RecordBatch) -> tuple[int, bool]:
+    return piece["shard"][0].as_py(), piece["floor"][0].is_valid
+
+
+def _as_arrays(rows: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
+    components = rows["embedding"].flatten().to_numpy()
+    matrix = np.zeros((len(rows), width), components.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = components
+    return rows["vec_id"].to_numpy(), matrix

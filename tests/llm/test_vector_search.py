@@ -48,6 +48,14 @@ def test_bounds_prune_clustered_vectors_and_a_shared_score_prunes_more():
     assert (informed.ids == alone.ids).all()
 
 
+def test_whole_numbers_are_scored_exactly_beyond_the_precision_of_doubles(spark):
+    rows = [(1, [2**27, 0]), (2, [2**27, 1]), (3, [-(2**62), 5]), (4, [2**62, 0])]
+    vectors = table(spark, rows, "vec_id long, embedding array<long>")
+    found = top_inner_products(vectors.where("vec_id = 2"), vectors, 4)
+    ranking = [(1, 4, 2**63 - 1), (2, 2, 2**54 + 1), (3, 1, 2**54), (4, 3, 1 - 2**63)]
+    assert tuples(found, "rank", "vec_id", "score") == ranking
+
+
 def test_odd_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [0.0, 0.0, 5.0]), (2**63 - 1, [-1.0, 1.0])]
     unusable = [(None, [9.0]), (6, None), (7, [None, 1.0]), (8, [math.nan]), (9, [-math.inf])]
