@@ -14,6 +14,9 @@ from skilltide.sources.files import Location
 
 MANIFEST = "manifest.parquet"
 
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def write_shards(
     rows: DataFrame, folder: str, write: Callable[[Batches, str], Batches], schema: str
@@ -67,4 +70,5 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     # Hadoop leaves the characters of a path unescaped, which Arrow's URI parser would refuse.
     if uri.startswith(("file:", "/")):
         return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    scheme, colon, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(_ARROW_SCHEMES.get(scheme, scheme) + colon + rest)
