@@ -4,8 +4,8 @@
 2. The rest is dealt into shards of bounded size by its least hash, which most similar sets share.
    A large group of near copies is split over many shards.
 3. Each shard is indexed and searched for its own sets.
-4. Sets travel to the other shards in which the prefix filter leaves a link possible, and are
-   searched for there. This step makes the join complete, however the sets were dealt.
+4. Sets travel to the other shards in which the prefix and position filters leave a link possible,
+   and are searched for there. This step makes the join complete, however the sets were dealt.
 
 Where only groups are asked for, sets that are known to be connected are not compared. The work for
 a group of near copies then grows with its size, not with the square of it.
@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 from skilltide.llm.divide_skip import InvertedIndex
 from skilltide.llm.shingles import shingle_sets
 from skilltide.llm.tasks import Batches, as_lists, chunks, map_batches, map_groups
-from skilltide.llm.words import ids_and_texts
+from skilltide.llm.words import ids_and_texts, whole_text
 from skilltide.operators.graphs import both_ways, connected_components
 from skilltide.operators.joins import (
     broadcast_if_small,
@@ -35,6 +35,7 @@ from skilltide.operators.joins import (
     matching,
     not_matching,
     one_row_per_key,
+    unused_name,
 )
 from skilltide.workspace import materialize, scratch_tables
 
@@ -87,27 +88,18 @@ def near_duplicate_groups(
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at
     least ``threshold``, which is compared in whole numbers, so a tie links. Texts count whole.
 
-    A text that is null or has no words links with nothing, not even its copies. A row without an
-    id takes no part, and rows that share an id are one document with the least of their texts.
-    Further columns are ignored, and no rows give no rows.
+    A text that is null or has no words links with nothing, not even its copies. Every row is
+    returned: one without an id, or with the id of another, is judged by its own text, and a group
+    that has no id at all is named null. Further columns are ignored, and no rows give no rows.
     """
-    with scratch_tables(docs.sparkSession) as written:
-        join = _Join(docs, width, threshold, shard_shingles, written)
-        local = materialize(_relabelled(join.homes, join.search_at_home(spanning=True)))
-        prefixes = join.prefixes(local)
-        bridges = materialize(join.search_abroad(_envoys(prefixes), local, spanning=True))
-        homes, prefixes = _relabelled(local, bridges), _relabelled(prefixes, bridges)
-        rest = join.search_abroad(_travellers(prefixes), homes, spanning=True)
-        components = connected_components(bridges.union(rest).select("a", "b"))
-    connected = lookup(local, components.withColumnRenamed("node", "label"), "label").select(
-        F.col("doc_id").alias("representative_id"), F.coalesce("component", "label").alias("label")
-    )
-    least = connected.groupBy("label").agg(F.min("representative_id").alias("least_id"))
-    named = materialize(lookup(connected, least, "label"))
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("least_id", "representative_id"))
-    return lookup(join.members, named, "representative_id").select(
-        "doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id")
-    )
+    texts = ids_and_texts(docs)
+    if (numbered := _numbered(texts, "number")) is None:
+        return _groups(texts, width, threshold, shard_shingles)
+    groups = _groups(_different(numbered, "number"), width, threshold, shard_shingles)
+    groups = materialize(groups.toDF("number", "n_shingles", "group"))
+    rows = materialize(lookup(numbered.drop("text"), groups, "number"))
+    names = materialize(rows.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+    return lookup(rows, names, "group").select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(
@@ -115,12 +107,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least id of each of the :func:`near_duplicate_groups`, with all columns.
 
-    Of rows that share an id one stays at most, and rows without an id all stay.
+    A row only goes for its text, never for a null or shared id. Null counts as the greatest id, and
+    of linked rows with equal ids one stays. So does one of rows that repeat both id and text.
     """
-    docs = one_row_per_key(docs, "doc_id")
-    groups = near_duplicate_groups(docs, width, threshold)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return not_matching(docs, materialize(dropped))
+    number = unused_name("number", docs)
+    if (numbered := _numbered(docs, number)) is None:
+        groups = _groups(ids_and_texts(docs), width, threshold, SHARD_SHINGLES)
+        dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+        return not_matching(docs, materialize(dropped))
+    groups = _groups(_different(numbered, number), width, threshold, SHARD_SHINGLES)
+    members = numbered.select(number, "doc_id").distinct()
+    members = materialize(members.join(groups.withColumnRenamed("doc_id", number), number))
+    first = F.min_by(number, F.struct(F.isnull("doc_id"), "doc_id", number)).alias(number)
+    dropped = members.join(members.groupBy("component_id").agg(first), number, "anti")
+    kept = not_matching(numbered, materialize(dropped.select(number)))
+    return one_row_per_key(kept, number).drop(number)
 
 
 def similar_pairs(
@@ -131,10 +132,12 @@ def similar_pairs(
 ) -> SimilarPairs:
     """Every link between different sets; otherwise like :func:`near_duplicate_groups`.
 
-    Mind that a group of near copies has links in the square of its size.
+    Pairs are named by id, so a row without one takes no part, and of the texts that share one the
+    least stands for it. Mind that a group of near copies has links in the square of its size.
     """
+    texts = one_row_per_key(ids_and_texts(docs).where(F.isnotnull("doc_id")), "doc_id")
     with scratch_tables(docs.sparkSession) as written:
-        join = _Join(docs, width, threshold, shard_shingles, written)
+        join = _Join(texts, width, threshold, shard_shingles, written)
         visits = _travellers(join.prefixes(join.homes))
         links = join.search_abroad(visits, join.homes, spanning=False)
         links = links.union(join.search_at_home(spanning=False))
@@ -142,6 +145,45 @@ def similar_pairs(
         return SimilarPairs(join.members, materialize(ordered.distinct()))
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame | None:
+    """Add a number for each different id and text, unless the ids tell all rows apart already."""
+    doc_id, key = F.col("doc_id").cast("long"), unused_name("key", docs)
+    # Inside a struct, a null id equals itself.
+    keyed = docs.withColumn(key, F.struct(doc_id.alias("id")))
+    counts = keyed.groupBy(key).agg(F.count("*").alias(name))
+    irregular = materialize(counts.where((F.col(name) > 1) | F.col(key)["id"].isNull()))
+    if irregular.isEmpty():
+        return None
+    regular = not_matching(keyed, irregular.select(key)).withColumn(name, doc_id)
+    others = matching(keyed, irregular.select(key)).withColumn(name, F.xxhash64(key, whole_text()))
+    return regular.union(others).drop(key)
+
+
+def _different(numbered: DataFrame, name: str) -> DataFrame:
+    return one_row_per_key(numbered.select(F.col(name).alias("doc_id"), whole_text()), "doc_id")
+
+
+def _groups(texts: DataFrame, width: int, threshold: float, shard_shingles: int) -> DataFrame:
+    """:func:`near_duplicate_groups` for texts that each have an id of their own."""
+    with scratch_tables(texts.sparkSession) as written:
+        join = _Join(texts, width, threshold, shard_shingles, written)
+        local = materialize(_relabelled(join.homes, join.search_at_home(spanning=True)))
+        prefixes = join.prefixes(local)
+        bridges = materialize(join.search_abroad(_envoys(prefixes), local, spanning=True))
+        homes, prefixes = _relabelled(local, bridges), _relabelled(prefixes, bridges)
+        rest = join.search_abroad(_travellers(prefixes), homes, spanning=True)
+        components = connected_components(bridges.union(rest).select("a", "b"))
+    connected = lookup(local, components.withColumnRenamed("node", "label"), "label").select(
+        F.col("doc_id").alias("representative_id"), F.coalesce("component", "label").alias("label")
+    )
+    least = connected.groupBy("label").agg(F.min("representative_id").alias("least_id"))
+    named = materialize(lookup(connected, least, "label"))
+    component = F.when(F.col("n_shingles") > 0, F.coalesce("least_id", "representative_id"))
+    return lookup(join.members, named, "representative_id").select(
+        "doc_id", "n_shingles", F.coalesce(component, "doc_id").alias("component_id")
+    )
+
+
 class _Join:
     """The sets that may have links, dealt into shards.
 
@@ -151,7 +193,7 @@ class _Join:
 
     def __init__(
         self,
-        docs: DataFrame,
+        texts: DataFrame,
         width: int,
         threshold: float,
         shard_shingles: int,
@@ -161,7 +203,6 @@ class _Join:
             raise ValueError("the width must be positive, and the threshold in (0, 1]")
         self._width, self._threshold = width, Fraction(threshold).limit_denominator(10**6)
         self._shard_shingles, self._written = shard_shingles, written
-        texts = one_row_per_key(ids_and_texts(docs).where(F.isnotnull("doc_id")), "doc_id")
         outlines = written(self._outlines(texts))
         self.members = _members(outlines)
         self.homes = self._dealt(self._linkable(outlines))
@@ -188,10 +229,12 @@ class _Join:
         return self._search(materialize(seats.drop("tiles")), at_home=False, spanning=spanning)
 
     def prefixes(self, homes: DataFrame) -> DataFrame:
-        """``(shingle, doc_id, shard, label)``: linked sets of different shards share a shingle.
+        """``homes`` by ``shingle``, such that linked sets of different shards share one.
 
         This is the prefix filter, with shingles ordered from rare to common and those of a single
-        shard before all others. They cannot be what two shards share, and are left out.
+        shard before all others. They cannot be what two shards share, and are left out. If a
+        shingle is the first that two sets share, they overlap in no more than those from it on,
+        which is only enough for a partner of up to ``reach`` shingles.
         """
         places = broadcast_if_small(homes.select("doc_id", "shard"))
         postings = self._sets.join(places, "doc_id").select(
@@ -206,8 +249,11 @@ class _Join:
         ranked = postings.join(shared, "shingle").groupBy("doc_id")
         ranked = ranked.agg(by_rarity.alias("shared")).join(homes, "doc_id")
         length = F.greatest(F.size("shared") - self._least_overlap() + 1, F.lit(0)).cast("int")
-        prefix = F.explode(F.slice("shared", 1, length)).alias("shingle")
-        return self._written(ranked.select(prefix, "doc_id", "shard", "label"))
+        prefix = F.posexplode(F.slice("shared", 1, length)).alias("place", "shingle")
+        entries = ranked.select(*homes.columns, F.size("shared").alias("ranked"), prefix)
+        part, whole = self._threshold.as_integer_ratio()
+        reach = F.expr(f"(ranked - place) * {part + whole}L div {part} - n_shingles")
+        return self._written(entries.select("shingle", *homes.columns, reach.alias("reach")))
 
     def _least_overlap(self) -> Column:
         part, whole = self._threshold.as_integer_ratio()
@@ -317,14 +363,24 @@ def _travellers(prefixes: DataFrame) -> DataFrame:
     """The visits that find every missing link between shards.
 
     Of two sets with different labels that share a prefix shingle, one at least lacks the label
-    that is commonest for that shingle. So the sets with that label can stay at home.
+    that is commonest for that shingle. So the sets with that label can stay at home. And the
+    smaller of the two must reach its own size, which sets that share only a template do not.
     """
     labels = prefixes.groupBy("shingle", "label").count().groupBy("shingle")
     commonest = labels.agg(F.max(F.struct("count", "label"))["label"].alias("commonest"))
-    outsiders = lookup(prefixes, materialize(commonest), "shingle").where("label != commonest")
-    destinations = broadcast_if_small(materialize(prefixes.select("shingle", "shard").distinct()))
-    visits = outsiders.withColumnRenamed("shard", "home").join(destinations, "shingle")
-    return visits.where(F.col("shard") != F.col("home")).select("doc_id", "shard").distinct()
+    marked = lookup(prefixes, materialize(commonest), "shingle")
+    is_outsider, can_be_smaller = F.expr("label != commonest"), F.expr("reach >= n_shingles")
+    hosts = marked.where(can_be_smaller | ~is_outsider).withColumn("is_smaller", can_be_smaller)
+    destinations = hosts.groupBy("shingle", "is_smaller", "shard").agg(
+        F.min("n_shingles").alias("least_size"), F.max("reach").alias("most_reach")
+    )
+    sought = F.explode(F.array_distinct(F.array(F.lit(True), ~can_be_smaller)))
+    guests = marked.where(is_outsider).withColumnRenamed("shard", "home")
+    visits = guests.withColumn("is_smaller", sought).join(
+        broadcast_if_small(materialize(destinations)), ["shingle", "is_smaller"]
+    )
+    hopeful = visits.where("shard != home AND least_size <= reach AND n_shingles <= most_reach")
+    return hopeful.select("doc_id", "shard").distinct()
 
 
 class _Tile:

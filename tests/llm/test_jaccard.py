@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skilltide.llm import jaccard
 from skilltide.llm.divide_skip import merge_skip
-from skilltide.llm.jaccard import near_duplicate_groups, similar_pairs
+from skilltide.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus import prose, table, with_clashing
 from tests.support import tuples
 
@@ -107,4 +108,30 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     groups = near_duplicate_groups(with_clashing(docs, "label", "shard", "least"), 4, 0.85)
     expected = all_groups({doc_id: shingles(text, 4) for doc_id, text in rows}, "0.85")
     assert [row[2] for row in expected] == [1, 2, 3, 4, 5, 5, 7, 8, 9, 10, 10, 12, 13, 13, 15]
-    assert tuples(groups) == expected
+    assert tuples(groups) == [(None, 1, 5), *sorted([*expected, expected[9], (8, 1, 8)])]
+
+
+def test_a_row_only_goes_for_its_text(spark):
+    one, two, three, four = (" ".join(prose(random.Random(seed), 40)) for seed in range(4))
+    kept = [(None, four), *sorted([(1, one), (1, two)]), (2, three), (3, None)]
+    gone = [(1, one), (None, three), (4, f"{two} more"), (None, four)]
+    docs = with_clashing(table(spark, gone + kept), "number", "key", "component_id")
+    result = drop_near_duplicates(docs)
+    assert result.columns == docs.columns
+    assert tuples(result, "doc_id", "text") == kept
+
+
+def test_near_misses_of_one_template_do_not_visit_each_other(spark, monkeypatch):
+    rng, travellers, visits = random.Random(0), jaccard._travellers, []
+    template = prose(rng, 103)
+    rows = [(n, " ".join(template + prose(rng, 12, vocabulary=10**9))) for n in range(600)]
+
+    def counted(prefixes):
+        visits.append(travellers(prefixes).count())
+        return travellers(prefixes)
+
+    monkeypatch.setattr(jaccard, "_travellers", counted)
+    docs = table(spark, [*rows, (-1, " ".join(template))])
+    pairs = similar_pairs(docs, 4, 0.85, shard_shingles=3000).pairs
+    assert tuples(pairs, "a", "b") == [(-1, n) for n in range(600)]
+    assert visits[0] < 1.1 * len(rows)
