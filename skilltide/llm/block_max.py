@@ -1,73 +1,103 @@
 """Exact nearest neighbours among sparse vectors, with a block-max index (Ding and Suel, 2011)."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-from skilltide.llm.tasks import run_starts, spanned
+from skilltide.llm.tasks import offsets_of, run_starts, spanned
 
-BLOCK_SIZE = 128
+BLOCK_SIZE = 256
 
+# So many of the longest lists are stored in full that they take this many numbers per posting.
+_DENSE_SHARE = 2
+# Products are rounded to this many places, so that equal ones tie however they were summed.
+_PLACES = 12
 # Bounds are raised by this much, so that rounding never skips a block that holds a tie.
 _SLACK = 1e-9
 
 
+class Vectors(NamedTuple):
+    """``count`` sparse vectors, as the row, the term and the positive weight of each entry."""
+
+    count: int
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+class _Block:
+    """The inverted lists of some consecutive examples, each with its greatest weight."""
+
+    def __init__(self, first: int, dense: np.ndarray, sparse: Vectors):
+        self.examples, self.dense = slice(first, first + len(dense)), dense.T
+        self.dense_maxima = dense.max(axis=0)
+        own = (sparse.rows >= first) & (sparse.rows < self.examples.stop)
+        self.places, self.weights = (sparse.rows[own] - first).astype(np.int32), sparse.weights[own]
+        self.starts = run_starts(sparse.terms[own])
+        self.terms = sparse.terms[own][self.starts]
+        self.lengths = np.diff(self.starts, append=len(self.places))
+        self.maxima = np.maximum.reduceat(self.weights, self.starts)
+
+    def products(self, dense: np.ndarray, hits: Vectors) -> np.ndarray:
+        """Queries by examples, from the queries' dense part and their weights for these lists."""
+        lengths, size = self.lengths[hits.terms], self.dense.shape[1]
+        postings = spanned(self.starts[hits.terms], lengths)
+        cells = np.repeat(hits.rows * size, lengths) + self.places[postings]
+        parts = np.repeat(hits.weights, lengths) * self.weights[postings]
+        return dense @ self.dense + np.bincount(cells, parts, hits.count * size).reshape(-1, size)
+
+
 class BlockMaxIndex:
-    """Inverted lists of positive weights, cut into blocks that each know their greatest weight.
+    """Inverted lists for all ``terms``, cut into blocks that each know their greatest weights.
 
-    A block covers the same ``block_size`` example numbers in every list. No example in it can
-    score more than the sum of the query's weights times the greatest weights of its lists.
+    No example of a block can score more than the sum of a query's weights times those of the block.
+    Queries are searched together, and the longest lists are kept as a matrix, since nearly every
+    query and example has their terms.
     """
 
-    def __init__(
-        self,
-        examples: np.ndarray,
-        terms: np.ndarray,
-        weights: np.ndarray,
-        block_size: int = BLOCK_SIZE,
-    ):
-        order = np.lexsort((examples, terms))
-        self._examples, self._weights = examples[order], weights[order]
-        self._block_size = block_size
-        self._blocks = int(examples.max(initial=0)) // block_size + 1
-        # A cell is the part of one list that lies in one block.
-        cells = terms[order].astype(np.int64) * self._blocks + self._examples // block_size
-        self._cell_starts = run_starts(cells)
-        self._cell_lengths = np.diff(self._cell_starts, append=len(cells))
-        self._cell_terms, self._cell_blocks = np.divmod(cells[self._cell_starts], self._blocks)
-        self._cell_maxima = np.maximum.reduceat(self._weights, self._cell_starts)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` examples with the highest positive products, and these; ties to the first.
-
-        Blocks are scored from the highest bound down, ever more at a time, until no bound that is
-        left reaches the ``k``-th score.
+    def __init__(self, examples: Vectors, terms: int, block_size: int = BLOCK_SIZE):
+        self.size, self._terms = examples.count, terms
+        longest = np.argsort(-np.bincount(examples.terms, minlength=terms), kind="stable")
+        longest = longest[: _DENSE_SHARE * len(examples.terms) // max(self.size, 1)]
+        self._columns, self._width = np.full(terms, -1, np.int32), len(longest)
+        self._columns[longest] = np.arange(len(longest))
+        dense, sparse = self._split(examples)
+        firsts = range(0, self.size, block_size)
+        self._blocks = [_Block(at, dense[at : at + block_size], sparse) for at in firsts]
+
+    def nearest(self, queries: Vectors, k: int, barred: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``(query, example, product)`` for each query's ``k`` highest positive products, in order.
+
+        Ties go to the first example, and no query finds its entry of ``barred``. The most promising
+        blocks come first, each scored for only the queries whose ``k``-th score it can reach.
         """
-        firsts = self._cell_terms.searchsorted(terms)
-        counts = self._cell_terms.searchsorted(terms, "right") - firsts
-        cells, factors = spanned(firsts, counts), np.repeat(weights, counts)
-        blocks = self._cell_blocks[cells]
-        bounds = np.bincount(blocks, factors * self._cell_maxima[cells], self._blocks)
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, scores, at_once = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            now, waiting, at_once = waiting[:at_once], waiting[at_once:], at_once * 4
-            seats = np.full(self._blocks, -1)
-            seats[now] = np.arange(len(now))
-            is_due = seats[blocks] >= 0
-            totals = self._score(cells[is_due], factors[is_due], seats[blocks[is_due]])
-            least = scores[-1] if len(scores) == k else np.finfo(float).tiny
-            seat, within = np.divmod(np.flatnonzero(totals >= least), self._block_size)
-            best = np.append(best, now[seat] * self._block_size + within)
-            scores = np.append(scores, totals[totals >= least])
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(scores) == k:
-                waiting = waiting[bounds[waiting] + _SLACK >= scores[-1]]
-        return best, scores
-
-    def _score(self, cells: np.ndarray, factors: np.ndarray, seats: np.ndarray) -> np.ndarray:
-        """The products of the examples in some cells, at ``seat * block_size + place in block``."""
-        lengths = self._cell_lengths[cells]
-        postings = spanned(self._cell_starts[cells], lengths)
-        places = np.repeat(seats * self._block_size, lengths)
-        places += self._examples[postings] % self._block_size
-        return np.bincount(places, np.repeat(factors, lengths) * self._weights[postings])
+        dense, sparse = self._split(queries)
+        askers = offsets_of(np.bincount(sparse.terms, minlength=self._terms))
+        scores, best = np.zeros((queries.count, self.size)), np.zeros((queries.count, k))
+        demand = dense.sum(axis=0)
+        for block in sorted(self._blocks, key=lambda block: -demand @ block.dense_maxima):
+            counts = askers[block.terms + 1] - askers[block.terms]
+            entries = spanned(askers[block.terms], counts)
+            rows, weights = sparse.rows[entries], sparse.weights[entries]
+            lists = np.repeat(np.arange(len(counts)), counts)
+            bounds = np.bincount(rows, weights * block.maxima[lists], queries.count)
+            is_due = dense @ block.dense_maxima + bounds + _SLACK >= best[:, 0]
+            due, kept = np.flatnonzero(is_due), is_due[rows]
+            hits = Vectors(len(due), offsets_of(is_due)[rows[kept]], lists[kept], weights[kept])
+            products = block.products(dense[due], hits).round(_PLACES)
+            products[barred[due, None] == np.arange(self.size)[block.examples]] = 0
+            scores[due, block.examples] = products
+            best[due] = np.partition(np.hstack([best[due], products]), -k)[:, -k:]
+        rows, examples = np.nonzero(scores >= np.maximum(best[:, :1], np.finfo(float).tiny))
+        order = np.lexsort((-scores[rows, examples], rows))
+        leading = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
+        return rows[leading], examples[leading], scores[rows[leading], examples[leading]]
+
+    def _split(self, vectors: Vectors) -> tuple[np.ndarray, Vectors]:
+        """The entries of the longest lists as a matrix, and the others sorted by term."""
+        columns, dense = self._columns[vectors.terms], np.zeros((vectors.count, self._width))
+        is_dense = columns >= 0
+        dense[vectors.rows[is_dense], columns[is_dense]] = vectors.weights[is_dense]
+        others = np.flatnonzero(~is_dense)
+        others = others[np.argsort(vectors.terms[others])]
+        return dense, Vectors(vectors.count, *(values[others] for values in vectors[1:]))

@@ -1,16 +1,19 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-A text's terms are its lower-cased runs of letters and digits. A few in a hundred make a text
-toxic, so over all terms its neighbours would merely share its language and topic. Vectors therefore
-have the terms that the examples show to go with toxicity, however many these are. Document
-frequencies are counted over the whole corpus. The nearest examples vote, the nearer with more
+A text's terms are its lower-cased runs of letters and digits. All of them count in its vector, with
+document frequencies from the whole corpus. But a few in a hundred make a text toxic, and by the
+others its neighbours would merely share its language and topic. So the terms that the examples show
+to go with toxicity weigh several times as much. The nearest examples vote, the nearer with more
 weight, and a logistic curve fitted to the examples' own votes turns the result into a probability.
-A cosine cannot tell one stray term in a long text from a text that is full of them, so the curve
-also sees the vote scaled by how dense the terms are.
+A cosine says little of whether such a term is a stray one or a text is full of them, so the curve
+also sees the vote scaled by how dense they are.
+
+Only the examples' terms are broadcast. Other terms cannot change who is nearest, but only how long
+a vector is, and that part of its length is worked out by a join.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +21,33 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_64_intdigest
 
-from skilltide.llm.block_max import BlockMaxIndex
+from skilltide.llm.block_max import BlockMaxIndex, Vectors
 from skilltide.llm.tasks import Batches, chunks, map_batches, offsets_of, run_starts
-from skilltide.llm.words import Words, ids_and_texts, split_words, whole_text
-from skilltide.operators.joins import not_matching, unused_name
-from skilltide.workspace import materialize
+from skilltide.llm.words import ids_and_texts, split_words, whole_text
+from skilltide.operators.joins import lookup, not_matching, unused_name
+from skilltide.workspace import materialize, scratch_tables
 
 NEIGHBOURS = 30
 MAX_EXAMPLES = 50_000
-MAX_MODEL_BYTES = 64 * 1024 * 1024
+MAX_INDEXED_BYTES = 8 * 1024 * 1024
+EMPHASIS = 6.0
 THRESHOLD = 0.3
 
-# A term counts if it is this many times as frequent in toxic examples as in clean ones, and if its
+# A term is telling if it is this many times as frequent in toxic examples as in clean ones, and its
 # G statistic exceeds this many times the logarithm of the number of examples.
 _LEAST_LIFT = 10
 _SIGNIFICANCE = 2
 # A vote of this weight for "clean" is always cast, so that distant neighbours say little.
 _PRIOR_WEIGHT = 1
-_POSTING_BYTES = 56
+_SCORES_AT_ONCE = 1 << 20
 _NEWTON_STEPS = 50
 
-_INPUTS = ("one", "share", "scaled_share")
 _EVIDENCE = ("doc_id", "similarity", "toxic")
-_SCORES = (
-    "doc_id long, digest long, score double, terms array<string>, "
+_NEIGHBOURS = (
+    "doc_id long, digest long, squares double, density double, terms array<string>, "
     "neighbours array<struct<doc_id: long, similarity: double, toxic: boolean>>"
 )
 
@@ -52,22 +57,22 @@ def score_toxicity(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_model_bytes: int = MAX_MODEL_BYTES,
+    max_indexed_bytes: int = MAX_INDEXED_BYTES,
 ) -> DataFrame:
     """``(doc_id, score, terms, neighbours)`` for every row of ``docs``.
 
     ``labels`` has ``(doc_id, toxic)`` for some of them. ``max_examples`` of these at most are used,
-    chosen by hash, and of those as many as make an index of ``max_model_bytes``. ``terms`` and
-    ``neighbours`` are the evidence: the words that were matched, and the examples that voted.
-    A score depends on nothing of its row but the whole text.
-
-    A null or empty text, like any without a telling term, has no neighbours and scores what such
-    examples suggest. Ties between neighbours go to the smaller id. A null label, or one without an
-    id, is ignored, and an id or text that is labelled both ways counts as toxic. Without examples
-    every score is 0. Null ids and repeated rows are scored like any other, further columns are
-    ignored, and no rows give no rows.
+    chosen by hash. Of those, whole texts of ``max_indexed_bytes`` in all can be neighbours, toxic
+    and clean ones in equal parts. ``terms`` and ``neighbours`` are the evidence: the telling words,
+    and the examples that voted. A score depends on nothing of its row but the whole text.
+
+    A null or empty text has no neighbours, and scores like any that gets no toxic vote. Ties
+    between neighbours go to the smaller id. A null label, or one without an id, is ignored, and an
+    id or text that is labelled both ways counts as toxic. Without examples every score is 0. Null
+    ids and repeated rows are scored like any other, further columns are ignored, and no rows give
+    no rows.
     """
-    return _scores(docs, labels, neighbours, max_examples, max_model_bytes).drop("digest")
+    return _scores(docs, labels, neighbours, max_examples, max_indexed_bytes).drop("digest")
 
 
 def drop_toxic(
@@ -76,10 +81,10 @@ def drop_toxic(
     threshold: float = THRESHOLD,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_model_bytes: int = MAX_MODEL_BYTES,
+    max_indexed_bytes: int = MAX_INDEXED_BYTES,
 ) -> DataFrame:
     """The whole rows of ``docs`` that :func:`score_toxicity` puts below ``threshold``."""
-    scores = _scores(docs, labels, neighbours, max_examples, max_model_bytes)
+    scores = _scores(docs, labels, neighbours, max_examples, max_indexed_bytes)
     key = unused_name("row_key", docs)
     # Inside a struct, a null id equals itself.
     rejected = scores.where(F.col("score") >= threshold).select(F.struct("doc_id", "digest"))
@@ -92,86 +97,103 @@ def _scores(
 ) -> DataFrame:
     if neighbours < 1:
         raise ValueError("at least one neighbour must vote")
-    context, texts = docs.sparkSession.sparkContext, ids_and_texts(docs)
+    texts = ids_and_texts(docs).select("*", _digest())
     examples = _examples(texts, labels, max_examples)
-    vocabulary = context.broadcast(_telling_terms(texts, examples, max_bytes))
+    labelled = texts.join(F.broadcast(examples), ["doc_id", "digest"])
+    indexed = _indexed(texts, examples, max_bytes)
+    with scratch_tables(docs.sparkSession) as written:
+        voters, rest = _weighed(texts, indexed, _telling_terms(labelled, examples.count()), written)
+    left_out = _nearest(labelled, voters, rest, neighbours, leave_out=True)
+    votes = left_out.select("digest", "density", _toxic_share().alias("share"))
+    votes = votes.dropDuplicates(["digest"]).join(examples, "digest")
+    score = _calibrated(votes.select("toxic", "share", "density").toArrow())
+    scored = _nearest(texts, voters, rest, neighbours).withColumn("score", score)
+    return scored.select("doc_id", "digest", "score", "terms", "neighbours")
+
+
+class _Terms:
+    """The different terms of some texts, and an entry with a count for each text and term."""
+
+    def __init__(self, texts: pa.StringArray):
+        words = split_words(texts)
+        parts = pc.split_pattern_regex(pc.utf8_lower(words.spellings), r"[^\pL\pM\pN]+")
+        is_term = np.asarray(pc.not_equal(parts.values, ""))
+        encoded = parts.values.filter(is_term).dictionary_encode()
+        offsets = offsets_of(is_term)[parts.offsets.to_numpy()]
+        occurrences = words.replaced_by(pa.ListArray.from_arrays(offsets, encoded.indices))
+        rows = pc.list_parent_indices(occurrences).to_numpy()
+        pairs = np.sort(rows << 32 | occurrences.flatten().to_numpy())
+        starts = run_starts(pairs)
+        self.spellings, self.counts = encoded.dictionary, np.diff(starts, append=len(pairs))
+        self.rows, self.terms = pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF
+
+    def numbers_in(self, vocabulary: pa.StringArray) -> np.ndarray:
+        """Each entry's place in a vocabulary, or -1."""
+        return pc.index_in(self.spellings, vocabulary).fill_null(-1).to_numpy()[self.terms]
 
-    def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
+
+class _Voters:
+    """The examples, indexed by their vectors. ``factors`` weigh the terms of ``vocabulary``."""
+
+    def __init__(self, entries: pa.Table, vocabulary: pa.Table, factors: np.ndarray):
+        self._vocabulary, self._factors = vocabulary["term"].combine_chunks(), factors
+        self._is_telling = np.asarray(vocabulary["is_telling"])
+        self._ids, firsts, rows, _ = np.unique_all(entries["doc_id"])
+        self._is_toxic = np.asarray(entries["toxic"])[firsts]
+        terms = np.asarray(pc.index_in(entries["term"], self._vocabulary))
+        vectors, _ = self._unit_vectors(len(self._ids), rows, terms, np.asarray(entries["count"]))
+        self._index = BlockMaxIndex(vectors, len(vocabulary))
+        self.texts_at_once = max(_SCORES_AT_ONCE // max(len(self._ids), 1), 1)
+
+    def nearest(self, texts: pa.RecordBatch, k: int, leave_out: bool) -> pa.RecordBatch:
+        """Each text's neighbours and sum of squares, as if it had only the examples' terms."""
+        found = _Terms(texts["text"])
+        terms = found.numbers_in(self._vocabulary)
+        known = (values[terms >= 0] for values in (found.rows, terms, found.counts))
+        vectors, squares = self._unit_vectors(len(texts), *known)
+        own = pc.index_in(texts["doc_id"], pa.array(self._ids[: None if leave_out else 0]))
+        rows, voters, cosines = self._index.nearest(vectors, k, own.fill_null(-1).to_numpy())
+        evidence = [self._ids[voters], cosines, self._is_toxic[voters]]
+        tells = self._is_telling[vectors.terms]
+        telling = np.bincount(vectors.rows, found.counts[terms >= 0] * tells, len(texts))
+
+        def per_text(owners: np.ndarray, values: pa.Array) -> pa.ListArray:
+            return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(texts) + 1)), values)
+
+        columns = {
+            "squares": squares,
+            "density": telling / np.maximum(np.bincount(found.rows, found.counts, len(texts)), 1),
+            "terms": per_text(vectors.rows[tells], self._vocabulary.take(vectors.terms[tells])),
+            "neighbours": per_text(rows, pa.StructArray.from_arrays(evidence, _EVIDENCE)),
+        }
+        return pa.record_batch({"doc_id": texts["doc_id"], "digest": texts["digest"], **columns})
+
+    def _unit_vectors(
+        self, count: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray
+    ) -> tuple[Vectors, np.ndarray]:
+        weights = (1 + np.log(counts)) * self._factors[terms]
+        squares = np.bincount(rows, weights**2, count).astype(float)
+        return Vectors(count, rows, terms, weights / np.sqrt(squares)[rows]), squares
+
+
+def _nearest(
+    texts: DataFrame, voters: Broadcast, rest: DataFrame, k: int, leave_out: bool = False
+) -> DataFrame:
+    """Each row's ``terms`` and ``neighbours``, once the ``rest`` of its length is allowed for."""
+
+    def searched(batches: Batches) -> Iterator[pa.RecordBatch]:
+        step = voters.value.texts_at_once
         for chunk in chunks(batches, "text"):
-            words = split_words(chunk["text"])
-            _, terms, counts = _term_counts(words, vocabulary.value)
-            columns = [chunk["doc_id"], chunk["digest"], np.diff(words.offsets), terms, counts]
-            yield pa.record_batch(columns, ["doc_id", "digest", "words", "terms", "counts"])
-
-    schema = "doc_id long, digest long, words long, terms array<int>, counts array<int>"
-    vectors = materialize(map_batches(texts.select("*", _digest()), counted, schema))
-    idf = _inverse_frequencies(vectors, len(vocabulary.value))
-    indexed = _example_vectors(vectors, examples, max_bytes)
-    voters = context.broadcast(_Voters(indexed, idf, neighbours))
-    curve = _calibration(vectors, examples, voters)
-
-    def scored(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            votes, evidence = voters.value.vote(batch)
-            terms = batch["terms"]
-            matched = pa.ListArray.from_arrays(terms.offsets, vocabulary.value.take(terms.values))
-            scores = _logistic((votes * curve).sum(axis=1))
-            columns = [batch["doc_id"], batch["digest"], scores, matched, evidence]
-            yield pa.record_batch(columns, ["doc_id", "digest", "score", "terms", "neighbours"])
-
-    return map_batches(vectors, scored, _SCORES)
+            for start in range(0, len(chunk), step):
+                yield voters.value.nearest(chunk.slice(start, step), k, leave_out)
 
+    def corrected(voter: Column) -> Column:
+        share = F.col("squares") / (F.col("squares") + F.zeroifnull("rest"))
+        return voter.withField("similarity", voter["similarity"] * F.sqrt(share))
 
-class _Voters:
-    """The labelled examples, indexed by their TF-IDF vectors."""
-
-    def __init__(self, examples: pa.RecordBatch, idf: np.ndarray, neighbours: int):
-        self._idf, self._neighbours = idf, neighbours
-        self._ids = examples["doc_id"].to_numpy()
-        self._is_toxic = examples["toxic"].to_numpy(zero_copy_only=False)
-        self._index = BlockMaxIndex(*self._unit_vectors(examples))
-        toxic_densities = _densities(examples)[self._is_toxic]
-        self._toxic_density = np.median(toxic_densities) if len(toxic_densities) else 1.0
-
-    def vote(self, texts: pa.RecordBatch, leave_out: bool = False) -> tuple[np.ndarray, pa.Array]:
-        """The curve's inputs for each text, and who voted. ``leave_out`` bars a text's own vote.
-
-        The inputs are 1, the toxic share of the vote, and that share scaled by density.
-        """
-        _, terms, weights = self._unit_vectors(texts)
-        offsets = offsets_of(pc.list_value_length(texts["terms"]).to_numpy())
-        counts = np.zeros(len(texts), np.int64)
-        voters, cosines = [np.empty(0, np.int64)], [np.empty(0)]
-        for row in np.flatnonzero(np.diff(offsets)):
-            own = slice(offsets[row], offsets[row + 1])
-            found, scores = self._index.nearest(
-                terms[own], weights[own], self._neighbours + leave_out
-            )
-            if leave_out:
-                others = np.flatnonzero(self._ids[found] != texts["doc_id"][row].as_py())
-                found, scores = (values[others[: self._neighbours]] for values in (found, scores))
-            counts[row] = len(found)
-            voters.append(found)
-            cosines.append(scores)
-        voters, cosines = np.concatenate(voters), np.concatenate(cosines)
-        rows, is_toxic = np.repeat(np.arange(len(texts)), counts), self._is_toxic[voters]
-        in_favour = np.bincount(rows, cosines * is_toxic, len(texts))
-        shares = in_favour / (np.bincount(rows, cosines, len(texts)) + _PRIOR_WEIGHT)
-        evidence = pa.StructArray.from_arrays([self._ids[voters], cosines, is_toxic], _EVIDENCE)
-        scaled = shares * np.minimum(_densities(texts) / self._toxic_density, 1)
-        inputs = np.column_stack([np.ones(len(texts)), shares, scaled])
-        return inputs, pa.ListArray.from_arrays(offsets_of(counts), evidence)
-
-    def _unit_vectors(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = pc.list_parent_indices(texts["terms"]).to_numpy()
-        terms = texts["terms"].flatten().to_numpy()
-        weights = (1 + np.log(texts["counts"].flatten().to_numpy())) * self._idf[terms]
-        return rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-
-
-def _densities(texts: pa.RecordBatch) -> np.ndarray:
-    rows, counts = pc.list_parent_indices(texts["counts"]), texts["counts"].flatten()
-    return np.bincount(rows, counts, len(texts)) / np.maximum(texts["words"], 1)
+    found = map_batches(texts.select("doc_id", "digest", "text"), searched, _NEIGHBOURS)
+    evidence = {"terms": F.sort_array("terms"), "neighbours": F.transform("neighbours", corrected)}
+    return lookup(found, rest, "digest").withColumns(evidence)
 
 
 def _digest() -> Column:
@@ -179,7 +201,7 @@ def _digest() -> Column:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``(digest, doc_id, repeats, toxic)`` for each different text of a bounded sample of labels.
+    """``(digest, doc_id, repeats, bytes, toxic)`` for the different texts of a bounded sample.
 
     ``repeats`` is the number of rows with that id and text.
     """
@@ -187,8 +209,9 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = labels.join(texts.select("doc_id"), "doc_id", "semi")
     sample = present.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    rows = texts.join(F.broadcast(sample), "doc_id").groupBy(_digest(), "doc_id", "toxic").count()
-    different = rows.groupBy("digest").agg(
+    rows = texts.join(F.broadcast(sample), "doc_id").withColumn("bytes", F.octet_length("text"))
+    rows = rows.groupBy("digest", "bytes", "doc_id", "toxic").count()
+    different = rows.groupBy("digest", "bytes").agg(
         F.min("doc_id").alias("doc_id"),
         F.min_by("count", "doc_id").alias("repeats"),
         F.max("toxic").alias("toxic"),
@@ -196,11 +219,26 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     return materialize(different)
 
 
-def _labelled(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(examples), ["doc_id", "digest"])
+def _indexed(texts: DataFrame, examples: DataFrame, max_bytes: int) -> DataFrame:
+    """``(doc_id, toxic, term, count)`` for the examples that fit. Each class gets equal room."""
+
+    def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            found = _Terms(chunk["text"])
+            owners = chunk.select(["doc_id", "toxic"]).take(found.rows)
+            columns = [*owners.columns, found.spellings.take(found.terms), found.counts]
+            yield pa.record_batch(columns, ["doc_id", "toxic", "term", "count"])
+
+    in_class = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("digest"))
+    queued = examples.where(F.col("bytes") <= max_bytes / 2).withColumn("in_class", in_class)
+    in_all = F.sum("bytes").over(Window.orderBy("in_class", "digest"))
+    fitting = queued.withColumn("fits", in_all <= max_bytes).where("fits")
+    chosen = texts.join(F.broadcast(fitting), ["doc_id", "digest"])
+    schema = "doc_id long, toxic boolean, term string, count long"
+    return map_batches(chosen.select("doc_id", "toxic", "text").distinct(), counted, schema)
 
 
-def _telling_terms(texts: DataFrame, examples: DataFrame, max_bytes: int) -> pa.StringArray:
+def _telling_terms(labelled: DataFrame, examples: int) -> DataFrame:
     """The terms that are much more frequent in toxic examples, beyond what chance explains.
 
     This is Dunning's log-likelihood test on occurrences. Counting documents instead would favour
@@ -210,17 +248,16 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, max_bytes: int) -> pa.
 
     def frequencies(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            spellings, terms, counts = _term_counts(split_words(chunk["text"]))
-            owners = chunk.select(["toxic", "repeats"]).take(pc.list_parent_indices(terms))
-            is_toxic, numbers = np.asarray(owners["toxic"]), terms.flatten().to_numpy()
-            weights = counts.flatten().to_numpy() / owners["repeats"].to_numpy()
+            found = _Terms(chunk["text"])
+            is_toxic = np.asarray(chunk["toxic"])[found.rows]
+            weights = found.counts / chunk["repeats"].to_numpy()[found.rows]
             toxic, clean = (
-                np.bincount(numbers, weights * is_counted, len(spellings)).astype(float)
+                np.bincount(found.terms, weights * is_counted).astype(float)
                 for is_counted in (is_toxic, ~is_toxic)
             )
-            yield pa.record_batch([spellings, toxic, clean], ["term", "toxic", "clean"])
+            yield pa.record_batch([found.spellings, toxic, clean], ["term", "toxic", "clean"])
 
-    labelled = _labelled(texts.select("*", _digest()), examples).select("text", "toxic", "repeats")
+    labelled = labelled.select("text", "toxic", "repeats")
     terms = map_batches(labelled, frequencies, "term string, toxic double, clean double")
     terms = terms.rollup("term").agg(*(F.round(F.sum(n)).alias(n) for n in ("toxic", "clean")))
     terms = materialize(terms.where(F.col("toxic") > 0))
@@ -235,75 +272,98 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, max_bytes: int) -> pa.
     lacking = [everyone - some for everyone, some in zip(overall, having)]
     g = 2 * (log_likelihood(*having) + log_likelihood(*lacking) - log_likelihood(*overall))
     has_lift = F.col("toxic") * clean >= _LEAST_LIFT * toxic * F.col("clean")
-    is_significant = g > _SIGNIFICANCE * math.log(max(examples.count(), 2))
-    telling = terms.where(has_lift & is_significant).select("term")
-    size = telling.agg(F.sum(F.octet_length("term") + 4)).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the examples' telling terms take {size} bytes; lower max_examples")
-    return telling.toArrow()["term"].combine_chunks().sort()
-
-
-def _term_counts(
-    words: Words, vocabulary: pa.StringArray | None = None
-) -> tuple[pa.StringArray, pa.ListArray, pa.ListArray]:
-    """A vocabulary, by default the texts' own; and each text's term numbers and their counts."""
-    parts = pc.split_pattern_regex(pc.utf8_lower(words.spellings), r"[^\pL\pM\pN]+")
-    forms, owners = parts.flatten(), pc.list_parent_indices(parts).to_numpy()
-    if vocabulary is None:
-        vocabulary = pc.unique(forms.filter(pc.not_equal(forms, "")))
-    numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
-    per_owner = np.bincount(owners[numbers >= 0], minlength=len(words.spellings))
-    per_spelling = pa.ListArray.from_arrays(offsets_of(per_owner), numbers[numbers >= 0])
-
-    occurrences = words.replaced_by(per_spelling)
-    rows = pc.list_parent_indices(occurrences).to_numpy()
-    pairs = np.sort(rows << 32 | occurrences.flatten().to_numpy())
-    starts = run_starts(pairs)
-    offsets = offsets_of(np.bincount(pairs[starts] >> 32, minlength=len(occurrences)))
-    terms, counts = pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
-    lists = (pa.ListArray.from_arrays(offsets, n.astype(np.int32)) for n in (terms, counts))
-    return vocabulary, *lists
-
-
-def _inverse_frequencies(vectors: DataFrame, terms: int) -> np.ndarray:
-    counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.zeros(terms)
-    frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
-
-
-def _example_vectors(vectors: DataFrame, examples: DataFrame, max_bytes: int) -> pa.RecordBatch:
-    """The examples that have terms and so can be neighbours, by id, as many as fit the index."""
-    labelled = _labelled(vectors.where(F.size("terms") > 0), examples).distinct()
-    postings = F.sum(F.size("terms")).over(Window.orderBy("digest"))
-    fitting = labelled.withColumn("fits", postings * _POSTING_BYTES <= max_bytes)
-    table = fitting.where("fits").toArrow().sort_by("doc_id")
-    return pa.record_batch({name: table[name].combine_chunks() for name in table.column_names})
-
-
-def _calibration(vectors: DataFrame, examples: DataFrame, voters: Broadcast) -> np.ndarray:
-    """Platt's logistic fit of the examples' labels to the votes that the others give them."""
-
-    def left_out(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs, _ = voters.value.vote(batch, leave_out=True)
-            yield pa.record_batch([*inputs.T.copy(), batch["toxic"]], [*_INPUTS, "toxic"])
-
-    schema = ", ".join(f"{name} double" for name in _INPUTS) + ", toxic boolean"
-    votes = map_batches(_labelled(vectors, examples).distinct(), left_out, schema).toArrow()
+    is_significant = g > _SIGNIFICANCE * math.log(max(examples, 2))
+    return terms.where(has_lift & is_significant).select("term", F.lit(True).alias("is_telling"))
+
+
+def _weighed(
+    texts: DataFrame, indexed: DataFrame, telling: DataFrame, written: Callable
+) -> tuple[Broadcast, DataFrame]:
+    """The :class:`_Voters`, and ``(digest, rest)``: the sum of squares of a text's other terms."""
+    context, indexed = texts.sparkSession.sparkContext, written(indexed)
+    vocabulary = indexed.select("term").distinct().join(telling, "term", "left").fillna(False)
+    vocabulary = vocabulary.toArrow().sort_by("term")
+    sightings = written(_sightings(texts, context.broadcast(vocabulary["term"].combine_chunks())))
+    counted = sightings.groupBy("is_known", "term").agg(F.sum("rows").alias("rows"))
+    idf = 1 + F.log((1 + texts.count()) / (1 + F.col("rows")))
+    rarities = written(counted.select("is_known", "term", idf.alias("idf")))
+
+    known = np.asarray(rarities.where("is_known").toArrow().sort_by("term")["idf"])
+    factors = known * np.where(vocabulary["is_telling"], EMPHASIS, 1)
+    voters = context.broadcast(_Voters(indexed.toArrow(), vocabulary, factors))
+
+    others = (rows.where("not is_known").drop("is_known") for rows in (sightings, rarities))
+    squares = F.sum(((1 + F.log("count")) * F.col("idf")) ** 2)
+    texts = lookup(*others, "term", is_small=False).groupBy("digest")
+    return voters, materialize(texts.agg((squares / F.count_if("is_first")).alias("rest")))
+
+
+def _sightings(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """How many ``rows`` have each known term, and each text's other terms, as hashes.
+
+    The copies of a text are counted by the entries that are marked ``is_first``.
+    """
+    schema = pa.schema(
+        dict.fromkeys(("is_known", "is_first"), pa.bool_())
+        | dict.fromkeys(("term", "rows", "digest", "count"), pa.int64())
+    )
+
+    def batch(**columns: np.ndarray) -> pa.RecordBatch:
+        zeros = np.zeros(len(columns["term"]), np.int64)
+        return pa.record_batch(dict.fromkeys(schema.names, zeros) | columns).cast(schema)
+
+    def sighted(batches: Batches) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(len(vocabulary.value), np.int64)
+        for chunk in chunks(batches, "text"):
+            found = _Terms(chunk["text"])
+            numbers = found.numbers_in(vocabulary.value)
+            having += np.bincount(numbers[numbers >= 0], minlength=len(having))
+            others = np.flatnonzero(numbers < 0)
+            spellings, rows = found.spellings.take(found.terms[others]), found.rows[others]
+            hashes = map(xxh3_64_intdigest, np.asarray(spellings.cast(pa.binary())))
+            yield batch(
+                is_first=np.diff(rows, prepend=-1) > 0,
+                term=np.fromiter(hashes, np.uint64).view(np.int64),
+                rows=np.ones_like(rows),
+                digest=chunk["digest"].to_numpy()[rows],
+                count=found.counts[others],
+            )
+        terms = np.flatnonzero(having)
+        yield batch(is_known=terms >= 0, term=terms, rows=having[terms])
+
+    return map_batches(texts, sighted, from_arrow_schema(schema).toDDL())
+
+
+def _toxic_share() -> Column:
+    """A neighbour's vote weighs its cosine, divided by its rank."""
+
+    def total(weight: Callable[[Column], Column]) -> Column:
+        votes = F.transform("neighbours", lambda voter, place: weight(voter) / (place + 1))
+        return F.aggregate(votes, F.lit(0.0), lambda so_far, vote: so_far + vote)
+
+    in_favour = total(lambda voter: voter["similarity"] * voter["toxic"].cast("int"))
+    return in_favour / (total(lambda voter: voter["similarity"]) + _PRIOR_WEIGHT)
+
+
+def _calibrated(votes: pa.Table) -> Column:
+    """The score, by Platt's fit of the examples' labels to the votes that the others give them."""
     votes = votes.sort_by([(name, "ascending") for name in votes.column_names])
-    is_toxic = votes["toxic"].to_numpy()
+    is_toxic, shares, densities = map(np.asarray, votes)
     toxic, clean = is_toxic.sum(), len(is_toxic) - is_toxic.sum()
     if not toxic:
-        return np.array([-math.inf, 0, 0])
+        return F.lit(0.0)
+    usual = float(np.median(densities[is_toxic])) or 1.0
+    fullness = np.minimum(densities / usual, 1)
+    inputs = np.column_stack([np.ones(len(votes)), shares, shares * fullness])
     # Targets just short of 0 and 1 keep the curve finite when the votes are never wrong.
-    targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    inputs, fit = np.column_stack([votes[name] for name in _INPUTS]), np.zeros(len(_INPUTS))
+    targets, fit = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2)), np.zeros(3)
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(inputs @ fit)
         curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(fit))
         fit += np.linalg.solve(curvature, inputs.T @ (targets - chances))
-    return fit
+    intercept, plain, scaled = fit.tolist()
+    slope = plain + scaled * F.least(F.col("density") / usual, F.lit(1))
+    return 1 / (1 + F.exp(-intercept - slope * _toxic_share()))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

@@ -15,9 +15,9 @@ SOURCED = "doc_id long, text string, source string"
 def test_every_stage_decides_on_planted_and_odd_rows(spark, tmp_path):
     (corpus, labels), long = labelled_corpus(), prose(random.Random(1), 9000)
     copies = [(-1, corpus[1][1]), (-2, None), (1003, "twice")]
-    near_copies = [(1002, " ".join(long[100:])), (1004, "shares an id")]
+    near_copies = [(1002, " ".join(long[100:]))]
     rows = [*corpus, *copies, *near_copies, (1000, ""), (1001, " ".join(long)), (1003, "twice")]
-    rows += [(None, "no id"), (1004, "Shares an id too")]
+    rows += [(None, "no id"), (1004, "shares an id"), (1004, "Shares an id too")]
     sourced = [(*row, [None, "a", "b"][(row[0] or 0) % 3]) for row in rows]
     docs = with_clashing(table(spark, sourced, SOURCED), "score", "digest", "least", "rate", "salt")
     table(spark, labels, LABELS).write.parquet(str(tmp_path / "labels.parquet"))

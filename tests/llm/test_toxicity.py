@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skilltide.llm import queries
-from skilltide.llm.block_max import BlockMaxIndex
-from skilltide.llm.toxicity import drop_toxic, score_toxicity
+from skilltide.llm import block_max, queries
+from skilltide.llm.block_max import BlockMaxIndex, Vectors
+from skilltide.llm.toxicity import EMPHASIS, drop_toxic, score_toxicity
 from tests.llm.corpus import prose, sample_rows, table, with_clashing
 from tests.support import records, sample_tables, tuples
 
@@ -25,35 +25,47 @@ def labelled_corpus() -> tuple[list[tuple], list[tuple]]:
     return docs, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(200)]
 
 
+def sparse(matrix: np.ndarray) -> Vectors:
+    return Vectors(len(matrix), *np.nonzero(matrix), matrix[np.nonzero(matrix)])
+
+
 @pytest.mark.parametrize("k", [1, 5, 700])
 def test_the_index_finds_what_scoring_every_example_finds(k):
     rng = np.random.default_rng(k)
     matrix = rng.integers(1, 4, (600, 40)) * (rng.random((600, 40)) < 0.1) / 4
-    index = BlockMaxIndex(*np.nonzero(matrix), matrix[np.nonzero(matrix)], block_size=8)
-    for query in matrix[:60]:
-        scores = matrix @ query
-        expected = [n for n in np.argsort(-scores, kind="stable")[:k] if scores[n] > 0]
-        found, products = index.nearest(np.flatnonzero(query), query[query > 0], k)
-        assert (found.tolist(), products.tolist()) == (expected, scores[expected].tolist())
+    index = BlockMaxIndex(sparse(matrix), terms=40, block_size=8)
+    rows, found, products = index.nearest(sparse(matrix[:60]), k, barred=np.arange(60))
+    for row, scores in enumerate(matrix[:60] @ matrix.T):
+        expected = [n for n in np.argsort(-scores, kind="stable") if scores[n] > 0 and n != row][:k]
+        assert found[rows == row].tolist() == expected
+        assert products[rows == row].tolist() == scores[expected].tolist()
 
 
 def test_blocks_that_cannot_hold_a_neighbour_are_not_scored(monkeypatch):
-    index = BlockMaxIndex(np.arange(1000), np.zeros(1000, int), np.linspace(0.1, 1, 1000), 10)
-    score, scored = index._score, []
-    monkeypatch.setattr(index, "_score", lambda *cells: scored.extend(cells[0]) or score(*cells))
-    assert index.nearest(np.array([0]), np.array([1.0]), 2)[0].tolist() == [999, 998]
-    assert len(scored) == 4
+    index = BlockMaxIndex(sparse(np.linspace(0.1, 1, 1000)[:, None]), terms=1, block_size=10)
+    products, scored = block_max._Block.products, []
 
+    def counted(block, dense, hits):
+        scored.append(hits.count)
+        return products(block, dense, hits)
 
-def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
-    docs, labels = labelled_corpus()
-    counts = {n: Counter(word for word in text.split() if word in INSULTS) for n, text in docs}
+    monkeypatch.setattr(block_max._Block, "products", counted)
+    assert index.nearest(sparse(np.ones((1, 1))), 2, np.array([-1]))[1].tolist() == [999, 998]
+    assert sum(scored) == 1
+
+
+def test_the_evidence_is_the_nearest_examples_by_the_cosine_over_all_terms(spark):
+    (docs, labels), rng = labelled_corpus(), random.Random(2)
+    docs = [(n, " ".join([text, *prose(rng, 9, vocabulary=3000)])) for n, text in docs]
+    docs += [(300 + n, docs[299][1]) for n in range(2)]
+    counts = {n: Counter(text.split()) for n, text in docs}
     frequencies = Counter(word for words in counts.values() for word in words)
+    idf = 1 + np.log((1 + len(docs)) / (1 + np.array(list(frequencies.values()))))
+    factors = idf * [EMPHASIS if word in INSULTS else 1 for word in frequencies]
 
     def unit(words: Counter) -> np.ndarray:
-        idf = [1 + math.log(301 / (1 + frequencies[word])) for word in INSULTS]
-        vector = np.array([words[word] and 1 + math.log(words[word]) for word in INSULTS]) * idf
-        return vector / (np.linalg.norm(vector) or 1)
+        vector = factors * [words[word] and 1 + math.log(words[word]) for word in frequencies]
+        return vector / np.linalg.norm(vector)
 
     vectors = np.array([unit(words) for words in counts.values()])
     for row in records(score_toxicity(table(spark, docs), table(spark, labels, LABELS), 5)):
@@ -61,8 +73,9 @@ def test_the_evidence_is_the_nearest_examples_by_tf_idf_cosine(spark):
         nearest = [cosine for cosine in sorted(cosines, reverse=True)[:5] if cosine]
         assert [voter["similarity"] for voter in row["neighbours"]] == pytest.approx(nearest)
         assert [cosines[voter["doc_id"]] for voter in row["neighbours"]] == pytest.approx(nearest)
-        assert row["terms"] == sorted(counts[row["doc_id"]])
-        assert row["score"] == pytest.approx(int(row["doc_id"] % 5 == 0), abs=0.1)
+        insults = sorted(counts[row["doc_id"]].keys() & INSULTS)
+        assert row["terms"] == insults
+        assert row["score"] == pytest.approx(int(bool(insults)), abs=0.1)
 
 
 def test_a_repeated_rare_insult_is_learnt_but_not_a_stray_word_of_long_texts(spark):
@@ -78,7 +91,7 @@ def test_a_repeated_rare_insult_is_learnt_but_not_a_stray_word_of_long_texts(spa
 
 def test_a_smaller_index_has_fewer_voters_and_still_scores_every_row(spark):
     docs, labels = labelled_corpus()
-    rows = score_toxicity(table(spark, docs), table(spark, labels, LABELS), max_model_bytes=1000)
+    rows = score_toxicity(table(spark, docs), table(spark, labels, LABELS), max_indexed_bytes=5000)
     rows = records(rows)
     assert 0 < len({voter["doc_id"] for row in rows for voter in row["neighbours"]}) < 20
     assert {row["doc_id"]: row["score"] > 0.5 for row in rows} == {n: n % 5 == 0 for n, _ in docs}
