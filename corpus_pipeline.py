@@ -22,21 +22,25 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop the documents that their nearest labelled examples vote toxic.
 
     Each row is judged by its text alone, so null ids and repeated rows are no special case. Null
-    and empty texts have nothing toxic in them, and without labels everything stays.
+    and empty texts have nothing toxic in them, and without labels everything stays. A score that
+    ties with the threshold is toxic.
     """
     return drop_toxic(spread(docs), training_labels(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id. Null and empty texts are one text."""
+    """Keep one row of each text, that with the largest id. Null and empty texts are one text.
+
+    A row without an id only stays if none of its copies has one, and repeated rows become one.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by a Jaccard similarity of 0.8 on five-word shingles.
 
-    Rows without an id or without words link with nothing and stay. Of rows that share an id, one
-    stays at most.
+    A tie with 0.8 links, and a text without words links with nothing. A row never goes for a null
+    or shared id, but of rows that repeat both id and text one stays.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
