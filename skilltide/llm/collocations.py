@@ -1,8 +1,8 @@
 """Phrases whose words belong together, counted exactly with the stripes pattern.
 
 Each prefix keys a *stripe*, a counter of the words that follow it. Tasks build stripes from their
-own texts, and Spark merges them word by word. A merged stripe's entries are the counts of the
-longer phrases, their sum is the count of the prefix, and their maximum tells whether the prefix
+own texts, and merge them word by word after a shuffle. A merged stripe's entries are the counts of
+the longer phrases, their sum is the count of the prefix, and their maximum tells whether the prefix
 ever stands on its own.
 
 Prefixes grow by a word in each pass over the texts, from the empty one, whose stripe counts single
@@ -10,20 +10,28 @@ words. A Bloom filter of the last pass's frequent phrases keeps most rare ones o
 The stripe of a common prefix is split by next word, so that no task gets more than its share.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skilltide.llm.stripes import OTHER, Prefixes, Tokens, local_stripes
+from skilltide.llm.stripes import (
+    OTHER,
+    Prefixes,
+    Tokens,
+    filter_entries,
+    local_stripes,
+    merge_stripes,
+)
 from skilltide.llm.tasks import Batches, chunks, map_batches
 from skilltide.llm.words import whole_text
 from skilltide.operators.joins import lookup
-from skilltide.workspace import materialize
+from skilltide.sources.readers import estimated_bytes
+from skilltide.workspace import materialize, scratch_tables
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -34,9 +42,10 @@ SCORE_SCALE = 1_000_000
 
 # A task adds up this much text before it sends its stripes on.
 _COMBINED_BYTES = 4 * 1024 * 1024
-_LEAST_SHARES = 1024
-_RANKING_GROUPS = 256
-_STRIPES = "lang string, prefix string, shard int, stripe map<string, int>"
+# Stripes are merged one share at a time. There is one for so much input, and several for each task.
+_BYTES_PER_SHARE = 1024 * 1024
+_SHARES_PER_TASK = 8
+_RANKING_GROUPS = (1024, 32)
 
 
 def mine_collocations(
@@ -63,27 +72,30 @@ def mine_collocations(
     if max_words < 2 or min_count < 1:
         raise ValueError("a collocation has two words, and occurs once, at least")
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    entries = _all_stripes(docs.select(lang, whole_text()), max_words, min_count, filter_words)
-    candidates = _extensions(entries.where(F.col("prefix") != ""))
-    counted = _with_parts(candidates, _summaries(entries, candidates, min_count))
-    count = _exact(F.col("count"))
+    with scratch_tables(docs.sparkSession) as written:
+        texts = docs.select(lang, whole_text())
+        entries = _all_stripes(texts, max_words, min_count, filter_words, written)
+        phrases = materialize(_summaries(entries))
+
+    count, longer = _exact(F.col("count")), _exact(F.zeroifnull("longer"))
+    part, whole = Fraction(subsumption).limit_denominator(10**6).as_integer_ratio()
+    standing = phrases.where((_length() > 1) & (longer * whole < count * part))
 
     def at_cut(words: Column) -> Column:
-        left, right = (F.col("parts")[part]["total"] for part in _cut(words))
+        left, right = (F.col("totals")[side] for side in _cut(words))
         score = F.call_function("div", count * 2 * SCORE_SCALE, _exact(left) + right)
         return F.struct(score.alias("score"), words, left.alias("left"), right.alias("right"))
 
-    part, whole = Fraction(subsumption).limit_denominator(10**6).as_integer_ratio()
-    longer = F.zeroifnull(F.col("parts")[F.col("phrase")]["longer"])
-    standing = counted.where(_exact(longer) * whole < count * part)
-    weakest = F.array_min(F.transform(F.sequence(F.lit(1), _length() - 1), at_cut))
-    return standing.withColumn("weakest", weakest).select(
+    weakest = F.array_min(F.transform(_cuts(), at_cut))
+    scored = _with_totals(standing, phrases).withColumn("weakest", weakest).drop("totals")
+    words = phrases.where(F.col("phrase") == "").select("lang", F.col("total").alias("words"))
+    return lookup(scored, words, "lang").select(
         "lang",
         "phrase",
         "count",
         F.col("weakest.left").alias("left_count"),
         F.col("weakest.right").alias("right_count"),
-        F.col("parts")[""]["total"].alias("words"),
+        "words",
         "weakest.score",
     )
 
@@ -100,17 +112,26 @@ def top_collocations(collocations: DataFrame, limit: int) -> DataFrame:
         ranked = rows.withColumn("rank", F.row_number().over(order).cast("long"))
         return ranked.where(F.col("rank") <= limit)
 
-    return best(best(collocations, F.pmod(F.xxhash64("phrase"), _RANKING_GROUPS)))
+    for groups in _RANKING_GROUPS:
+        collocations = best(collocations, F.pmod(F.xxhash64("phrase"), groups))
+    return best(collocations)
 
 
-def _all_stripes(texts: DataFrame, max_words: int, min_count: int, filter_words: int) -> DataFrame:
+def _all_stripes(
+    texts: DataFrame,
+    max_words: int,
+    min_count: int,
+    filter_words: int,
+    written: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """The entries ``(lang, prefix, word, count)`` of the stripes of all frequent prefixes."""
-    shares = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _LEAST_SHARES)
-    empty_prefix = Prefixes(0, np.array([-1]), np.array([shares], np.uint32))
-    passes = [_merged_stripes(texts, empty_prefix, min_count)]
-    for length in range(1, max_words):
-        known = _as_prefixes(_extensions(passes[-1]), length, filter_words, shares)
-        passes.append(_merged_stripes(texts, known, min_count))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(max(estimated_bytes(texts) // _BYTES_PER_SHARE, tasks * _SHARES_PER_TASK), 1 << 30)
+    known, passes = Prefixes(0, np.array([-1]), np.array([shares]), shares), []
+    for length in range(max_words):
+        if passes:
+            known = _as_prefixes(_extensions(passes[-1]), length, filter_words, shares)
+        passes.append(written(_merged_stripes(texts, known, min_count)))
     return reduce(DataFrame.union, passes)
 
 
@@ -121,13 +142,10 @@ def _merged_stripes(texts: DataFrame, known: Prefixes, min_count: int) -> DataFr
         for chunk in chunks(batches, "text", _COMBINED_BYTES):
             yield local_stripes(chunk["lang"], chunk["text"], prefixes.value)
 
-    # Stripes cross the network whole. Both sums then run where they arrive, and can spill.
-    key, total = ("lang", "prefix", "shard"), F.sum("count").alias("count")
-    arrived = map_batches(texts, striped, _STRIPES).repartition(*key)
-    entries = arrived.select(*key, F.explode_outer("stripe").alias("word", "count"))
-    word = F.when(F.col("count") >= min_count, F.col("word")).otherwise(OTHER).alias("word")
-    merged = entries.groupBy(*key, "word").agg(total).groupBy(*key, word).agg(total)
-    return materialize(merged.drop("shard"))
+    bundles = map_batches(texts, striped, "lang string, share long, stripes string")
+    arrived = bundles.repartition("share").sortWithinPartitions("share")
+    merge = partial(merge_stripes, min_count=min_count)
+    return map_batches(arrived, merge, "lang string, prefix string, word string, count long")
 
 
 def _extensions(entries: DataFrame) -> DataFrame:
@@ -140,34 +158,46 @@ def _as_prefixes(phrases: DataFrame, length: int, filter_words: int, shares: int
 
     def entered(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = Tokens(batch["lang"], batch["phrase"]).filter_entries(length, filter_words)
-            columns = [*(values[::length] for values in entries), batch["count"]]
+            hashes = Tokens(batch["lang"], batch["phrase"]).phrase_hashes(length)[::length]
+            columns = [*filter_entries(hashes, filter_words), batch["count"]]
             yield pa.record_batch(columns, ["place", "bits", "count"])
 
     places = map_batches(phrases, entered, "place long, bits long, count long").groupBy("place")
     place, bits, count = map(np.asarray, places.agg(F.bit_or("bits"), F.sum("count")).toArrow())
-    known = Prefixes(length, np.zeros(filter_words, np.int64), np.ones(filter_words, np.uint32))
-    known.bits[place], known.shards[place] = bits, np.ceil(count / max(count.sum(), 1) * shares)
-    return known
+    words, spans = np.zeros(filter_words, np.int64), np.ones(filter_words, np.int32)
+    words[place], spans[place] = bits, np.ceil(count / max(count.sum(), 1) * shares)
+    return Prefixes(length, words, spans, shares)
+
 
+def _summaries(entries: DataFrame) -> DataFrame:
+    """``(lang, phrase, count, total, longer)`` for the frequent phrases and the empty one.
 
-def _summaries(entries: DataFrame, candidates: DataFrame, min_count: int) -> DataFrame:
-    """``(lang, part, total, longer)``: each prefix's count, and that of its commonest extension."""
+    ``count`` is a phrase's entry in its prefix's stripe, and ``total`` the sum of its own stripe.
+    ``longer`` counts its commonest extension by a word on either side, which no longer one exceeds.
+    """
+    extensions, none = _extensions(entries), F.lit(None)
+    counted = extensions.withColumns({"total": none, "longer": none})
     rightwards = F.when(F.col("word") != OTHER, F.col("count"))
-    own = entries.select("lang", "prefix", "count", rightwards)
-    leftwards = candidates.select("lang", _cut(F.lit(1))[1], F.lit(0), "count")
-    parts = own.union(leftwards).toDF("lang", "part", "count", "extended").groupBy("lang", "part")
-    summaries = parts.agg(F.sum("count").alias("total"), F.max("extended").alias("longer"))
-    return materialize(summaries.where(F.col("total") >= min_count))
-
-
-def _with_parts(candidates: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add ``parts``, a map to the summaries of the empty phrase, the whole and each cut's sides."""
-    cuts = F.transform(F.sequence(F.lit(0), _length() - 1), lambda words: F.array(*_cut(words)))
-    asking = candidates.withColumn("part", F.explode(F.array_distinct(F.flatten(cuts))))
-    found = lookup(asking, summaries, "lang", "part").groupBy(*candidates.columns)
-    entry = F.struct("part", F.struct("total", "longer"))
-    return found.agg(F.map_from_entries(F.collect_list(entry)).alias("parts"))
+    own = entries.select("lang", "prefix", none, "count", rightwards)
+    rest = _cut(F.lit(1))[1]
+    leftwards = extensions.where(_length() > 2).select("lang", rest, none, none, "count")
+    phrases = counted.union(own).union(leftwards).groupBy("lang", "phrase")
+    phrases = phrases.agg(F.max("count"), F.sum("total"), F.max("longer")).toDF(*counted.columns)
+    return phrases.where(F.isnotnull("count") | (F.col("phrase") == ""))
+
+
+def _with_totals(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(lang, phrase, count, totals)``, with a map from both sides of every cut to their counts."""
+    sides = F.flatten(F.transform(_cuts(), lambda words: F.array(*_cut(words))))
+    kept, side = ("lang", "phrase", "count"), F.explode(F.array_distinct(sides)).alias("side")
+    totals = phrases.select("lang", F.col("phrase").alias("side"), "total").dropna()
+    found = lookup(candidates.select(*kept, side), totals, "lang", "side", is_small=False)
+    listed = F.collect_list(F.struct("side", "total"))
+    return found.groupBy(*kept).agg(F.map_from_entries(listed).alias("totals"))
+
+
+def _cuts() -> Column:
+    return F.sequence(F.lit(1), _length() - 1)
 
 
 def _length() -> Column:

@@ -1,5 +1,11 @@
-"""What a task makes of its texts: for each prefix, a counter of next words (Lin and Dyer, 2010)."""
+"""Making and merging stripes: for each prefix, a counter of next words (Lin and Dyer, 2010).
 
+Most stripes are smaller than the frame of a Spark row. So those bound for one place travel as one
+text, with a line for each: the prefix, a tab, and entries such as ``york:7 car``, where 1 is left
+unsaid. No word can contain any of these separators.
+"""
+
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,79 +14,155 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from skilltide.llm.shingles import hash_runs
-from skilltide.llm.words import split_words
+from skilltide.llm.tasks import Batches, chunks, offsets_of, run_starts
 
-PIECE_BREAKS = r"[.,;:!?\x0A-\x0D]"
+PIECE_BREAKS = b".,;:!?\n\v\f\r"
 # Stands in a stripe for the end of a piece and for all rare next words, so that totals stay exact.
 OTHER = ""
 
+_ENTRY_KEY = ["share", "lang", "prefix", "word"]
+# Lower-cases A to Z, and leaves only spaces between words and line feeds between pieces.
+_NORMAL_BYTES = bytes.maketrans(b"\t" + PIECE_BREAKS, b" " + b"\n" * len(PIECE_BREAKS)).lower()
+
 
 class Prefixes(NamedTuple):
     """What tasks know of the frequent phrases of one length, in a fixed amount of memory.
 
-    ``bits`` is a Bloom filter that every such phrase passes. ``shards`` tells, for each word of
-    the filter, into how many parts the stripes of its phrases are split.
+    ``bits`` is a Bloom filter that every such phrase passes. All stripes are dealt into ``shares``,
+    and ``spans`` tells, for each word of the filter, over how many its phrases' stripes are split.
     """
 
     length: int
     bits: np.ndarray
-    shards: np.ndarray
+    spans: np.ndarray
+    shares: int
 
 
 class Tokens:
-    """The words of some pieces of text, in a row."""
-
-    def __init__(self, langs: pa.StringArray, pieces: pa.StringArray):
-        words, langs = split_words(pieces), langs.dictionary_encode()
-        sizes = np.diff(words.offsets)
-        self.spellings = pa.concat_arrays([words.spellings, pa.array([OTHER], pieces.type)])
-        self.codes, self.langs = words.codes, langs.dictionary
-        self.lang_codes = np.repeat(langs.indices.to_numpy(), sizes)
-        self.words_left = np.repeat(words.offsets[1:], sizes) - np.arange(len(self.codes))
+    """The words of some texts in a row, each with the number of words left in its piece."""
+
+    def __init__(self, langs: pa.StringArray, texts: pa.StringArray):
+        joined = b"\n".join([b"", *texts.cast(pa.binary()).to_numpy(zero_copy_only=False), b""])
+        letters = np.frombuffer(joined.translate(_NORMAL_BYTES), np.uint8)
+        is_gap = (letters == ord(" ")) | (letters == ord("\n"))
+        gaps = np.flatnonzero(is_gap)
+        lengths = np.diff(gaps) - 1
+        offsets = offsets_of(lengths[lengths > 0]).astype(np.int32)
+        buffers = map(pa.py_buffer, (offsets, letters[~is_gap]))
+        words = pa.StringArray.from_buffers(len(offsets) - 1, *buffers).dictionary_encode()
+        self.codes = words.indices.to_numpy()
+        self.spellings = pa.concat_arrays([words.dictionary, pa.array([OTHER])])
         self.spelling_hashes = _hashes(self.spellings)
 
-    def filter_entries(self, length: int, filter_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """The place and bits in a Bloom filter of the ``length`` words from each position on."""
+        words_before = offsets_of(lengths > 0)
+        pieces = words_before[letters[gaps] == ord("\n")]
+        self.words_left = np.repeat(pieces[1:], np.diff(pieces)) - np.arange(len(words))
+        text_edges = gaps.searchsorted(offsets_of(pc.binary_length(texts).to_numpy() + 1))
+        langs = langs.dictionary_encode()
+        self.lang_codes = np.repeat(langs.indices.to_numpy(), np.diff(words_before[text_edges]))
+        self.langs = langs.dictionary
+
+    def phrase_hashes(self, length: int) -> np.ndarray:
+        """A hash of the language and the ``length`` words from each position on."""
         hashes = self.spelling_hashes[self.codes] + _hashes(self.langs)[self.lang_codes]
-        padded = np.append(hashes, np.zeros(length, np.uint64))
-        runs = hash_runs(padded, length)[: len(hashes)]
-        first, second, third = (1 << (runs >> shift & 63) for shift in (40, 46, 52))
-        return runs % filter_words, first | second | third
+        return hash_runs(np.append(hashes, np.zeros(length, np.uint64)), length)[: len(hashes)]
+
+    def phrases(self, starts: np.ndarray, length: int) -> pa.StringArray:
+        """The text of the ``length`` words from each of ``starts`` on."""
+        words = [self.spellings.take(self.codes[starts + place]) for place in range(length)]
+        return pc.binary_join_element_wise(*words or [pa.repeat("", len(starts))], " ")
+
+
+def filter_entries(hashes: np.ndarray, filter_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each phrase's hash, its word of a Bloom filter and its three bits in that word."""
+    first, second, third = (1 << (hashes >> shift & 63) for shift in (40, 46, 52))
+    return hashes % filter_words, first | second | third
 
 
 def local_stripes(langs: pa.StringArray, texts: pa.StringArray, known: Prefixes) -> pa.RecordBatch:
-    """``(lang, prefix, shard, stripe)`` for the prefixes in ``texts`` that may be frequent.
+    """``(lang, share, stripes)`` for the prefixes in ``texts`` that may be frequent.
 
     A phrase is only frequent if it still is without its first word. Other next words are counted
-    as :data:`OTHER`.
+    as :data:`OTHER`. Hashes only filter and route; words are told apart by their spelling.
     """
-    pieces = pc.split_pattern_regex(pc.ascii_lower(texts), PIECE_BREAKS)
-    tokens = Tokens(langs.take(pc.list_parent_indices(pieces)), pieces.flatten())
-    places, bits = tokens.filter_entries(known.length, len(known.bits))
+    tokens = Tokens(langs, texts)
+    hashes = tokens.phrase_hashes(known.length)
+    places, bits = filter_entries(hashes, len(known.bits))
     passes = (known.bits[places] & bits == bits) & (tokens.words_left >= known.length)
     starts = np.flatnonzero(passes)
     extends = ((tokens.words_left > known.length) & np.roll(passes, -1))[starts]
-    following = np.full(len(starts), len(tokens.spellings) - 1, np.int32)
-    following[extends] = tokens.codes[starts[extends] + known.length]
-
-    prefix = {f"word{n}": tokens.codes[starts + n] for n in range(known.length)}
-    shard = (tokens.spelling_hashes[following] % known.shards[places[starts]]).astype(np.int32)
-    key = {"lang": tokens.lang_codes[starts], **prefix, "shard": shard}
-    counts = pa.table({**key, "next": following}).group_by([*key, "next"], use_threads=False)
-    counts = counts.aggregate([([], "count_all")]).group_by(list(key), use_threads=False)
-    grouped = counts.aggregate([("next", "list"), ("count_all", "list")])
-    *words, shard, nexts, counts = (grouped[n].combine_chunks() for n in grouped.column_names[1:])
-
-    words = [tokens.spellings.take(codes) for codes in words] or [pa.repeat("", len(grouped))]
-    columns = [
-        tokens.langs.take(grouped["lang"].combine_chunks()),
-        pc.binary_join_element_wise(*words, " "),
-        shard,
-        pa.MapArray.from_arrays(
-            nexts.offsets, tokens.spellings.take(nexts.values), counts.values.cast(pa.int32())
-        ),
-    ]
-    return pa.record_batch(columns, ["lang", "prefix", "shard", "stripe"])
+    other = len(tokens.spellings) - 1
+    nexts = np.where(extends, np.roll(tokens.codes, -known.length)[starts], other)
+    offsets = tokens.spelling_hashes.view(np.int64)[nexts] % known.spans[places[starts]]
+    shares = ((hashes[starts] >> 1) + offsets) % known.shares
+    stripes = bundles = tokens.lang_codes[starts].astype(np.int64) * known.shares + shares
+    for place in range(known.length):
+        stripes = _numbered(stripes) << 32 | tokens.codes[starts + place]
+    stripes = _numbered(stripes)
+
+    entries, counts = np.unique(stripes << 32 | nexts, return_counts=True)
+    stated = pa.array(counts, mask=counts == 1).cast(pa.string())
+    words = tokens.spellings.take(entries & 0xFFFFFFFF)
+    spelled = pc.coalesce(pc.binary_join_element_wise(words, stated, ":"), words)
+    _, counters = _joined(entries >> 32, spelled, " ")
+    samples = np.empty(len(counters), np.int64)
+    samples[stripes] = np.arange(len(stripes))
+    prefixes, order = tokens.phrases(starts[samples], known.length), np.argsort(bundles[samples])
+    lines = pc.binary_join_element_wise(prefixes, counters, "\t")
+    bundles, bundled = _joined(bundles[samples[order]], lines.take(order), "\n")
+    columns = [tokens.langs.take(bundles // known.shares), bundles % known.shares, bundled]
+    return pa.record_batch(columns, ["lang", "share", "stripes"])
+
+
+def merge_stripes(bundles: Batches, min_count: int) -> Iterator[pa.RecordBatch]:
+    """Add up :func:`local_stripes` that come in order of share: ``(lang, prefix, word, count)``.
+
+    Only the sums of one share are kept between chunks. Rare words then go to :data:`OTHER`.
+    """
+
+    def finished(entries: pa.Table) -> list[pa.RecordBatch]:
+        words = pc.if_else(pc.less(entries["count"], min_count), OTHER, entries["word"])
+        folded = entries.drop_columns("word").append_column("word", words)
+        return _summed(folded).drop_columns("share").to_batches()
+
+    unfinished = []
+    for chunk in chunks(bundles, "stripes"):
+        entries = _summed(pa.concat_tables([*unfinished, _entries(chunk)]))
+        is_last = pc.equal(entries["share"], chunk["share"][-1])
+        unfinished = [entries.filter(is_last)]
+        yield from finished(entries.filter(pc.invert(is_last)))
+    for entries in unfinished:
+        yield from finished(entries)
+
+
+def _entries(bundles: pa.RecordBatch) -> pa.Table:
+    lines = pc.split_pattern(bundles["stripes"], "\n")
+    halves = pc.split_pattern(lines.flatten(), "\t")
+    spelled = pc.split_pattern(pc.list_element(halves, 1), " ")
+    parts, stripes = pc.split_pattern(spelled.flatten(), ":"), pc.list_parent_indices(spelled)
+    offsets = parts.offsets.to_numpy()
+    counts, is_stated = np.ones(len(parts), np.int64), np.diff(offsets) > 1
+    counts[is_stated] = parts.values.take(offsets[:-1][is_stated] + 1).cast(pa.int64())
+    owners = bundles.select(["share", "lang"]).take(pc.list_parent_indices(lines).take(stripes))
+    prefixes, words = pc.list_element(halves, 0).take(stripes), parts.values.take(offsets[:-1])
+    return pa.table([*owners.columns, prefixes, words, counts], [*_ENTRY_KEY, "count"])
+
+
+def _summed(entries: pa.Table) -> pa.Table:
+    sums = entries.group_by(_ENTRY_KEY, use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})
+
+
+def _numbered(values: np.ndarray) -> np.ndarray:
+    """Small numbers from 0 on that are equal where ``values`` are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _joined(keys: np.ndarray, texts: pa.StringArray, gap: str) -> tuple[np.ndarray, pa.StringArray]:
+    """Each of the sorted ``keys`` once, and its ``texts`` as one."""
+    starts = run_starts(keys)
+    lists = pa.ListArray.from_arrays(np.append(starts, len(keys)), texts)
+    return keys[starts], pc.binary_join(lists, gap)
 
 
 def _hashes(texts: pa.StringArray) -> np.ndarray:

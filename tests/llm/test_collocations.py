@@ -10,7 +10,7 @@ import pytest
 
 from skilltide.llm import collocations
 from skilltide.llm.collocations import FILTER_WORDS, mine_collocations, top_collocations
-from skilltide.llm.stripes import OTHER, Prefixes, local_stripes
+from skilltide.llm.stripes import OTHER, Prefixes, local_stripes, merge_stripes
 from tests.llm.corpus import table, with_clashing
 from tests.support import tuples
 
@@ -99,11 +99,19 @@ def test_products_beyond_64_bits_are_exact(spark, monkeypatch):
 
 def test_a_common_prefix_is_split_by_next_word_and_keeps_its_total():
     text = ". ".join(f"the w{n % 400}" for n in range(1200)) + ". the"
-    everything = Prefixes(1, np.array([-1]), np.array([8], np.uint32))
-    rows = local_stripes(pa.array(["en"]), pa.array([text]), everything).to_pylist()
-    shards = [row["stripe"] for row in rows if row["prefix"] == "the"]
-    assert len(shards) == 8 and max(map(len, shards)) < 100
-    assert sorted(sum(shards, [])) == sorted([(OTHER, 1), *((f"w{n}", 3) for n in range(400))])
+    everything = Prefixes(1, np.array([-1]), spans=np.array([8]), shares=64)
+    bundles = local_stripes(pa.array(["en"]), pa.array([text]), everything)["stripes"].to_pylist()
+    parts = [stripe.split(" ") for stripe in re.findall("(?m)^the\t(.*)", "\n".join(bundles))]
+    assert len(parts) == 8 and max(map(len, parts)) < 100
+    assert sorted(sum(parts, [])) == sorted([OTHER, *(f"w{n}:3" for n in range(400))])
+
+
+def test_a_share_that_spans_several_batches_is_added_up_before_rare_words_are_folded():
+    sent = [(0, "a\tb:2 c"), (0, "a\tb :4\nx\t"), (1, "a\td"), (1, "a\td"), (1, "a\td")]
+    bundles = [pa.record_batch({"lang": ["en"], "share": [n], "stripes": [own]}) for n, own in sent]
+    merged = pa.Table.from_batches(merge_stripes(bundles, min_count=3)).drop_columns("lang")
+    entries = sorted(tuple(entry.values()) for entry in merged.to_pylist())
+    assert entries == [("a", OTHER, 5), ("a", "b", 3), ("a", "d", 3), ("x", OTHER, 1)]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", "alone")]])
