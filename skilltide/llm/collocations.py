@@ -42,9 +42,10 @@ SCORE_SCALE = 1_000_000
 
 # A task adds up this much text before it sends its stripes on.
 _COMBINED_BYTES = 4 * 1024 * 1024
-# Stripes are merged one share at a time. There is one for so much input, and several for each task.
-_BYTES_PER_SHARE = 1024 * 1024
-_SHARES_PER_TASK = 8
+# Stripes are merged one share at a time. Each chunk of text sends a row to every share, so there
+# are only more of them when a share would otherwise outgrow a worker's memory.
+_LEAST_SHARES = 2048
+_BYTES_PER_SHARE = 8 * 1024 * 1024
 _RANKING_GROUPS = (1024, 32)
 
 
@@ -125,8 +126,7 @@ def _all_stripes(
     written: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The entries ``(lang, prefix, word, count)`` of the stripes of all frequent prefixes."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(max(estimated_bytes(texts) // _BYTES_PER_SHARE, tasks * _SHARES_PER_TASK), 1 << 30)
+    shares = min(max(estimated_bytes(texts) // _BYTES_PER_SHARE, _LEAST_SHARES), 1 << 30)
     known, passes = Prefixes(0, np.array([-1]), np.array([shares]), shares), []
     for length in range(max_words):
         if passes:
