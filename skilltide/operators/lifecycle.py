@@ -11,67 +11,79 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skilltide.functions.dates import utc_date
+from skilltide.operators import feed
 
-
-def cycle_days(pages: DataFrame) -> DataFrame:
-    """One row per ``day`` with cycles: the time of its first, and the previous such day."""
-    days = pages.groupBy(utc_date("fetched_at").alias("day")).agg(
-        F.min("fetched_at").alias("first_fetch")
-    )
-    return days.withColumn("previous_day", F.lag("day").over(Window.orderBy("day")))
+_PLACE = "struct<fetched_at: timestamp, page_id: bigint, feed_pos: bigint>"
 
 
-def with_last_purge(listings: DataFrame, days: DataFrame) -> DataFrame:
-    """Add each listing's ``day``, and as ``last_purge`` that of the cleanup before its snapshot."""
-    is_first_of_day = F.col("fetched_at") == F.col("first_fetch")
-    last_purge = F.when(is_first_of_day, F.col("previous_day")).otherwise(F.col("day"))
-    # The calendar has one row per day.
-    dated = listings.withColumn("day", utc_date("fetched_at")).join(F.broadcast(days), "day")
-    return dated.withColumn("last_purge", last_purge)
+def cycle_calendar(pages: DataFrame) -> DataFrame:
+    """One row per snapshot: its ``fetched_at``, and that of the ``previous`` one."""
+    snapshots = pages.select("fetched_at").distinct()
+    return snapshots.withColumn("previous", F.lag("fetched_at").over(Window.orderBy("fetched_at")))
 
 
 def follow_postings(
-    listings: DataFrame, jobs: DataFrame, days: DataFrame, last_day: date, keep_days: int
+    listings: DataFrame, jobs: DataFrame, calendar: DataFrame, last_day: date, keep_days: int
 ) -> DataFrame:
-    """The listed postings that the cycles insert, and what becomes of them.
+    """The listed postings that the cycles insert into ``jobs``, and what becomes of them.
 
-    ``fetched_at`` is the snapshot that inserted a posting last, ``returns`` how often it was purged
-    before that, and ``is_kept`` whether it outlives the last cycle. ``purged_version`` is the date
-    of the version that was purged last.
+    ``place`` is the listing whose version outlives the last cycle, if any does, and ``purges`` the
+    number of inserted versions that do not. ``stored_on`` dates the version that ``jobs`` had.
     """
-    sighting = F.struct("fetched_at", "day", "last_purge")
-    stored = _state(F.col("scraped_at"), F.lit(None), F.lit(0), F.lit(None))
+    sighting = F.struct(
+        F.struct(*feed.FEED_ORDER).alias("place"),
+        utc_date("fetched_at").alias("day"),
+        utc_date("previous").alias("last_purge"),
+    )
+    stored = _state(F.col("scraped_at"), F.lit(None), F.lit(0))
 
     def after(before: Column, seen: Column) -> Column:
         is_gone = before["scraped_at"] < F.date_sub(seen["last_purge"], keep_days)
-        returns = F.zeroifnull(before["returns"] + 1)
-        inserted = _state(seen["day"], seen["fetched_at"], returns, before["scraped_at"])
+        inserted = _state(seen["day"], seen["place"], F.zeroifnull(before["inserts"]) + 1)
         return F.when(before.isNull() | is_gone, inserted).otherwise(before)
 
     is_kept = F.col("outcome.scraped_at") >= last_day - timedelta(days=keep_days)
-    purged = F.when(is_kept, F.col("outcome.previous")).otherwise(F.col("outcome.scraped_at"))
-    # A posting has at most one sighting per snapshot.
+    # The calendar has one row per snapshot, and a posting at most one sighting in each.
     return (
-        with_last_purge(listings, days)
+        feed.first_places(listings, "fetched_at")
+        .join(F.broadcast(calendar), "fetched_at")
         .groupBy("external_id")
-        .agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
+        .agg(F.sort_array(F.collect_list(sighting)).alias("sightings"))
         .join(jobs.select("external_id", stored.alias("stored")), "external_id", "left")
         .withColumn("outcome", F.aggregate("sightings", F.col("stored"), after))
-        .where(F.col("outcome.fetched_at").isNotNull())
+        .where(F.col("outcome.inserts") > 0)
         .select(
             "external_id",
-            "outcome.fetched_at",
-            "outcome.returns",
-            is_kept.alias("is_kept"),
-            purged.alias("purged_version"),
+            F.col("stored.scraped_at").alias("stored_on"),
+            F.when(is_kept, F.col("outcome.place")).alias("place"),
+            (F.col("outcome.inserts") - is_kept.cast("int")).alias("purges"),
         )
     )
 
 
-def _state(scraped_at: Column, fetched_at: Column, returns: Column, previous: Column) -> Column:
+def corrections(applied: DataFrame, due: DataFrame) -> DataFrame:
+    """What turns one result of :func:`follow_postings` into another for the same ``jobs``.
+
+    ``purges`` is the difference, which may be negative. Where ``is_replaced``, the stored version
+    gives way to the listing at ``place``, or to none.
+    """
+    old = {name: f"old_{name}" for name in ("stored_on", "place", "purges")}
+    both = due.join(applied.withColumnsRenamed(old), "external_id", "full")
+    return both.select(
+        "external_id",
+        F.coalesce("stored_on", "old_stored_on").alias("stored_on"),
+        "place",
+        (F.zeroifnull("purges") - F.zeroifnull("old_purges")).alias("purges"),
+        (~F.col("place").eqNullSafe(F.col("old_place"))).alias("is_replaced"),
+    ).where(F.col("is_replaced") | (F.col("purges") != 0))
+
+
+def kept_places(outcomes: DataFrame) -> DataFrame:
+    """The ids and the places in the feed of the versions that stay."""
+    return outcomes.where(F.isnotnull("place")).select("external_id", "place.*")
+
+
+def _state(scraped_at: Column, place: Column, inserts: Column) -> Column:
     return F.struct(
-        scraped_at.alias("scraped_at"),
-        fetched_at.cast("timestamp").alias("fetched_at"),
-        returns.alias("returns"),
-        previous.cast("date").alias("previous"),
+        scraped_at.alias("scraped_at"), place.cast(_PLACE).alias("place"), inserts.alias("inserts")
     )

@@ -1,14 +1,19 @@
-"""Catch up on the daily cycle of ingest followed by cleanup, for any number of snapshots."""
+"""Catch up on the daily cycle of ingest followed by cleanup, for any number of snapshots.
+
+A page that lands after its cycle can change a posting's whole history: it was stored earlier, so
+purged earlier, and came back with another listing. Two narrow tables therefore keep where each id
+was listed and what was stored before, and the postings that a late page affects are followed anew.
+"""
 
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skilltide.functions.dates import utc_date
 from skilltide.operators import feed, lifecycle
-from skilltide.operators.joins import lookup, matching
+from skilltide.operators.joins import matching, not_matching
 from skilltide.operators.tagging import Tagger
+from skilltide.session import concurrently
 from skilltide.sources.schemas import (
     BIGINT,
     DATE,
@@ -24,11 +29,24 @@ from skilltide.workflows import ingest, retention, trickle
 from skilltide.workspace import materialize
 
 COMPLETED_CYCLES = Table("completed_cycles", columns(fetched_at=TIMESTAMP))
-POSTING_PURGES = Table(
-    "posting_purges", columns(external_id=STRING, purges=BIGINT, purged_version=DATE)
+POSTING_SIGHTINGS = Table(
+    "posting_sightings",
+    columns(external_id=STRING, fetched_at=TIMESTAMP, page_id=BIGINT, feed_pos=BIGINT),
+    dated_by="fetched_at",
+    searched_by="external_id",
+)
+# The postings that a run inserted or purged, with the date of the version that it started from.
+POSTING_CHANGES = Table(
+    "posting_changes",
+    columns(external_id=STRING, changed_at=TIMESTAMP, stored_on=DATE, purges=BIGINT),
+    searched_by="external_id",
 )
 
 
+class MissingPageError(LookupError):
+    """A late page calls for a listing on a page that was not given. No table was changed."""
+
+
 def run_cycles(
     store: Store,
     pages: DataFrame,
@@ -40,12 +58,15 @@ def run_cycles(
     """Leave the store as if each snapshot had been ingested, and cleaned up after, in its time.
 
     The tables are written once, not once per snapshot. Pages are remembered by id, so a rerun is
-    harmless, and a page that lands after its cycle is applied by the next run, exactly once.
+    harmless, and a page that lands after its cycle, however long after, has the effect that it
+    would have had on time. That may be to store a listing of the last ``keep_jobs_days`` that was
+    passed over then; :class:`MissingPageError` is raised if ``pages`` no longer holds it.
     Daily counts are merged only if a ``tagger`` is given.
     """
     with store.update() as update:
         if last := _latest_fetch(store.read(COMPLETED_CYCLES)):
-            _add_late_pages(store, update, pages, last, tagger, source, keep_jobs_days)
+            earlier = pages.where(F.col("fetched_at") <= last)
+            _add_late_pages(store, update, earlier, last, tagger, source, keep_jobs_days)
             pages = pages.where(F.col("fetched_at") > last)
     now = _latest_fetch(pages)
     if not now:
@@ -53,45 +74,32 @@ def run_cycles(
     with store.update() as update:
         elements = ingest.outline(pages, tagger, source)
         listings, jobs = elements.where(feed.is_accepted()), store.read(JOBS)
-        inserted = materialize(
-            lifecycle.follow_postings(
-                listings, jobs, lifecycle.cycle_days(pages), now.date(), keep_jobs_days
-            )
-        )
-        kept = materialize(
-            feed.first_places(listings, "fetched_at").join(
-                inserted.where(F.col("is_kept")), ["external_id", "fetched_at"], "left_semi"
-            )
+        calendar = lifecycle.cycle_calendar(elements)
+        followed = lifecycle.follow_postings(listings, jobs, calendar, now.date(), keep_jobs_days)
+        steps = (
+            lambda: materialize(followed),
+            lambda: retention.expire(update, JOBS, now.date(), keep_jobs_days),
+            lambda: retention.expire(update, USAGE_LOGS, now, keep_logs_days),
+            lambda: trickle.record_pages(store, update, elements),
         )
+        inserted, *_ = concurrently(store.spark, lambda step: step(), steps)
         expired = jobs.where(F.col("scraped_at") < now.date() - timedelta(days=keep_jobs_days))
+        purged_once = expired.select("external_id", "scraped_at", F.lit(1))
+        changes = inserted.select("external_id", "stored_on", "purges").union(purged_once)
 
-        retention.expire(update, JOBS, now.date(), keep_jobs_days)
-        retention.expire(update, USAGE_LOGS, now, keep_logs_days)
-        update.append(JOBS, feed.postings_at(pages, kept, source))
-        update.append(trickle.POSTING_ORIGINS, kept)
-        trickle.record_pages(store, update, elements)
-        update.append(POSTING_PURGES, _purges(inserted, expired))
-        update.append(COMPLETED_CYCLES, elements.select("fetched_at").distinct())
+        _store_versions(update, pages, inserted, source)
+        update.append(POSTING_CHANGES, changes.withColumn("changed_at", F.lit(now)))
+        update.append(POSTING_SIGHTINGS, listings)
+        update.append(COMPLETED_CYCLES, calendar)
 
 
 def with_times_purged(store: Store) -> DataFrame:
     """The stored postings, with how often the cycles have deleted each one's id."""
-    purges = store.read(POSTING_PURGES).groupBy("external_id").agg(F.sum("purges").alias("purges"))
+    purges = store.read(POSTING_CHANGES).groupBy("external_id").agg(F.sum("purges").alias("purges"))
     postings = store.read(JOBS).join(purges, "external_id", "left")
     return postings.withColumn("times_purged", F.zeroifnull("purges")).drop("purges")
 
 
-def _purges(inserted: DataFrame, expired: DataFrame) -> DataFrame:
-    """Every return follows a purge, and a posting that is gone in the end had one more."""
-    purges = F.col("returns") + (~F.col("is_kept")).cast("int")
-    never_back = expired.join(inserted, "external_id", "left_anti")
-    return (
-        inserted.select("external_id", purges.alias("purges"), "purged_version")
-        .where(F.col("purges") > 0)
-        .union(never_back.select("external_id", F.lit(1), "scraped_at"))
-    )
-
-
 def _add_late_pages(
     store: Store,
     update: Update,
@@ -101,30 +109,72 @@ def _add_late_pages(
     source: str,
     keep_days: int,
 ) -> None:
-    """Apply the unseen pages of the snapshots up to the ``last`` completed one.
+    """Apply the unseen ``pages`` of the snapshots up to the ``last`` completed one.
 
-    All their listings are counted. One gives no posting if that would have expired by now, or if
-    a version that has been purged since was still stored in its time.
+    The postings that they may affect are followed without them and with them, and only the
+    difference is written.
     """
-    earlier = pages.where(F.col("fetched_at") <= last)
-    ids = earlier.select(*trickle.COUNTED_PAGES.columns).distinct()
-    unseen = materialize(store.not_in(trickle.COUNTED_PAGES, ids))
+    page_ids = pages.select(*trickle.COUNTED_PAGES.columns).distinct()
+    unseen = materialize(store.not_in(trickle.COUNTED_PAGES, page_ids))
     if unseen.isEmpty():
         return
-    late, snapshots = matching(earlier, unseen), unseen.select("fetched_at").distinct()
-    elements = ingest.outline(late, tagger, source)
-    days = lifecycle.cycle_days(store.read(COMPLETED_CYCLES).union(snapshots))
-    purges = store.read(POSTING_PURGES).groupBy("external_id")
-    purges = materialize(purges.agg(F.max("purged_version").alias("purged_version")))
-    listings = lifecycle.with_last_purge(elements.where(feed.is_accepted()), days)
-    was_gone = F.col("purged_version") < F.date_sub("last_purge", keep_days)
-    timely = lookup(listings, purges, "external_id").where(
-        (F.col("purged_version").isNull() | was_gone)
-        & (utc_date("fetched_at") >= last.date() - timedelta(days=keep_days))
-    )
-    trickle.merge_postings(store, update, late, timely, source)
+    elements = ingest.outline(matching(pages, unseen), tagger, source)
+    late = elements.where(feed.is_accepted()).select(*POSTING_SIGHTINGS.columns)
+    completed = store.read(COMPLETED_CYCLES)
+    missed = unseen.select("fetched_at").subtract(completed)
+    calendar = materialize(lifecycle.cycle_calendar(completed.union(missed)))
+
+    ids = late.unionByName(_listed_next(store, calendar, missed)).select("external_id")
+    ids = materialize(ids.distinct())
+    stored = ids.join(store.indexed_near(JOBS, ids), "external_id")
+    stored = materialize(stored.select("external_id", "scraped_at"))
+    initial = materialize(_before_any_cycle(store, ids, stored))
+    known = store.find(POSTING_SIGHTINGS, ids)
+
+    def follow(listings: DataFrame, cycles: DataFrame) -> DataFrame:
+        return lifecycle.follow_postings(listings, initial, cycles, last.date(), keep_days)
+
+    applied = follow(known, lifecycle.cycle_calendar(completed))
+    changes = materialize(lifecycle.corrections(applied, follow(known.unionByName(late), calendar)))
+    replaced = changes.where(F.col("is_replaced"))
+    if outdated := store.partitions_of(JOBS, stored.join(replaced, "external_id", "left_semi")):
+        kept = not_matching(store.read(JOBS, outdated), replaced.select("external_id"))
+        update.replace(JOBS, kept, outdated)
+    _require_pages(pages, lifecycle.kept_places(replaced))
+    _store_versions(update, pages, replaced, source)
     trickle.record_pages(store, update, elements)
-    update.append(COMPLETED_CYCLES, snapshots.subtract(store.read(COMPLETED_CYCLES)))
+    update.append(POSTING_CHANGES, changes.withColumn("changed_at", F.lit(last)))
+    update.append(POSTING_SIGHTINGS, late)
+    update.append(COMPLETED_CYCLES, missed)
+
+
+def _listed_next(store: Store, calendar: DataFrame, missed: DataFrame) -> DataFrame:
+    """The sightings right after ``missed`` snapshots, whose cleanups may have let them in."""
+    following = calendar.join(missed.toDF("previous"), "previous").select("fetched_at")
+    following = materialize(following)
+    near = store.read(POSTING_SIGHTINGS, store.partitions_of(POSTING_SIGHTINGS, following))
+    return matching(near, following)
+
+
+def _before_any_cycle(store: Store, ids: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions of ``ids`` that the cycles started from. One never changed is still stored."""
+    changes = store.find(POSTING_CHANGES, ids).groupBy("external_id")
+    first = changes.agg(F.min_by("stored_on", "changed_at").alias("scraped_at"))
+    return stored.join(first, "external_id", "left_anti").unionByName(first.dropna())
+
+
+def _require_pages(pages: DataFrame, places: DataFrame) -> None:
+    if absent := places.join(pages.select("page_id"), "page_id", "left_anti").first():
+        raise MissingPageError(
+            f"after a late page, {absent.external_id} is to be stored as listed on page"
+            f" {absent.page_id}; run again with the pages of the whole retention period"
+        )
+
+
+def _store_versions(update: Update, pages: DataFrame, outcomes: DataFrame, source: str) -> None:
+    kept = lifecycle.kept_places(outcomes)
+    update.append(JOBS, feed.postings_at(pages, kept, source))
+    update.append(trickle.POSTING_ORIGINS, kept)
 
 
 def _latest_fetch(rows: DataFrame) -> datetime | None:

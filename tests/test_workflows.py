@@ -146,6 +146,63 @@ def test_a_page_that_is_weeks_late_for_its_cycle_counts_exactly_once(spark, stor
     assert tuples(store.read(SKILLS)) == [("go", "other", 2, FEB_1)]
 
 
+def after_every_cycle(stored: dict, pages: list[tuple], keep_days: int) -> list[tuple]:
+    """The postings, and their purges, after an ingest and a cleanup for one snapshot at a time."""
+    stored, purges = dict(stored), Counter()
+    for time in sorted({time for _, time, _ in pages}):
+        for _, _, body in sorted(landed for landed in pages if landed[1] == time):
+            for item in json.loads(body):
+                stored.setdefault(f"board-{item['id']}", (item["position"], time.date()))
+        cutoff = time.date() - timedelta(days=keep_days)
+        for name in [name for name, (_, day) in stored.items() if day and day < cutoff]:
+            purges[name] += 1
+            del stored[name]
+    return sorted((name, *posting, purges[name]) for name, posting in stored.items())
+
+
+def cycled_postings(store) -> list[tuple]:
+    postings = daily_cycle.with_times_purged(store)
+    return tuples(postings, "external_id", "title", "scraped_at", "times_purged")
+
+
+def test_pages_and_snapshots_of_any_lateness_act_as_if_on_time(spark, store_with):
+    rng, keep_days = random.Random(7), 4
+    dates = [None, *(NOW.date() + timedelta(days=n) for n in (-9, -3, 0, 5, 18, 40))]
+    stored = {f"board-{n}": ("Stored", rng.choice(dates)) for n in range(0, 220, 2)}
+    jobs = [job(name, title, scraped_at=day) for name, (title, day) in stored.items()]
+    store, pages = store_with({JOBS: jobs}, Grain.MONTH), []
+    for number in range(60):
+        time = NOW + timedelta(hours=rng.randrange(0, 480, 8))
+        listed = [listing(n, f"On page {number}") for n in rng.sample(range(200), 25)]
+        pages.append((number, time, json.dumps(listed)))
+    rng.shuffle(pages)
+    for landed in (pages[:30], pages[:58], pages):
+        daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, landed), keep_jobs_days=keep_days)
+        assert cycled_postings(store) == after_every_cycle(stored, landed, keep_days)
+
+
+def test_a_page_older_than_the_retention_period_corrects_the_postings(
+    spark, store_with, stop_after_tables
+):
+    store = store_with(grain=Grain.MONTH)
+    late = page(1, "2024-01-01", listing("gone"), listing("back"))
+    on_time = [
+        page(2, "2024-02-20", listing("gone"), listing("back", "Old")),
+        page(3, "2024-04-09"),
+        page(4, "2024-04-10", listing("back", "New")),
+    ]
+    daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, on_time))
+    with pytest.raises(daily_cycle.MissingPageError, match="board-back .* page 4"):
+        daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, [late]))
+    assert tuples(store.read(JOBS), "title") == [("Clerk",), ("Old",)]
+
+    landed = frame(spark, FEED_PAGES, [late, on_time[-1]])
+    with stop_after_tables(1):
+        daily_cycle.run_cycles(store, landed)
+    daily_cycle.run_cycles(store, landed)
+    assert cycled_postings(store) == [("board-back", "New", on("2024-04-10"), 1)]
+
+
 def expiring_tables() -> dict:
     cutoff, tick = at("2023-01-30T12:00"), timedelta(microseconds=1)
     kept_days, expired_days = [on("2023-11-01"), on("2030-01-01"), None], [on("2023-10-31")]
