@@ -8,6 +8,9 @@ from skilltide.sources.files import Location
 from skilltide.sources.readers import read_table, table_path
 from skilltide.sources.schemas import ROLE_RULES, SKILL_TERMS, Table
 
+# A dictionary is part of every task's plan. A longer one is refused, and never cut short.
+MAX_ENTRIES = 100_000
+
 
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
     """The folder's ``skill_terms`` table, or the default vocabulary if it has none."""
@@ -24,4 +27,10 @@ def load_role_rules(spark: SparkSession, folder: str) -> RoleRules:
 def _entries(spark: SparkSession, folder: str, table: Table, order: str) -> list[Row] | None:
     if not Location(spark, table_path(folder, table)).exists():
         return None
-    return sorted(read_table(spark, folder, table).collect(), key=lambda row: (row[order], row))
+    rows = read_table(spark, folder, table).take(MAX_ENTRIES + 1)
+    if len(rows) > MAX_ENTRIES:
+        raise ValueError(
+            f"{table.name} has over {MAX_ENTRIES} rows, too many to compile into an expression;"
+            " a vocabulary of any size can be given as custom_terms"
+        )
+    return sorted(rows, key=lambda row: (row[order], row))

@@ -59,6 +59,12 @@ def test_a_vocabulary_is_ordered_by_number_and_never_cut_short(spark, tmp_path):
     assert tuples(jobs.select(found)) == [(["t29999", "t0"],)]
 
 
+def test_a_dictionary_too_large_to_compile_is_refused(spark, tmp_path):
+    terms = [(f"t{n}", n) for n in range(dictionaries.MAX_ENTRIES + 1)]
+    with pytest.raises(ValueError, match="custom_terms"):
+        dictionaries.load_vocabulary(spark, write_tables(tmp_path, {SKILL_TERMS: terms}))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
