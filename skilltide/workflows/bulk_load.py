@@ -1,17 +1,19 @@
 """Load JSON inserts into the four stored tables, with their defaults and constraints enforced."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from skilltide.operators.inserts import broken_rules, examine, rows_for
-from skilltide.operators.joins import matching, not_matching
+from skilltide.operators.joins import fits_broadcast, matching, not_matching
 from skilltide.operators.summary import row_counts
+from skilltide.session import concurrently
 from skilltide.sources.schemas import BIGINT, STORED_TABLES, STRING, Table, columns
-from skilltide.sources.store import Store
+from skilltide.sources.store import Store, Update
 from skilltide.workspace import materialize, scratch_tables
 
 REFUSED_INSERTS = Table(
@@ -39,32 +41,52 @@ def load(store: Store, inserts: DataFrame, now: datetime) -> DataFrame:
     keep them from being appended twice.
     """
     store.create()
-    with scratch_tables(store.spark) as written, store.update() as update:
-        stored = {table: store.read(table) for table in STORED_TABLES}
-        fresh = inserts.withColumn("fingerprint", F.xxhash64("target", "payload"))
-        # As Parquet, so that each output reads only its own columns.
-        examined = written(examine(store.not_in(HANDLED_INSERTS, fresh), STORED_TABLES, now))
-        reasons = F.sort_array(F.collect_list(F.struct("rule", "column_name"))).alias("reasons")
-        broken = broken_rules(examined, STORED_TABLES, store.taken)
-        refusals = written(broken.groupBy("insert_id").agg(reasons))
-        accepted = not_matching(examined, refusals.select("insert_id"))
-        refused = matching(examined, refusals.select("insert_id")).join(refusals, "insert_id")
+    with scratch_tables(store.spark) as written:
+        with store.update() as update:
+            fresh = inserts.withColumn("fingerprint", F.xxhash64("target", "payload"))
+            # As Parquet, so that each output reads only its own columns.
+            steps = (
+                lambda: written(examine(store.not_in(HANDLED_INSERTS, fresh), STORED_TABLES, now)),
+                lambda: materialize(_row_counts(store, "rows_before")),
+            )
+            examined, before = concurrently(store.spark, lambda step: step(), steps)
+            reasons = F.sort_array(F.collect_list(F.struct("rule", "column_name"))).alias("reasons")
+            broken = broken_rules(examined, STORED_TABLES, store.taken)
+            refusals = written(broken.groupBy("insert_id", "target").agg(reasons))
+            _sort_out(update, examined, refusals.drop("target"))
+        counts = (
+            before,
+            _insert_counts(examined, "offered"),
+            _insert_counts(refusals, "rejected"),
+            _row_counts(store, "rows_after"),
+        )
+        return materialize(_side_by_side(counts))
 
-        for table in STORED_TABLES:
-            update.append(table, rows_for(accepted, table))
-        update.append(REFUSED_INSERTS, refused)
-        update.append(HANDLED_INSERTS, examined)
 
-        verdicts = examined.join(refusals, "insert_id", "left")
-        outcome = verdicts.groupBy(F.col("target").alias("table_name")).agg(
-            F.count("*").alias("offered"), F.count("reasons").alias("rejected")
-        )
-        report = _row_counts(stored, "rows_before").join(outcome, "table_name", "left")
-        report = materialize(report.fillna(0))
+def _sort_out(update: Update, examined: DataFrame, refusals: DataFrame) -> None:
+    """Send each insert to its table or, with its reasons, to the quarantine."""
+    refused_ids = refusals.select("insert_id")
+    is_small = fits_broadcast(refused_ids)
+    accepted = not_matching(examined, refused_ids, is_small)
+    refused = matching(examined, refused_ids, is_small)
+    for table in STORED_TABLES:
+        update.append(table, rows_for(accepted, table))
+    update.append(REFUSED_INSERTS, refused.join(refusals, "insert_id"))
+    update.append(HANDLED_INSERTS, examined)
+
+
+def _row_counts(store: Store, name: str) -> DataFrame:
+    stored = {table.name: store.read(table) for table in STORED_TABLES}
+    return row_counts(stored).toDF("table_name", name)
+
 
-    stored = {table: store.read(table) for table in STORED_TABLES}
-    return materialize(report.join(_row_counts(stored, "rows_after"), "table_name"))
+def _insert_counts(inserts: DataFrame, name: str) -> DataFrame:
+    known = inserts.where(F.col("target").isin([table.name for table in STORED_TABLES]))
+    return known.groupBy("target").count().toDF("table_name", name)
 
 
-def _row_counts(stored: Mapping[Table, DataFrame], name: str) -> DataFrame:
-    return row_counts({table.name: rows for table, rows in stored.items()}).toDF("table_name", name)
+def _side_by_side(counts: Iterable[DataFrame]) -> DataFrame:
+    """One row for each ``table_name``, with 0 for a count that lacks it."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:])
+    return rows.groupBy("table_name").agg(*sums)
