@@ -11,6 +11,7 @@ All batches of a file but its last have the same number of rows, so any sequence
 arithmetic, and is read from the mapped file without a copy.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -28,10 +29,13 @@ from skilltide.sources.files import Location
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
+TEXT_BYTES_PER_FILE = 256 * 1024 * 1024
 
 # No ids go back to the JVM here, which leaves room to trade memory for encoding time.
 _CHUNK_BYTES = 4 * 1024 * 1024
 _REMEMBERED_WORDS = 1_000_000
+# Ranges hold equally many documents, not bytes, so each core gets several to even out its work.
+_FILES_PER_CORE = 8
 _MANIFEST = "file string, n_documents long, n_sequences long, n_tokens long"
 
 
@@ -41,18 +45,20 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int,
     sequence_length: int = SEQUENCE_LENGTH,
+    text_bytes_per_file: int = TEXT_BYTES_PER_FILE,
 ) -> DataFrame:
     """Encode every ``text``, append ``end_id``, and store the ids by ascending ``doc_id``.
 
-    Each range of ids becomes one file in the new ``folder``. Returns the manifest, with ``file``,
+    Each range of ids becomes one file in the new ``folder``. There are enough of them that a file
+    stands for at most ``text_bytes_per_file`` on average. Returns the manifest, with ``file``,
     ``n_documents``, ``n_sequences`` and ``n_tokens``.
 
     A null or empty text is stored as the end id alone, and a long one runs over many sequences.
     Every row is stored, repeated or not: null ids last, and rows that share an id in the order of
     a hash of their texts. Further columns are ignored, and no rows give no files.
     """
-    if end_id < 0 or sequence_length < 1:
-        raise ValueError("the end id must not be negative, and sequences must not be empty")
+    if end_id < 0 or sequence_length < 1 or text_bytes_per_file < 1:
+        raise ValueError("the end id must not be negative, and sequences and files not empty")
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def write(batches: Batches, uri: str) -> Iterator[pa.RecordBatch]:
@@ -64,7 +70,8 @@ def write_token_files(
 
     order = (F.asc_nulls_last("doc_id"), F.col("tie"))
     texts = ids_and_texts(docs).withColumn("tie", F.xxhash64("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    files = _file_count(texts, text_bytes_per_file)
+    ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
     return write_shards(ordered, folder, write, _MANIFEST)
 
 
@@ -160,6 +167,14 @@ class _Pending:
         return taken
 
 
+def _file_count(texts: DataFrame, bytes_per_file: int) -> int:
+    """As many files as the texts' measured size calls for, or more to keep all cores busy."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    busy = max(cores, min(cores * _FILES_PER_CORE, size // _CHUNK_BYTES))
+    return max(math.ceil(size / bytes_per_file), busy)
+
+
 def _packed(texts: Batches, encoder: Encoder, end_id: int, length: int) -> Iterator[pa.RecordBatch]:
     is_narrow = max(encoder.largest_id, end_id) <= np.iinfo(np.uint16).max
     pending, batch_size = _Pending(), SEQUENCES_PER_BATCH * length

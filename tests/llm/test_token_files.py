@@ -21,8 +21,8 @@ ROWS += [(n, f"document {n} " * n) for n in range(5, 40)] + [(None, "no id")]
 @pytest.mark.parametrize("end_id", [1, 70_000])
 def test_documents_come_back_in_order_from_many_files(spark, tmp_path, end_id):
     docs, folder = with_clashing(table(spark, ROWS[::-1]), "tie", "start"), str(tmp_path / "a b")
-    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        manifest = write_token_files(docs, folder, tokenizer_file(), end_id, sequence_length=8)
+    sizes = {"sequence_length": 8, "text_bytes_per_file": 5000}
+    manifest = write_token_files(docs, folder, tokenizer_file(), end_id, **sizes)
     ids = [[*ids_of(text), end_id] for _, text in ROWS]
     expected = list(zip(accumulate(map(len, ids), initial=0), (row[0] for row in ROWS), ids))
     assert tuples(read_token_files(spark, folder), "start", "doc_id", "token_ids") == expected
@@ -38,6 +38,14 @@ def test_documents_come_back_in_order_from_many_files(spark, tmp_path, end_id):
     assert unmasked == sum(ids, [])
 
 
+def test_the_number_of_files_follows_the_bytes_of_text(spark, tmp_path):
+    files = spark.sparkContext.defaultParallelism + 4
+    docs = table(spark, [(n, "five " * 20) for n in range(10 * files)])
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
+        manifest = write_token_files(docs, str(tmp_path), tokenizer_file(), 1, 8, 1000)
+    assert tuples(manifest, "n_documents") == [(10,)] * files
+
+
 def test_a_sequence_is_a_view_of_a_plain_arrow_file(spark, tmp_path):
     write_token_files(table(spark, [(1, "a b c " * 1000)]), str(tmp_path), tokenizer_file(), 1, 3)
     [path] = tmp_path.glob("*.arrow")
