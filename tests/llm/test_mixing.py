@@ -1,8 +1,13 @@
 """Targets follow the weights up to each source's ceiling, and the mix follows the targets."""
 
+import math
+import random
+import struct
 from collections import Counter
+from fractions import Fraction
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from skilltide.llm import queries
@@ -82,3 +87,39 @@ def test_repeated_rows_are_reported_apart_and_within_the_ceiling(spark, tmp_path
     table(spark, rows, SOURCED).write.parquet(str(tmp_path / "documents.parquet"))
     report = tuples(queries.source_mixture(spark, str(tmp_path)), "doc_id", "size", "taken")
     assert report[:3] == [(None, 0, 0), (1, 1, 3), (1, 1, 3)]
+
+
+def exact_rates(sizes: dict) -> dict:
+    """Rates at weights of 5, 2 and 1, with one source at a time held to three times its size."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(names)}
+    rates, rest = {}, Fraction(sum(sizes.values()))
+    while True:
+        level = rest / sum(weights.values())
+        open_rates = {name: level * weight / sizes[name] for name, weight in weights.items()}
+        highest = max(open_rates, key=open_rates.get)
+        if open_rates[highest] <= 3:
+            return rates | open_rates
+        rates[highest], rest = 3, rest - 3 * sizes[highest]
+        del weights[highest]
+
+
+def draw(seed: int, doc_id: int) -> Fraction:
+    """A number from 0 to 1, by the hash that Spark gives an int followed by a long."""
+    state = xxhash.xxh64_intdigest(struct.pack("<i", seed), 42)
+    return Fraction(xxhash.xxh64_intdigest(struct.pack("<q", doc_id), state), 2**64)
+
+
+def test_every_document_has_the_copies_that_exact_arithmetic_gives(spark):
+    rng, names = random.Random(0), [None, *(f"source {n}" for n in range(14))]
+    sources = rng.choices(names, [1.5**-n for n in range(len(names))], k=2000)
+    rows = [(n - 1000, name, "word " * rng.randint(1, 30)) for n, name in enumerate(sources)]
+    sizes, expected = Counter(), Counter()
+    for _, source, text in rows:
+        sizes[source] += len(text.split())
+    rates = exact_rates(sizes)
+    assert min(rates.values()) < 1 and max(rates.values()) == 3
+    for doc_id, source, _ in rows:
+        expected[doc_id] = math.floor(rates[source]) + (draw(5, doc_id) < rates[source] % 1)
+    mix = mix_sources(table(spark, rows, SOURCED), rotating_weights(5, 2, 1), seed=5)
+    assert Counter(doc_id for (doc_id,) in tuples(mix, "doc_id")) == expected

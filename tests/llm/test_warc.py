@@ -2,9 +2,11 @@
 
 import gzip
 import hashlib
+import random
 
 import pytest
 
+from skilltide.llm import queries
 from skilltide.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.llm.corpus import table, with_clashing
 from tests.support import records, tuples
@@ -86,3 +88,20 @@ def test_revisits_get_their_payloads_back(spark, tmp_path):
     assert tuples(resolved, "page_id", "payload") == [(n, html.encode()) for n, html in rows]
     orphans = resolve_revisits(found.where("record_type = 'revisit'"))
     assert tuples(orphans, "page_id", "payload") == [(None, None), (1, None)]
+
+
+def test_revisits_are_those_found_by_comparing_all_pages(spark, tmp_path):
+    rng = random.Random(0)
+    bodies = [None, "", "é" * 499, "é" * 500, *("x" * size for size in (999, 1000, 1001))]
+    bodies += [f"{'x' * 1500}{n}" for n in range(40)]
+    ids = rng.sample(range(-500, 500), 300)
+    rows = [(n, "", rng.choice(bodies) if n % 3 else "common " * 200) for n in ids]
+    table(spark, rows, PAGES).coalesce(2).write.parquet(str(tmp_path / "pages.parquet"))
+
+    payloads, expected = {n: (html or "").encode() for n, _, html in rows}, []
+    for page_id, payload in sorted(payloads.items()):
+        latest = max(other for other in payloads if payloads[other] == payload)
+        is_revisit = len(payload) >= 1000 and latest != page_id
+        record = ("revisit", latest) if is_revisit else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    assert tuples(queries.warc_round_trip(spark, str(tmp_path))) == expected
