@@ -26,6 +26,7 @@ from skilltide.streaming import usage as live_usage
 from skilltide.streaming.runner import StreamOptions
 from skilltide.workflows import bulk_load, daily_cycle, ingest, keys, metering, retention, trickle
 from skilltide.workflows.compaction import compact
+from skilltide.workflows.feed_views import RANKED_PAGES, TRACKED_PAGES
 from skilltide.workflows.publishing import write_records
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -41,6 +42,8 @@ _APPENDED_TABLES = (
     ingest.FEED_REJECTS,
     trickle.COUNTED_PAGES,
     trickle.POSTING_ORIGINS,
+    RANKED_PAGES,
+    TRACKED_PAGES,
     metering.METERED_REQUESTS,
     live_usage.COUNTED_REQUESTS,
     live_usage.MONITORED_REQUESTS,

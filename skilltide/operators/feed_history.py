@@ -165,13 +165,26 @@ def versions(listings: DataFrame) -> DataFrame:
 def sighting_summary(listings: DataFrame) -> DataFrame:
     """When each posting was first and last seen, how often, and under which title last.
 
-    The listings must come from distinct pages. On a stream this is a running aggregate.
+    The listings must come from distinct pages. ``last_page_id`` is the page that gave the title.
     """
+    place = F.struct(*feed.FEED_ORDER)
     return listings.groupBy("external_id").agg(
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
         F.count("*").alias("sightings"),
-        F.max_by("title", F.struct(*feed.FEED_ORDER)).alias("latest_title"),
+        F.max_by("title", place).alias("latest_title"),
+        F.max_by("page_id", place).alias("last_page_id"),
+    )
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """The :func:`sighting_summary` of all pages, from the summaries of disjoint sets of them."""
+    place = F.struct("last_seen", "last_page_id")
+    return summaries.groupBy("external_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
+        *(F.max_by(name, place).alias(name) for name in ("latest_title", "last_page_id")),
     )
 
 

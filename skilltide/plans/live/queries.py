@@ -24,6 +24,7 @@ from skilltide.sources.schemas import (
 from skilltide.sources.store import Store
 from skilltide.streaming import activation, ingest, listings, reports, usage
 from skilltide.streaming.runner import StreamOptions
+from skilltide.workflows.feed_views import LEADERBOARD, LISTING_STATUS
 from skilltide.workflows.ingest import daily_contents
 from skilltide.workflows.keys import expire_keys, register_keys
 
@@ -43,14 +44,14 @@ def stream_trending_skills(spark: SparkSession, folder: str) -> DataFrame:
     store, pages = empty_store(spark), _stream(spark, folder, FEED_PAGES)
     vocabulary = load_vocabulary(spark, folder)
     listings.start_leaderboard(pages, store, vocabulary, _options(store)).awaitTermination()
-    return store.read(listings.LEADERBOARD)
+    return store.read(LEADERBOARD)
 
 
 def stream_listing_status(spark: SparkSession, folder: str) -> DataFrame:
     """When each posting was first and last seen, its latest title, and whether it is open."""
     store, pages = empty_store(spark), _stream(spark, folder, FEED_PAGES)
     listings.start_listing_status(pages, store, _options(store)).awaitTermination()
-    return store.read(listings.LISTING_STATUS)
+    return store.read(LISTING_STATUS).drop("last_page_id")
 
 
 def stream_key_usage(spark: SparkSession, folder: str) -> DataFrame:

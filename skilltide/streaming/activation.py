@@ -17,7 +17,7 @@ from skilltide.sources.schemas import API_KEYS, BIGINT, INT, STRING, TIMESTAMP,
 from skilltide.sources.store import Store
 from skilltide.streaming.keys import Keys, current
 from skilltide.streaming.runner import StreamOptions
-from skilltide.workflows.request_ledger import admit, ledger
+from skilltide.workflows.ledgers import admit, ledger
 from skilltide.workspace import materialize
 
 FOLLOWED_REQUESTS = ledger("followed_request_ids")

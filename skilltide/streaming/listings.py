@@ -1,38 +1,14 @@
 """Live views of the feed: a leaderboard for each snapshot, and the status of each posting."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skilltide.functions.dates import utc_date
 from skilltide.functions.vocabulary import Vocabulary
-from skilltide.operators import feed, feed_history, rankings
-from skilltide.operators.arrays import unnest
-from skilltide.sources.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, Grain, Table, columns
+from skilltide.operators import feed, rankings
+from skilltide.sources.readers import spread
 from skilltide.sources.store import Store
 from skilltide.streaming.runner import StreamOptions
-from skilltide.workspace import materialize
-
-LEADERBOARD = Table(
-    "skill_leaderboard",
-    columns(fetched_at=TIMESTAMP, skill=STRING, count=BIGINT, rank=INT),
-    dated_by="fetched_at",
-    grain=Grain.MONTH,
-)
-LISTING_STATUS = Table(
-    "listing_status",
-    columns(
-        external_id=STRING,
-        first_seen=TIMESTAMP,
-        last_seen=TIMESTAMP,
-        sightings=BIGINT,
-        latest_title=STRING,
-        is_open=BOOLEAN,
-    ),
-    key=("external_id",),
-    dated_by="last_seen",
-    grain=Grain.DAY,
-)
+from skilltide.workflows.feed_views import rank_pages, track_pages
 
 
 def start_leaderboard(
@@ -42,53 +18,12 @@ def start_leaderboard(
     options: StreamOptions,
     limit: int = rankings.TRENDING_LIMIT,
 ) -> StreamingQuery:
-    """Keep :data:`LEADERBOARD` current: the ``limit`` most listed skills of every snapshot."""
-    skilled = _each_once(feed.listings(pages), vocabulary.found_in("description").alias("skills"))
-    counts = unnest(skilled, "skills", "skill").groupBy("fetched_at", "skill").count()
-    return options.start(counts, lambda changed: _rerank(store, changed, limit))
+    """Keep the leaderboard current: the ``limit`` most listed skills of every snapshot."""
+    return options.start(pages, lambda batch: rank_pages(store, spread(batch), vocabulary, limit))
 
 
 def start_listing_status(
     pages: DataFrame, store: Store, options: StreamOptions, source: str = feed.DEFAULT_SOURCE
 ) -> StreamingQuery:
-    """Keep :data:`LISTING_STATUS` current. A posting is open if it was seen on the latest day."""
-    listings = _each_once(feed.listings(pages, source), "external_id", "title")
-    summary = feed_history.sighting_summary(listings)
-    return options.start(summary, lambda changed: _set_status(store, changed))
-
-
-def _each_once(listings: DataFrame, *values: Column | str) -> DataFrame:
-    """Reduce listings to ``values`` and then drop their copies, so that no page is shuffled."""
-    return listings.select(*feed.PLACE, *values).dropDuplicates(["page_id", "feed_pos"])
-
-
-def _rerank(store: Store, changed: DataFrame, limit: int) -> None:
-    """Counts only grow, so the new leaders are among the old leaders and the changed counts."""
-    changed = materialize(changed)
-    with store.update() as update:
-        touched = store.partitions_of(LEADERBOARD, changed)
-        contenders = (
-            changed.unionByName(store.read(LEADERBOARD, touched).drop("rank"))
-            .groupBy("fetched_at", "skill")
-            .agg(F.max("count").alias("count"))
-        )
-        leaders = rankings.ranked(contenders, "count", limit, within=["fetched_at"])
-        update.replace(LEADERBOARD, leaders, touched)
-
-
-def _set_status(store: Store, changed: DataFrame) -> None:
-    """Upsert the changed postings, and close the open ones that a new day has left behind.
-
-    Open postings are all in the last partition, and none is stored under a day before its first.
-    """
-    changed = materialize(changed)
-    last_day = LISTING_STATUS.row_date()
-    with store.update() as update:
-        newest = store.read(LISTING_STATUS, store.partitions(LISTING_STATUS)[-1:])
-        were_open = newest.where(F.col("is_open")).drop("is_open")
-        days = changed.select(utc_date("first_seen"), last_day)
-        days = days.union(were_open.select(last_day, last_day)).toDF("earliest", "latest")
-        earliest, latest = days.agg(F.min("earliest"), F.max("latest")).first()
-        closing = were_open.where(last_day < latest).join(changed, "external_id", "left_anti")
-        statuses = changed.unionByName(closing).withColumn("is_open", last_day == latest)
-        update.upsert(LISTING_STATUS, statuses, since=earliest)
+    """Keep each posting's status current. It is open if it was seen on the latest day."""
+    return options.start(pages, lambda batch: track_pages(store, spread(batch), source))

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their state store and their trigger."""
+"""What all streaming jobs share: their checkpoint and their trigger."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,17 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skilltide.session import overriding
-
-# State has an entry for every listing seen, so it belongs on disk, not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -33,13 +22,7 @@ class StreamOptions:
     interval: str | None = None
 
     def start(self, rows: DataFrame, write: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Hand the new or changed ``rows`` of each batch to ``write``, which may see them twice.
-
-        State store settings that the session has made itself are respected.
-        """
-        spark = rows.sparkSession
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
+        """Hand the ``rows`` of each batch to ``write``, which may see them twice."""
+        writer = rows.writeStream.foreachBatch(lambda batch, _: write(batch))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        with overriding(spark, settings):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

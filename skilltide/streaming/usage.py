@@ -18,8 +18,8 @@ from skilltide.sources.schemas import BIGINT, STRING, TIMESTAMP, USAGE_LOGS, Gra
 from skilltide.sources.store import Store, Update
 from skilltide.streaming.keys import Keys, presented
 from skilltide.streaming.runner import StreamOptions
+from skilltide.workflows.ledgers import admit, ledger
 from skilltide.workflows.metering import meter
-from skilltide.workflows.request_ledger import admit, ledger
 from skilltide.workspace import materialize
 
 COUNTED_REQUESTS = ledger("counted_request_ids")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from skilltide.operators import access
 from skilltide.sources.schemas import API_KEYS, USAGE_LOGS
 from skilltide.sources.store import Store
-from skilltide.workflows.request_ledger import admit, ledger
+from skilltide.workflows.ledgers import admit, ledger
 from skilltide.workspace import materialize
 
 METERED_REQUESTS = ledger("metered_request_ids")

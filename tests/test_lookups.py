@@ -30,7 +30,7 @@ from skilltide.sources.schemas import (
 from skilltide.streaming.activation import WAITING_CALLS
 from skilltide.workflows import keys, retention, trickle
 from skilltide.workflows.compaction import compact
-from skilltide.workflows.request_ledger import admit, ledger
+from skilltide.workflows.ledgers import admit, ledger
 from skilltide.workspace import materialize
 from tests.support import (
     api_key,

@@ -22,6 +22,7 @@ from skilltide.sources.schemas import (
 )
 from skilltide.streaming import activation, ingest, listings, reports, usage
 from skilltide.streaming.runner import StreamOptions
+from skilltide.workflows.feed_views import LEADERBOARD, LISTING_STATUS
 from skilltide.workflows.ingest import FEED_REJECTS
 from skilltide.workflows.keys import register_keys, revoke_keys
 from tests.support import (
@@ -101,7 +102,7 @@ def test_leaderboard(store_with, deliver, folder):
         disordered(folder, FEED_PAGES),
         lambda pages, options: listings.start_leaderboard(pages, store, Vocabulary(), options),
     )
-    assert_same_rows(store.read(listings.LEADERBOARD), stated("stream_trending_skills", folder))
+    assert_same_rows(store.read(LEADERBOARD), stated("stream_trending_skills", folder))
 
 
 def test_listing_status(store_with, deliver, folder):
@@ -111,7 +112,8 @@ def test_listing_status(store_with, deliver, folder):
         disordered(folder, FEED_PAGES),
         lambda pages, options: listings.start_listing_status(pages, store, options),
     )
-    assert_same_rows(store.read(listings.LISTING_STATUS), stated("stream_listing_status", folder))
+    statuses = store.read(LISTING_STATUS).drop("last_page_id")
+    assert_same_rows(statuses, stated("stream_listing_status", folder))
 
 
 def test_a_new_day_closes_the_postings_that_it_does_not_list(store_with, deliver):
@@ -127,7 +129,7 @@ def test_a_new_day_closes_the_postings_that_it_does_not_list(store_with, deliver
         [arrow_table(FEED_PAGES, [landed]) for landed in pages],
         lambda pages, options: listings.start_listing_status(pages, store, options),
     )
-    statuses = tuples(store.read(listings.LISTING_STATUS), "external_id", "sightings", "is_open")
+    statuses = tuples(store.read(LISTING_STATUS), "external_id", "sightings", "is_open")
     assert statuses == [("board-gone", 1, False), ("board-stays", 2, True)]
 
 
