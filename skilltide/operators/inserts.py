@@ -53,7 +53,8 @@ def defaulted_columns(inserts: DataFrame, tables: Sequence[Table], now: datetime
         for column in table.defaults
     ]
     known = inserts.where(F.col("target").isin([table.name for table in tables]))
-    return _with_fields(known).where(_PAYLOAD.is_object).select("insert_id", "target", *values)
+    readable = _with_values(known, tables).where(_PAYLOAD.is_object)
+    return readable.select("insert_id", "target", *values)
 
 
 def violations(inserts: DataFrame, tables: Sequence[Table], taken: Taken) -> DataFrame:
@@ -103,13 +104,17 @@ def _holders(claims: DataFrame, tables: Sequence[Table], taken: Taken) -> DataFr
     return materialize(holders.drop("inserts"))
 
 
-def _with_findings(inserts: DataFrame, tables: Iterable[Table]) -> DataFrame:
+def _with_findings(inserts: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    return _with_values(inserts, tables).withColumn("findings", _all_findings(*tables))
+
+
+@cache
+def _all_findings(*tables: Table) -> Column:
     by_target = [
         F.when(_is_for(table) & _PAYLOAD.is_object, F.array(*_findings(table)))
         for table in tables
     ]
-    found = F.coalesce(*by_target, F.array(_finding("unreadable", "")))
-    return _with_fields(inserts).withColumn("findings", found)
+    return F.coalesce(*by_target, F.array(_finding("unreadable", "")))
 
 
 def _findings(table: Table) -> Iterable[Column]:
@@ -149,8 +154,17 @@ def _key_value(parts: Iterable[Column]) -> Column:
     return F.array(*(part.cast("string") for part in parts))
 
 
-def _with_fields(inserts: DataFrame) -> DataFrame:
-    return _PAYLOAD.read(inserts, _checked_payload())
+def _with_values(inserts: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Convert each value once, in a step of its own, however many rules and outputs need it.
+
+    Spark shares no work between the branches of a condition, and would plan each use separately.
+    """
+    values = {
+        _typed_name(table, column): _converted(table, column)
+        for table in tables
+        for column in table.columns
+    }
+    return _PAYLOAD.read(inserts, _checked_payload()).withColumns(values)
 
 
 @cache
@@ -163,8 +177,16 @@ def _is_for(table: Table) -> Column:
 
 
 @cache
+def _converted(table: Table, column: str) -> Column:
+    return F.when(_is_for(table), fitted(_PAYLOAD[column], table.schema[column].dataType))
+
+
+def _typed_name(table: Table, column: str) -> str:
+    return f"typed_{table.name}_{column}"
+
+
 def _typed(table: Table, column: str) -> Column:
-    return fitted(_PAYLOAD[column], table.schema[column].dataType)
+    return F.col(_typed_name(table, column))
 
 
 def _value(table: Table, column: str, now: datetime) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skilltide.operators import inserts
 from skilltide.plans.inputs import NOW, TODAY, working_copy
 from skilltide.sources.lookups import find
-from skilltide.sources.readers import open_table, read_table
+from skilltide.sources.readers import open_table, read_table, spread
 from skilltide.sources.schemas import JOBS, PENDING_INSERTS, STORED_TABLES, USAGE_LOGS, Table
 from skilltide.sources.storage import table_sizes
 from skilltide.sources.store import Store
@@ -31,7 +31,7 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 def store_load(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Load the pending inserts, and report per table what was offered, refused and stored."""
     store = working_copy(spark, folder, *STORED_TABLES)
-    return bulk_load.load(store, read_table(spark, folder, PENDING_INSERTS), now)
+    return bulk_load.load(store, spread(read_table(spark, folder, PENDING_INSERTS)), now)
 
 
 def purge_jobs(

@@ -1,6 +1,6 @@
 """Load JSON inserts into the four stored tables, with their defaults and constraints enforced."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import partial, reduce
 
@@ -56,9 +56,9 @@ def load(store: Store, inserts: DataFrame, now: datetime) -> DataFrame:
             _sort_out(update, examined, refusals.drop("target"))
         counts = (
             before,
-            _insert_counts(examined, "offered"),
-            _insert_counts(refusals, "rejected"),
-            _row_counts(store, "rows_after"),
+            _insert_marks(examined, "offered"),
+            _insert_marks(refusals, "rejected"),
+            *_row_marks(store, "rows_after"),
         )
         return materialize(_side_by_side(counts))
 
@@ -80,13 +80,18 @@ def _row_counts(store: Store, name: str) -> DataFrame:
     return row_counts(stored).toDF("table_name", name)
 
 
-def _insert_counts(inserts: DataFrame, name: str) -> DataFrame:
+def _row_marks(store: Store, name: str) -> Iterator[DataFrame]:
+    for table in STORED_TABLES:
+        yield store.read(table).select(F.lit(table.name), F.lit(1)).toDF("table_name", name)
+
+
+def _insert_marks(inserts: DataFrame, name: str) -> DataFrame:
     known = inserts.where(F.col("target").isin([table.name for table in STORED_TABLES]))
-    return known.groupBy("target").count().toDF("table_name", name)
+    return known.select("target", F.lit(1)).toDF("table_name", name)
 
 
 def _side_by_side(counts: Iterable[DataFrame]) -> DataFrame:
-    """One row for each ``table_name``, with 0 for a count that lacks it."""
+    """The sums for each ``table_name``, from one shuffle, with 0 for a count that lacks it."""
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns[1:])
     return rows.groupBy("table_name").agg(*sums)
