@@ -26,8 +26,11 @@ from skilltide.workspace import materialize, scratch_tables
 
 REVISIT_BYTES = 1000
 SPLIT_BYTES = 16 * 1024 * 1024
+# A task reads its splits one after another, so their number does not add to its memory.
+SPLITS_PER_TASK = 64
 DAMAGED = "damaged"
 
+_TASKS_PER_CORE = 4
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -100,11 +103,17 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     splits = splits.withColumn("stop", F.least(F.col("start") + split_bytes, "length"))
 
     schema = "path string, offset long, successor long, exit long"
-    candidates = map_batches(splits.repartition(all_splits), _find_candidates, schema)
-    stretches = _verified_stretches(files, candidates, most_splits).repartition(all_splits)
+    tasks = reading_tasks(all_splits, spark.sparkContext.defaultParallelism)
+    candidates = map_batches(splits.repartition(tasks), _find_candidates, schema)
+    stretches = _verified_stretches(files, candidates, most_splits).repartition(tasks)
     return map_batches(stretches, _read_records, from_arrow_schema(_RECORDS).toDDL())
 
 
+def reading_tasks(splits: int, cores: int) -> int:
+    """Enough tasks to keep all cores busy, and beyond that one for :data:`SPLITS_PER_TASK`."""
+    return max(min(splits, cores * _TASKS_PER_CORE), math.ceil(splits / SPLITS_PER_TASK))
+
+
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """The ``records`` of :func:`read_archives`, each revisit with the payload that it refers to.
 

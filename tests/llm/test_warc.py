@@ -7,7 +7,7 @@ import random
 import pytest
 
 from skilltide.llm import queries
-from skilltide.llm.warc import read_archives, resolve_revisits, write_archives
+from skilltide.llm.warc import read_archives, reading_tasks, resolve_revisits, write_archives
 from tests.llm.corpus import table, with_clashing
 from tests.support import records, tuples
 
@@ -105,3 +105,12 @@ def test_revisits_are_those_found_by_comparing_all_pages(spark, tmp_path):
         record = ("revisit", latest) if is_revisit else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
     assert tuples(queries.warc_round_trip(spark, str(tmp_path))) == expected
+
+
+def test_many_splits_share_a_task(spark, tmp_path):
+    blocks = [b"block %04d" % number for number in range(400)]
+    for part in range(100):
+        (tmp_path / f"{part}.warc").write_bytes(b"".join(map(resource, blocks[part::100])))
+    found = read_archives(spark, str(tmp_path), split_bytes=100)
+    assert sorted(bytes(payload) for (payload,) in tuples(found, "payload")) == blocks
+    assert [reading_tasks(splits, cores=8) for splits in (1, 300, 6_400_000)] == [1, 32, 100_000]
