@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators import feed, feed_history, rankings, tagging
 from skilltide.sources.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, Grain, Table, columns
-from skilltide.sources.store import Store
+from skilltide.sources.store import Store, Update
 from skilltide.workflows.ledgers import admit_pages, ledger
 from skilltide.workspace import materialize
 
@@ -53,7 +53,7 @@ def rank_pages(
 ) -> None:
     """Add ``pages`` to :data:`LEADERBOARD`: the ``limit`` most listed skills of every snapshot."""
     with store.update() as update:
-        listings = feed.listings(admit_pages(store, update, RANKED_PAGES, pages))
+        listings = feed.listings(_uncounted(store, update, LEADERBOARD, RANKED_PAGES, pages))
         skills = vocabulary.found_in("description").alias("skills")
         mentions = tagging.mentions(feed.drop_copies(listings, "fetched_at", skills))
         added = materialize(mentions.groupBy("fetched_at", "skill").count())
@@ -73,7 +73,8 @@ def track_pages(store: Store, pages: DataFrame, source: str = feed.DEFAULT_SOURC
     """
     last_day = LISTING_STATUS.row_date()
     with store.update() as update:
-        listings = feed.listings(admit_pages(store, update, TRACKED_PAGES, pages), source)
+        pages = _uncounted(store, update, LISTING_STATUS, TRACKED_PAGES, pages)
+        listings = feed.listings(pages, source)
         sightings = feed.drop_copies(listings, "fetched_at", "external_id", "title")
         added = materialize(feed_history.sighting_summary(sightings))
         if not (latest := added.agg(F.max(last_day)).first()[0]):
@@ -90,3 +91,12 @@ def track_pages(store: Store, pages: DataFrame, source: str = feed.DEFAULT_SOURC
             summaries = feed_history.merge_summaries(stored.unionByName(added))
         statuses = summaries.withColumn("is_open", last_day == latest)
         update.replace(LISTING_STATUS, statuses, touched, regroup=True)
+
+
+def _uncounted(
+    store: Store, update: Update, view: Table, counted: Table, pages: DataFrame
+) -> DataFrame:
+    """A view that has rows but no ledger is refused, since its pages would count a second time."""
+    if store.partitions(view) and not store.partitions(counted):
+        raise ValueError(f"{view.name} lacks its ledger {counted.name}; build it in a new store")
+    return admit_pages(store, update, counted, pages)

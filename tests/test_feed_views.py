@@ -69,6 +69,12 @@ def test_a_late_page_rewrites_only_the_days_of_its_postings(spark, store_with):
     assert statuses == [(f"board-{n}", 1 + (n == 2), n == 4) for n in (1, 2, 3, 4)]
 
 
+def test_a_view_without_its_ledger_is_refused(spark, store_with):
+    store = store_with({LISTING_STATUS: [("board-1",)]})
+    with pytest.raises(ValueError, match="lacks its ledger"):
+        track_pages(store, frame(spark, FEED_PAGES, [page(1, "2024-02-01", listing(1))]))
+
+
 def test_a_ledger_takes_less_than_a_bit_for_a_page(spark, store_with):
     store, handled = store_with(grain=DEFAULT_GRAIN), ledger("handled")
     ids = spark.range(200_000).toDF("page_id")
