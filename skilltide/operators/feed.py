@@ -23,7 +23,7 @@ from skilltide.functions.json_values import (
     is_strings,
     json_kind,
 )
-from skilltide.operators.joins import matching, one_row_per_key
+from skilltide.operators.joins import fits_broadcast, matching, one_row_per_key
 from skilltide.workspace import materialize
 
 DEFAULT_SOURCE = "board"
@@ -140,8 +140,9 @@ def postings_at(pages: DataFrame, places: DataFrame, source: str = DEFAULT_SOURC
     Only the pages that hold them are parsed, and no other listing's text is shuffled.
     """
     places = materialize(places.select("page_id", "feed_pos"))
-    candidates = listings(matching(pages, places.select("page_id")), source)
-    return as_postings(matching(candidates, places).dropDuplicates(places.columns))
+    is_small = fits_broadcast(places)
+    candidates = listings(matching(pages, places.select("page_id"), is_small), source)
+    return as_postings(matching(candidates, places, is_small).dropDuplicates(places.columns))
 
 
 def new_postings(

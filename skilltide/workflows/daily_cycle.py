@@ -62,9 +62,13 @@ def run_cycles(
     would have had on time. That may be to store a listing of the last ``keep_jobs_days`` that was
     passed over then; :class:`MissingPageError` is raised if ``pages`` no longer holds it.
     Daily counts are merged only if a ``tagger`` is given.
+
+    The first run joins with the stored ids directly. Later runs find theirs in the index of ids,
+    which is worth building for a job that recurs, and never shuffle the stored ones again.
     """
     with store.update() as update:
-        if last := _latest_fetch(store.read(COMPLETED_CYCLES)):
+        last = store.partitions(COMPLETED_CYCLES) and _latest_fetch(store.read(COMPLETED_CYCLES))
+        if last:
             earlier = pages.where(F.col("fetched_at") <= last)
             _add_late_pages(store, update, earlier, last, tagger, source, keep_jobs_days)
             pages = pages.where(F.col("fetched_at") > last)
@@ -74,8 +78,10 @@ def run_cycles(
     with store.update() as update:
         elements = ingest.outline(pages, tagger, source)
         listings, jobs = elements.where(feed.is_accepted()), store.read(JOBS)
+        ids = listings.select("external_id").distinct()
+        known = store.indexed_near(JOBS, ids) if last else jobs
         calendar = lifecycle.cycle_calendar(elements)
-        followed = lifecycle.follow_postings(listings, jobs, calendar, now.date(), keep_jobs_days)
+        followed = lifecycle.follow_postings(listings, known, calendar, now.date(), keep_jobs_days)
         steps = (
             lambda: materialize(followed),
             lambda: retention.expire(update, JOBS, now.date(), keep_jobs_days),

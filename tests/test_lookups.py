@@ -28,7 +28,7 @@ from skilltide.sources.schemas import (
     USAGE_LOGS,
 )
 from skilltide.streaming.activation import WAITING_CALLS
-from skilltide.workflows import keys, retention, trickle
+from skilltide.workflows import daily_cycle, keys, retention, trickle
 from skilltide.workflows.compaction import compact
 from skilltide.workflows.ledgers import admit, ledger
 from skilltide.workspace import materialize
@@ -80,6 +80,20 @@ def test_a_small_batch_reads_about_the_same_from_ten_times_the_postings(spark, s
     assert read[1] < 1.5 * read[0]
 
 
+def test_a_daily_cycle_reads_about_the_same_from_ten_times_the_postings(spark, store_with):
+    days = [page(n, f"2024-02-0{n}", listing(54_321), listing(f"new {n}")) for n in (1, 2)]
+    posting = {"external_id": F.concat(F.lit("board-"), "id"), "title": F.lit("Stored")}
+    pages, read = frame(spark, FEED_PAGES, days[1:]), []
+    for size in (100_000, 1_000_000):
+        store = filled(store_with(), JOBS, size, scraped_at=F.lit(DAY), **posting)
+        store.indexed_near(JOBS, frame(spark, JOBS, []).select("external_id"))
+        daily_cycle.run_cycles(store, frame(spark, FEED_PAGES, days[:1]))
+        read.append(bytes_read(spark, lambda: daily_cycle.run_cycles(store, pages)))
+        added = store.read_since(JOBS, on("2024-02-01"))
+        assert tuples(added, "external_id") == [("board-new 1",), ("board-new 2",)]
+    assert read[1] < 1.5 * read[0]
+
+
 @pytest.mark.usefixtures("nothing_is_broadcast")
 def test_many_ids_are_compared_without_shuffling_the_stored_ones(spark, store_with):
     store = filled(store_with(), JOBS, 3000, external_id=F.col("id"))
