@@ -234,19 +234,15 @@ class Update:
         """Add the rows whose key is not stored yet; see :meth:`Store.not_in`."""
         self.append(table, self._store.not_in(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame, since: date | None = None) -> None:
-        """Add rows, in place of the stored rows that have the same key.
-
-        Where a key can change its date, ``since`` says how old those rows are at most.
-        """
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, in place of the stored rows that have the same key, whatever their date."""
         store, key = self._store, list(table.key)
         if not store.partitions(table):
             self.append(table, rows)
             return
         affected = rows = materialize(table.conform(rows))
         if table.dated_by and table.dated_by not in key:
-            stored = store.read_since(table, since) if since else store.read(table)
-            affected = rows.unionByName(stored.join(rows, key, "left_semi"))
+            affected = rows.unionByName(store.read(table).join(rows, key, "left_semi"))
         touched = store.partitions_of(table, affected)
         kept = store.read(table, touched).join(rows, key, "left_anti")
         self._add(table, kept.unionByName(rows), replaces=touched)
