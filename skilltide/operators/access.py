@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skilltide.functions.keys import key_digest, presented_digest
-from skilltide.operators.joins import lookup
+from skilltide.operators.joins import fits_broadcast, lookup
 from skilltide.workspace import materialize
 
 SUCCESS = 200
@@ -37,10 +37,14 @@ def authenticate(requests: DataFrame, keys: DataFrame) -> DataFrame:
     return resolve(with_key_hash(requests), keys)
 
 
-def resolve(hashed: DataFrame, keys: DataFrame) -> DataFrame:
-    """:func:`authenticate` for rows that have their ``key_hash`` already."""
+def resolve(hashed: DataFrame, keys: DataFrame, per_batch: bool = False) -> DataFrame:
+    """:func:`authenticate` for rows that have their ``key_hash`` already.
+
+    A job that resolves ``per_batch`` broadcasts only few keys, and joins more on the executors.
+    """
     active = keys.where(F.col("is_active")).groupBy("key_hash").agg(F.min("id").alias("key_id"))
-    resolved = lookup(hashed, materialize(active), "key_hash")
+    active = materialize(active)
+    resolved = lookup(hashed, active, "key_hash", is_small=fits_broadcast(active, per_batch))
     return resolved.withColumn("authorized", F.col("key_id").isNotNull())
 
 

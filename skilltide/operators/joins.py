@@ -14,22 +14,31 @@ HOT_KEY_SHARE = 1 / 256
 # A Bloom filter has this many words of 64 bits at most, however many keys it stands for.
 FILTER_WORDS = 1 << 20
 
+# With so many keys to a word, a Bloom filter lets through about one in a hundred other keys.
+_KEYS_PER_WORD = 4
+# A few streams side by side make dozens of broadcasts for one delivery. So many share the limit.
+_BATCH_BROADCASTS = 64
 _LEAST_SALTS = 1024
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a table may have to be broadcast."""
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession, per_batch: bool = False) -> int:
+    """The most bytes that a table may have to be broadcast.
+
+    Every broadcast passes through the driver, so one that is made anew ``per_batch`` gets a share.
+    """
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return limit // _BATCH_BROADCASTS if per_batch else limit
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, per_batch: bool = False) -> bool:
     """Measure ``rows`` with one aggregation, and compare their size with the broadcast limit."""
     row_bytes = F.lit(8 * (len(rows.columns) + 2))
     for column in rows.schema:
         if not isinstance(column.dataType, _FIXED_WIDTH):
             row_bytes += F.zeroifnull(F.octet_length(F.col(column.name).cast("string")))
-    return (rows.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= broadcast_limit(rows.sparkSession)
+    size = rows.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return size <= broadcast_limit(rows.sparkSession, per_batch)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -61,16 +70,18 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*keys, salt], "left").drop(salt)
 
 
-def matching(rows: DataFrame, keys: DataFrame, is_small: bool | None = None) -> DataFrame:
+def matching(
+    rows: DataFrame, keys: DataFrame, is_small: bool | None = None, key_count: int | None = None
+) -> DataFrame:
     """The wide ``rows`` that have one of the narrow ``keys``. The others are not shuffled.
 
     Keys too many to broadcast are stood in for by a Bloom filter, and only the rows that pass it
-    are moved. It loses its effect beyond some tens of millions of keys. For ``is_small``, see
-    :func:`lookup`.
+    are moved. It loses its effect beyond some tens of millions of keys. Given the ``key_count``,
+    it is no larger than so many keys need. For ``is_small``, see :func:`lookup`.
     """
     if fits_broadcast(keys) if is_small is None else is_small:
         return _filtered(rows, F.broadcast(keys), "semi")
-    return _filtered(_sifted(rows, keys)[0], keys, "semi")
+    return _filtered(_sifted(rows, keys, key_count)[0], keys.hint("merge"), "semi")
 
 
 def not_matching(rows: DataFrame, keys: DataFrame, is_small: bool | None = None) -> DataFrame:
@@ -123,14 +134,17 @@ def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return rows.join(keys.withColumnsRenamed(names), equalities, how)
 
 
-def _sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sifted(
+    rows: DataFrame, keys: DataFrame, key_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that a Bloom filter of ``keys`` lets through, and those that it rules out."""
+    size = FILTER_WORDS if key_count is None else min(key_count // _KEYS_PER_WORD + 1, FILTER_WORDS)
     digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
     first, second, third = (
         F.call_function("shiftleft", one, F.shiftright(digest, by).bitwiseAND(63).cast("int"))
         for by in (40, 46, 52)
     )
-    place, bits = F.pmod(digest, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    place, bits = F.pmod(digest, size), first.bitwiseOR(second).bitwiseOR(third)
     number, word = unused_name("word_number", rows), unused_name("word", rows)
     words = keys.groupBy(place.alias(number)).agg(F.bit_or(bits).alias(word))
     probed = rows.join(F.broadcast(words), place == F.col(number), "left")

@@ -20,7 +20,8 @@ class Wanted:
         extremes = (F.array(F.min(name), F.max(name)) for name in keys.columns)
         [(self.count, size, *self._extremes)] = keys.agg(F.count("*"), size, *extremes).collect()
         size += _VALUE_OVERHEAD * len(keys.columns) * self.count
-        self._is_small, self._listed = size <= broadcast_limit(keys.sparkSession), None
+        self._is_small = size <= broadcast_limit(keys.sparkSession, per_batch=True)
+        self._listed = None
         if self.count <= LISTED_KEYS and size <= _LISTED_BYTES:
             self._listed = keys.collect() if self.count else []
 
@@ -37,10 +38,13 @@ class Wanted:
         return stored
 
     def among(self, stored: DataFrame) -> DataFrame:
-        """Exactly the rows that have a key. No other row is shuffled."""
+        """Exactly the rows that have a key. Hardly any other row is shuffled.
+
+        Many keys stay on the executors, and only a Bloom filter of them passes through the driver.
+        """
         if self._listed is not None and len(self._keys.columns) == 1:
             return self.near(stored)
-        return matching(self.near(stored), self._keys, self._is_small)
+        return matching(self.near(stored), self._keys, self._is_small, self.count)
 
 
 def find(stored: DataFrame, table: Table, keys: DataFrame) -> DataFrame:

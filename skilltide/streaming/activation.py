@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skilltide.functions.keys import key_digest
 from skilltide.operators import access
-from skilltide.operators.joins import lookup, not_matching
+from skilltide.operators.joins import fits_broadcast, lookup
+from skilltide.sources.lookups import Wanted
 from skilltide.sources.schemas import API_KEYS, BIGINT, INT, STRING, TIMESTAMP, Table, columns
 from skilltide.sources.store import Store
 from skilltide.streaming.keys import Keys, current
@@ -69,7 +70,7 @@ def start_key_activation(
 
 
 def _follow(store: Store, arrivals: DataFrame) -> None:
-    """Every table is searched for the batch's own ids and digests. None is shuffled."""
+    """Every table is searched for the batch's own ids and digests. None is shuffled whole."""
     is_request = F.col("request_id").isNotNull()
     with store.update() as update:
         requests = admit(store, update, FOLLOWED_REQUESTS, arrivals.where(is_request))
@@ -78,8 +79,8 @@ def _follow(store: Store, arrivals: DataFrame) -> None:
         digests = materialize(requests.select("key_hash").union(offered.drop("id")).distinct())
         old = store.find(OLD_KEYS, digests).union(store.find(OLD_KEYS, offered.select("id")))
         old, known = materialize(old.distinct()), materialize(store.find(KEY_ACTIVATION, digests))
-        calls = WAITING_CALLS.conform(requests.where(F.isnotnull("key_hash")))
-        calls = materialize(not_matching(calls, old.select("key_hash")))
+        not_old = materialize(digests.join(old.hint("merge"), "key_hash", "left_anti"))
+        calls = materialize(Wanted(not_old).among(WAITING_CALLS.conform(requests)))
 
         owners, counted = known, calls
         if not offered.isEmpty():
@@ -105,7 +106,9 @@ def _newcomers(sign_ups: DataFrame, old_keys: DataFrame, known: DataFrame) -> Da
 
 def _with_calls(owners: DataFrame, calls: DataFrame) -> DataFrame:
     """Add distinct calls to their keys' figures, which are null for a key that has none yet."""
-    owned = lookup(calls, owners.select(*_OWNER), "key_hash").where(F.col("id").isNotNull())
+    keys = owners.select(*_OWNER)
+    is_small = fits_broadcast(keys, per_batch=True)
+    owned = lookup(calls, keys, "key_hash", is_small=is_small).where(F.col("id").isNotNull())
     counted = owned.where(F.col("created_at").isNull() | (F.col("ts") >= F.col("created_at")))
     figures = counted.select(
         *_OWNER,

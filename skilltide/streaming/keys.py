@@ -19,6 +19,6 @@ def current(keys: Keys, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
 
 
 def presented(keys: Keys, hashed: DataFrame) -> DataFrame:
-    """The current keys whose digests a batch presents, found without shuffling the others."""
+    """The current keys whose digests a batch presents, with hardly any others shuffled."""
     digests = Wanted(materialize(hashed.select("key_hash").distinct()))
     return current(keys, lambda stored: digests.among(stored.select("key_hash", "id", "is_active")))

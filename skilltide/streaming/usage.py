@@ -89,15 +89,19 @@ def start_hourly_traffic(
         "failed": authorized & ~is_success,
     }
 
+    def summed(counts: DataFrame) -> DataFrame:
+        hours = counts.groupBy(*HOURLY_TRAFFIC.key)
+        return hours.agg(*(F.sum(name).alias(name) for name in outcomes))
+
     def add(update: Update, judged: DataFrame) -> None:
-        added = judged.select(
+        counts = judged.select(
             F.window("ts", "1 hour")["start"].alias("hour_start"),
             "endpoint",
             *(applies.cast("bigint").alias(name) for name, applies in outcomes.items()),
         )
+        added = materialize(summed(counts))
         touched = store.partitions_of(HOURLY_TRAFFIC, added)
-        hours = store.read(HOURLY_TRAFFIC, touched).union(added).groupBy(*HOURLY_TRAFFIC.key)
-        totals = hours.agg(*(F.sum(name).alias(name) for name in outcomes))
+        totals = summed(store.read(HOURLY_TRAFFIC, touched).union(added))
         update.replace(HOURLY_TRAFFIC, totals, touched)
 
     return _start(requests, keys, store, options, MONITORED_REQUESTS, add)
@@ -125,6 +129,6 @@ def _start(
     def handle(batch: DataFrame) -> None:
         with store.update() as update:
             fresh = admit(store, update, handled, batch)
-            record(update, access.resolve(fresh, presented(keys, fresh)))
+            record(update, access.resolve(fresh, presented(keys, fresh), per_batch=True))
 
     return options.start(requests, handle)

@@ -21,7 +21,7 @@ def meter(store: Store, requests: DataFrame) -> None:
     with store.update() as update:
         fresh = admit(store, update, METERED_REQUESTS, requests)
         presented = store.find(API_KEYS, materialize(fresh.select("key_hash").distinct()))
-        calls = materialize(access.as_calls(access.resolve(fresh, presented)))
+        calls = materialize(access.as_calls(access.resolve(fresh, presented, per_batch=True)))
         if used := store.partitions_of(API_KEYS, calls.withColumnRenamed("key_id", "id")):
             keys = access.add_usage(store.read(API_KEYS, used), calls)
             update.replace(API_KEYS, keys, used, regroup=True)

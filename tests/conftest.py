@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from skilltide.operators.joins import BROADCAST_SETTING
 from skilltide.session import build_session, overriding
@@ -45,6 +46,17 @@ def nothing_is_broadcast(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def broadcast_sizes(spark, monkeypatch) -> Iterator[list[int]]:
+    """The bytes of each table that the library broadcasts. Spark broadcasts none of its own."""
+    broadcast, sizes = F.broadcast, []
+    monkeypatch.setattr(
+        F, "broadcast", lambda rows: sizes.append(rows.toArrow().nbytes) or broadcast(rows)
+    )
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield sizes
+
+
 @pytest.fixture
 def check_each(subtests) -> Callable[[Callable[[str], None], Iterable[str]], None]:
     """Check many queries side by side, as subtests. One small query keeps hardly a core busy."""

@@ -31,6 +31,7 @@ from skilltide.streaming.activation import WAITING_CALLS
 from skilltide.workflows import daily_cycle, keys, retention, trickle
 from skilltide.workflows.compaction import compact
 from skilltide.workflows.ledgers import admit, ledger
+from skilltide.workflows.metering import meter
 from skilltide.workspace import materialize
 from tests.support import (
     api_key,
@@ -159,6 +160,25 @@ def test_a_search_for_two_keys_skips_most_of_their_column(spark, store_with, tab
     assert found.count() == len(range(0, size, 100_000)) * 2
 
 
+def test_a_search_for_many_digests_broadcasts_a_few_bytes_for_each(
+    spark, store_with, broadcast_sizes
+):
+    digest = F.sha2(F.col("id").cast("string"), 256)
+    store = filled(store_with(), WAITING_CALLS, 100_000, key_hash=digest, status_code=F.col("id"))
+    found = store.find(WAITING_CALLS, spark.range(90_000, 110_000).select(digest.alias("key_hash")))
+    assert tuples(found, "status_code") == [(n,) for n in range(90_000, 100_000)]
+    assert sum(broadcast_sizes) < 5 * 20_000
+    assert shuffled_rows(found, "status_code") < 10_000 + 0.02 * 90_000
+
+
+def test_a_large_batch_is_metered_without_broadcasting_its_keys(spark, store_with, broadcast_sizes):
+    # All keys are made up.
+    store = store_with({API_KEYS: [api_key(n) for n in range(15_000)]})
+    meter(store, frame(spark, REQUESTS, [request(n, f"key-{n // 2}") for n in range(40_000)]))
+    assert tuples(store.read(API_KEYS), "id", "request_count") == [(n, 2) for n in range(15_000)]
+    assert sum(broadcast_sizes) < 5 * 20_000
+
+
 def test_a_purge_runs_no_more_jobs_for_many_expired_days_than_for_one(spark, store_with):
     jobs = [job(n, scraped_at=DAY - timedelta(days=n)) for n in range(30)]
     context, started = spark.sparkContext, []

@@ -8,6 +8,7 @@ import pytest
 
 from skilltide.functions.vocabulary import Vocabulary
 from skilltide.operators.tagging import Tagger
+from skilltide.plans.catalog import QUERIES
 from skilltide.sources.readers import read_table, stream_input, table_path
 from skilltide.sources.schemas import (
     API_KEYS,
@@ -40,6 +41,7 @@ from tests.support import (
     stated,
     stored_text,
     tuples,
+    write_tables,
 )
 
 
@@ -245,3 +247,26 @@ def test_live_reports_follow_key_changes_and_never_judge_a_request_again(
     reports.run_reports(*inputs, keys, store, StreamOptions(str(tmp_path / "lost checkpoint")))
     assert tuples(reports.report_values(store)) == expected
     assert "key-" not in stored_text(store.root)
+
+
+def test_live_reports_keep_the_digests_of_large_batches_off_the_driver(
+    spark, tmp_path, broadcast_sizes
+):
+    # All keys and emails are made up. Keys are stored, newly registered or unknown; one is hot.
+    size, ages = 14_000, [at("2020-01-01"), None, *[at("2024-01-01")] * 8]
+    presented = [*(f"key-{n}" for n in range(2 * size + 100)), *["key-1", None] * 2000]
+    requests = [
+        request(2 * n + is_late, key, day)
+        for n, key in enumerate(presented)
+        for is_late, day in enumerate(("2024-01-23", "2024-01-25"))
+    ]
+    tables = {
+        API_KEYS: [api_key(n, created_at=ages[n % 10]) for n in range(size)],
+        REGISTRATIONS: [(n, f"key-{n}", "new@example.com") for n in range(size - 5, 2 * size)],
+        REQUESTS: requests + requests[:100],
+    }
+    folder = write_tables(tmp_path, tables)
+    result = QUERIES["stream_key_changes"](spark, folder)
+    assert_same_rows(result, stated("stream_key_changes", folder))
+    # All streams and batches together send less than each digest once.
+    assert sum(broadcast_sizes) < 64 * 2 * size
