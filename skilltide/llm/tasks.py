@@ -16,12 +16,16 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 import skilltide
 from skilltide.sources.files import Location
-from skilltide.workspace import new_folder
+from skilltide.workspace import new_folder, shared_folder
 
 Batches = Iterable[pa.RecordBatch]
 
 # Text is worked on in chunks of this size, which bounds the memory of a Python worker.
 CHUNK_BYTES = 2 * 1024 * 1024
+# Rows reach Python in batches of this size, so no operator gets a larger chunk.
+BATCH_BYTES = 2 * CHUNK_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+VECTORED_READS_SETTING = "parquet.hadoop.vectored.io.enabled"
 
 _supplied_contexts = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -29,7 +33,7 @@ _supplying = threading.Lock()
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass each partition through ``work`` as a stream of Arrow batches."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -37,7 +41,7 @@ def batch_function(
     spark: SparkSession, work: Callable[..., pa.Array], result: pa.DataType
 ) -> Callable[..., Column]:
     """``work`` on Arrow arrays as a function of columns. The rest of a row stays in the JVM."""
-    _supply_library(spark)
+    _prepare(spark)
     return F.arrow_udf(work, from_arrow_type(result))
 
 
@@ -45,7 +49,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Pass each group through ``work`` as one Arrow table. The caller bounds the groups' size."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 
@@ -83,8 +87,8 @@ def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Iterator[p
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = run_starts(ends // size)
+        # As in Spark's batches, the row that crosses the limit stays with those before it.
+        starts = run_starts(offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size)
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)
             # Arrow's allocator would otherwise keep the largest amount that it ever needed.
@@ -115,6 +119,26 @@ def as_lists(rows: list[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of([len(row) for row in rows]), values)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks, and bound what they hold outside the heap.
+
+    Spark reads these settings when a result is computed, which may be long after an operator has
+    returned, so they stay on the session.
+    """
+    # Spark's own limit is 64 MB, and Arrow's vectors, the send buffer and the worker each copy it.
+    _set_default(spark, BATCH_SETTING, str(BATCH_BYTES))
+    if Location(spark, shared_folder(spark)).qualified_uri.startswith("file:"):
+        # On a mounted disk, each thread of a pool would keep a buffer for a whole column chunk.
+        _set_default(spark, VECTORED_READS_SETTING, "false")
+    _supply_library(spark)
+
+
+def _set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Apply a setting, unless the user has chosen it for Spark or for Hadoop."""
+    if all(spark.conf.get(key, None) is None for key in (name, f"spark.hadoop.{name}")):
+        spark.conf.set(name, value)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed on them."""
     context = spark.sparkContext
