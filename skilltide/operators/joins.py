stream_key_changes: shuffle only repeated requests to drop copies

Symptom: stream_key_changes wrote and read 557 MB of shuffle for 0.02 GB of input.
Evidence: each of the four streams ran distinct() over whole requests, 64-character digest included, which was 222 MB of it. That also scattered each key's requests over all tasks, so the later shuffles by key combined and compressed badly.
Fix: count the request ids alone, and compare only the rows that pass a size-capped Bloom filter of the repeated ids. All other requests stay where they were read.
Effect: at 1 GB of input CPU 1163 -> 1206 s, shuffle 7.10 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 3.50 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4273 -> 3975 s, shuffle 46.45 -> 23.02 GB, spill 0.00 -> 0.00 GB, read 11.94 -> 21.81 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1420 -> 1213 s, shuffle 6.57 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 3.44 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -107,6 +107,20 @@ def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
     return not_matching(rows, repeated, is_small).unionByName(least.select("least.*"))
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """``rows.distinct()`` for wide rows, most of which are the only one with their ``key``.
+
+    Only the keys are counted, and only the rows that pass a Bloom filter of the repeated ones are
+    shuffled and compared. Null is a key like any other. Rows that share a key but differ all stay.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias(f"{key}_rows"))
+    repeated = materialize(counts.where(F.col(f"{key}_rows") > 1).select(key))
+    if not (key_count := repeated.count()):
+        return rows
+    suspects, others = _sifted(rows, repeated, key_count)
+    return others.unionByName(suspects.distinct())
+
+
 def unused_name(name: str, *frames: DataFrame) -> str:
     """A name like ``name`` for a working column, which none of the frames has."""
     taken = {column.lower() for frame in frames for column in frame.columns}

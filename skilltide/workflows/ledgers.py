@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skilltide.functions.dates import utc_date
 from skilltide.operators import access
-from skilltide.operators.joins import matching
+from skilltide.operators.joins import distinct_rows, matching
 from skilltide.sources.schemas import BIGINT, DATE, Table, columns
 from skilltide.sources.store import Store, Update
 from skilltide.workspace import materialize
@@ -31,7 +31,7 @@ def admit(store: Store, update: Update, handled: Table, requests: DataFrame) ->
     ``update`` enters them, refused ones too. So whatever else it makes of a request stands: neither
     a copy nor a replay is judged again, even if the keys have changed since.
     """
-    distinct = access.with_key_hash(requests).select(*_NEEDED).distinct()
+    distinct = distinct_rows(access.with_key_hash(requests).select(*_NEEDED), "request_id")
     fresh = materialize(_marked(distinct, "request_id", "ts"))
     if store.partitions(handled):
         fresh = _unseen(store, handled, fresh)

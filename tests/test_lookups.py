@@ -28,7 +28,7 @@ from skilltide.sources.schemas import (
     USAGE_LOGS,
 )
 from skilltide.streaming.activation import WAITING_CALLS
-from skilltide.workflows import daily_cycle, keys, retention, trickle
+from skilltide.workflows import daily_cycle, keys, ledgers, retention, trickle
 from skilltide.workflows.compaction import compact
 from skilltide.workflows.ledgers import admit, ledger
 from skilltide.workflows.metering import meter
@@ -211,6 +211,37 @@ def test_a_ledger_takes_less_than_a_bit_for_a_request_and_knows_any_late_copy(sp
             assert tuples(fresh, "request_id") == expected
 
 
+def test_only_requests_whose_id_repeats_are_shuffled_whole(spark, store_with, monkeypatch):
+    # All keys are made up. A hundred requests come twice, and one makes a fifth of the rows.
+    sent = [request(n, f"key-{n}") for n in (*range(10_000), *range(100), *[7] * 2500)]
+    store, moved = store_with(), []
+
+    def measured(rows):
+        moved.append(shuffled_rows(rows, "key_hash"))
+        return materialize(rows)
+
+    monkeypatch.setattr(ledgers, "materialize", measured)
+    with store.update() as update:
+        fresh = admit(store, update, ledger("handled"), frame(spark, REQUESTS, sent))
+        assert tuples(fresh, "request_id") == [(n,) for n in range(10_000)]
+    assert 100 <= sum(moved) < 1000
+
+
+@pytest.mark.parametrize("deliveries", [0, 1, 2])
+def test_requests_without_an_id_or_with_a_shared_one_go_only_if_equal(
+    spark, store_with, deliveries
+):
+    # All keys are made up.
+    different = [request(n, key) for n in (None, 1) for key in (None, "", "key-1")]
+    different += [request(2, "key-1", status_code=code) for code in (None, 200)]
+    sent = [*different, request(1, " key-1 "), request(3, "key-1")] * deliveries
+    store = store_with()
+    with store.update() as update:
+        fresh = admit(store, update, ledger("handled"), frame(spark, REQUESTS, sent))
+        ids = [request_id for (request_id,) in tuples(fresh, "request_id")]
+    assert ids == ([None, None, None, 1, 1, 1, 2, 2, 3] if deliveries else [])
+
+
 def test_a_snapshot_is_never_taken_from_half_a_table(store_with, monkeypatch):
     store, reads = store_with({API_KEYS: [api_key(1), api_key(2)]}), []
 
