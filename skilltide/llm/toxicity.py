toxicity_scores: match terms against fixed-size tables before shuffling

Symptom: toxicity_scores wrote and read 402 MB of shuffle for 0.51 GB of documents.
Evidence: nearly all of it was term rows. 239 MB went into joining 9.9 million sightings of terms with their document frequencies and summing them by text, and 64 MB into counting every term of the labelled texts, although only indexed terms can be emphasised.
Fix: settle term rows where they are made. The frequencies of at most 262,144 commonest terms are broadcast, so only sightings of rarer terms are shuffled, and terms of a single text need no entry in that join. Labelled texts are counted by place in the index's vocabulary, with all other terms as one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 766 -> 820 s, shuffle 0.42 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 4.11 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 185 -> 113 MB; at 6 GB of input CPU 6897 -> 6429 s, shuffle 5.24 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 51.37 -> 52.41 GB, longest task 61 -> 59 s, peak JVM execution memory of a task 545 -> 411 MB; with hot keys, at 0.6 GB of input CPU 724 -> 682 s, shuffle 0.17 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.25 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 117 -> 107 MB.

@@ -8,8 +8,8 @@ weight, and a logistic curve fitted to the examples' own votes turns the result
 A cosine says little of whether such a term is a stray one or a text is full of them, so the curve
 also sees the vote scaled by how dense they are.
 
-Only the examples' terms are broadcast. Other terms cannot change who is nearest, but only how long
-a vector is, and that part of its length is worked out by a join.
+Only the examples' terms are indexed. Other terms cannot change who is nearest, but only how long
+a vector is. That part of its length is worked out by joins, which shuffle only the rarer terms.
 """
 
 import math
@@ -44,6 +44,8 @@ _SIGNIFICANCE = 2
 _PRIOR_WEIGHT = 1
 _SCORES_AT_ONCE = 1 << 20
 _NEWTON_STEPS = 50
+# The frequencies of at most this many other terms are broadcast, however large the corpus is.
+_COMMON_TERMS = 1 << 18
 
 _EVIDENCE = ("doc_id", "similarity", "toxic")
 _NEIGHBOURS = (
@@ -102,7 +104,7 @@ def _scores(
     labelled = texts.join(F.broadcast(examples), ["doc_id", "digest"])
     indexed = _indexed(texts, examples, max_bytes)
     with scratch_tables(docs.sparkSession) as written:
-        voters, rest = _weighed(texts, indexed, _telling_terms(labelled, examples.count()), written)
+        voters, rest = _weighed(texts, indexed, labelled, examples.count(), written)
     left_out = _nearest(labelled, voters, rest, neighbours, leave_out=True)
     votes = left_out.select("digest", "density", _toxic_share().alias("share"))
     votes = votes.dropDuplicates(["digest"]).join(examples, "digest")
@@ -238,27 +240,29 @@ def _indexed(texts: DataFrame, examples: DataFrame, max_bytes: int) -> DataFrame
     return map_batches(chosen.select("doc_id", "toxic", "text").distinct(), counted, schema)
 
 
-def _telling_terms(labelled: DataFrame, examples: int) -> DataFrame:
-    """The terms that are much more frequent in toxic examples, beyond what chance explains.
+def _telling_terms(labelled: DataFrame, examples: int, vocabulary: Broadcast) -> np.ndarray:
+    """Whether each term of ``vocabulary`` is much more frequent in toxic examples, beyond chance.
 
     This is Dunning's log-likelihood test on occurrences. Counting documents instead would favour
     whatever long texts happen to contain, and overlook a term that a few texts are full of.
-    Repeated rows share one example's weight, so no text is shuffled to remove them.
+    Repeated rows share one example's weight, so no text is shuffled to remove them. Other terms
+    matter only to the totals, and are counted as one.
     """
 
     def frequencies(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             found = _Terms(chunk["text"])
+            numbers, places = np.unique_inverse(found.numbers_in(vocabulary.value))
             is_toxic = np.asarray(chunk["toxic"])[found.rows]
             weights = found.counts / chunk["repeats"].to_numpy()[found.rows]
             toxic, clean = (
-                np.bincount(found.terms, weights * is_counted).astype(float)
+                np.bincount(places, weights * is_counted).astype(float)
                 for is_counted in (is_toxic, ~is_toxic)
             )
-            yield pa.record_batch([found.spellings, toxic, clean], ["term", "toxic", "clean"])
+            yield pa.record_batch([numbers, toxic, clean], ["term", "toxic", "clean"])
 
     labelled = labelled.select("text", "toxic", "repeats")
-    terms = map_batches(labelled, frequencies, "term string, toxic double, clean double")
+    terms = map_batches(labelled, frequencies, "term int, toxic double, clean double")
     terms = terms.rollup("term").agg(*(F.round(F.sum(n)).alias(n) for n in ("toxic", "clean")))
     terms = materialize(terms.where(F.col("toxic") > 0))
     totals = terms.where(F.isnull("term")).drop("term").collect()
@@ -273,31 +277,50 @@ def _telling_terms(labelled: DataFrame, examples: int) -> DataFrame:
     g = 2 * (log_likelihood(*having) + log_likelihood(*lacking) - log_likelihood(*overall))
     has_lift = F.col("toxic") * clean >= _LEAST_LIFT * toxic * F.col("clean")
     is_significant = g > _SIGNIFICANCE * math.log(max(examples, 2))
-    return terms.where(has_lift & is_significant).select("term", F.lit(True).alias("is_telling"))
+    telling = terms.where(has_lift & is_significant).select("term").toArrow()
+    return np.isin(np.arange(len(vocabulary.value)), telling["term"])
 
 
 def _weighed(
-    texts: DataFrame, indexed: DataFrame, telling: DataFrame, written: Callable
+    texts: DataFrame, indexed: DataFrame, labelled: DataFrame, examples: int, written: Callable
 ) -> tuple[Broadcast, DataFrame]:
     """The :class:`_Voters`, and ``(digest, rest)``: the sum of squares of a text's other terms."""
     context, indexed = texts.sparkSession.sparkContext, written(indexed)
-    vocabulary = indexed.select("term").distinct().join(telling, "term", "left").fillna(False)
-    vocabulary = vocabulary.toArrow().sort_by("term")
-    sightings = written(_sightings(texts, context.broadcast(vocabulary["term"].combine_chunks())))
-    counted = sightings.groupBy("is_known", "term").agg(F.sum("rows").alias("rows"))
+    vocabulary = indexed.select("term").distinct().toArrow().sort_by("term")
+    spellings = context.broadcast(vocabulary["term"].combine_chunks())
+    is_telling = _telling_terms(labelled, examples, spellings)
+    vocabulary = vocabulary.append_column("is_telling", pa.array(is_telling))
+    sightings = written(_sightings(texts, spellings))
+    frequencies = written(sightings.groupBy("is_known", "term").agg(F.sum("rows").alias("rows")))
     idf = 1 + F.log((1 + texts.count()) / (1 + F.col("rows")))
-    rarities = written(counted.select("is_known", "term", idf.alias("idf")))
 
-    known = np.asarray(rarities.where("is_known").toArrow().sort_by("term")["idf"])
-    factors = known * np.where(vocabulary["is_telling"], EMPHASIS, 1)
+    known = frequencies.where("is_known").select("term", idf.alias("idf")).toArrow().sort_by("term")
+    factors = np.asarray(known["idf"]) * np.where(is_telling, EMPHASIS, 1)
     voters = context.broadcast(_Voters(indexed.toArrow(), vocabulary, factors))
 
-    others = (rows.where("not is_known").drop("is_known") for rows in (sightings, rarities))
-    squares = F.sum(((1 + F.log("count")) * F.col("idf")) ** 2)
-    texts = lookup(*others, "term", is_small=False).groupBy("digest")
+    others = (rows.where("not is_known").drop("is_known") for rows in (sightings, frequencies))
+    squares = F.sum(((1 + F.log("count")) * idf) ** 2)
+    texts = _with_frequencies(*others).groupBy("digest")
     return voters, materialize(texts.agg((squares / F.count_if("is_first")).alias("rest")))
 
 
+def _with_frequencies(sightings: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each sighting with the number of ``rows`` of the whole corpus that have its term.
+
+    The commonest terms make most sightings, which get their number where they are. Only those of
+    rarer terms are shuffled, and a term that one row has needs no entry to be joined with.
+    """
+    as_common = F.sum("count").over(Window.orderBy(F.desc("rows")))
+    levels = frequencies.groupBy("rows").count().withColumn("as_common", as_common)
+    most_of_rare = levels.where(F.col("as_common") > _COMMON_TERMS).agg(F.max("rows")).first()[0]
+    is_common = F.col("rows") > (most_of_rare or 0)
+
+    tried = sightings.drop("rows").join(F.broadcast(frequencies.where(is_common)), "term", "left")
+    rare = frequencies.where(~is_common & (F.col("rows") > 1))
+    joined = lookup(tried.where(F.isnull("rows")).drop("rows"), rare, "term", is_small=False)
+    return tried.where(F.isnotnull("rows")).unionByName(joined.fillna({"rows": 1}))
+
+
 def _sightings(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """How many ``rows`` have each known term, and each text's other terms, as hashes.
 

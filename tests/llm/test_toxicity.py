@@ -7,11 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skilltide.llm import block_max, queries
+from skilltide.llm import block_max, queries, toxicity
 from skilltide.llm.block_max import BlockMaxIndex, Vectors
 from skilltide.llm.toxicity import EMPHASIS, drop_toxic, score_toxicity
 from tests.llm.corpus import prose, sample_rows, table, with_clashing
-from tests.support import records, sample_tables, tuples
+from tests.support import records, sample_tables, shuffled_rows, tuples
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["grok", "zib", "fump"]
@@ -97,6 +97,34 @@ def test_a_smaller_index_has_fewer_voters_and_still_scores_every_row(spark):
     assert {row["doc_id"]: row["score"] > 0.5 for row in rows} == {n: n % 5 == 0 for n, _ in docs}
 
 
+def test_only_sightings_of_rare_terms_are_shuffled_and_the_broadcast_is_bounded(
+    spark, monkeypatch, broadcast_sizes
+):
+    monkeypatch.setattr(toxicity, "_COMMON_TERMS", 4)
+    having = [500, 40, 30, *[2] * 20, *[1] * 60]
+    seen = [(term, 1, digest) for term, rows in enumerate(having) for digest in range(rows)]
+    found = toxicity._with_frequencies(
+        table(spark, seen, "term long, rows long, digest long"),
+        table(spark, list(enumerate(having)), "term long, rows long"),
+    )
+    assert shuffled_rows(found, "digest") == sum(having[3:])
+    assert max(broadcast_sizes) <= 4 * 16
+    assert tuples(found, "term", "digest", "rows") == [(t, n, having[t]) for t, _, n in seen]
+
+
+def test_odd_rows_score_alike_however_many_frequencies_are_broadcast(spark, monkeypatch):
+    (docs, labels), rng = labelled_corpus(), random.Random(3)
+    docs += [(300 + n, " ".join(["zib footer", *prose(rng, 20, 900)])) for n in range(50)]
+    docs += [(None, "zib unseen"), (-1, None), (-2, ""), *[(-3, "grok twice twice")] * 2]
+    rows, labels, results = table(spark, docs), table(spark, labels, LABELS), []
+    for limit in (0, 20, 10_000):
+        monkeypatch.setattr(toxicity, "_COMMON_TERMS", limit)
+        scored = tuples(score_toxicity(rows, labels), "doc_id", "score", "neighbours.similarity")
+        assert len(scored) == len(docs)
+        results.append([value for _, score, cosines in scored for value in (score, *cosines)])
+    assert results[1:] == [pytest.approx(results[0])] * 2
+
+
 def test_odd_rows_and_labels(spark):
     docs, labels = labelled_corpus()
     clean = [(None, "fine"), (-1, None), (-2, ""), (-3, "fine"), (-3, "fine")]
