@@ -8,17 +8,22 @@ ever stands on its own.
 Prefixes grow by a word in each pass over the texts, from the empty one, whose stripe counts single
 words. A Bloom filter of the last pass's frequent phrases keeps most rare ones out of the shuffle.
 The stripe of a common prefix is split by next word, so that no task gets more than its share.
+
+The larger a corpus, the more of its prefixes are frequent, and the more stripes each text sends.
+So once single words have been counted, the commonest travel as short codes.
 """
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skilltide.llm.abbreviations import MAX_CODES, NO_ABBREVIATIONS, Abbreviations
 from skilltide.llm.stripes import (
     OTHER,
     Prefixes,
@@ -128,24 +133,40 @@ def _all_stripes(
     """The entries ``(lang, prefix, word, count)`` of the stripes of all frequent prefixes."""
     shares = min(max(estimated_bytes(texts) // _BYTES_PER_SHARE, _LEAST_SHARES), 1 << 30)
     known, passes = Prefixes(0, np.array([-1]), np.array([shares]), shares), []
+    context = texts.sparkSession.sparkContext
+    abbreviations = context.broadcast(NO_ABBREVIATIONS)
     for length in range(max_words):
+        if length == 1:
+            abbreviations = context.broadcast(_abbreviations(_extensions(passes[0])))
         if passes:
             known = _as_prefixes(_extensions(passes[-1]), length, filter_words, shares)
-        passes.append(written(_merged_stripes(texts, known, min_count)))
+        passes.append(written(_merged_stripes(texts, known, abbreviations, min_count)))
     return reduce(DataFrame.union, passes)
 
 
-def _merged_stripes(texts: DataFrame, known: Prefixes, min_count: int) -> DataFrame:
+def _merged_stripes(
+    texts: DataFrame, known: Prefixes, abbreviations: Broadcast, min_count: int
+) -> DataFrame:
     prefixes = texts.sparkSession.sparkContext.broadcast(known)
 
     def striped(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _COMBINED_BYTES):
-            yield local_stripes(chunk["lang"], chunk["text"], prefixes.value)
+            yield local_stripes(chunk["lang"], chunk["text"], prefixes.value, abbreviations.value)
+
+    def merged(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for entries in merge_stripes(batches, min_count):
+            words = map(abbreviations.value.spelled_out, (entries["prefix"], entries["word"]))
+            yield pa.record_batch([entries["lang"], *words, entries["count"]], entries.schema.names)
 
     bundles = map_batches(texts, striped, "lang string, share long, stripes string")
     arrived = bundles.repartition("share").sortWithinPartitions("share")
-    merge = partial(merge_stripes, min_count=min_count)
-    return map_batches(arrived, merge, "lang string, prefix string, word string, count long")
+    return map_batches(arrived, merged, "lang string, prefix string, word string, count long")
+
+
+def _abbreviations(words: DataFrame) -> Abbreviations:
+    """One row at most for each code reaches the driver."""
+    commonest = words.orderBy(F.desc("count"), "phrase").limit(MAX_CODES).select("phrase")
+    return Abbreviations(commonest.toArrow()["phrase"].combine_chunks())
 
 
 def _extensions(entries: DataFrame) -> DataFrame:

@@ -13,14 +13,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from skilltide.llm.abbreviations import NO_ABBREVIATIONS, Abbreviations
 from skilltide.llm.shingles import hash_runs
-from skilltide.llm.tasks import Batches, chunks, offsets_of, run_starts
+from skilltide.llm.tasks import CHUNK_BYTES, Batches, chunks, offsets_of, run_starts
 
 PIECE_BREAKS = b".,;:!?\n\v\f\r"
 # Stands in a stripe for the end of a piece and for all rare next words, so that totals stay exact.
 OTHER = ""
 
 _ENTRY_KEY = ["share", "lang", "prefix", "word"]
+# Abbreviated stripes have about twice the entries to a byte, and entries are what takes memory.
+_MERGED_BYTES = CHUNK_BYTES // 2
 # Lower-cases A to Z, and leaves only spaces between words and line feeds between pieces.
 _NORMAL_BYTES = bytes.maketrans(b"\t" + PIECE_BREAKS, b" " + b"\n" * len(PIECE_BREAKS)).lower()
 
@@ -67,6 +70,14 @@ class Tokens:
         hashes = self.spelling_hashes[self.codes] + _hashes(self.langs)[self.lang_codes]
         return hash_runs(np.append(hashes, np.zeros(length, np.uint64)), length)[: len(hashes)]
 
+    def abbreviate(self, starts: np.ndarray, length: int, abbreviations: Abbreviations) -> None:
+        """Shorten the spellings of the ``length`` words from each of ``starts`` on."""
+        is_used = np.zeros(len(self.spellings), bool)
+        for place in range(length):
+            is_used[self.codes[starts + place]] = True
+        short = abbreviations.shortened(self.spellings.filter(is_used))
+        self.spellings = pc.replace_with_mask(self.spellings, is_used, short)
+
     def phrases(self, starts: np.ndarray, length: int) -> pa.StringArray:
         """The text of the ``length`` words from each of ``starts`` on."""
         words = [self.spellings.take(self.codes[starts + place]) for place in range(length)]
@@ -79,17 +90,24 @@ def filter_entries(hashes: np.ndarray, filter_words: int) -> tuple[np.ndarray, n
     return hashes % filter_words, first | second | third
 
 
-def local_stripes(langs: pa.StringArray, texts: pa.StringArray, known: Prefixes) -> pa.RecordBatch:
+def local_stripes(
+    langs: pa.StringArray,
+    texts: pa.StringArray,
+    known: Prefixes,
+    abbreviations: Abbreviations = NO_ABBREVIATIONS,
+) -> pa.RecordBatch:
     """``(lang, share, stripes)`` for the prefixes in ``texts`` that may be frequent.
 
     A phrase is only frequent if it still is without its first word. Other next words are counted
-    as :data:`OTHER`. Hashes only filter and route; words are told apart by their spelling.
+    as :data:`OTHER`. Hashes only filter and route; words are told apart by their spelling or code.
     """
     tokens = Tokens(langs, texts)
     hashes = tokens.phrase_hashes(known.length)
     places, bits = filter_entries(hashes, len(known.bits))
     passes = (known.bits[places] & bits == bits) & (tokens.words_left >= known.length)
     starts = np.flatnonzero(passes)
+    # A next word that is spelled also ends the following prefix, so this covers it too.
+    tokens.abbreviate(starts, known.length, abbreviations)
     extends = ((tokens.words_left > known.length) & np.roll(passes, -1))[starts]
     other = len(tokens.spellings) - 1
     nexts = np.where(extends, np.roll(tokens.codes, -known.length)[starts], other)
@@ -126,7 +144,7 @@ def merge_stripes(bundles: Batches, min_count: int) -> Iterator[pa.RecordBatch]:
         return _summed(folded).drop_columns("share").to_batches()
 
     unfinished = []
-    for chunk in chunks(bundles, "stripes"):
+    for chunk in chunks(bundles, "stripes", _MERGED_BYTES):
         entries = _summed(pa.concat_tables([*unfinished, _entries(chunk)]))
         is_last = pc.equal(entries["share"], chunk["share"][-1])
         unfinished = [entries.filter(is_last)]

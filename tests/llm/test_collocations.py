@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from skilltide.llm import collocations
+from skilltide.llm.abbreviations import MAX_CODES, Abbreviations
 from skilltide.llm.collocations import FILTER_WORDS, mine_collocations, top_collocations
 from skilltide.llm.stripes import OTHER, Prefixes, local_stripes, merge_stripes
 from tests.llm.corpus import table, with_clashing
@@ -114,6 +115,30 @@ def test_a_share_that_spans_several_batches_is_added_up_before_rare_words_are_fo
     assert entries == [("a", OTHER, 5), ("a", "b", 3), ("a", "d", 3), ("x", OTHER, 1)]
 
 
+def test_stripes_of_common_words_travel_in_under_half_the_bytes():
+    rng, words = random.Random(1), [f"longword{n}" for n in range(3000)]
+    texts = pa.array(["en"]), pa.array([" ".join(rng.choices(words, k=20_000))])
+    everything = Prefixes(2, np.array([-1]), spans=np.array([1]), shares=64)
+    short = local_stripes(*texts, everything, Abbreviations(pa.array(words)))
+    assert short.nbytes < local_stripes(*texts, everything).nbytes / 2
+
+
+def test_codes_are_bounded_and_never_taken_for_words_or_separators():
+    words = pa.array([f"w{n}" for n in range(MAX_CODES + 2)] + ["É", "\0", OTHER])
+    abbreviations = Abbreviations(pa.concat_arrays([words[:5], words]))
+    short = abbreviations.shortened(words)
+    assert all(re.fullmatch(r"[A-Z][^\s:]{0,2}", code) for code in short[:MAX_CODES].to_pylist())
+    assert short[MAX_CODES:] == words[MAX_CODES:]
+    assert abbreviations.spelled_out(short) == words
+
+
+def test_odd_texts_are_counted_exactly_when_only_some_words_have_a_code(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "MAX_CODES", 12)
+    rows = odd_texts()
+    found = mine_collocations(table(spark, rows, TEXTS), min_count=4)
+    assert tuples(found) == counted(rows, 4, 4)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None), ("en", "alone")]])
 def test_without_phrases_there_are_no_rows(spark, rows):
     assert tuples(top_collocations(mine_collocations(table(spark, rows, TEXTS)), 5)) == []
